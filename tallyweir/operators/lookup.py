@@ -1,0 +1,39 @@
+"""Joining many rows to a table that is usually, but not provably, small."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
+
+from tallyweir.session import Setting, freeze
+
+MAX_BROADCAST_BYTES = Setting("spark.tallyweir.maxBroadcastBytes", 64 * 2**20)
+BYTES_PER_FIELD = 16
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 1
+) -> DataFrame:
+    """Join ``rows`` to a flat ``table``, broadcasting it only after measuring it.
+
+    A table over the limit is joined by shuffle instead. Pass ``salts`` when a few values of ``on``
+    cover most rows: each value is then spread over that many tasks, at the price of as many copies
+    of the table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    table = freeze(table)
+    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES.get(table.sparkSession):
+        return rows.join(F.broadcast(table), list(on), how)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    width: Column = F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long")
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            width += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return table.agg(F.sum(width)).first()[0] or 0

@@ -1,0 +1,179 @@
+"""The streaming jobs by name, each wired to its inputs and outputs, and the way to start them."""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from itertools import zip_longest
+
+from pyspark.sql import SparkSession
+
+from tallyweir.plans.places import Inputs, Outputs, Place, as_locations
+from tallyweir.sources.schemas import MULTI_TOPIC_RECORD, RAW_RECORD, with_reason
+from tallyweir.streaming import consumers, counts, joins, upserts
+from tallyweir.streaming.job import StreamJob
+from tallyweir.streaming.runner import run_jobs
+
+Wiring = Callable[[Inputs, Outputs], list[StreamJob]]
+
+
+def _word_count(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    lines, changelog = inputs.topic("text_lines"), out.topic("changelog")
+    return [counts.WordCount(**out.identity, lines=lines, changelog=changelog)]
+
+
+def _word_count_once(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    return [replace(job, once=True) for job in _word_count(inputs, out)]
+
+
+def _shared_words(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    sides = {"left": inputs.topic("text_lines"), "right": inputs.topic("reply_lines")}
+    return [counts.SharedWords(**out.identity, **sides, changelog=out.topic("changelog"))]
+
+
+def _watch_words(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    lines, transcript = inputs.topic("text_lines"), out.folder("transcript")
+    return [counts.WatchWords(**out.identity, lines=lines, transcript=transcript)]
+
+
+def _top_words(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    lines, ranking = inputs.topic("text_lines"), out.folder("ranking")
+    return [counts.TopWords(**out.identity, lines=lines, ranking=ranking)]
+
+
+def _frequent_words(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    lines, summary = inputs.topic("text_lines"), out.folder("summary")
+    return [counts.FrequentWords(**out.identity, lines=lines, summary=summary)]
+
+
+def _restored_word_count(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    sources = {"earlier": inputs.topic("left_counts"), "lines": inputs.topic("text_lines")}
+    return [counts.RestoredWordCount(**out.identity, **sources, table=out.folder("table"))]
+
+
+def _window_join(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    sides = {"left": inputs.topic("left_records"), "right": inputs.topic("right_records")}
+    return [joins.WindowJoin(**out.identity, **sides, pairs=out.topic("pairs"))]
+
+
+def _traced_window_join(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    sides = {"left": inputs.topic("left_records"), "right": inputs.topic("right_records")}
+    pairs = out.topic("pairs", joins.TRACED_PAIR)
+    return [joins.TracedWindowJoin(**out.identity, **sides, pairs=pairs)]
+
+
+def _counted_window_join(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    # A join of streams can only append and a running count only update, so they are two queries.
+    count = counts.KeyCount(
+        name=f"{out.job}.count",
+        state_dir=out.state_dir,
+        records=out.topic("pairs"),
+        changelog=out.topic("changelog"),
+    )
+    return [*_window_join(inputs, out), count]
+
+
+def _count_tables_join(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    sides = {"left": inputs.topic("left_counts"), "right": inputs.topic("right_counts")}
+    return [joins.CountTablesJoin(**out.identity, **sides, changelog=out.topic("changelog"))]
+
+
+def _count_upsert(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    changelog = inputs.topic("right_counts")
+    return [upserts.CountUpsert(**out.identity, changelog=changelog, **_upsert_outputs(out))]
+
+
+def _object_upsert(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    changelog = inputs.topic("object_records")
+    return [upserts.ObjectUpsert(**out.identity, changelog=changelog, **_upsert_outputs(out))]
+
+
+def _upsert_outputs(out: Outputs) -> dict:
+    quarantine = out.topic("quarantine", with_reason(RAW_RECORD))
+    return {"table": out.folder("table"), "quarantine": quarantine}
+
+
+def _consume_messages(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    job = consumers.ConsumeMessages(
+        **out.identity,
+        messages=inputs.topic("message_log"),
+        delivered=out.folder("delivered"),
+        quarantine=out.topic("quarantine", with_reason(MULTI_TOPIC_RECORD)),
+    )
+    return [job]
+
+
+def _mirror(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    copies = {"primary": out.folder("primary"), "mirror": out.folder("mirror")}
+    return [consumers.Mirror(**out.identity, records=inputs.topic("right_records"), **copies)]
+
+
+def _normalize_json(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    job = consumers.NormalizeJson(
+        **out.identity,
+        records=inputs.topic("object_records"),
+        clean=out.topic("clean"),
+        dead_letters=out.topic("dead_letters", with_reason(RAW_RECORD)),
+    )
+    return [job]
+
+
+def _archive(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    topics, archive = inputs.topic("message_log"), out.folder("archive")
+    return [consumers.Archive(**out.identity, topics=topics, archive=archive)]
+
+
+def _throughput(inputs: Inputs, out: Outputs) -> list[StreamJob]:
+    topics, updates = inputs.topic("message_log"), out.folder("updates")
+    return [consumers.Throughput(**out.identity, topics=topics, updates=updates)]
+
+
+STREAM_JOBS: dict[str, Wiring] = {
+    "word_count_stream": _word_count,
+    "word_count_once_stream": _word_count_once,
+    "shared_words_stream": _shared_words,
+    "watch_updates_live": _watch_words,
+    "top_words_stream": _top_words,
+    "frequent_words_approx_stream": _frequent_words,
+    "word_count_restore": _restored_word_count,
+    "window_join_stream": _window_join,
+    "window_join_once_stream": _traced_window_join,
+    "window_join_counts_stream": _counted_window_join,
+    "count_tables_join_stream": _count_tables_join,
+    "changelog_upsert_stream": _count_upsert,
+    "object_table_upsert_stream": _object_upsert,
+    "consume_messages_stream": _consume_messages,
+    "fan_out_stream": _mirror,
+    "normalize_json_stream": _normalize_json,
+    "archive_topics_stream": _archive,
+    "topic_throughput_stream": _throughput,
+}
+
+
+def start_jobs(
+    spark: SparkSession,
+    names: Sequence[str],
+    data_dir: Place,
+    out_dir: Place | None,
+    every: str | None = None,
+    stop: threading.Event | None = None,
+    **options,
+) -> list[StreamJob]:
+    """Run the named jobs side by side, as :func:`run_jobs` does, and return them once stopped.
+
+    ``options`` replace fields of every job, such as ``console_rows`` or ``fetch_limit``. A name may
+    stand for a chain of jobs; when running to the end of the input, each link waits for the one before.
+    """
+    if unknown := [name for name in names if name not in STREAM_JOBS]:
+        raise ValueError(f"no such streaming job: {', '.join(unknown)}")
+    inputs, out_dir = Inputs(spark, data_dir), as_locations(spark, out_dir)
+    chains = [
+        [replace(job, **options) for job in STREAM_JOBS[name](inputs, Outputs(spark, out_dir, name))]
+        for name in names
+    ]
+    jobs = [job for chain in chains for job in chain]
+    stages = [jobs] if every else [list(filter(None, links)) for links in zip_longest(*chains)]
+    for stage in stages:
+        run_jobs(stage, every, stop)
+    return jobs

@@ -1,0 +1,180 @@
+"""Each streaming job run to the end of its present input, with what it has stored as the result.
+
+Calling one again with the same ``out_dir`` takes in only what is new. To keep jobs running, use
+:func:`tallyweir.plans.stream_jobs.start_jobs` with an interval.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyweir.operators.records import as_hex
+from tallyweir.plans.joins import as_output_pairs
+from tallyweir.plans.objects import object_columns
+from tallyweir.plans.places import Place, as_locations
+from tallyweir.plans.stream_jobs import start_jobs
+from tallyweir.streaming import progress
+
+MAIN_JOBS = ("word_count_stream", "window_join_stream", "shared_words_stream")
+
+
+def word_count_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running count of every word in a text topic, published as a changelog."""
+    return _catch_up(spark, "word_count_stream", data_dir, out_dir)
+
+
+def word_count_once_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running word count in which a redelivered record counts only once."""
+    return _catch_up(spark, "word_count_once_stream", data_dir, out_dir)
+
+
+def shared_words_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep the summed count of each word that two text topics have both seen."""
+    return _catch_up(spark, "shared_words_stream", data_dir, out_dir)
+
+
+def watch_updates_live(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Print the words whose count each batch changes; the result is the transcript."""
+    return _catch_up(spark, "watch_updates_live", data_dir, out_dir)
+
+
+def top_words_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep an exact, current list of a text topic's 100 most frequent words."""
+    return _catch_up(spark, "top_words_stream", data_dir, out_dir)
+
+
+def frequent_words_approx_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Track the words with at least 0.5% of all occurrences, in state of a fixed size."""
+    return _catch_up(spark, "frequent_words_approx_stream", data_dir, out_dir)
+
+
+def word_count_restore(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Rebuild a count table from its changelog alone, and go on counting new lines into it."""
+    return _catch_up(spark, "word_count_restore", data_dir, out_dir)
+
+
+def window_join_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Pair two keyed topics within 30 seconds, and publish the pairs with key and value swapped."""
+    return as_output_pairs(_catch_up(spark, "window_join_stream", data_dir, out_dir))
+
+
+def window_join_once_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Pair two keyed topics within 30 seconds, each two records once, and name their positions."""
+    return _catch_up(spark, "window_join_once_stream", data_dir, out_dir).select(
+        F.col("left_partition_no").alias("left_partition"),
+        F.col("left_log_offset").alias("left_offset"),
+        F.col("right_partition_no").alias("right_partition"),
+        F.col("right_log_offset").alias("right_offset"),
+        F.col("key").alias("join_key"),
+        F.col("value").alias("joined_value"),
+    )
+
+
+def window_join_counts_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running count of each combination of values that the 30-second join gives."""
+    return _catch_up(spark, "window_join_counts_stream", data_dir, out_dir).toDF("out_key", "n")
+
+
+def count_tables_join_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep the sum of two changing count tables, withdrawing a word when either side deletes it."""
+    return _catch_up(spark, "count_tables_join_stream", data_dir, out_dir)
+
+
+def changelog_upsert_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a stored table of counts current from a changelog."""
+    return _catch_up(spark, "changelog_upsert_stream", data_dir, out_dir).toDF("word", "n")
+
+
+def object_table_upsert_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a stored table of objects current from JSON upserts and deletions."""
+    table = _catch_up(spark, "object_table_upsert_stream", data_dir, out_dir)
+    return table.select(F.col("key").alias("object_key"), *object_columns())
+
+
+def consume_messages_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Deliver the message log, decoded, as a reader group that resumes where it stopped."""
+    delivered = _catch_up(spark, "consume_messages_stream", data_dir, out_dir)
+    return delivered.select("topic", "partition_no", "log_offset", "long_key", "body")
+
+
+def fan_out_stream(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
+    """Write one decoded topic to two folders that stay level through failures."""
+    both = _catch_up(spark, "fan_out_stream", data_dir, out_dir)
+    text = [F.col("key").alias("key_text"), F.col("value").alias("value_text")]
+    return both.select("sink_name", "partition_no", "log_offset", *text)
+
+
+def normalize_json_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Rewrite JSON records in one canonical form, and divert the invalid ones to dead letters."""
+    clean = _catch_up(spark, "normalize_json_stream", data_dir, out_dir)
+    return clean.select("partition_no", "log_offset", F.col("value").alias("json_text"))
+
+
+def archive_topics_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Archive every record of the message log exactly once, in folders by topic and day."""
+    return as_hex(_catch_up(spark, "archive_topics_stream", data_dir, out_dir)).select(
+        "topic", "partition_no", "log_offset", "sent_at", "sent_day", "key_hex", "value_hex"
+    )
+
+
+def topic_throughput_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep hourly totals of the records and bytes in each topic of the message log."""
+    return _catch_up(spark, "topic_throughput_stream", data_dir, out_dir)
+
+
+def run_and_restart_jobs(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Run the three main jobs side by side, restart them, and count what each run took in."""
+    out_dir = as_locations(spark, out_dir)
+    start_jobs(spark, MAIN_JOBS, data_dir, out_dir)
+    jobs = start_jobs(spark, MAIN_JOBS, data_dir, out_dir)
+    report = progress.input_report(progress.read_events(jobs[0].state_dir))
+    return report.where(F.col("job_name").isin(*MAIN_JOBS)).withColumnRenamed("source", "source_table")
+
+
+def stream_progress_report(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Run the word count and the join, and report each batch's rate, duration, state and late rows."""
+    jobs = start_jobs(spark, ["word_count_stream", "window_join_stream"], data_dir, out_dir)
+    return progress.batch_report(progress.read_events(jobs[0].state_dir))
+
+
+def _catch_up(spark: SparkSession, name: str, data_dir: Place, out_dir: Place | None) -> DataFrame:
+    return start_jobs(spark, [name], data_dir, out_dir)[-1].result()
