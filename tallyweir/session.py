@@ -38,11 +38,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Create a session with convenient defaults. Every job also runs on a session of your own."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """The active session, or a new one with convenient defaults. No job depends on those."""
+    builder = SparkSession.builder
+    if SparkSession.getActiveSession() is None:
+        builder = builder.appName(app_name).config(map=SESSION_DEFAULTS)
+        builder = builder.master(master) if master else builder
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

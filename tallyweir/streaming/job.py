@@ -8,7 +8,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field, fields
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,8 @@ class StreamJob(ABC):
     jobs that print; 0 silences them.
     """
 
+    takes_whole_backlog: ClassVar[bool] = False
+
     name: str
     state_dir: ClusterPath
     fetch_limit: FetchLimit | None = FetchLimit()
@@ -82,7 +84,8 @@ class StreamJob(ABC):
 
     def read(self, topic: Topic) -> DataFrame:
         """Stream a topic, reporting the rows taken in under the topic's name."""
-        return topic.read_stream(self.fetch_limit).observe(topic.name, F.count("*").alias("rows"))
+        limit = None if self.takes_whole_backlog else self.fetch_limit
+        return topic.read_stream(limit).observe(topic.name, F.count("*").alias("rows"))
 
     def show(self, rows: DataFrame, batch_no: int) -> None:
         """Print the head of a batch."""

@@ -16,7 +16,7 @@ from tallyweir.operators.changelog import UPDATE_COLUMNS, newest_on, read_update
 from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, interval_join, key_grids
 from tallyweir.operators.records import LEFT, RIGHT, both_sides, decode, encode, swap
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
-from tallyweir.sources.topics import FetchLimit, Topic
+from tallyweir.sources.topics import Topic
 from tallyweir.streaming.counts import ChangelogJob
 from tallyweir.streaming.job import StreamJob, fan_out, fixed, into, sink, source
 
@@ -43,12 +43,14 @@ class WindowJoin(StreamJob):
     State is therefore about one ``grace`` of traffic, however long the backlog.
     """
 
+    # A cut by size would move the watermark past records that are in time but not yet fetched.
+    takes_whole_backlog = True
+
     left: Topic = source()
     right: Topic = source()
     pairs: Topic = sink()
     window: timedelta = fixed(WINDOW)
     grace: timedelta = fixed(GRACE)
-    fetch_limit: FetchLimit | None = None
 
     def writer(self) -> DataStreamWriter:
         cutoff_ms = self._cutoff_ms()

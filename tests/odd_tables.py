@@ -10,15 +10,15 @@ from tests.support import DAY_MS, HOUR_MS, START, at, record
 MAX_LONG, MIN_LONG = 2**63 - 1, -(2**63)
 EPOCH_MS = -int(START.timestamp() * 1000)
 
-KEYS = ["hot"] * 6 + ["Hot", "hot ", "", "a", "é", b"k\xff", b"k\xfe", "k�", None]
+KEYS = ["hot"] * 6 + ["Hot", "hot ", "", "a", "é", b"k\xff", b"k\xfe", "k\ufffd", None]
 VALUES = ["a", "b-c", "a-b", "c", "", " ", "\U0001f680", b"\xe2\x82", b"\xed\xa0\x80", None]
-WORDS = ["the"] * 6 + ["The", "a_b", "42", "don't", "Café", "İx", "300K", "Σ"]
-SEPARATORS = [" ", " ", ", ", "\n", "\r\n", "﻿", "?!", "\x00", " "]
+WORDS = ["the"] * 6 + ["The", "a_b", "42", "don't", "Café", "\u0130x", "300\u212a", "\u03a3"]
+SEPARATORS = [" ", " ", ", ", "\n", "\r\n", "\ufeff", "?!", "\x00", "\u2028"]
 COUNTS = [0, 1, 1, 2, 7, -1, MAX_LONG, MIN_LONG, None, None, b"", b"1234567", b"123456789"]
 NUMBER_KEYS = ["7"] * 5 + ["+7", "007", "-7", "-50", "0", "-0", "57", "2147483647", "-2147483648"]
-OTHER_KEYS = ["2147483648", " 7", "7\n", "7.0", "7e0", "+", "٧", "", b"7\xff", None]
+OTHER_KEYS = ["2147483648", " 7", "7\n", "7.0", "7e0", "+", "\u0667", "", b"7\xff", None]
 LONG_KEYS = [7, 7, 7, 0, 57, -7, -50, 2**31, -(2**31), 50 * 2**32, MAX_LONG, MIN_LONG, None, None]
-NAMES = ["plain", "", "2.50", "null", 'q"b\\s/', "\b\t\n\f\r\x00\x1f\x7f", " \U0001f680", None]
+NAMES = ["plain", "", "2.50", "null", 'q"b\\s/', "\b\t\n\f\r\x00\x1f\x7f", "\u2028\U0001f680", None]
 TOPICS = ["news", "news", "news", "News", "007", "", "a/b=c %41", "é"]
 PAYLOADS = [
     *['{"id":"1","name":"a"}'] * 5,
@@ -28,7 +28,7 @@ PAYLOADS = [
     '{"\\u0069d":"\\"\\\\\\/\\u0001\\ud83d\\ude80"}',
     '{"id":"0","name":"n","id":null}',
     '{"id":"null","name":""}',
-    '{"id":"�"}',
+    '{"id":"\ufffd"}',
     b'{"id":"1"}\xff',
     "{}",
     "{}",
