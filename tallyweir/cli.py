@@ -4,53 +4,77 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.functions.json_objects import OBJECT
+from tallyweir.functions.wire import BYTES, LONG, TEXT
+from tallyweir.operators.records import decode, encode
 from tallyweir.plans import records
-from tallyweir.plans.catalog import JOBS
+from tallyweir.plans.catalog import JOBS, SUBJECTS, Job
+from tallyweir.plans.operations import STREAM_JOBS, start_jobs
 from tallyweir.plans.places import Locations, Outputs
-from tallyweir.plans.stream_jobs import STREAM_JOBS, start_jobs
 from tallyweir.session import build_session
+from tallyweir.sources import synthetic
 from tallyweir.sources.files import ClusterPath
-from tallyweir.sources.schemas import MESSAGE_RECORD
+from tallyweir.sources.schemas import MESSAGE_RECORD, OUTBOX_ROW
 from tallyweir.sources.tables import superseded_parts
 from tallyweir.sources.topics import FetchLimit, open_topic
 from tallyweir.streaming import progress
 from tallyweir.streaming.job import CONSOLE_WIDTH
 
+CODECS = {"text": TEXT, "long": LONG, "json": OBJECT, "bytes": BYTES}
+DURATION = re.compile(r"(\d+)(ms|s|m|h|d)")
+UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+Arguments = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 
 
-def _list(arguments: argparse.Namespace) -> None:
-    """List the jobs."""
-    for name, job in JOBS.items():
-        if name in STREAM_JOBS or not arguments.streaming:
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+def list_jobs(arguments: Arguments) -> None:
+    """List the jobs. Those marked * are streams, which 'start' can keep running."""
+    for subject, jobs in SUBJECTS.items():
+        print(subject)
+        for job in jobs:
+            mark = "*" if job.__name__ in STREAM_JOBS else " "
+            print(f" {mark} {job.__name__:30} {inspect.getdoc(job).splitlines()[0]}")
+
 
+def describe(arguments: Arguments) -> None:
+    """Say what a job reads, writes and returns, and which parameters it has."""
+    job = JOBS[arguments.job]
+    print(inspect.getdoc(job), inspect.getdoc(inspect.getmodule(job)), sep="\n\n")
+    for name, default in _parameters(job).items():
+        print(f"--set {name}=... (default: {default})")
 
-def _run(arguments: argparse.Namespace) -> None:
-    """Run one job over the input that is present, and print the head of its result."""
-    spark, job = _session(arguments), JOBS[arguments.job]
-    data, out = _locations(arguments)
+
+def run(arguments: Arguments) -> None:
+    """Run one job over the input that is present, store its result and print the head of it."""
+    job, options = JOBS[arguments.job], _options(arguments)
+    if unknown := set(options) - set(_parameters(job)):
+        raise SystemExit(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
+    spark, (data, out) = _session(arguments), _locations(arguments)
     if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, data, out)
+        result = job(spark, data, out, **options)
     else:
-        result = Outputs(spark, out, arguments.job).store("result", job(spark, data))
+        result = Outputs(spark, out, arguments.job).store("result", job(spark, data, **options))
     _show(result, arguments)
 
 
-def _start(arguments: argparse.Namespace) -> None:
-    """Keep streaming jobs running side by side until interrupted."""
+def start(arguments: Arguments) -> None:
+    """Keep streaming jobs running side by side, and stop them cleanly on SIGINT or SIGTERM."""
     spark = _session(arguments)
-    limit = FetchLimit(arguments.fetch_bytes, arguments.fetch_records)
     with _stop_on_signal() as stop:
         start_jobs(
             spark,
@@ -59,30 +83,50 @@ def _start(arguments: argparse.Namespace) -> None:
             every=None if arguments.catch_up else arguments.every,
             stop=stop,
             console_rows=arguments.rows,
-            fetch_limit=limit,
+            fetch_limit=FetchLimit(arguments.fetch_bytes, arguments.fetch_records),
+            **_options(arguments),
         )
 
 
-def _messages(arguments: argparse.Namespace) -> None:
-    """Publish an outbox table to a topic, read a topic back, or both."""
+def messages(arguments: Arguments) -> None:
+    """Publish an outbox table to a topic, read its messages back, or both."""
     if not arguments.publish and not arguments.read:
         raise SystemExit("give --publish, --read or both")
     spark = _session(arguments)
     topic = open_topic(spark, arguments.topic, MESSAGE_RECORD)
     if arguments.publish:
-        outbox = Locations("", {"outbox": arguments.publish})
-        records.publish_outbox(spark, outbox, topic, arguments.partitions)
+        outbox = spark.read.schema(OUTBOX_ROW).parquet(arguments.publish)
+        records.publish_outbox(outbox, topic, arguments.partitions)
     if arguments.read:
         _show(records.read_back(topic), arguments)
 
 
-def _progress(arguments: argparse.Namespace) -> None:
+def generate(arguments: Arguments) -> None:
+    """Append test traffic to a topic: random words under one-letter keys, or numbered records."""
+    spark = _session(arguments)
+    slots = synthetic.record_slots(spark, arguments.count, start=datetime.now(timezone.utc))
+    slots = slots.drop("partition_no", "log_offset")
+    if arguments.numbered:
+        raw = encode(synthetic.numbered(slots), key=LONG)
+    else:
+        key_seed = None if arguments.keyless else arguments.seed + 1
+        raw = encode(synthetic.random_words(slots, arguments.length, arguments.seed, key_seed))
+    open_topic(spark, arguments.topic, synthetic.GENERATED_RECORD).append(raw)
+
+
+def peek(arguments: Arguments) -> None:
+    """Print some records of a topic, decoded."""
+    raw = open_topic(_session(arguments), arguments.topic).read()
+    _show(decode(raw, CODECS[arguments.key], CODECS[arguments.value]), arguments)
+
+
+def show_progress(arguments: Arguments) -> None:
     """Print the latest recorded batches of running and stopped jobs."""
     events = progress.read_events(ClusterPath(_session(arguments), arguments.state))
     _show(progress.batch_report(events).orderBy("started_at", ascending=False), arguments)
 
 
-def _superseded(arguments: argparse.Namespace) -> None:
+def superseded(arguments: Arguments) -> None:
     """Print the folders of a stored table that new readers no longer use."""
     table = ClusterPath(_session(arguments), arguments.table)
     for part in superseded_parts(table):
@@ -95,39 +139,55 @@ def _parser() -> argparse.ArgumentParser:
     _add_pairs(session, "--conf", "KEY=VALUE", "a Spark setting")
     session.add_argument("--rows", type=int, default=20, help="rows to print per result or batch")
 
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--data", required=True, help="folder that holds each input as NAME.parquet")
-    places.add_argument("--out", required=True, help="folder that gets each output as JOB/NAME")
-    places.add_argument("--state", help="folder for saved state; by default OUT/state")
-    _add_pairs(places, "--at", "NAME=ADDRESS", "another path or a broker topic for an input or output")
+    job = argparse.ArgumentParser(add_help=False, parents=[session])
+    job.add_argument("--data", required=True, help="folder that holds each input as NAME.parquet")
+    job.add_argument("--out", required=True, help="folder that gets each output as JOB/NAME")
+    job.add_argument("--state", help="folder for saved state; by default OUT/state")
+    _add_pairs(job, "--at", "NAME=ADDRESS", "another path or a broker topic for an input or output")
+    _add_pairs(job, "--set", "NAME=VALUE", "a job parameter, such as window=60s or partitions=12")
 
     parser = argparse.ArgumentParser(prog="tallyweir", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, summary = action.__name__.lstrip("_"), action.__doc__
+    def add(name: str, action: Callable[[Arguments], None], *parents) -> argparse.ArgumentParser:
+        summary = action.__doc__
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(command=action)
         return added
 
-    command(_list).add_argument("--streaming", action="store_true", help="only those for 'start'")
-    command(_run, session, places).add_argument("job", choices=JOBS, metavar="JOB")
-
-    start = command(_start, session, places)
-    start.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
-    start.add_argument("--every", default="30 seconds", help="how often to look for new input")
-    start.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
-    start.add_argument("--fetch-bytes", type=int, default=FetchLimit.max_bytes, help="per batch")
-    start.add_argument("--fetch-records", type=int, default=FetchLimit.max_records, help="per batch")
-
-    messages = command(_messages, session)
-    messages.add_argument("topic", help="a folder or a broker address")
-    messages.add_argument("--publish", metavar="OUTBOX", help="path of the table to publish")
-    messages.add_argument("--read", action="store_true", help="print the topic's records")
-    messages.add_argument("--partitions", type=int, default=records.PUBLISHED_PARTITIONS)
-
-    command(_progress, session).add_argument("state", help="the jobs' state folder")
-    command(_superseded, session).add_argument("table", help="the table's folder")
+    add("list", list_jobs)
+    add("describe", describe).add_argument("job", choices=JOBS, metavar="JOB")
+    add("run", run, job).add_argument("job", choices=JOBS, metavar="JOB")
+
+    command = add("start", start, job)
+    command.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
+    command.add_argument("--every", default="30 seconds", help="how often to look for new input")
+    command.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
+    limit = FetchLimit()
+    command.add_argument("--fetch-bytes", type=int, default=limit.max_bytes, help="per batch")
+    command.add_argument("--fetch-records", type=int, default=limit.max_records, help="per batch")
+
+    topic = argparse.ArgumentParser(add_help=False, parents=[session])
+    topic.add_argument("topic", help="a folder or a broker address")
+
+    command = add("messages", messages, topic)
+    command.add_argument("--publish", metavar="OUTBOX", help="path of the table to publish")
+    command.add_argument("--read", action="store_true", help="print the topic's messages")
+    command.add_argument("--partitions", type=int, default=records.PUBLISHED_PARTITIONS)
+
+    command = add("generate", generate, topic)
+    command.add_argument("--count", type=int, required=True, help="records to append")
+    command.add_argument("--length", type=int, default=5, help="letters per word")
+    command.add_argument("--seed", type=int, default=synthetic.VALUE_SEED)
+    command.add_argument("--keyless", action="store_true", help="words without keys")
+    command.add_argument("--numbered", action="store_true", help="numbered records, not words")
+
+    command = add("peek", peek, topic)
+    command.add_argument("--key", choices=CODECS, default="text")
+    command.add_argument("--value", choices=CODECS, default="text")
+
+    add("progress", show_progress, session).add_argument("state", help="the jobs' state folder")
+    add("superseded", superseded, session).add_argument("table", help="the table's folder")
     return parser
 
 
@@ -141,18 +201,32 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, form: str, summary: s
     parser.add_argument(flag, type=pair, action="append", default=[], metavar=form, help=summary)
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
+def _parameters(job: Job) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.values()
+    return {it.name: it.default for it in parameters if it.kind is it.KEYWORD_ONLY}
+
+
+def _options(arguments: Arguments) -> dict[str, Any]:
+    def typed(text: str) -> Any:
+        if duration := DURATION.fullmatch(text):
+            return timedelta(**{UNITS[duration[2]]: int(duration[1])})
+        return int(text) if text.isdecimal() else text
+
+    return {name: typed(text) for name, text in arguments.set}
+
+
+def _session(arguments: Arguments) -> SparkSession:
     return build_session(master=arguments.master, settings=dict(arguments.conf))
 
 
-def _locations(arguments: argparse.Namespace) -> tuple[Locations, Locations]:
+def _locations(arguments: Arguments) -> tuple[Locations, Locations]:
     elsewhere = dict(arguments.at)
     if arguments.state:
         elsewhere["state"] = arguments.state
     return Locations(arguments.data, elsewhere), Locations(arguments.out, elsewhere)
 
 
-def _show(result: DataFrame, arguments: argparse.Namespace) -> None:
+def _show(result: DataFrame, arguments: Arguments) -> None:
     result.show(arguments.rows, truncate=CONSOLE_WIDTH)
 
 

@@ -47,7 +47,7 @@ def decode_long(raw: ColumnOrName) -> Column:
 
 
 def digest(*fields: ColumnOrName) -> Column:
-    """32 bytes of SHA-256 that stand for the exact content of ``fields``; null differs from empty."""
+    """The SHA-256 that stands for the exact content of ``fields``; null differs from empty."""
     parts = [F.coalesce(F.sha2(field, 256), F.lit("")) for field in fields]
     return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
 

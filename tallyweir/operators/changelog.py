@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import cut_to_millis, utc_day
 from tallyweir.functions.wire import LONG, TEXT, Codec
-from tallyweir.operators.ordered import last_seen, running_max, running_sum, scan
+from tallyweir.operators.ordered import Scan, by_key_size, last_seen, running_max, running_sum
 from tallyweir.operators.records import (
     LEFT,
     RIGHT,
+    SIDES,
     both_sides,
     decode,
+    each_once,
     encode,
     partition_columns,
+    position_columns,
 )
+from tallyweir.session import freeze
 
 LOG_ORDER = ("log_offset", "partition_no")
 UPDATE_COLUMNS = ("key", "value", *LOG_ORDER)
@@ -46,10 +50,10 @@ def read_updates(raw: DataFrame, codec: Codec = LONG) -> DataFrame:
     return usable.drop("record_key", "record_value", "reason")
 
 
-def count_changelog(counts: DataFrame) -> DataFrame:
-    """Rows of ``word`` and ``n`` as raw changelog records, stamped with the present time."""
+def count_changelog(counts: DataFrame, key: str = "word") -> DataFrame:
+    """Rows of a text ``key`` and ``n`` as raw changelog records, stamped with the present time."""
     updates = counts.select(
-        F.col("word").alias("key"),
+        F.col(key).alias("key"),
         F.col("n").alias("value"),
         cut_to_millis(F.current_timestamp()).alias("sent_at"),
     )
@@ -64,7 +68,7 @@ def list_count_updates(raw: DataFrame) -> DataFrame:
         .otherwise("count")
     )
     updates = decode(raw.withColumn("status", status), value=LONG)
-    return as_counts(updates).select("partition_no", "log_offset", "word", "n", "status").distinct()
+    return each_once(as_counts(updates).select("partition_no", "log_offset", "word", "n", "status"))
 
 
 def as_counts(rows: DataFrame) -> DataFrame:
@@ -95,10 +99,36 @@ def compact(raw: DataFrame) -> DataFrame:
     return newest(raw, *partition_columns(raw), "record_key")
 
 
+def compaction_savings(raw: DataFrame) -> DataFrame:
+    """Per partition, the keyed records and their bytes, and how much :func:`compact` would keep."""
+    key, value = F.col("record_key"), F.col("record_value")
+    size = F.octet_length(key).cast("long") + F.coalesce(F.octet_length(value), F.lit(0))
+    records = raw.where(key.isNotNull()).select(
+        *position_columns(raw), key, size.alias("size"), value.isNull().alias("is_deletion")
+    )
+    per_key = (
+        each_once(records)
+        .groupBy(*partition_columns(raw), key)
+        .agg(
+            F.count("*").alias("n_records"),
+            F.sum("size").alias("n_bytes"),
+            F.max_by("size", "log_offset").alias("kept_bytes"),
+            F.max_by("is_deletion", "log_offset").alias("is_deleted"),
+        )
+    )
+    return per_key.groupBy(*partition_columns(raw)).agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.count("*").alias("kept_records"),
+        F.sum("kept_bytes").alias("kept_bytes"),
+        F.count_if("is_deleted").alias("kept_deletions"),
+    )
+
+
 def daily_states(updates: DataFrame) -> DataFrame:
-    """Each key's ``value`` from a ``state_day`` on which it was updated to the next, ``until_day``.
+    """Each key's ``value`` from a ``state_day`` that updated it to the next one, ``until_day``.
 
-    Records are reduced to one per key and day first, so no window holds more rows than there are days.
+    Records are reduced to one per key and day first, so a window holds at most one row per day.
     """
     days = Window.partitionBy("key").orderBy("state_day")
     return (
@@ -113,33 +143,32 @@ def daily_states(updates: DataFrame) -> DataFrame:
     )
 
 
-def with_previous(updates: DataFrame) -> DataFrame:
-    """Add ``previous``, the value before each update: null at first and after a deletion."""
-    earlier = last_seen(F.struct("value")).before()
-    scanned = scan(updates.select(*UPDATE_COLUMNS), ["key"], LOG_ORDER, previous=earlier)
-    return scanned.withColumn("previous", F.col("previous.value"))
-
-
 def regressions(updates: DataFrame) -> DataFrame:
     """The updates whose ``value`` is below the ``previous`` one."""
-    return with_previous(updates).where(F.col("value") < F.col("previous"))
+    compared = by_key_size(updates.select(*UPDATE_COLUMNS), ["key"], _with_previous)
+    return compared.where(F.col("value") < F.col("previous"))
 
 
 def versions(updates: DataFrame) -> DataFrame:
-    """One row per run of equal values of a key, with ``version_no``, ``from_offset``, ``to_offset``.
+    """One row per run of equal values of a key: ``version_no``, ``from_offset``, ``to_offset``.
 
     A deletion ends a run, and ``to_offset`` is null while a run lasts.
     """
     value = F.col("value")
-    changes = with_previous(updates).where(~value.eqNullSafe(F.col("previous"))).drop("previous")
-    numbered = scan(
-        changes,
-        ["key"],
-        LOG_ORDER,
-        version_no=running_sum(value.isNotNull().cast("int")),
-        to_offset=last_seen("log_offset").before().from_end(),
-    )
-    return numbered.where(value.isNotNull()).select(
+
+    def number_runs(rows: DataFrame, scan: Scan) -> DataFrame:
+        changes = _with_previous(rows, scan).where(~value.eqNullSafe(F.col("previous")))
+        return scan(
+            changes.drop("previous"),
+            ["key"],
+            LOG_ORDER,
+            version_no=running_sum(value.isNotNull().cast("int")),
+            to_offset=last_seen("log_offset").before().from_end(),
+        )
+
+    # Decoding the values is the costly part, and measuring the keys should not repeat it.
+    runs = by_key_size(freeze(updates.select(*UPDATE_COLUMNS)), ["key"], number_runs)
+    return runs.where(value.isNotNull()).select(
         "key", "version_no", "value", F.col("log_offset").alias("from_offset"), "to_offset"
     )
 
@@ -158,7 +187,7 @@ def join_tables(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add
     return (
         both_sides(left.select(*UPDATE_COLUMNS), right.select(*UPDATE_COLUMNS))
         .groupBy("key")
-        .agg(*(newest_on(side)["value"].alias(f"{side}_value") for side in (LEFT, RIGHT)))
+        .agg(*(newest_on(side)["value"].alias(f"{side}_value") for side in SIDES))
         .where(left_value.isNotNull() & right_value.isNotNull())
         .withColumn("value", joiner(left_value, right_value))
     )
@@ -167,34 +196,55 @@ def join_tables(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add
 def join_history(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add) -> DataFrame:
     """Every update that the join of two changing tables goes through.
 
-    Each side keeps its log order. The sides are interleaved by the greatest ``sent_at`` that the key
-    has reached on each, left first on ties. A record gives a row if both sides hold a value just
-    before or just after it; ``value`` is null where it withdraws the key.
+    Each side keeps its log order. The sides are interleaved by the greatest ``sent_at`` that the
+    key has reached on each, left first on ties. A record gives a row if both sides hold a value
+    just before or just after it; ``value`` is null where it withdraws the key.
     """
     side, value = F.col("side"), F.col("value")
-    position = F.struct(*LOG_ORDER)
-    columns = [*UPDATE_COLUMNS, "sent_at"]
-    timed = scan(
-        both_sides(left.select(columns), right.select(columns)),
-        ["key", "side"],
-        LOG_ORDER,
-        reached=running_max(F.unix_micros("sent_at")),
+    left_value, right_value = F.col("left.value"), F.col("right.value")
+    order = ["reached", "side", *LOG_ORDER]
+
+    def replay(updates: DataFrame, scan: Scan) -> DataFrame:
+        states = scan(
+            _timed_changes(updates, scan),
+            ["key"],
+            order,
+            left=last_seen(F.when(side == LEFT, F.struct("value"))),
+            right=last_seen(F.when(side == RIGHT, F.struct("value"))),
+        )
+        emitted = (
+            states.where(F.when(side == LEFT, right_value).otherwise(left_value).isNotNull())
+            .withColumn("value", F.when(value.isNotNull(), joiner(left_value, right_value)))
+            .drop("left", "right")
+        )
+        return scan(emitted, ["key"], order, update_no=running_sum(F.lit(1)))
+
+    updates = both_sides(left, right).select(*UPDATE_COLUMNS, "side", "sent_at")
+    history = by_key_size(updates, ["key"], replay)
+    return history.select("key", "update_no", "side", "log_offset", "value")
+
+
+def _with_previous(updates: DataFrame, scan: Scan) -> DataFrame:
+    """Add ``previous``, the value before each update: null at first and after a deletion."""
+    scanned = scan(updates, ["key"], LOG_ORDER, previous=last_seen(F.struct("value")).before())
+    return scanned.withColumn("previous", F.col("previous.value"))
+
+
+def _timed_changes(updates: DataFrame, scan: Scan) -> DataFrame:
+    """Each record that sets or removes a value, once, with the time its side has ``reached``."""
+    side = F.col("side")
+    position = F.struct("side", *LOG_ORDER)
+    # Taking the sides one after the other, not as separate keys, lets later scans by key reuse
+    # this shuffle. The maximum starts afresh on the right, because it compares sides first.
+    scanned = scan(
+        updates,
+        ["key"],
+        ["side", *LOG_ORDER],
+        reached=running_max(F.struct("side", "sent_at")),
         previous=last_seen(F.struct(position.alias("position"), "value")).before(),
     )
     is_redelivery = position.eqNullSafe(F.col("previous.position"))
-    changes_side = value.isNotNull() | F.col("previous.value").isNotNull()
-    order = ["reached", side == RIGHT, *LOG_ORDER]
-    states = scan(
-        timed.where(changes_side & ~is_redelivery).drop("sent_at", "previous"),
-        ["key"],
-        order,
-        **{name: last_seen(F.when(side == name, F.struct("value"))) for name in (LEFT, RIGHT)},
-    )
-    left_value, right_value = F.col("left.value"), F.col("right.value")
-    emitted = (
-        states.where(F.when(side == LEFT, right_value).otherwise(left_value).isNotNull())
-        .withColumn("value", F.when(value.isNotNull(), joiner(left_value, right_value)))
-        .drop(LEFT, RIGHT)
+    was_held = (F.col("previous.position.side") == side) & F.col("previous.value").isNotNull()
+    return scanned.where((F.col("value").isNotNull() | was_held) & ~is_redelivery).select(
+        *UPDATE_COLUMNS, "side", F.col("reached.sent_at").alias("reached")
     )
-    numbered = scan(emitted, ["key"], order, update_no=running_sum(F.lit(1)))
-    return numbered.select("key", "update_no", "side", "log_offset", "value")

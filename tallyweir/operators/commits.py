@@ -1,18 +1,22 @@
 """Reader groups: where they stand in a log, how far behind, and how they got there.
 
 A group's position in a partition is the ``next_offset`` of its commit with the greatest
-``commit_no``. A position that is missing or outside the log falls back to the earliest record.
+``commit_no``. A position that is missing or outside the log is reset: to the ``earliest`` record,
+or with ``latest`` to the end of the log.
 """
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import utc_day
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.operators.offsets import count_from, extents, offset_blocks, with_records_before
-from tallyweir.operators.ordered import last_seen, running_min, scan
+from tallyweir.operators.offsets import extents, with_records_from
+from tallyweir.operators.ordered import Scan, by_key_size, last_seen, running_min, scan_in_blocks
+from tallyweir.operators.records import each_once
 
 PARTITION = ["topic", "partition_no"]
 GROUP_PARTITION = ["group_name", *PARTITION]
@@ -20,6 +24,11 @@ GROUP_PARTITION = ["group_name", *PARTITION]
 # Tasks over which one partition's records are spread when positions are too many to broadcast.
 PARTITION_SALTS = 256
 
+# A sum of many times in milliseconds overflows 64 bits.
+EXACT = "decimal(18, 0)"
+
+Reset = Literal["earliest", "latest"]
+
 
 def current_positions(commits: DataFrame) -> DataFrame:
     """The ``next_offset`` in force for each group and partition; null if it was deleted."""
@@ -27,50 +36,48 @@ def current_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_PARTITION).agg(newest)
 
 
-def lag(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """What each group has left to read in every partition of the topics that it follows."""
+def lag(log: DataFrame, commits: DataFrame, reset: Reset = "earliest") -> DataFrame:
+    """The ``pending`` records of each group in every partition of the topics that it follows."""
     followed = commits.select("group_name", "topic").distinct().join(extents(log), "topic")
-    starts = _with_start(followed.join(current_positions(commits), GROUP_PARTITION, "left"))
-    return (
-        lookup_join(
-            offset_blocks(log).select(*PARTITION, "block", "mask"),
-            starts,
-            PARTITION,
-            salts=PARTITION_SALTS,
-        )
-        .groupBy(*GROUP_PARTITION, "start_offset", "was_reset", "end_offset")
-        .agg(F.sum(count_from("start_offset", "block", "mask")).alias("pending"))
-    )
+    starts = _with_start(followed.join(current_positions(commits), GROUP_PARTITION, "left"), reset)
+    return with_records_from(starts, log, "start_offset").withColumnRenamed("n_records", "pending")
 
 
-def unread(log: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each record at or after one group's ``positions``, once."""
-    starts = _with_start(extents(log).join(positions, PARTITION, "left"))
-    placed = lookup_join(
-        log, starts.select(*PARTITION, "start_offset"), PARTITION, salts=PARTITION_SALTS
-    )
-    return placed.where(F.col("log_offset") >= F.col("start_offset")).select(log.columns).distinct()
+def start_offsets(log: DataFrame, positions: DataFrame, reset: Reset = "earliest") -> DataFrame:
+    """The ``start_offset`` in every partition of the log for a group with these ``positions``."""
+    starts = _with_start(extents(log).join(positions, PARTITION, "left"), reset)
+    return starts.select(*PARTITION, "start_offset")
 
 
-def advance(positions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One group's ``positions`` after it has stored the ``delivered`` records."""
-    next_offset = F.coalesce(F.col("last_offset") + 1, "next_offset").alias("next_offset")
-    return positions.join(extents(delivered), PARTITION, "full").select(*PARTITION, next_offset)
+def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each record at or after its partition's ``start_offset``, once."""
+    placed = lookup_join(log, starts, PARTITION, salts=PARTITION_SALTS)
+    return each_once(placed.where(F.col("log_offset") >= F.col("start_offset")).select(log.columns))
+
+
+def advance(starts: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The positions of a group that read from ``starts`` and stored the ``delivered`` records."""
+    next_offset = F.coalesce(F.col("last_offset") + 1, "start_offset").alias("next_offset")
+    return starts.join(extents(delivered), PARTITION, "full").select(*PARTITION, next_offset)
 
 
 def rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
     """The commits that moved a group backwards, with the ``n_replayed`` records in between."""
+
+    def with_previous(rows: DataFrame, scan: Scan) -> DataFrame:
+        previous = last_seen(F.struct("next_offset")).before()
+        return scan(rows, GROUP_PARTITION, ["commit_no"], previous=previous)
+
     offsets = ["previous_offset", "next_offset"]
     columns = ["commit_no", *GROUP_PARTITION, *offsets]
-    previous = last_seen(F.struct("next_offset")).before()
-    backwards = (
-        scan(commits.drop("committed_at"), GROUP_PARTITION, ["commit_no"], previous=previous)
+    ends = (
+        by_key_size(commits.drop("committed_at"), GROUP_PARTITION, with_previous)
         .withColumn("previous_offset", F.col("previous.next_offset"))
         .where(F.col("next_offset") < F.col("previous_offset"))
+        .select(*columns, F.explode(F.array(*offsets)).alias("end"))
     )
-    ends = backwards.select(*columns, F.explode(F.array(*offsets)).alias("end"))
-    replayed = F.max("records_before") - F.min("records_before")
-    return with_records_before(ends, log, "end").groupBy(*columns).agg(replayed.alias("n_replayed"))
+    between = F.max("n_records") - F.min("n_records")
+    return with_records_from(ends, log, "end").groupBy(*columns).agg(between.alias("n_replayed"))
 
 
 def delay_by_day(log: DataFrame, commits: DataFrame) -> DataFrame:
@@ -79,44 +86,52 @@ def delay_by_day(log: DataFrame, commits: DataFrame) -> DataFrame:
     Records and commits are laid on one axis of offsets and read from the top down. The earliest
     commit seen so far then covers each record, so records are never compared with single commits.
     """
-    is_record, offset = F.col("sent_at").isNotNull(), F.col("log_offset")
+    records = each_once(log.select(*PARTITION, "log_offset", "sent_at"))
     readers = commits.select(*GROUP_PARTITION).distinct()
-    records = lookup_join(
-        log.select(*PARTITION, "log_offset", "sent_at"), readers, PARTITION, salts=PARTITION_SALTS
+    marks = (
+        commits.where(F.col("next_offset").isNotNull())
+        .groupBy(*GROUP_PARTITION, F.col("next_offset").alias("log_offset"))
+        .agg(F.min("commit_no").alias("commit_no"))
     )
-    marks = commits.where(F.col("next_offset").isNotNull()).select(
-        *GROUP_PARTITION,
-        F.col("next_offset").alias("log_offset"),
-        F.struct("commit_no", "committed_at").alias("commit"),
+    axis = (
+        lookup_join(records, readers, PARTITION, salts=PARTITION_SALTS)
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumn("is_record", F.col("sent_at").isNotNull())
     )
-    scanned = scan(
-        records.unionByName(marks, allowMissingColumns=True),
-        GROUP_PARTITION,
-        [offset, is_record],
-        commit=running_min("commit").from_end(),
-        next_record=running_min(F.when(is_record, offset)).before().from_end(),
+    earliest = running_min("commit_no").from_end()
+    sent_ms, committed_ms = F.unix_millis("sent_at"), F.unix_millis("committed_at")
+    per_commit = (
+        scan_in_blocks(axis, GROUP_PARTITION, ["log_offset", "is_record"], commit_no=earliest)
+        .where("is_record")
+        .groupBy("commit_no", utc_day("sent_at").alias("sent_day"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(sent_ms.cast(EXACT)).alias("total_sent_ms"),
+            F.min(sent_ms).alias("first_sent_ms"),
+        )
     )
-    is_redelivery = offset.eqNullSafe(F.col("next_record"))
-    delay = F.unix_millis("commit.committed_at") - F.unix_millis("sent_at")
-    exact_total = F.sum(delay.cast("decimal(20, 0)"))
+    total_delay = F.sum(committed_ms.cast(EXACT) * F.col("n") - F.col("total_sent_ms"))
     return (
-        scanned.where(delay.isNotNull() & ~is_redelivery)
-        .groupBy("group_name", "topic", utc_day("sent_at").alias("sent_day"))
+        per_commit.join(commits, "commit_no")
+        .groupBy("group_name", "topic", "sent_day")
         .agg(
-            F.count("*").alias("n_records"),
-            (exact_total.cast("double") / F.count("*")).alias("mean_delay_ms"),
-            F.max(delay).alias("max_delay_ms"),
+            F.sum("n").alias("n_records"),
+            (total_delay.cast("double") / F.sum("n")).alias("mean_delay_ms"),
+            F.max(committed_ms - F.col("first_sent_ms")).alias("max_delay_ms"),
         )
     )
 
 
-def _with_start(partitions: DataFrame) -> DataFrame:
+def _with_start(partitions: DataFrame, reset: Reset) -> DataFrame:
     """Turn a partition's extent and a ``next_offset`` into the offsets to read from and to."""
     first, position, end = F.col("first_offset"), F.col("next_offset"), F.col("last_offset") + 1
+    fallbacks = {"earliest": first, "latest": end}
+    if reset not in fallbacks:
+        raise ValueError(f"reset is 'earliest' or 'latest', not {reset!r}")
     is_usable = F.coalesce(position.between(first, end), F.lit(False))
     return partitions.withColumns(
         {
-            "start_offset": F.when(is_usable, position).otherwise(first),
+            "start_offset": F.when(is_usable, position).otherwise(fallbacks[reset]),
             "was_reset": ~is_usable,
             "end_offset": end,
         }

@@ -1,52 +1,60 @@
 """The updates that a running word count goes through, rebuilt reproducibly from stored lines.
 
 A live stream merges updates by the accident of its batches. These operators state the order
-instead: by ``sent_at``, then left before right, then by position.
+instead: by ``sent_at``, then left before right, then by position. Lines are put in that order
+before they are split, so the far more numerous words are shuffled only once.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import interval_start
 from tallyweir.operators.counts import words_of
-from tallyweir.operators.ordered import running_sum, scan
-from tallyweir.operators.records import RIGHT, both_sides
+from tallyweir.operators.ordered import running_sum, scan_in_blocks, with_place
+from tallyweir.operators.records import RIGHT, both_sides, position_columns
 
 COMMIT_INTERVAL = timedelta(seconds=30)
 
-LINE_COLUMNS = ("partition_no", "log_offset", "sent_at", "value")
-
 
 def word_updates(lines: DataFrame) -> DataFrame:
-    """One row per occurrence: ``word``, its count ``n`` just afterwards, and the line's position."""
-    order = [F.unix_micros("sent_at"), "partition_no", "log_offset"]
-    updates = scan(words_of(lines.select(*LINE_COLUMNS)), ["word"], order, n=running_sum(F.lit(1)))
-    return updates.select("word", "n", "partition_no", "log_offset")
+    """One row per occurrence: ``word``, its count ``n`` just after it, and the line's position."""
+    updates = scan_in_blocks(_placed_words(lines), ["word"], ["place"], n=running_sum(F.lit(1)))
+    return updates.select("word", "n", *position_columns(lines))
 
 
 def shared_word_updates(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per occurrence after which both inputs have seen the word; ``n`` is the total."""
-    is_right = (F.col("side") == RIGHT).cast("int")
-    updates = scan(
-        words_of(both_sides(left.select(*LINE_COLUMNS), right.select(*LINE_COLUMNS))),
+    lines = both_sides(left, right)
+    updates = scan_in_blocks(
+        _placed_words(lines),
         ["word"],
-        [F.unix_micros("sent_at"), is_right, "partition_no", "log_offset"],
+        ["place"],
         n=running_sum(F.lit(1)),
-        right_n=running_sum(is_right),
+        right_n=running_sum((F.col("side") == RIGHT).cast("int")),
     )
     shared = updates.where(F.col("right_n").between(1, F.col("n") - 1))
-    return shared.select("word", "n", "side", "partition_no", "log_offset")
+    return shared.select("word", "n", *position_columns(lines))
 
 
 def merged_word_updates(lines: DataFrame, interval: timedelta = COMMIT_INTERVAL) -> DataFrame:
-    """One row per ``word`` and ``interval_start`` that has it; ``n`` is its count at the end."""
-    per_interval = (
+    """One row per ``word`` and ``interval_start`` that has it; ``n`` is its count at the end.
+
+    Occurrences are counted per interval first. However common a word is, its window then holds
+    one row per interval: 2,880 for a day.
+    """
+    so_far = Window.partitionBy("word").orderBy("interval_start")
+    return (
         words_of(lines.select(interval_start("sent_at", interval).alias("interval_start"), "value"))
         .groupBy("word", "interval_start")
         .agg(F.count("*").alias("n"))
+        .withColumn("n", F.sum("n").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    return scan(per_interval, ["word"], [F.unix_millis("interval_start")], n=running_sum("n"))
+
+
+def _placed_words(lines: DataFrame) -> DataFrame:
+    order = ["sent_at", *position_columns(lines)]
+    return words_of(with_place(lines.select(*order, "value"), *order))

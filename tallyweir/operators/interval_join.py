@@ -4,12 +4,14 @@ Joining on the key and testing times afterwards compares all records of a key wi
 is therefore cut into cells that become part of the join key: a left record lies in one cell, and a
 right record visits the one or two cells that its window touches, so each pair meets exactly once.
 
-A burst can still crowd one cell. Such a cell is divided into a grid: each left record picks one row
-of the grid and each right record one column, and again each pair meets exactly once.
+A burst can still crowd one cell. Such a cell is divided into a grid of tiles: each left record
+picks one lane across the grid and each right record one lane down it, so that again each pair
+meets in exactly one tile.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -18,7 +20,14 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.clock import millis
-from tallyweir.operators.records import LEFT, RIGHT, both_sides, drop_incomplete, position_columns
+from tallyweir.operators.records import (
+    LEFT,
+    RIGHT,
+    both_sides,
+    drop_incomplete,
+    each_once,
+    position_columns,
+)
 from tallyweir.session import Setting, freeze, shuffle_partitions
 
 WINDOW = timedelta(seconds=30)
@@ -26,9 +35,12 @@ GRACE = timedelta(hours=24)
 
 WINDOWS_PER_CELL = 4
 PAIRS_PER_TILE = Setting("spark.tallyweir.pairsPerTile", 1_000_000)
+SAMPLES_PER_LANE = 10
 TILES_PER_TASK = 4
 MAX_GRIDS = 100_000
 
+GRID_SCHEMA = "key_hash bigint, cell bigint, left_lanes bigint, right_lanes bigint"
+
 
 def hyphenate(left: Column, right: Column) -> Column:
     """The default joiner: the left value, a hyphen and the right value."""
@@ -48,22 +60,21 @@ def interval_join(
     """Pair the records with equal keys whose times, in milliseconds, differ by at most ``window``.
 
     Each pair gives ``key``, the joined ``value`` and the later time as ``sent_at``, followed by the
-    inputs' other columns with ``left_`` and ``right_`` before their names. Null keys and null values
-    never pair. Redelivered rows pair again unless ``once`` is set.
+    inputs' other columns with ``left_`` and ``right_`` before their names. Null keys and null
+    values never pair. Redelivered rows pair again unless ``once`` is set.
 
-    Streams accept records up to ``grace`` late, and release them when window and grace have passed.
+    Streams accept records up to ``grace`` late, and release them once window and grace have passed.
     ``grids`` says which cells to divide: a batch measures its own, and a stream can be given
     :func:`key_grids`, which must then stay the same for as long as its state does.
     """
     if grids is None and not left.isStreaming:
-        grids = cell_grids(left, right, window)
-    if grids is not None and grids.isEmpty():
-        grids = None
-    on = ["key", "cell"] if grids is None else ["key", "cell", "left_lane", "right_lane"]
+        grids = freeze(cell_grids(left, right, window))
+    is_tiled = grids is not None and not grids.isEmpty()
+    on = ["key", "cell", "left_lane", "right_lane"] if is_tiled else ["key", "cell"]
 
     def prepare(records: DataFrame, side: str) -> DataFrame:
         placed = _in_cells(_pairable(records, once, grace), side, window)
-        if grids is not None:
+        if is_tiled:
             placed = _in_lanes(placed, side, grids)
         own = [name for name in placed.columns if name not in on]
         return placed.withColumnsRenamed({name: f"{side}_{name}" for name in own})
@@ -76,40 +87,43 @@ def interval_join(
         pairs = pairs.where(
             F.col("right_clock").between(F.col("left_clock") - window, F.col("left_clock") + window)
         )
-    carried = [
-        f"{side}_{name}"
-        for side, records in ((LEFT, left), (RIGHT, right))
-        for name in records.columns
-        if name not in ("key", "value")
-    ]
     return pairs.select(
         "key",
         joiner(F.col("left_value"), F.col("right_value")).alias("value"),
         F.timestamp_millis(F.greatest(left_ms, right_ms)).alias("sent_at"),
-        *carried,
+        *(f"left_{name}" for name in left.columns if name not in ("key", "value")),
+        *(f"right_{name}" for name in right.columns if name not in ("key", "value")),
     )
 
 
 def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """The cells too crowded for one task: ``key_hash``, ``cell``, ``left_lanes``, ``right_lanes``.
 
-    Only keys and times are read. The result is at most ``MAX_GRIDS`` rows of four numbers, and so
-    safe to broadcast. Any further cells are lighter than these, and are joined undivided.
+    Grids decide only how the work is spread, never which pairs there are, so sizes are estimated
+    from a sample. The result is at most ``MAX_GRIDS`` rows of four numbers, and so safe to
+    broadcast. Any further cells are lighter than these, and are joined in full, undivided.
     """
     spark = left.sparkSession
-    side, left_n, right_n = F.col("side"), F.col("left_n") + 1.0, F.col("right_n") + 1.0
-    needed = left_n * right_n / PAIRS_PER_TILE.get(spark)
-    tiles = F.least(F.ceil(needed), F.lit(TILES_PER_TASK * shuffle_partitions(spark)))
+    pairs_per_tile = PAIRS_PER_TILE.get(spark)
+    fraction = min(1.0, SAMPLES_PER_LANE / math.sqrt(pairs_per_tile))
+
+    def visits(records: DataFrame, side: str) -> DataFrame:
+        return _in_cells(records.select("key", "sent_at").sample(fraction, seed=0), side, window)
+
+    def estimate(side: str) -> Column:
+        # The extra one stands for the few records that a sample can miss altogether.
+        return (F.count_if(F.col("side") == side) + 1) / fraction
+
+    left_n, right_n = F.col("left_n"), F.col("right_n")
+    needed = left_n * right_n / pairs_per_tile
+    tiles = F.ceil(F.least(needed, F.lit(TILES_PER_TASK * shuffle_partitions(spark))))
     # Square tiles need the fewest copies of records.
     left_lanes = F.least(F.ceil(F.sqrt(tiles * left_n / right_n)), tiles)
-    visits = both_sides(
-        _in_cells(left.select("key", "sent_at"), LEFT, window),
-        _in_cells(right.select("key", "sent_at"), RIGHT, window),
-    )
-    return freeze(
-        visits.where(F.col("key").isNotNull())
+    return (
+        both_sides(visits(left, LEFT), visits(right, RIGHT))
+        .where(F.col("key").isNotNull())
         .groupBy(F.xxhash64("key").alias("key_hash"), "cell")
-        .agg(F.count_if(side == LEFT).alias("left_n"), F.count_if(side == RIGHT).alias("right_n"))
+        .agg(estimate(LEFT).alias("left_n"), estimate(RIGHT).alias("right_n"))
         .where(needed > 1)
         .orderBy(needed.desc())
         .limit(MAX_GRIDS)
@@ -124,18 +138,19 @@ def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
 
 def key_grids(grids: DataFrame) -> DataFrame:
     """Give all cells of a key, future ones too, the grid of its most crowded cell so far."""
-    lanes = F.struct("left_lanes", "right_lanes")
-    largest = F.max_by(lanes, F.col("left_lanes") * F.col("right_lanes")).alias("largest")
-    return grids.groupBy("key_hash").agg(largest).select("key_hash", "largest.*")
+    tiles = (F.col("left_lanes") * F.col("right_lanes")).alias("tiles")
+    largest = F.max(F.struct(tiles, "left_lanes", "right_lanes")).alias("largest")
+    return grids.groupBy("key_hash").agg(largest).select("key_hash", "largest.*").drop("tiles")
 
 
 def _pairable(records: DataFrame, once: bool, grace: timedelta) -> DataFrame:
     records = drop_incomplete(records)
     if not records.isStreaming:
-        return records.distinct() if once else records
+        return each_once(records) if once else records
     # A watermark starts at the epoch, and would take any record up to then for late.
     clock = F.timestamp_millis(F.greatest(F.unix_millis("sent_at"), F.lit(1)))
-    timed = records.withColumn("clock", clock).withWatermark("clock", f"{millis(grace)} milliseconds")
+    delay = f"{millis(grace)} milliseconds"
+    timed = records.withColumn("clock", clock).withWatermark("clock", delay)
     return timed.dropDuplicates([*position_columns(records), "clock"]) if once else timed
 
 
@@ -154,7 +169,8 @@ def _in_lanes(records: DataFrame, side: str, grids: DataFrame) -> DataFrame:
     # The input partition spreads identical rows. It survives a task retry, but not a restart of a
     # stream, which may cut its input differently.
     draw = F.xxhash64(*records.columns, F.lit(0) if records.isStreaming else F.spark_partition_id())
-    own_lanes, other_lanes = (F.coalesce(f"{name}_lanes", F.lit(1)) for name in (side, other))
+    own_lanes = F.coalesce(f"{side}_lanes", F.lit(1))
+    other_lanes = F.coalesce(f"{other}_lanes", F.lit(1))
     grid_key = [name for name in ("key_hash", "cell") if name in grids.columns]
     tiled = (
         records.withColumns({"key_hash": F.xxhash64("key"), "draw": draw})

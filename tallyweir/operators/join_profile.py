@@ -10,18 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.clock import millis
 from tallyweir.operators.interval_join import WINDOW
-from tallyweir.operators.ordered import last_seen, running_max, running_min, scan
-from tallyweir.operators.records import LEFT, RIGHT, both_sides, drop_incomplete
+from tallyweir.operators.lookup import lookup_join
+from tallyweir.operators.ordered import Scan, by_key_size, running_max, running_min
+from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, drop_incomplete, each_once
 
 WINDOWS_PER_SPAN = 16
 SWEPT_SECONDS = (0, 1, 5, 15, 30, 60, 300)
 
+POSITION = ("side", "partition_no", "log_offset")
+
 
 def fanout(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Per ``key``: ``left_n``, ``right_n``, ``n_pairs`` and ``max_partners`` of one left record."""
@@ -37,7 +40,7 @@ def window_sweep(
     nearby = {
         f"{side}_within_{length}": _nearby(side, ["key"], window)
         for length, window in windows.items()
-        for side in (LEFT, RIGHT)
+        for side in SIDES
     }
 
     def totals(length: int) -> Column:
@@ -56,21 +59,28 @@ def window_sweep(
 def scattered_keys(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Keys found in several partitions, with ``n_partitions``, ``n_pairs`` and ``missed_pairs``.
 
-    The missed pairs are those that a join of partition with partition would never see.
+    The missed pairs are those that a join of partition with partition would never see. Pairs are
+    counted for the scattered keys only, which are normally few.
     """
+    records = drop_incomplete(both_sides(left, right))
+    scattered = (
+        records.groupBy("key")
+        .agg((F.min("partition_no") < F.max("partition_no")).alias("is_scattered"))
+        .where("is_scattered")
+        .select("key")
+    )
     # Each record is counted twice: within its partition, and within its key as a whole (null).
     scopes = F.explode(F.array("partition_no", F.lit(None)))
-    records = drop_incomplete(both_sides(left, right)).withColumn("scope", scopes)
-    whole, pairs = F.col("scope").isNull(), F.col("n_pairs")
+    scoped = lookup_join(records, scattered, ["key"], "left_semi").withColumn("scope", scopes)
+    is_whole, pairs = F.col("scope").isNull(), F.col("n_pairs")
     return (
-        _count_pairs(records, ["key", "scope"], window)
+        _count_pairs(scoped, ["key", "scope"], window)
         .groupBy("key")
         .agg(
             F.count("scope").alias("n_partitions"),
-            F.sum(F.when(whole, pairs)).alias("n_pairs"),
-            F.sum(F.when(whole, pairs).otherwise(-pairs)).alias("missed_pairs"),
+            F.sum(F.when(is_whole, pairs)).alias("n_pairs"),
+            F.sum(F.when(is_whole, pairs).otherwise(-pairs)).alias("missed_pairs"),
         )
-        .where(F.col("n_partitions") > 1)
     )
 
 
@@ -78,34 +88,35 @@ def match_groups(left: DataFrame, right: DataFrame, window: timedelta = WINDOW)
     """The sets of records linked by chains of pairs, with their time range and size on each side.
 
     A record between the two ends of a pair is itself paired with one of them. Groups are therefore
-    stretches of time that end wherever no pair bridges the gap to the next instant, and no iterative
-    search for connected components is needed.
+    stretches of time that end wherever no pair bridges the gap to the next instant, and no
+    iterative search for connected components is needed.
     """
-    records = drop_incomplete(both_sides(left, right))
-    records = records.select("side", "partition_no", "log_offset", "key", "sent_at").distinct()
-    ms, span = F.col("ms"), Window.partitionBy("key", "span")
+    records = drop_incomplete(both_sides(left, right)).select(*POSITION, "key", "sent_at")
+    ms, span = F.col("ms"), _span(["key"])
+    onwards = span.orderBy(ms.desc()).rowsBetween(Window.unboundedPreceding, 0)
     earlier = span.orderBy(ms).rowsBetween(Window.unboundedPreceding, -1)
-    onwards = span.orderBy(ms.desc())
-
-    def bridge(first: str, second: str) -> Column:
-        leaves = F.max(F.when(F.col(f"{first}_n") > 0, ms)).over(earlier)
-        return F.min(F.when(F.col(f"{second}_n") > 0, ms)).over(onwards) - leaves
-
-    is_bridged = F.least(bridge(LEFT, RIGHT), bridge(RIGHT, LEFT)) <= millis(window)
-    is_paired = F.least(_nearby(LEFT, ["key"], window), _nearby(RIGHT, ["key"], window)) > 0
-    sizes = [F.sum(name).alias(name) for name in ("left_n", "right_n")]
-    # A group's piece in any span but its first has no start, and inherits it in the scan.
+    times = {side: F.when(F.col(f"{side}_n") > 0, ms) for side in SIDES}
+    is_paired = (_distance_to(LEFT) <= millis(window)) & (_distance_to(RIGHT) <= millis(window))
+    shortest_bridge = F.least(
+        F.col("next_right") - F.col("last_left"), F.col("next_left") - F.col("last_right")
+    )
+    new_start = F.when(shortest_bridge <= millis(window), None).otherwise(ms)
+    sizes = [F.sum("left_n").alias("left_n"), F.sum("right_n").alias("right_n")]
     pieces = (
-        _instants(records, ["key"], window)
-        .withColumns({"is_paired": is_paired, "start": F.when(is_bridged, None).otherwise(ms)})
-        .where(F.col("is_home") & F.col("is_paired"))
-        .withColumn("start", F.max("start").over(span.orderBy(ms)))
+        _instants(each_once(records), ["key"], window)
+        .withColumns({f"next_{side}": F.min(time).over(onwards) for side, time in times.items()})
+        .withColumns({f"last_{side}": F.max(time).over(earlier) for side, time in times.items()})
+        .where(F.col("is_home") & is_paired)
+        .withColumn("start", F.max(new_start).over(span.orderBy(ms)))
         .groupBy("key", "span", "start")
         .agg(F.max(ms).alias("end"), *sizes)
     )
+    # A group's piece in any span but its first has no start, and inherits it here. One window's
+    # length of time holds at most two groups, so the clock and not the traffic bounds the pieces.
+    inherited = F.max("start").over(Window.partitionBy("key").orderBy("end"))
     return (
-        scan(pieces, ["key"], ["end"], start=running_max("start"))
-        .groupBy("key", F.timestamp_millis("start").alias("first_at"))
+        pieces.withColumn("first_at", F.timestamp_millis(inherited))
+        .groupBy("key", "first_at")
         .agg(F.timestamp_millis(F.max("end")).alias("last_at"), *sizes)
     )
 
@@ -115,40 +126,34 @@ def unmatched(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
 
     The reasons are ``null_key``, ``null_value``, ``no_such_key`` and ``outside_window``.
     """
-    side, ms = F.col("side"), F.col("ms")
-    position = F.struct("side", "partition_no", "log_offset")
+    side, has_value = F.col("side"), F.col("has_value")
     records = both_sides(left, right).select(
-        "side",
-        "partition_no",
-        "log_offset",
+        *POSITION,
         "key",
         F.unix_millis("sent_at").alias("ms"),
         F.col("value").isNotNull().alias("has_value"),
     )
-    times = {name: F.when(F.col("has_value") & (side == name), ms) for name in (LEFT, RIGHT)}
-    scanned = scan(
-        records,
-        ["key"],
-        [ms, side == RIGHT, "partition_no", "log_offset"],
-        previous=last_seen(position).before(),
-        **{f"last_{name}": running_max(time) for name, time in times.items()},
-        **{f"next_{name}": running_min(time).from_end() for name, time in times.items()},
-    )
+    times = {name: F.when(has_value & (side == name), F.col("ms")) for name in SIDES}
+    last = {f"last_{name}": running_max(time) for name, time in times.items()}
+    following = {f"next_{name}": running_min(time).from_end() for name, time in times.items()}
 
-    def distance_to(name: str) -> Column:
-        return F.least(ms - F.col(f"last_{name}"), F.col(f"next_{name}") - ms)
+    def with_neighbours(rows: DataFrame, scan: Scan) -> DataFrame:
+        return scan(rows, ["key"], ["ms", "side"], **last, **following)
 
-    distance = F.when(side == LEFT, distance_to(RIGHT)).otherwise(distance_to(LEFT))
+    scanned = by_key_size(records, ["key"], with_neighbours)
+    distance = F.when(side == LEFT, _distance_to(RIGHT)).otherwise(_distance_to(LEFT))
     reason = (
         F.when(F.col("key").isNull(), "null_key")
-        .when(~F.col("has_value"), "null_value")
+        .when(~has_value, "null_value")
         .when(distance.isNull(), "no_such_key")
         .when(distance > millis(window), "outside_window")
     )
-    is_redelivery = position.eqNullSafe(F.col("previous"))
-    return scanned.where(reason.isNotNull() & ~is_redelivery).select(
-        "side", "partition_no", "log_offset", reason.alias("reason")
-    )
+    return each_once(scanned.where(reason.isNotNull()).select(*POSITION, reason.alias("reason")))
+
+
+def _distance_to(side: str) -> Column:
+    """The milliseconds to the nearer of the last and the next record of ``side``."""
+    return F.least(F.col("ms") - F.col(f"last_{side}"), F.col(f"next_{side}") - F.col("ms"))
 
 
 def _count_pairs(records: DataFrame, keys: Sequence[str], window: timedelta) -> DataFrame:
@@ -184,9 +189,13 @@ def _instants(records: DataFrame, keys: Sequence[str], margin: timedelta) -> Dat
     )
 
 
+def _span(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "span")
+
+
 def _nearby(side: str, keys: Sequence[str], window: timedelta) -> Column:
     """The records of ``side`` within ``window`` of an instant."""
-    timeline = Window.partitionBy(*keys, "span").orderBy("ms")
+    timeline = _span(keys).orderBy("ms")
 
     # Spark sums a sliding frame anew for every row, but extends a growing frame as it goes.
     def up_to(distance: int) -> Column:

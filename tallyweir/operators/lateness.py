@@ -15,30 +15,21 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import HOUR, interval_no, millis
 from tallyweir.operators.interval_join import GRACE
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.operators.ordered import running_max, scan
-from tallyweir.operators.records import partition_columns, position_columns
+from tallyweir.operators.ordered import running_max, scan_in_blocks
+from tallyweir.operators.records import each_once, partition_columns, position_columns
 
 PER_MILLE = (500, 900, 950, 990, 999)
 QUANTILE_ACCURACY = 10_000
 
 
-def with_log_time(records: DataFrame) -> DataFrame:
-    """Each record's position and ``sent_at`` once, with ``log_time``: the greatest time so far."""
-    scanned = scan(
-        records.select(*position_columns(records), "sent_at"),
-        partition_columns(records),
-        ["log_offset"],
-        log_time=running_max("sent_at"),
-        previous_offset=running_max("log_offset").before(),
-    )
-    is_redelivery = F.col("log_offset").eqNullSafe(F.col("previous_offset"))
-    return scanned.where(~is_redelivery).drop("previous_offset")
-
-
 def with_lateness(records: DataFrame) -> DataFrame:
     """Each record's position and ``sent_at`` once, with its lateness as ``late_ms``."""
-    late_ms = F.unix_millis("log_time") - F.unix_millis("sent_at")
-    return with_log_time(records).withColumn("late_ms", late_ms).drop("log_time")
+    times = each_once(records.select(*position_columns(records), "sent_at"))
+    scanned = scan_in_blocks(
+        times, partition_columns(records), ["log_offset"], newest=running_max("sent_at")
+    )
+    late_ms = F.unix_millis("newest") - F.unix_millis("sent_at")
+    return scanned.withColumn("late_ms", late_ms).drop("newest")
 
 
 def later_than(records: DataFrame, grace: timedelta = GRACE) -> DataFrame:
@@ -46,10 +37,12 @@ def later_than(records: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     return with_lateness(records).where(F.col("late_ms") > millis(grace))
 
 
-def mark_late(records: DataFrame, grace: timedelta = GRACE) -> DataFrame:
-    """All rows, with ``late_ms`` filled on those later than ``grace`` and null on the others."""
+def split_late(records: DataFrame, grace: timedelta = GRACE) -> tuple[DataFrame, DataFrame]:
+    """Split into the rows that are in time, and those later than ``grace`` with ``late_ms``."""
     late = later_than(records, grace).drop("sent_at")
-    return lookup_join(records, late, position_columns(records), "left")
+    marked = lookup_join(records, late, position_columns(records), "left")
+    is_late = F.col("late_ms").isNotNull()
+    return marked.where(~is_late).drop("late_ms"), marked.where(is_late)
 
 
 def lateness_quantiles(records: DataFrame, per_mille: Sequence[int] = PER_MILLE) -> DataFrame:
@@ -70,9 +63,9 @@ def lateness_quantiles(records: DataFrame, per_mille: Sequence[int] = PER_MILLE)
 def buffer_size(raw: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     """Per ``side`` and hour with a record, what a join holds for a ``grace`` of whole hours.
 
-    ``held_rows`` and ``held_bytes`` cover all keys, and ``max_key_rows`` is the largest key's share.
-    A key's holding changes only when an hour's records enter or leave, so each hour is two events
-    and not one copy for every hour that it is held.
+    ``held_rows`` and ``held_bytes`` cover all keys, and ``max_key_rows`` is the largest key's
+    share. A key's holding changes only when an hour's records enter or leave, so each hour is two
+    events and not one copy for every hour that it is held.
     """
     key, value, hour = F.col("record_key"), F.col("record_value"), F.col("hour")
     size = F.octet_length(key).cast("long") + F.octet_length(value)

@@ -12,16 +12,18 @@ from tallyweir.session import Setting, freeze
 
 MAX_BROADCAST_BYTES = Setting("spark.tallyweir.maxBroadcastBytes", 64 * 2**20)
 BYTES_PER_FIELD = 16
+SALTS = 16
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 1
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
     """Join ``rows`` to a flat ``table``, broadcasting it only after measuring it.
 
-    A table over the limit is joined by shuffle instead. Pass ``salts`` when a few values of ``on``
-    cover most rows: each value is then spread over that many tasks, at the price of as many copies
-    of the table. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Spark would shuffle all of ``rows`` before it learned that a computed table is small. A table
+    over the limit is joined by shuffle instead: the rows of one value of ``on`` are then spread
+    over ``salts`` tasks, at the price of as many copies of the table, and adaptive execution splits
+    what is still uneven. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     table = freeze(table)
     if _size_in_bytes(table) <= MAX_BROADCAST_BYTES.get(table.sparkSession):

@@ -39,10 +39,11 @@ def reconcile(sent: DataFrame, received: DataFrame) -> DataFrame:
 
     The ``outcome`` is ``delivered``, ``duplicated``, ``altered``, ``lost`` or ``unexpected``.
     """
-    content = digest("record_key", "record_value", F.unix_millis("sent_at").cast("string"))
+    time = F.unix_millis("sent_at").cast("string")
+    content = digest("record_key", "record_value", time).alias("content")
     is_sent = F.col("side") == LEFT
     tally = (
-        both_sides(*(raw.select("message_id", content.alias("content")) for raw in (sent, received)))
+        both_sides(sent.select("message_id", content), received.select("message_id", content))
         .groupBy("message_id")
         .agg(
             F.bool_or(is_sent).alias("was_sent"),

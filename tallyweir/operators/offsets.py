@@ -9,22 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.clock import utc_day
-from tallyweir.functions.columns import ColumnOrName, as_column
-from tallyweir.operators.lateness import with_log_time
-from tallyweir.operators.ordered import last_seen, running_max, running_sum, scan
+from tallyweir.functions.columns import ColumnOrName
+from tallyweir.operators.ordered import last_seen, running_max, running_sum, scan_in_blocks
 from tallyweir.operators.records import partition_columns
+from tallyweir.session import freeze
 
-BLOCK_BITS = 6
-BLOCK_SIZE = 2**BLOCK_BITS
+MASK_BITS = 64
 
 
-def offset_blocks(log: DataFrame, *measures: Column) -> DataFrame:
-    """Per partition and ``block`` of 64 offsets, the ``mask`` of those present.
+def offset_masks(log: DataFrame, *measures: Column) -> DataFrame:
+    """Per partition and ``mask_no``, the ``mask`` of which of its 64 offsets are present.
 
-    Each row also has the ``first_offset`` and ``last_offset`` present, and any further ``measures``.
+    Each row also has the ``first_offset`` and ``last_offset`` present, and any other ``measures``.
     """
-    return log.groupBy(*partition_columns(log), _block_of("log_offset").alias("block")).agg(
+    return log.groupBy(*partition_columns(log), _mask_no("log_offset").alias("mask_no")).agg(
         F.bit_or(_shifted(1, "log_offset")).alias("mask"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
@@ -32,16 +32,6 @@ def offset_blocks(log: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def count_from(offset: ColumnOrName, block: ColumnOrName, mask: ColumnOrName) -> Column:
-    """How many of a block's offsets are at or after ``offset``."""
-    block, mask = as_column(block), as_column(mask)
-    return (
-        F.when(block > _block_of(offset), F.bit_count(mask))
-        .when(block == _block_of(offset), F.bit_count(mask.bitwiseAND(_shifted(-1, offset))))
-        .otherwise(0)
-    )
-
-
 def extents(log: DataFrame) -> DataFrame:
     """Each partition's ``first_offset`` and ``last_offset``."""
     return log.groupBy(*partition_columns(log)).agg(
@@ -51,13 +41,13 @@ def extents(log: DataFrame) -> DataFrame:
 
 def partition_summary(log: DataFrame) -> DataFrame:
     """Each partition's rows, distinct records, offset range and time range."""
-    blocks = offset_blocks(
+    masks = offset_masks(
         log,
         F.count("*").alias("n_rows"),
         F.min("sent_at").alias("earliest_at"),
         F.max("sent_at").alias("latest_at"),
     )
-    return blocks.groupBy(*partition_columns(log)).agg(
+    return masks.groupBy(*partition_columns(log)).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.bit_count("mask")).alias("n_records"),
         F.min("first_offset").alias("first_offset"),
@@ -68,16 +58,19 @@ def partition_summary(log: DataFrame) -> DataFrame:
 
 
 def gaps(log: DataFrame) -> DataFrame:
-    """The ranges of offsets missing inside each partition: ``gap_start``, ``gap_end``, ``n_missing``."""
+    """The offsets missing inside each partition: ``gap_start``, ``gap_end`` and ``n_missing``."""
     partition = partition_columns(log)
     first, last, before = F.col("first_offset"), F.col("last_offset"), F.col("before")
-    blocks = scan(offset_blocks(log), partition, ["block"], before=running_max(last).before())
+    masks = scan_in_blocks(
+        offset_masks(log), partition, ["mask_no"], before=running_max(last).before()
+    )
+
+    # Only the masks with a gap in or before them are unpacked.
     has_gap = (F.bit_count("mask") <= last - first) | (before + 1 < first)
-    present = F.filter(F.sequence(first, last), lambda at: F.getbit("mask", _bit_of(at)) == 1)
-    previous = F.coalesce(F.get("present", F.col("index") - 1), before)
-    offset = F.col("offset")
+    present = F.filter(F.sequence(first, last), lambda at: F.getbit("mask", _bit_no(at)) == 1)
+    offset, previous = F.col("offset"), F.coalesce(F.get("present", F.col("index") - 1), before)
     return (
-        blocks.where(has_gap)
+        masks.where(has_gap)
         .withColumn("present", present)
         .select("*", F.posexplode_outer("present").alias("index", "offset"))
         .where(previous + 1 < offset)
@@ -90,59 +83,65 @@ def gaps(log: DataFrame) -> DataFrame:
     )
 
 
-def with_records_before(probes: DataFrame, log: DataFrame, offset: str) -> DataFrame:
-    """Add ``records_before``: how many records of its partition lie below each probe's ``offset``."""
+def with_records_from(probes: DataFrame, log: DataFrame, offset: str) -> DataFrame:
+    """Add ``n_records``: how many records of its partition lie at or after a probe's ``offset``.
+
+    The asked offsets and the log's masks are laid on one axis and summed from the top down, so the
+    work does not grow with probes times records. A null offset has no records.
+    """
     partition = partition_columns(log)
-    is_probe = F.col("mask").isNull()
-    blocks = offset_blocks(log).select(*partition, "block", "mask")
-    scanned = scan(
-        probes.withColumn("block", _block_of(offset)).unionByName(blocks, allowMissingColumns=True),
+    probes = freeze(probes)
+    asked = probes.select(*partition, offset, _mask_no(offset).alias("mask_no")).dropna().distinct()
+    masks = offset_masks(log).select(*partition, "mask_no", "mask")
+    is_mask = F.col("mask").isNotNull()
+    axis = scan_in_blocks(
+        asked.unionByName(masks, allowMissingColumns=True).withColumn("is_mask", is_mask),
         partition,
-        ["block", is_probe],
-        passed=running_sum(F.coalesce(F.bit_count("mask"), F.lit(0))),
-        nearest=last_seen(F.when(~is_probe, F.struct("block", "mask"))),
+        ["mask_no", "is_mask"],
+        onwards=running_sum(F.bit_count("mask")).from_end(),
+        nearest=last_seen(F.when(is_mask, F.struct("mask_no", "mask"))).from_end(),
+    )
+    is_own = F.col("nearest.mask_no") == F.col("mask_no")
+    own_mask = F.when(is_own, F.col("nearest.mask")).otherwise(0)
+    below = F.bit_count(own_mask.bitwiseAND(F.bitwise_not(_shifted(-1, offset))))
+    answers = axis.where(~is_mask).select(
+        *partition, offset, (F.col("onwards") - below).alias("n_records")
     )
-    below = F.col("passed") - count_from(offset, "nearest.block", "nearest.mask")
-    return scanned.where(is_probe).select(*probes.columns, below.alias("records_before"))
+    answered = probes.join(answers, [*partition, offset], "left")
+    return answered.select(*probes.columns, F.coalesce("n_records", F.lit(0)).alias("n_records"))
 
 
 def replay_points(log: DataFrame) -> DataFrame:
     """Per partition and ``replay_day`` of its topic, where to start to see all sent since that day.
 
-    ``start_offset`` is null if the partition has nothing that recent, and ``n_records`` counts the
-    records from there on. Times need not rise with offsets, but the greatest time so far does, so the
-    records to replay are exactly those at which it has reached the day.
+    ``start_offset`` is null if the partition has nothing that recent. ``n_records`` counts the
+    records from there on, among them any older ones that arrived late.
     """
-    reached = (
-        with_log_time(log)
-        .groupBy("topic", "partition_no", utc_day("log_time").alias("replay_day"))
-        .agg(F.min("log_offset").alias("start_offset"), F.count("*").alias("n_records"))
-    )
-    # A topic's days are bounded by the calendar, so they fit one row.
-    calendars = log.groupBy("topic").agg(F.collect_set(utc_day("sent_at")).alias("days"))
-    wanted = (
-        log.select("topic", "partition_no")
-        .distinct()
-        .join(calendars, "topic")
-        .select("topic", "partition_no", F.explode("days").alias("replay_day"))
+    firsts = freeze(
+        log.groupBy("topic", "partition_no", utc_day("sent_at").alias("replay_day")).agg(
+            F.min("log_offset").alias("start_offset")
+        )
     )
+    partitions = firsts.select("topic", "partition_no").distinct()
+    days = firsts.select("topic", "replay_day").distinct()
+    # This window spans one row per calendar day.
     onwards = Window.partitionBy("topic", "partition_no").orderBy(F.desc("replay_day"))
-    return wanted.join(reached, wanted.columns, "left").withColumns(
-        {
-            "start_offset": F.min("start_offset").over(onwards),
-            "n_records": F.coalesce(F.sum("n_records").over(onwards), F.lit(0)),
-        }
+    starts = (
+        partitions.join(days, "topic")
+        .join(firsts, ["topic", "partition_no", "replay_day"], "left")
+        .withColumn("start_offset", F.min("start_offset").over(onwards))
     )
+    return with_records_from(starts, log, "start_offset")
 
 
-def _block_of(offset: ColumnOrName) -> Column:
-    return F.shiftright(offset, BLOCK_BITS)
+def _mask_no(offset: ColumnOrName) -> Column:
+    return floor_div(offset, MASK_BITS)
 
 
-def _bit_of(offset: ColumnOrName) -> Column:
-    return as_column(offset).bitwiseAND(BLOCK_SIZE - 1).cast("int")
+def _bit_no(offset: ColumnOrName) -> Column:
+    return F.pmod(offset, F.lit(MASK_BITS)).cast("int")
 
 
 def _shifted(bits: int, offset: ColumnOrName) -> Column:
-    """``bits`` moved up to the place of ``offset`` in its block."""
-    return F.call_function("shiftleft", F.lit(bits).cast("long"), _bit_of(offset))
+    """``bits`` moved up to the bit of ``offset`` in its mask."""
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), _bit_no(offset))

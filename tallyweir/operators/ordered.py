@@ -1,165 +1,189 @@
 """Running totals and neighbouring rows per key, however large one key is.
 
-A plain window sends all rows of a key through one task. That fails here, where the key is a topic
-partition or the most common word of a language. :func:`scan` cuts each large key into ordered
-slices, runs the window inside every slice, and adds what the slices before it carry over.
+A window sends all rows of a key through one task. That is the cheapest plan for ordinary keys, and
+it fails for a topic partition or the most common word of a language. Three scans give the same
+result at different costs:
+
+* :func:`scan_whole` is the plain window.
+* :func:`scan_in_blocks` splits each key along a dense counter, such as a partition's offsets.
+* :func:`scan_sorted` makes such a counter for any order, at the price of a sort.
+
+:func:`by_key_size` measures the keys, so that only the large ones pay for that sort.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.columns import ColumnOrName, as_column
-from tallyweir.session import Setting, freeze, shuffle_partitions
+from tallyweir.session import ROWS_PER_TASK, Setting, freeze, shuffle_partitions
 
-MIN_SLICE_ROWS = Setting("spark.tallyweir.minSliceRows", 20_000)
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 8
+BLOCK_SIZE = Setting("spark.tallyweir.blockSize", 16_384)
+LARGE_KEY_ROWS = Setting("spark.tallyweir.largeKeyRows", 20_000)
+SAMPLES_PER_LARGE_KEY = 200
 
+Scan = Callable[..., DataFrame]
 
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate of ``value`` over a key's rows from the first to the current one.
 
-    ``aggregate`` ignores nulls, and ``merge(nearer, farther)`` combines two of its results.
-    """
+@dataclass(frozen=True)
+class Running:
+    """An ``aggregate`` of ``value`` over a key's rows, from the first to the current one."""
 
-    value: Column
     aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    value: Column
     inclusive: bool = True
     backward: bool = False
 
-    def before(self) -> Fold:
+    def before(self) -> Running:
         """Leave the current row out."""
         return replace(self, inclusive=False)
 
-    def from_end(self) -> Fold:
+    def from_end(self) -> Running:
         """Start at the key's last row and move towards the first."""
         return replace(self, backward=True)
 
 
-def running_sum(value: ColumnOrName) -> Fold:
+def running_sum(value: ColumnOrName) -> Running:
     """The sum so far."""
-    return Fold(as_column(value), F.sum, lambda near, far: F.coalesce(near + far, near, far))
+    return Running(F.sum, as_column(value))
 
 
-def running_max(value: ColumnOrName) -> Fold:
+def running_max(value: ColumnOrName) -> Running:
     """The greatest value so far."""
-    return Fold(as_column(value), F.max, F.greatest)
+    return Running(F.max, as_column(value))
 
 
-def running_min(value: ColumnOrName) -> Fold:
+def running_min(value: ColumnOrName) -> Running:
     """The least value so far."""
-    return Fold(as_column(value), F.min, F.least)
+    return Running(F.min, as_column(value))
 
 
-def last_seen(value: ColumnOrName) -> Fold:
+def last_seen(value: ColumnOrName) -> Running:
     """The most recent value that is not null. Wrap the value in a struct to see nulls too."""
-    return Fold(as_column(value), _last_filled, F.coalesce)
+    return Running(_last_filled, as_column(value))
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **folds: Fold
+def by_key_size(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
-    """Add one column per fold, taken over the rows that share ``keys``, in ``order``.
+    """Apply ``compute(rows, scan)`` to the ordinary and the large keys, each with its own scan."""
+    large = _large_key_hashes(rows, keys)
+    if not large:
+        return compute(rows, scan_whole)
+    is_large = F.xxhash64(*keys).isin(large)
+    ordinary = compute(rows.where(~is_large), scan_whole)
+    return ordinary.unionByName(compute(rows.where(is_large), scan_sorted))
 
-    ``order`` lists integer expressions that are never null. Rows that tie get an arbitrary but fixed
-    order, so even a flood of identical rows is divided among slices.
 
-    The input is computed once into a checkpoint and shuffled once. Slice bounds come from a sample
-    whose size depends only on the number of shuffle partitions; they affect balance, never results.
+def scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Add running ``columns``, each taken in ``order`` over the rows that share ``keys``."""
+    return rows.withColumns({name: _over(it, keys, order) for name, it in columns.items()})
+
+
+def scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Like :func:`scan_whole`, where ``order`` starts with a counter that few rows of a key share.
+
+    Every block of the counter is totalled, and gets the total of the blocks before it as one extra
+    row. One window then spans a single block, and the other has one row per block.
     """
-    marks = [
-        F.xxhash64(F.lit(0), *keys),
-        *(as_column(column).cast("long") for column in order),
-        F.monotonically_increasing_id(),
-    ]
-    place = [f"_place_{index}" for index in range(len(marks))]
-    frozen = freeze(rows.withColumns(dict(zip(place, marks))))
-    bounds = _slice_bounds(frozen.select(place))
-    if not bounds:
-        return frozen.withColumns(_over(folds, keys, place[1:])).drop(*place)
-
-    sliced = frozen.withColumn("_slice", _slice_no(place, bounds))
-    within = sliced.withColumns(_over(folds, [*keys, "_slice"], place[1:])).alias("row")
-    # One row per slice of a large key, so at most twice as many rows as there are bounds.
-    carried = F.broadcast(_carried(sliced, keys, place, folds)).alias("carry")
-    same_slice = [F.col(f"row.{key}").eqNullSafe(F.col(f"carry.{key}")) for key in [*keys, "_slice"]]
-    return within.join(carried, same_slice, "left").select(
-        *(f"row.{name}" for name in rows.columns if name not in folds),
-        *(
-            fold.merge(F.col(f"row.{name}"), F.col(f"carry.{name}")).alias(name)
-            for name, fold in folds.items()
-        ),
+    counter = F.col(order[0])
+    block = floor_div(counter, BLOCK_SIZE.get(rows.sparkSession))
+    values = rows.withColumns({"_block": block, **{name: it.value for name, it in columns.items()}})
+    columns = {name: replace(it, value=F.col(name)) for name, it in columns.items()}
+
+    totals = values.groupBy(*keys, "_block").agg(
+        *(_block_total(it, order).alias(name) for name, it in columns.items())
     )
+    earlier = {name: it.before() for name, it in columns.items()}
+    carried = scan_whole(totals, keys, ["_block"], **earlier).dropna("all", subset=list(columns))
+    # A carried row has a null counter, which puts it first in either direction.
+    blocks = values.unionByName(carried, allowMissingColumns=True)
+    scanned = scan_whole(blocks, [*keys, "_block"], order, **columns)
+    return scanned.where(counter.isNotNull()).drop("_block")
 
 
-def _last_filled(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def scan_sorted(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Like :func:`scan_whole`, for keys of any size and an ``order`` of any distribution."""
+    return scan_in_blocks(with_place(rows, *keys, *order), keys, ["place"], **columns).drop("place")
 
 
-def _frame(fold: Fold, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    direction = F.desc if fold.backward else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if fold.inclusive else -1)
+def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add ``place``, a unique counter that rises with ``order``. It jumps between tasks.
+
+    Spark's range sort divides the rows evenly whatever their values. The result is checkpointed,
+    because sorting again could draw other ranges and so give other places.
+    """
+    # The input partition breaks ties, so that a flood of identical rows is divided as well.
+    ordered = rows.withColumn("place", F.spark_partition_id()).orderBy(*order, "place")
+    return freeze(ordered.withColumn("place", F.monotonically_increasing_id()))
+
+
+def with_row_number(
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Add ``name``, which numbers the rows of each key from 0 in ``order``, without gaps.
 
+    Places within one task are consecutive, so they only need shifting. The shifts are broadcast,
+    one for each task and one more for each key, so ``keys`` must take a fixed, small set of values.
+    """
+    task = floor_div("place", ROWS_PER_TASK)
+    placed = with_place(rows, *keys, *order).withColumn("_task", task)
+    rows_before = F.sum("n").over(Window.partitionBy(*keys).orderBy("_task")) - F.col("n")
+    shifts = (
+        placed.groupBy(*keys, "_task")
+        .agg(F.count("*").alias("n"), F.min("place").alias("first_place"))
+        .select(*keys, "_task", (rows_before - F.col("first_place")).alias("_shift"))
+    )
+    return (
+        placed.join(F.broadcast(shifts), [*keys, "_task"])
+        .withColumn(name, F.col("place") + F.col("_shift"))
+        .drop("place", "_task", "_shift")
+    )
 
-def _over(folds: Mapping[str, Fold], keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-    return {
-        name: fold.aggregate(fold.value).over(_frame(fold, keys, order))
-        for name, fold in folds.items()
-    }
 
+def _large_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The keys that hold more than one task's share of the rows, so fewer keys than tasks.
 
-def _slice_bounds(places: DataFrame) -> list[tuple[int, ...]]:
-    """The sorted places at which a new slice of a large key begins."""
-    spark = places.sparkSession
-    total = places.count()
-    slice_rows = max(MIN_SLICE_ROWS.get(spark), total / (SLICES_PER_TASK * shuffle_partitions(spark)))
-    if total <= slice_rows:
-        return []
-    sample = places.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0).collect()
-    by_key = groupby(sorted(map(tuple, sample)), key=lambda place: place[0])
-    return [bound for _, run in by_key for bound in list(run)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+    Sizes are estimated from a sample. A misjudged key takes the other scan, with the same result.
+    """
+    spark = rows.sparkSession
+    tasks, least_rows = shuffle_partitions(spark), LARGE_KEY_ROWS.get(spark)
+    fraction = min(1.0, SAMPLES_PER_LARGE_KEY / least_rows)
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    # The roll-up adds the size of all keys together, under a null hash.
+    sizes = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(tasks + 1))
+    limit = max(sizes.pop(None, 0) / tasks, least_rows * fraction)
+    return [key_hash for key_hash, size in sizes.items() if size > limit]
 
 
-def _slice_no(place: Sequence[str], bounds: Sequence[tuple[int, ...]]) -> Column:
-    """The number of bounds at or before a row, by binary search; null if its key is not sliced."""
-    # Long lists reach the JVM as one string each, which Catalyst folds into a constant.
-    table = F.from_json(F.lit(json.dumps(bounds)), "array<array<bigint>>")
-    large_keys = ", ".join(sorted({str(bound[0]) for bound in bounds}))
-    strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
+def _last_filled(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(table, passed + stride - 1) <= F.array(*place)
-        return F.when(reached, passed + stride).otherwise(passed)
 
-    is_sliced = F.expr(f"{place[0]} IN ({large_keys})")
-    return F.when(is_sliced, F.aggregate(F.lit(strides), F.lit(0), advance))
+def _block_total(running: Running, order: Sequence[str]) -> Column:
+    if running.aggregate is not _last_filled:
+        return running.aggregate(running.value)
+    # A group has no order of its own, so its last row has to be named.
+    last_by = F.min_by if running.backward else F.max_by
+    return last_by(running.value, F.when(running.value.isNotNull(), F.struct(*order)))
 
 
-def _carried(
-    sliced: DataFrame, keys: Sequence[str], place: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """For each slice, every fold over all the rows of its key that come before the slice."""
-
-    def whole_slice(fold: Fold) -> Column:
-        if fold.aggregate is not _last_filled:
-            return fold.aggregate(fold.value)
-        pick = F.min_by if fold.backward else F.max_by
-        return pick(fold.value, F.when(fold.value.isNotNull(), F.struct(*place)))
-
-    totals = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(*(whole_slice(fold).alias(name) for name, fold in folds.items()))
+def _over(running: Running, keys: Sequence[str], order: Sequence[str]) -> Column:
+    direction = F.desc_nulls_first if running.backward else F.asc_nulls_first
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(*map(direction, order))
+        .rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
     )
-    earlier = {name: replace(fold, value=F.col(name)).before() for name, fold in folds.items()}
-    return totals.withColumns(_over(earlier, keys, ["_slice"]))
+    return running.aggregate(running.value).over(so_far)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import utc_day
 from tallyweir.functions.json_objects import payload_outcome
 from tallyweir.functions.wire import digest, is_ill_formed
-from tallyweir.operators.ordered import running_max, running_min, scan
-from tallyweir.operators.records import partition_columns, position_columns
+from tallyweir.operators.lookup import lookup_join
+from tallyweir.operators.records import each_once, partition_columns, position_columns
 
 
 def field_quality(raw: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def payload_outcomes_by_day(raw: DataFrame) -> DataFrame:
         utc_day("sent_at").alias("sent_day"),
         payload_outcome("record_value").alias("outcome"),
     )
-    counts = judged.distinct().groupBy("sent_day", "outcome").agg(F.count("*").alias("n"))
+    counts = each_once(judged).groupBy("sent_day", "outcome").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("sent_day")))
 
 
@@ -46,12 +46,14 @@ def resends(raw: DataFrame) -> DataFrame:
 
     Content is compared by its SHA-256, so payloads are never shuffled.
     """
-    position, offset = position_columns(raw), F.col("log_offset")
-    scanned = scan(
-        raw.select(*position, "sent_at", digest("record_key", "record_value").alias("content")),
-        ["sent_at", "content", *partition_columns(raw)],
-        [offset],
-        first_offset=running_min(offset),
-        previous_offset=running_max(offset).before(),
+    position, offset, first = position_columns(raw), F.col("log_offset"), F.col("first_offset")
+    same = [*partition_columns(raw), "sent_at", "content"]
+    content = digest("record_key", "record_value").alias("content")
+    records = raw.select(*position, "sent_at", content)
+    repeated = (
+        records.groupBy(*same)
+        .agg(F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset"))
+        .where(first < F.col("last_offset"))
     )
-    return scanned.where(F.col("previous_offset") < offset).select(*position, "first_offset")
+    copies = lookup_join(records, repeated, same).where(offset > first)
+    return each_once(copies.select(*position, first))

@@ -10,6 +10,7 @@ from tallyweir.functions.wire import TEXT, Codec
 
 LEFT = "left"
 RIGHT = "right"
+SIDES = (LEFT, RIGHT)
 
 PARTITION_COLUMNS = ("side", "topic", "partition_no")
 
@@ -55,11 +56,9 @@ def set_aside(rows: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
 def each_once(records: DataFrame) -> DataFrame:
     """Drop redeliveries: rows at the position of another row, and therefore equal to it.
 
-    A stream remembers every position for ever. In a batch, select the needed columns first, so that
-    only those are shuffled.
+    Select the needed columns first, position included, so that only those are shuffled. Streams
+    should use :func:`tallyweir.streaming.redelivery.first_deliveries`, which keeps far less state.
     """
-    if records.isStreaming:
-        return records.dropDuplicates(position_columns(records))
     return records.distinct()
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import ColumnOrName, as_column
 from tallyweir.functions.routing import hashed_partition, parse_int
 from tallyweir.functions.wire import decode_text
-from tallyweir.operators.ordered import running_sum, scan
-from tallyweir.operators.records import position_columns
+from tallyweir.operators.ordered import with_row_number
+from tallyweir.operators.records import each_once, position_columns
 
 ROUTED_PARTITIONS = 50
 
@@ -18,8 +20,8 @@ def route(rows: DataFrame, key: ColumnOrName, partitions: int = ROUTED_PARTITION
     """Add ``target_partition``, a 32-bit integer ``key`` modulo ``partitions``, and ``outcome``.
 
     The key may be a number or its text. The outcome is ``routed``, or else ``null_key``,
-    ``not_integer`` or ``negative``. The remainder keeps the key's sign, so -7 is refused rather than
-    quietly sent to partition 43, where no other producer would put it.
+    ``not_integer`` or ``negative``. The remainder keeps the key's sign, so -7 is refused rather
+    than quietly sent to partition 43, where no other producer would put it.
     """
     key = as_column(key)
     remainder = parse_int(key.cast("string")) % partitions
@@ -45,8 +47,7 @@ def balance(raw: DataFrame, partitions: int = ROUTED_PARTITIONS) -> DataFrame:
     number = parse_int(decode_text("record_key")).alias("number")
     size = F.coalesce(F.octet_length("record_value"), F.lit(0)).alias("value_bytes")
     loads = (
-        raw.select(*position_columns(raw), number, size)
-        .distinct()
+        each_once(raw.select(*position_columns(raw), number, size))
         .groupBy((F.col("number") % partitions).alias("target_partition"))
         .agg(
             F.count("*").alias("n_records"),
@@ -57,16 +58,27 @@ def balance(raw: DataFrame, partitions: int = ROUTED_PARTITIONS) -> DataFrame:
     targets = raw.sparkSession.range(0, partitions, numPartitions=1)
     targets = targets.select(F.col("id").cast("int").alias("target_partition"))
     # This window spans one row per target partition.
-    mean: Column = F.avg("n_records").over(Window.partitionBy())
+    mean = F.avg("n_records").over(Window.partitionBy())
     filled = targets.join(loads, "target_partition", "left").fillna(0)
     return filled.withColumn("load_ratio", F.try_divide("n_records", mean))
 
 
-def assign_positions(raw: DataFrame, order: str, partitions: int, first_offset: int = 0) -> DataFrame:
-    """Give new records a ``partition_no`` by key, and consecutive offsets in ``order``.
+def assign_positions(
+    raw: DataFrame, order: Sequence[str], partitions: int, key: ColumnOrName = "record_key"
+) -> DataFrame:
+    """Give new records a ``partition_no`` by ``key``, and offsets from 0 in ``order``.
+
+    ``order`` names columns that identify a record. They also spread the records that have no key.
+    """
+    placed = raw.withColumn("partition_no", hashed_partition(key, F.struct(*order), partitions))
+    return with_row_number(placed, "log_offset", ["partition_no"], order)
+
+
+def repartition_by_key(raw: DataFrame, partitions: int) -> DataFrame:
+    """Move each record once to the partition of its text key, keeping the order of its offsets.
 
-    ``order`` names a unique integer column, which also spreads the records that have no key.
+    The old position stays on the record as ``source_partition`` and ``source_offset``.
     """
-    placed = raw.withColumn("partition_no", hashed_partition("record_key", order, partitions))
-    numbered = scan(placed, ["partition_no"], [order], log_offset=running_sum(F.lit(1)))
-    return numbered.withColumn("log_offset", F.col("log_offset") + (first_offset - 1))
+    source = {"log_offset": "source_offset", "partition_no": "source_partition"}
+    records = each_once(raw).withColumnsRenamed(source)
+    return assign_positions(records, list(source.values()), partitions, decode_text("record_key"))

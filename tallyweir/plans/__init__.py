@@ -1,7 +1,11 @@
 """Ready-to-run jobs, which wire operators and streaming jobs to named inputs and outputs.
 
-Each is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Those that store
-something also take ``out_dir``: a second run with the same one replaces or resumes the first.
+Each job is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Those that
+store something also take ``out_dir``: a second run with the same one replaces the first run's
+output or, for a streaming job, takes in only what is new.
+
+A streaming job's function stops at the end of the present input. The ``*_job`` function beside it
+builds the same job for :func:`tallyweir.plans.operations.start_jobs`, which keeps it running.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare against.
 """

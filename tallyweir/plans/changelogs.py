@@ -1,4 +1,9 @@
-"""Batch jobs on the changelogs ``left_counts``, ``right_counts`` and ``object_records``."""
+"""Jobs on changelogs: the counts in ``left_counts`` and ``right_counts``, and ``object_records``.
+
+A key's record with the greatest offset, then partition, is current, and a null value deletes it. In
+a count changelog the key is a word and the value an 8-byte integer. Records with a null key, or a
+value of another length, change no table. Sums wrap at 64 bits.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +12,117 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators import changelog
 from tallyweir.operators.changelog import as_counts
-from tallyweir.operators.records import as_hex, set_aside
+from tallyweir.operators.records import as_hex, each_once, set_aside
 from tallyweir.plans.places import Inputs, Outputs, Place
+from tallyweir.sources.schemas import RAW_RECORD, with_reason
+from tallyweir.streaming.counts import RestoredWordCount
+from tallyweir.streaming.joins import CountTablesJoin
+from tallyweir.streaming.runner import catch_up
+from tallyweir.streaming.upserts import CountUpsert
+
+
+def changelog_upsert_job(inputs: Inputs, outputs: Outputs) -> CountUpsert:
+    return CountUpsert(
+        **outputs.identity,
+        changelog=inputs.topic("right_counts"),
+        table=outputs.folder("table"),
+        quarantine=outputs.topic("quarantine", with_reason(RAW_RECORD)),
+    )
+
+
+def changelog_upsert_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a stored table of counts current from a changelog.
+
+    Each batch of ``right_counts`` is merged into ``table``, all or nothing, and unusable records go
+    to ``quarantine``. Records may arrive in any order. Returns the table's ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "changelog_upsert_stream")
+    return as_counts(catch_up(changelog_upsert_job(Inputs(spark, data_dir), outputs)))
+
+
+def count_tables_join_job(inputs: Inputs, outputs: Outputs) -> CountTablesJoin:
+    return CountTablesJoin(
+        **outputs.identity,
+        left=inputs.topic("left_counts"),
+        right=inputs.topic("right_counts"),
+        changelog=outputs.topic("changelog"),
+    )
+
+
+def count_tables_join_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep the sum of two changing count tables, withdrawing a word when either side deletes it.
+
+    Whenever ``left_counts`` or ``right_counts`` changes a word that both hold, the topic
+    ``changelog`` gets the new total, or a null value. Returns that changelog's ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "count_tables_join_stream")
+    return catch_up(count_tables_join_job(Inputs(spark, data_dir), outputs))
+
+
+def word_count_restore_job(inputs: Inputs, outputs: Outputs) -> RestoredWordCount:
+    return RestoredWordCount(
+        **outputs.identity,
+        earlier=inputs.topic("left_counts"),
+        lines=inputs.topic("text_lines"),
+        table=outputs.folder("table"),
+    )
+
+
+def word_count_restore(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Rebuild a count table from its changelog alone, and go on counting new lines into it.
+
+    Use this to take over a count whose text has expired. The first start writes ``table`` from
+    ``left_counts``, and each batch of ``text_lines`` is then added exactly once. Returns the
+    table's ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "word_count_restore")
+    return catch_up(word_count_restore_job(Inputs(spark, data_dir), outputs))
 
 
 def consume_count_changelog(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Decode every update in a count changelog, with its position and whether it was readable."""
+    """Decode every update in a count changelog, with its position and whether it was readable.
+
+    Returns each record of ``left_counts`` once, replaced ones too: its position, ``word``, ``n``,
+    and a ``status`` of ``count``, ``deleted`` or ``bad_length``.
+    """
     return changelog.list_count_updates(Inputs(spark, data_dir).read("left_counts"))
 
 
 def changelog_snapshot(
     spark: SparkSession, data_dir: Place, out_dir: Place | None = None
 ) -> DataFrame:
-    """Store the table that a count changelog currently describes."""
+    """Store the table that a count changelog currently describes.
+
+    Replaces ``table`` with the words that ``left_counts`` has not deleted, and returns it:
+    ``word``, ``n`` and the ``log_offset`` that set it.
+    """
     table = as_counts(changelog.current_table(_updates(spark, data_dir, "left_counts")))
     outputs = Outputs(spark, out_dir, "changelog_snapshot")
     return outputs.store("table", table.select("word", "n", "log_offset"))
 
 
 def changelog_daily_states(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Give each word's count at the end of every day that updated it, for lookups in the past."""
+    """Give each word's count at the end of every day that updated it, for lookups in the past.
+
+    Returns ``word`` and the ``n`` that ``left_counts`` held for it from ``state_day`` up to, but
+    not on, ``until_day``. ``n`` is null while the word was deleted, and ``until_day`` on its last
+    row.
+    """
     return as_counts(changelog.daily_states(_updates(spark, data_dir, "left_counts")))
 
 
 def changelog_regressions(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Find the counts that fell, which points to lost or replayed state upstream."""
+    """Find the counts that fell, which points to lost or replayed state upstream.
+
+    Returns the position of each such record in ``left_counts``, with ``word``, ``previous_n`` and
+    ``n``. Starting again after a deletion is no fall.
+    """
     falls = as_counts(changelog.regressions(_updates(spark, data_dir, "left_counts")))
     previous = F.col("previous").alias("previous_n")
     return falls.select("partition_no", "log_offset", "word", previous, "n")
@@ -40,23 +131,49 @@ def changelog_regressions(spark: SparkSession, data_dir: Place) -> DataFrame:
 def compact_changelog(
     spark: SparkSession, data_dir: Place, out_dir: Place | None = None
 ) -> DataFrame:
-    """Write a copy of the object changelog that has only the last record of each key."""
+    """Write a copy of the object changelog that has only the last record of each key.
+
+    Nothing in ``object_records`` is decoded or changed, and kept records keep their positions, so
+    readers can switch to the topic ``compacted`` where they stand. Deletions are kept, and keyless
+    records go to ``quarantine``. Returns the new topic with its bytes in hex.
+    """
     outputs = Outputs(spark, out_dir, "compact_changelog")
     raw = Inputs(spark, data_dir).read("object_records")
     keyed, keyless = set_aside(raw, F.when(F.col("record_key").isNull(), "null_key"))
-    outputs.store("quarantine", keyless.distinct())
+    outputs.store("quarantine", each_once(keyless))
     return as_hex(outputs.publish("compacted", changelog.compact(keyed)))
 
 
+def compaction_savings(spark: SparkSession, data_dir: Place) -> DataFrame:
+    """Show how much compacting the object changelog would save, to decide when it is due.
+
+    Only sizes are shuffled, not payloads. Returns, per ``partition_no`` of ``object_records``, the
+    keyed ``n_records`` and their ``n_bytes``, then ``kept_records``, ``kept_bytes``, and the
+    ``kept_deletions`` among them.
+    """
+    return changelog.compaction_savings(Inputs(spark, data_dir).read("object_records"))
+
+
 def count_tables_join(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Add the current counts of the words that two count changelogs both hold."""
-    left, right = (_updates(spark, data_dir, name) for name in ("left_counts", "right_counts"))
+    """Add the current counts of the words that two count changelogs both hold.
+
+    Returns ``word``, ``left_n`` from ``left_counts``, ``right_n`` from ``right_counts``, and their
+    sum ``n``. Zero and negative counts are counts too.
+    """
+    left = _updates(spark, data_dir, "left_counts")
+    right = _updates(spark, data_dir, "right_counts")
     return changelog.join_tables(left, right).toDF("word", "left_n", "right_n", "n")
 
 
 def count_tables_join_history(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List each new total and withdrawal in the join of two count changelogs."""
-    left, right = (_updates(spark, data_dir, name) for name in ("left_counts", "right_counts"))
+    """List each new total and withdrawal in the join of two count changelogs.
+
+    This is what a consumer would see if ``left_counts`` and ``right_counts`` were joined record by
+    record. Returns ``word``, ``update_no`` from 1, the ``side`` and ``log_offset`` of the cause,
+    and the total ``n``, which is null for a withdrawal.
+    """
+    left = _updates(spark, data_dir, "left_counts")
+    right = _updates(spark, data_dir, "right_counts")
     return as_counts(changelog.join_history(left, right))
 
 

@@ -14,8 +14,8 @@ def _updates(table: str) -> str:
 def _current(table: str) -> str:
     return f"""(
         SELECT word, n, log_offset FROM {_updates(table)}
-        QUALIFY row_number() OVER (PARTITION BY word ORDER BY log_offset DESC, partition_no DESC) = 1
-            AND n IS NOT NULL)"""
+        WINDOW newest_first AS (PARTITION BY word ORDER BY log_offset DESC, partition_no DESC)
+        QUALIFY row_number() OVER newest_first = 1 AND n IS NOT NULL)"""
 
 
 DECODED_UPDATES = f"""
@@ -59,6 +59,17 @@ WHERE record_key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY partition_no, record_key ORDER BY log_offset DESC) = 1
 """
 
+COMPACTION_SAVINGS = """
+WITH sized AS (
+    SELECT *, octet_length(record_key) + coalesce(octet_length(record_value), 0) AS size,
+           log_offset = max(log_offset) OVER (PARTITION BY partition_no, record_key) AS is_kept
+    FROM (SELECT DISTINCT * FROM object_records WHERE record_key IS NOT NULL))
+SELECT partition_no, count(*) AS n_records, sum(size)::BIGINT AS n_bytes,
+       count(*) FILTER (is_kept) AS kept_records, sum(size) FILTER (is_kept)::BIGINT AS kept_bytes,
+       count(*) FILTER (is_kept AND record_value IS NULL) AS kept_deletions
+FROM sized GROUP BY partition_no
+"""
+
 JOINED_COUNTS = f"""
 SELECT word, l.n AS left_n, r.n AS right_n, {wrapped("l.n::HUGEINT + r.n")} AS n
 FROM {_current("left_counts")} l JOIN {_current("right_counts")} r USING (word)

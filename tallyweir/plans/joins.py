@@ -1,108 +1,332 @@
-"""Batch jobs around the 30-second join of ``left_records`` with ``right_records``."""
+"""Jobs around the time-window join of ``left_records`` with ``right_records``.
+
+Two records pair when their keys are equal as text and their times, in whole milliseconds, are at
+most one ``window`` apart, by default 30 seconds. Null keys and null values never pair. Unless a job
+says otherwise, a redelivered row pairs again.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
-from tallyweir.operators import join_profile, lateness, sketches
+from tallyweir.operators import join_profile, lateness, routing, sketches
 from tallyweir.operators.counts import words_of
-from tallyweir.operators.interval_join import interval_join
+from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, interval_join
 from tallyweir.operators.records import LEFT, RIGHT, both_sides, decode, encode, map_records, swap
 from tallyweir.plans.places import Inputs, Outputs, Place
-from tallyweir.plans.words import lines_and_replies
 from tallyweir.session import freeze
+from tallyweir.sources.schemas import RAW_RECORD, schema_of
+from tallyweir.streaming.counts import KeyCount
+from tallyweir.streaming.joins import TRACED_PAIR, TracedWindowJoin, WindowJoin
+from tallyweir.streaming.runner import catch_up
 
+JOIN_PARTITIONS = 16
 
-def window_join(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Backfill the 30-second join over both topics' history, and publish the pairs swapped."""
-    return _publish_pairs(Outputs(spark, out_dir, "window_join"), *_decoded_sides(spark, data_dir))
+# A record that has been moved, and still names where it came from.
+MOVED_RECORD = schema_of(*RAW_RECORD, source_partition=IntegerType(), source_offset=LongType())
 
 
-def window_join_on_time(
+def window_join_job(inputs: Inputs, outputs: Outputs) -> WindowJoin:
+    return WindowJoin(
+        **outputs.identity,
+        left=inputs.topic("left_records"),
+        right=inputs.topic("right_records"),
+        pairs=outputs.topic("pairs"),
+    )
+
+
+def window_join_stream(
     spark: SparkSession, data_dir: Place, out_dir: Place | None = None
 ) -> DataFrame:
-    """Replay the join without the records that came over 24 hours late, which are stored apart."""
+    """Pair two keyed topics within 30 seconds, and publish the pairs with key and value swapped.
+
+    A record waits for partners that arrive up to 24 hours late, and nothing present at the first
+    start is late. Pairs are printed, then swapped and appended to the topic ``pairs``. Returns that
+    topic: both values with a hyphen between as ``out_key``, the shared key as ``out_value``, and
+    the later time as ``paired_at``.
+    """
+    outputs = Outputs(spark, out_dir, "window_join_stream")
+    return _as_output(catch_up(window_join_job(Inputs(spark, data_dir), outputs)))
+
+
+def window_join_once_job(inputs: Inputs, outputs: Outputs) -> TracedWindowJoin:
+    return TracedWindowJoin(
+        **outputs.identity,
+        left=inputs.topic("left_records"),
+        right=inputs.topic("right_records"),
+        pairs=outputs.topic("pairs", TRACED_PAIR),
+    )
+
+
+def window_join_once_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Pair two keyed topics within 30 seconds, each two records once, and name their positions.
+
+    Use this for sources that deliver at least once: a redelivery adds no pair, even after a
+    restart. Appends to the topic ``pairs``, and returns the partition and offset of both records
+    with ``join_key`` and ``joined_value``.
+    """
+    outputs = Outputs(spark, out_dir, "window_join_once_stream")
+    return catch_up(window_join_once_job(Inputs(spark, data_dir), outputs)).select(
+        F.col("left_partition_no").alias("left_partition"),
+        F.col("left_log_offset").alias("left_offset"),
+        F.col("right_partition_no").alias("right_partition"),
+        F.col("right_log_offset").alias("right_offset"),
+        F.col("key").alias("join_key"),
+        F.col("value").alias("joined_value"),
+    )
+
+
+def window_join_counts_job(inputs: Inputs, outputs: Outputs) -> KeyCount:
+    # A join of streams can only append and a running count only update, so they are two queries.
+    join = window_join_job(inputs, outputs)
+    return KeyCount(
+        name=f"{outputs.job}.count",
+        state_dir=outputs.state_dir,
+        fed_by=join,
+        records=join.pairs,
+        changelog=outputs.topic("changelog"),
+    )
+
+
+def window_join_counts_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running count of each combination of values that the 30-second join gives.
+
+    The join's swapped ``pairs`` feed a count by key, which publishes to the topic ``changelog``.
+    Returns that changelog's ``out_key`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "window_join_counts_stream")
+    return catch_up(window_join_counts_job(Inputs(spark, data_dir), outputs)).toDF("out_key", "n")
+
+
+def window_join(
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    window: timedelta = WINDOW,
+) -> DataFrame:
+    """Backfill the 30-second join over both topics' history, and publish the pairs swapped.
+
+    Lateness plays no part. Replaces the topic ``pairs``, and returns its ``out_key``, ``out_value``
+    and ``paired_at``, as the streaming join does.
+    """
+    pairs = interval_join(*_decoded_sides(spark, data_dir), window)
+    return _publish(Outputs(spark, out_dir, "window_join"), pairs)
+
+
+def window_join_on_time(
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    window: timedelta = WINDOW,
+    grace: timedelta = GRACE,
+) -> DataFrame:
+    """Replay the join without the records that came over 24 hours late, which are stored apart.
+
+    What a live join drops depends on its batches. Here lateness is read from the log, so every
+    replay agrees. Replaces the table ``late`` and the topic ``pairs``, and returns the pairs.
+    """
     outputs = Outputs(spark, out_dir, "window_join_on_time")
-    marked = freeze(lateness.mark_late(_raw_sides(spark, data_dir)))
-    outputs.store("late", marked.where(F.col("late_ms").isNotNull()))
-    on_time = decode(marked.where(F.col("late_ms").isNull()))
-    return _publish_pairs(outputs, *(on_time.where(F.col("side") == side) for side in (LEFT, RIGHT)))
+    raw = _raw_sides(spark, data_dir)
+    on_time, late = lateness.split_late(raw, grace)
+    outputs.store("late", late)
+    # Measuring crowds on the unfiltered input is as good, and spares a pass over the filter.
+    grids = freeze(cell_grids(_side(raw, LEFT), _side(raw, RIGHT), window))
+    pairs = interval_join(_side(on_time, LEFT), _side(on_time, RIGHT), window, grids=grids)
+    return _publish(outputs, pairs)
+
+
+def window_join_late_pairs(
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    window: timedelta = WINDOW,
+    grace: timedelta = GRACE,
+) -> DataFrame:
+    """Publish just the pairs that a 24-hour grace period loses, to complete the join's output.
+
+    These are the pairs with at least one late record. Together with the on-time replay they make up
+    the full backfill, with none twice. Replaces the topic ``pairs`` and returns it.
+    """
+    raw = _raw_sides(spark, data_dir)
+    on_time, late = lateness.split_late(raw, grace)
+    grids = freeze(cell_grids(_side(raw, LEFT), _side(raw, RIGHT), window))
+    late_left = interval_join(_side(late, LEFT), _side(raw, RIGHT), window, grids=grids)
+    late_right = interval_join(_side(on_time, LEFT), _side(late, RIGHT), window, grids=grids)
+    outputs = Outputs(spark, out_dir, "window_join_late_pairs")
+    return _publish(outputs, late_left.unionByName(late_right))
+
+
+def window_join_unmatched(
+    spark: SparkSession, data_dir: Place, *, window: timedelta = WINDOW
+) -> DataFrame:
+    """List the records that find no partner in the join, each with the reason.
 
+    Returns each record once: its ``side``, its position, and as ``reason`` the first that applies
+    of ``null_key``, ``null_value``, ``no_such_key`` and ``outside_window``.
+    """
+    return join_profile.unmatched(*_traced_sides(spark, data_dir), window)
 
-def window_join_unmatched(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List the records that find no partner in the join, each with the reason."""
-    return join_profile.unmatched(*_decoded_sides(spark, data_dir))
 
+def window_join_fanout(
+    spark: SparkSession, data_dir: Place, *, window: timedelta = WINDOW
+) -> DataFrame:
+    """Count each key's records and pairs, to find the keys that inflate the join's output.
 
-def window_join_fanout(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count each key's records and pairs, to find the keys that inflate the join's output."""
-    return join_profile.fanout(*_decoded_sides(spark, data_dir)).withColumnRenamed("key", "join_key")
+    No pair is formed, so this is safe where the join itself is not. Returns ``join_key``,
+    ``left_n``, ``right_n``, ``n_pairs``, and the ``max_partners`` of any one left row.
+    """
+    per_key = join_profile.fanout(*_decoded_sides(spark, data_dir), window)
+    return per_key.withColumnRenamed("key", "join_key")
 
 
 def join_window_sweep(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count the pairs and matched records for windows from 0 to 300 seconds, to choose one."""
+    """Count the pairs and matched records for windows from 0 to 300 seconds, to choose one.
+
+    Returns ``window_seconds``, ``n_pairs``, and the rows with a partner as ``left_matched`` and
+    ``right_matched``. Once only the pairs still grow, a wider window adds nothing but output.
+    """
     return join_profile.window_sweep(*_decoded_sides(spark, data_dir))
 
 
-def copartition_audit(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Find the keys that lie in several partitions, and what a partition-wise join would miss."""
-    scattered = join_profile.scattered_keys(*_decoded_sides(spark, data_dir))
+def copartition_audit(
+    spark: SparkSession, data_dir: Place, *, window: timedelta = WINDOW
+) -> DataFrame:
+    """Find the keys that lie in several partitions, and what a partition-wise join would miss.
+
+    The joins here shuffle by key and do not care, but a consumer that joins partition with
+    partition loses pairs silently. Returns ``join_key``, ``n_partitions``, ``n_pairs`` and
+    ``missed_pairs``.
+    """
+    scattered = join_profile.scattered_keys(*_traced_sides(spark, data_dir), window)
     return scattered.withColumnRenamed("key", "join_key")
 
 
-def join_match_groups(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Bundle the records that chains of pairs connect, one row per bundle."""
-    groups = join_profile.match_groups(*_decoded_sides(spark, data_dir))
-    return groups.withColumnRenamed("key", "join_key")
+def copartition_topics(
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    partitions: int = JOIN_PARTITIONS,
+) -> DataFrame:
+    """Republish both join topics so that equal keys share a partition number.
 
+    This mends what the audit finds. Each record is copied once, byte for byte, and those from one
+    partition keep their order. Replaces the topics ``left`` and ``right``, and returns each
+    record's ``side``, ``source_partition`` and ``source_offset`` with its new position.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "copartition_topics")
 
-def word_window_join(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count how often each word occurs in both text topics within 30 seconds."""
-    lines, replies = (
-        map_records(words_of(topic), key="word", value="word")
-        for topic in lines_and_replies(spark, data_dir)
+    def republish(side: str) -> DataFrame:
+        moved = routing.repartition_by_key(inputs.read(f"{side}_records"), partitions)
+        return outputs.publish(side, moved, MOVED_RECORD)
+
+    return both_sides(republish(LEFT), republish(RIGHT)).select(
+        "side", "source_partition", "source_offset", "partition_no", "log_offset"
     )
-    paired = join_profile.fanout(lines, replies).where(F.col("n_pairs") > 0)
+
+
+def join_match_groups(
+    spark: SparkSession, data_dir: Place, *, window: timedelta = WINDOW
+) -> DataFrame:
+    """Bundle the records that chains of pairs connect, one row per bundle.
+
+    A burst that gives a million pairs is one row here. Redeliveries are dropped. Returns
+    ``join_key``, ``first_at``, ``last_at``, ``left_n`` and ``right_n``.
+    """
+    groups = join_profile.match_groups(*_traced_sides(spark, data_dir), window)
+    return groups.withColumnRenamed("key", "join_key")
+
+
+def word_window_join(
+    spark: SparkSession, data_dir: Place, *, window: timedelta = WINDOW
+) -> DataFrame:
+    """Count how often each word occurs in both text topics within 30 seconds.
+
+    ``text_lines`` and ``reply_lines`` are re-keyed by word, and every two occurrences that the join
+    would pair are counted. Returns ``word`` and ``n_pairs`` for the words that have any.
+    """
+    inputs = Inputs(spark, data_dir)
+    lines = map_records(words_of(inputs.text("text_lines")), key="word", value="word")
+    replies = map_records(words_of(inputs.text("reply_lines")), key="word", value="word")
+    paired = join_profile.fanout(lines, replies, window).where(F.col("n_pairs") > 0)
     return paired.select(F.col("key").alias("word"), "n_pairs")
 
 
-def late_records(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List the join's records that missed the 24-hour grace period and need a backfill."""
-    return lateness.later_than(_raw_sides(spark, data_dir))
+def late_records(spark: SparkSession, data_dir: Place, *, grace: timedelta = GRACE) -> DataFrame:
+    """List the join's records that missed the 24-hour grace period and need a backfill.
+
+    Returns each such record once: its ``side``, position and ``sent_at``, and as ``late_ms`` how
+    far that lies behind the newest time before it in its partition.
+    """
+    return lateness.later_than(_raw_sides(spark, data_dir), grace)
 
 
 def lateness_quantiles_approx(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Estimate quantiles of how late each side's records are, to choose a grace period."""
+    """Estimate quantiles of how late each side's records are, to choose a grace period.
+
+    Returns, per ``side`` and ``per_mille`` from 500 to 999, the ``late_ms`` that so many of its
+    ``n_records`` stay within.
+    """
     return lateness.lateness_quantiles(_raw_sides(spark, data_dir))
 
 
-def join_buffer_size(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Show hour by hour the records and bytes that a 24-hour grace period keeps waiting."""
-    return lateness.buffer_size(_raw_sides(spark, data_dir))
+def join_buffer_size(
+    spark: SparkSession, data_dir: Place, *, grace: timedelta = GRACE
+) -> DataFrame:
+    """Show hour by hour the records and bytes that a 24-hour grace period keeps waiting.
+
+    The peak sizes the streaming join's state. Returns ``side``, ``hour_start``, ``held_rows``,
+    ``held_bytes``, and the rows of the largest key as ``max_key_rows``.
+    """
+    return lateness.buffer_size(_raw_sides(spark, data_dir), grace)
 
 
 def distinct_keys_approx(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Estimate each side's distinct keys per day and to date, to size keyed state."""
+    """Estimate each side's distinct keys per day and to date, to size keyed state.
+
+    Keys are compared as bytes. Returns ``side``, ``sent_day``, ``day_keys`` and ``keys_to_date``,
+    with a standard error of 0.4%.
+    """
     return sketches.distinct_keys_by_day(_raw_sides(spark, data_dir))
 
 
-def as_output_pairs(records: DataFrame) -> DataFrame:
-    """Name the join's published records ``out_key``, ``out_value`` and ``paired_at``."""
-    return records.select("key", "value", "sent_at").toDF("out_key", "out_value", "paired_at")
+def _publish(outputs: Outputs, pairs: DataFrame) -> DataFrame:
+    return _as_output(decode(outputs.publish("pairs", encode(swap(_content(pairs))))))
 
 
-def _publish_pairs(outputs: Outputs, left: DataFrame, right: DataFrame) -> DataFrame:
-    content = ["key", "value", "sent_at"]
-    pairs = interval_join(left.select(content), right.select(content)).select(content)
-    return as_output_pairs(decode(outputs.publish("pairs", encode(swap(pairs)))))
+def _as_output(records: DataFrame) -> DataFrame:
+    return _content(records).toDF("out_key", "out_value", "paired_at")
 
 
-def _decoded_sides(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    return inputs.text("left_records"), inputs.text("right_records")
+def _content(records: DataFrame) -> DataFrame:
+    return records.select("key", "value", "sent_at")
 
 
 def _raw_sides(spark: SparkSession, data_dir: Place) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return both_sides(inputs.read("left_records"), inputs.read("right_records"))
+
+
+def _side(raw: DataFrame, side: str) -> DataFrame:
+    return _content(decode(raw.where(F.col("side") == side)))
+
+
+def _traced_sides(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    return inputs.text("left_records"), inputs.text("right_records")
+
+
+def _decoded_sides(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
+    left, right = _traced_sides(spark, data_dir)
+    return _content(left), _content(right)

@@ -33,6 +33,8 @@ FROM pairs
 
 ON_TIME_SWAPPED_PAIRS = f"{SWAPPED_PAIRS} WHERE greatest(l.late_ms, r.late_ms) <= 86400000"
 
+LATE_SWAPPED_PAIRS = f"{SWAPPED_PAIRS} WHERE greatest(l.late_ms, r.late_ms) > 86400000"
+
 VALUE_COMBINATION_COUNTS = f"SELECT out_key, count(*) AS n FROM ({SWAPPED_PAIRS}) GROUP BY out_key"
 
 TRACED_PAIRS = f"""

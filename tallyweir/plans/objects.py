@@ -1,4 +1,8 @@
-"""Batch jobs that read, write and route JSON objects."""
+"""Jobs that read, write and route JSON objects with the string fields ``id`` and ``name``.
+
+Reading is strict, by :func:`tallyweir.functions.json_objects.decode_object`, and writing gives one
+canonical form. Routing takes an integer key modulo the number of partitions, by default 50.
+"""
 
 from __future__ import annotations
 
@@ -12,49 +16,126 @@ from tallyweir.operators.counts import count_by_key
 from tallyweir.operators.messages import encode_messages
 from tallyweir.operators.quality import payload_outcomes_by_day
 from tallyweir.operators.records import decode, each_once
+from tallyweir.operators.routing import ROUTED_PARTITIONS
 from tallyweir.plans.places import Inputs, Outputs, Place
-from tallyweir.sources.schemas import MESSAGE_RECORD, RAW_RECORD, routed
+from tallyweir.sources.schemas import MESSAGE_RECORD, RAW_RECORD, routed, with_reason
+from tallyweir.streaming.consumers import NormalizeJson
+from tallyweir.streaming.runner import catch_up
+from tallyweir.streaming.upserts import ObjectUpsert
+
+
+def normalize_json_job(inputs: Inputs, outputs: Outputs) -> NormalizeJson:
+    return NormalizeJson(
+        **outputs.identity,
+        records=inputs.topic("object_records"),
+        clean=outputs.topic("clean"),
+        dead_letters=outputs.topic("dead_letters", with_reason(RAW_RECORD)),
+    )
+
+
+def normalize_json_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Rewrite JSON records in one canonical form, and divert the invalid ones to dead letters.
+
+    Consumers of the topic ``clean`` can then compare objects as bytes. Keys and positions stay as
+    in ``object_records``. Every other row goes to the topic ``dead_letters``, raw and with a
+    reason. Returns each clean record's position and ``json_text``.
+    """
+    outputs = Outputs(spark, out_dir, "normalize_json_stream")
+    clean = catch_up(normalize_json_job(Inputs(spark, data_dir), outputs))
+    return clean.select("partition_no", "log_offset", F.col("value").alias("json_text"))
+
+
+def object_upsert_job(inputs: Inputs, outputs: Outputs) -> ObjectUpsert:
+    return ObjectUpsert(
+        **outputs.identity,
+        changelog=inputs.topic("object_records"),
+        table=outputs.folder("table"),
+        quarantine=outputs.topic("quarantine", with_reason(RAW_RECORD)),
+    )
+
+
+def object_table_upsert_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a stored table of objects current from JSON upserts and deletions.
+
+    Each batch of ``object_records`` is merged into ``table``, all or nothing. A broken payload goes
+    to ``quarantine`` and leaves its object as it was. Returns the table's ``object_key``,
+    ``object_id`` and ``object_name``.
+    """
+    outputs = Outputs(spark, out_dir, "object_table_upsert_stream")
+    table = catch_up(object_upsert_job(Inputs(spark, data_dir), outputs))
+    return table.select(F.col("key").alias("object_key"), *_object_columns())
 
 
 def ingest_json(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Load JSON records into a typed table. Invalid ones stay, without an object, and are reported."""
+    """Load JSON records into a typed table, in which an invalid one stays without an object.
+
+    Replaces ``objects`` with each record of ``object_records`` once, and ``invalid`` with the
+    position and reason of those refused. Returns the position, ``is_valid``, ``object_id`` and
+    ``object_name``.
+    """
     outputs = Outputs(spark, out_dir, "ingest_json")
-    raw = each_once(Inputs(spark, data_dir).read("object_records").drop("record_key", "sent_at"))
-    is_valid = F.col("value").isNotNull()
-    typed = raw.withColumn("value", OBJECT.decode("record_value")).select(
-        "partition_no",
-        "log_offset",
-        is_valid.alias("is_valid"),
-        *object_columns(),
-        F.when(~is_valid, payload_outcome("record_value")).alias("reason"),
+    position, is_valid = ["partition_no", "log_offset"], F.col("value").isNotNull()
+    raw = Inputs(spark, data_dir).read("object_records").select(*position, "record_value")
+    typed = (
+        each_once(raw)
+        .withColumn("value", OBJECT.decode("record_value"))
+        .select(
+            *position,
+            is_valid.alias("is_valid"),
+            *_object_columns(),
+            F.when(~is_valid, payload_outcome("record_value")).alias("reason"),
+        )
     )
     table = outputs.store("objects", typed)
-    outputs.store("invalid", table.where("NOT is_valid").select("partition_no", "log_offset", "reason"))
+    outputs.store("invalid", table.where(~F.col("is_valid")).select(*position, "reason"))
     return table.drop("reason")
 
 
 def export_json(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Write the outbox's objects as records in canonical JSON."""
+    """Write the outbox's objects as records in canonical JSON.
+
+    Null fields are spelled out and a null ``payload`` is the text ``null``, as JVM consumers
+    expect. Replaces the topic ``records``, and returns each one's ``message_id`` and ``json_text``.
+    """
     raw = encode_messages(Inputs(spark, data_dir).read("outbox"), "payload", OBJECT)
     written = Outputs(spark, out_dir, "export_json").publish("records", raw, MESSAGE_RECORD)
     return written.select("message_id", TEXT.decode("record_value").alias("json_text"))
 
 
 def json_reject_report(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count by day why JSON payloads are refused, to spot when a sender broke the schema."""
+    """Count by day why JSON payloads are refused, to spot when a sender broke the schema.
+
+    Returns, per ``sent_day`` and ``outcome``, the ``n`` records of ``object_records`` and their
+    ``share`` of the day. The outcomes are ``valid``, ``no_payload``, ``empty``, ``not_object``,
+    ``malformed``, ``unknown_field`` and ``nested_value``.
+    """
     return payload_outcomes_by_day(Inputs(spark, data_dir).read("object_records"))
 
 
 def object_versions(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List each object's distinct versions, and the offsets between which each one held."""
+    """List each object's distinct versions, and the offsets between which each one held.
+
+    An update in ``object_records`` that changes nothing starts no version, and a deletion ends one.
+    Returns ``object_key``, ``version_no``, ``object_id``, ``object_name``, ``from_offset``, and
+    ``to_offset``, which is null for a version that still holds.
+    """
     updates = changelog.read_updates(Inputs(spark, data_dir).read("object_records"), OBJECT)
+    key = F.col("key").alias("object_key")
     return changelog.versions(updates).select(
-        F.col("key").alias("object_key"), "version_no", *object_columns(), "from_offset", "to_offset"
+        key, "version_no", *_object_columns(), "from_offset", "to_offset"
     )
 
 
 def message_counts_by_object(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count the messages about each object that still exists, under its current name."""
+    """Count the messages about each object that still exists, under its current name.
+
+    The integer keys of ``message_log`` are matched, as plain decimal text, with the keys of
+    ``object_records``. Returns ``long_key``, ``object_name`` and ``n``.
+    """
     inputs = Inputs(spark, data_dir)
     traffic = count_by_key(decode(inputs.read("message_log"), key=LONG, value=BYTES))
     objects = changelog.current_table(changelog.read_updates(inputs.read("object_records"), OBJECT))
@@ -64,13 +145,24 @@ def message_counts_by_object(spark: SparkSession, data_dir: Place) -> DataFrame:
     )
 
 
-def route_by_key(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Send records to 50 partitions by their integer key, and quarantine those without one."""
+def route_by_key(
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    partitions: int = ROUTED_PARTITIONS,
+) -> DataFrame:
+    """Send records to 50 partitions by their integer key, and quarantine those without one.
+
+    Replaces the topic ``routed``, which has a folder per partition, and the table ``quarantine``.
+    Returns each record of ``object_records`` once, with its position, its ``target_partition``, and
+    an ``outcome`` of ``routed``, ``null_key``, ``not_integer`` or ``negative``.
+    """
     outputs = Outputs(spark, out_dir, "route_by_key")
-    raw = each_once(Inputs(spark, data_dir).read("object_records"))
-    accepted, refused = routing.split_routed(routing.route(raw, "record_key"))
-    quarantined = outputs.store("quarantine", refused)
-    written = outputs.publish("routed", accepted, routed(RAW_RECORD))
+    raw = Inputs(spark, data_dir).read("object_records")
+    accepted, refused = routing.split_routed(routing.route(raw, "record_key", partitions))
+    quarantined = outputs.store("quarantine", each_once(refused))
+    written = outputs.publish("routed", each_once(accepted), routed(RAW_RECORD))
     return (
         written.withColumn("outcome", F.lit("routed"))
         .unionByName(quarantined, allowMissingColumns=True)
@@ -79,12 +171,20 @@ def route_by_key(spark: SparkSession, data_dir: Place, out_dir: Place | None = N
 
 
 def publish_routed_objects(
-    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    partitions: int = ROUTED_PARTITIONS,
 ) -> DataFrame:
-    """Publish the outbox's objects as JSON, each to the partition that its integer key selects."""
+    """Publish the outbox's objects as JSON, each to the partition that its integer key selects.
+
+    Replaces the topic ``records``, and ``quarantine`` with the rows whose key selects none. Returns
+    the topic's ``message_id``, ``long_key``, ``target_partition`` and ``json_text``.
+    """
     outputs = Outputs(spark, out_dir, "publish_routed_objects")
     outbox = Inputs(spark, data_dir).read("outbox")
-    accepted, refused = routing.split_routed(routing.route(outbox, "long_key"))
+    accepted, refused = routing.split_routed(routing.route(outbox, "long_key", partitions))
     outputs.store("quarantine", refused.withColumnRenamed("outcome", "reason"))
     raw = encode_messages(accepted, "payload", OBJECT)
     return outputs.publish("records", raw, routed(MESSAGE_RECORD)).select(
@@ -95,11 +195,16 @@ def publish_routed_objects(
     )
 
 
-def routing_balance(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Show the load that routing by key would put on each of the 50 partitions."""
-    return routing.balance(Inputs(spark, data_dir).read("object_records"))
+def routing_balance(
+    spark: SparkSession, data_dir: Place, *, partitions: int = ROUTED_PARTITIONS
+) -> DataFrame:
+    """Show the load that routing by key would put on each of the 50 partitions.
+
+    Returns, for every ``target_partition``, the ``n_records``, ``n_keys`` and ``value_bytes`` that
+    ``object_records`` would give it, and as ``load_ratio`` its records over the mean.
+    """
+    return routing.balance(Inputs(spark, data_dir).read("object_records"), partitions)
 
 
-def object_columns() -> list[Column]:
-    """The fields of an object ``value`` as ``object_id`` and ``object_name``."""
+def _object_columns() -> list[Column]:
     return [F.col("value.id").alias("object_id"), F.col("value.name").alias("object_name")]

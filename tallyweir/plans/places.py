@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from os import PathLike, fspath
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,7 +15,7 @@ from tallyweir.session import new_shared_dir
 from tallyweir.sources import schemas
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.tables import VersionedTable
-from tallyweir.sources.topics import Topic, open_topic
+from tallyweir.sources.topics import FolderTopic, Topic, open_topic
 
 INPUT_SCHEMAS = {
     "text_lines": schemas.RAW_RECORD,
@@ -67,13 +68,20 @@ class Inputs:
         """All rows of an input, with its declared schema."""
         return self.topic(name).read()
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Like :meth:`read`, but a lone file, which may be one row group, is dealt to all cores."""
+        topic = self.topic(name)
+        if isinstance(topic, FolderTopic) and topic.folder.is_file():
+            return topic.read().repartition(self.spark.sparkContext.defaultParallelism)
+        return topic.read()
+
     def text(self, name: str) -> DataFrame:
         """All records of a topic, with key and value decoded as text."""
         return decode(self.read(name))
 
 
 class Outputs:
-    """The output ``NAME`` of a job is ``JOB/NAME`` in ``out_dir``, and state is kept in ``state``."""
+    """The output ``NAME`` of a job is ``JOB/NAME`` in ``out_dir``; state is kept in ``state``."""
 
     def __init__(self, spark: SparkSession, out_dir: Place | None, job: str) -> None:
         self.spark = spark
@@ -82,7 +90,7 @@ class Outputs:
         self.state_dir = ClusterPath(spark, self._locations.address("state"))
 
     @property
-    def identity(self) -> dict:
+    def identity(self) -> dict[str, Any]:
         """The ``name`` and ``state_dir`` of the streaming job that writes these outputs."""
         return {"name": self.job, "state_dir": self.state_dir}
 
@@ -98,7 +106,9 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
-    def publish(self, name: str, raw: DataFrame, schema: StructType = schemas.RAW_RECORD) -> DataFrame:
+    def publish(
+        self, name: str, raw: DataFrame, schema: StructType = schemas.RAW_RECORD
+    ) -> DataFrame:
         """Replace the topic ``name`` with the ``raw`` records, and read it back."""
         topic = self.topic(name, schema)
         topic.replace(raw)

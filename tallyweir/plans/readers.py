@@ -1,4 +1,8 @@
-"""Batch jobs on what ``message_log`` holds, and how far reader groups have got in it."""
+"""Jobs on what ``message_log`` holds, and how far the reader groups in ``group_commits`` have got.
+
+A group's position is its latest commit. If that is missing or outside the log, ``reset`` says
+whether the group starts at the ``earliest`` record or, with ``latest``, at the end.
+"""
 
 from __future__ import annotations
 
@@ -6,69 +10,105 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators import commits, offsets
+from tallyweir.operators.commits import Reset
 from tallyweir.operators.quality import resends
 from tallyweir.operators.records import as_hex
 from tallyweir.plans.places import Inputs, Outputs, Place
+from tallyweir.session import freeze
 from tallyweir.sources.tables import BatchLog, VersionedTable
 
 MAIN_GROUP = "main_reader"
 
 
 def delivery_report(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Summarise what landed in each partition: how much, at which offsets, and when it was sent."""
+    """Summarise what landed in each partition: how much, at which offsets, and when it was sent.
+
+    Returns, per ``topic`` and ``partition_no``, ``n_rows`` with redeliveries and ``n_records``
+    without, ``first_offset`` and ``last_offset``, and ``earliest_at`` and ``latest_at``.
+    """
     return offsets.partition_summary(Inputs(spark, data_dir).read("message_log"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List the offsets missing from each partition, to check a copy of a topic for loss."""
+    """List the offsets missing from each partition, to check a copy of a topic for loss.
+
+    Returns one row per hole between two records: the partition, the first and last missing offset
+    as ``gap_start`` and ``gap_end``, and ``n_missing``.
+    """
     return offsets.gaps(Inputs(spark, data_dir).read("message_log"))
 
 
 def resent_records(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Find the records that a sender's retry wrote again at a later offset."""
+    """Find the records that a sender's retry wrote again at a later offset.
+
+    Unlike a redelivery, such a copy has a position of its own, so every job takes it for a new
+    record. Returns the position of each copy and the ``first_offset`` that it repeats.
+    """
     return resends(Inputs(spark, data_dir).read("message_log"))
 
 
 def replay_offsets_by_day(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Find where to start reading each partition to see everything sent since a given day."""
+    """Find where to start reading each partition to see everything sent since a given day.
+
+    Returns, per partition and ``replay_day``, the ``start_offset`` to rewind a group to and the
+    ``n_records`` that it would then read.
+    """
     return offsets.replay_points(Inputs(spark, data_dir).read("message_log"))
 
 
-def consumer_lag(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count the records that each reader group has yet to read in each partition."""
-    return commits.lag(*_log_and_commits(spark, data_dir))
+def consumer_lag(spark: SparkSession, data_dir: Place, *, reset: Reset = "earliest") -> DataFrame:
+    """Count the records that each reader group has yet to read in each partition.
+
+    Returns, per ``group_name`` and partition, ``start_offset``, whether it ``was_reset``,
+    ``end_offset``, and the ``pending`` records. Unlike a difference of offsets, that skips gaps.
+    """
+    return commits.lag(*_log_and_commits(spark, data_dir), reset)
 
 
 def commit_rewinds(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Find the commits that moved a group backwards, and how many records each one repeats."""
+    """Find the commits that moved a group backwards, and how many records each one repeats.
+
+    Returns ``commit_no``, ``group_name``, the partition, ``previous_offset``, ``next_offset``, and
+    the ``n_replayed`` records between them.
+    """
     return commits.rewinds(*_log_and_commits(spark, data_dir))
 
 
 def commit_delay(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Measure by day how long records waited until each group had committed them."""
+    """Measure by day how long records waited until each group had committed them.
+
+    A record waits for the group's first commit past its offset. Returns, per ``group_name``,
+    ``topic`` and ``sent_day``, the committed ``n_records``, ``mean_delay_ms`` and ``max_delay_ms``.
+    """
     return commits.delay_by_day(*_log_and_commits(spark, data_dir))
 
 
 def resume_from_commits(
-    spark: SparkSession, data_dir: Place, out_dir: Place | None = None, group: str = MAIN_GROUP
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    group: str = MAIN_GROUP,
+    reset: Reset = "earliest",
 ) -> DataFrame:
     """Take over from a reader group: store what it has not read yet, then move its positions on.
 
-    The first run starts from the group's commits, and later runs from the positions saved here.
-    Positions are derived from what was stored, so a run that dies in between loses nothing.
+    The first run starts from the group's commits, and later runs from the saved ``positions``.
+    Those are derived from what is in ``delivered``, so a run that dies in between loses nothing.
+    Returns this run's records, each once, with their bytes in hex.
     """
     outputs = Outputs(spark, out_dir, "resume_from_commits")
     log, committed = _log_and_commits(spark, data_dir)
-    inherited = commits.current_positions(committed.where(F.col("group_name") == group))
-    inherited = inherited.drop("group_name")
+    own_commits = committed.where(F.col("group_name") == group)
+    inherited = commits.current_positions(own_commits).drop("group_name")
     saved = VersionedTable(outputs.folder("positions") / group, inherited.schema)
     deliveries = BatchLog(outputs.folder("delivered") / group, log.schema)
 
     run_no = saved.next_batch_no()
-    positions = saved.read() if run_no else inherited
-    deliveries.append(commits.unread(log, positions), run_no)
+    starts = freeze(commits.start_offsets(log, saved.read() if run_no else inherited, reset))
+    deliveries.append(commits.unread(log, starts), run_no)
     delivered = deliveries.read().where(F.col("batch_no") == run_no)
-    saved.replace(commits.advance(positions, delivered), run_no)
+    saved.replace(commits.advance(starts, delivered), run_no)
     return as_hex(delivered).select("topic", "partition_no", "log_offset", "key_hex", "value_hex")
 
 

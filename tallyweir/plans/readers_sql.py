@@ -44,7 +44,8 @@ QUALIFY log_offset > first_offset
 """
 
 REPLAY_OFFSETS = f"""
-WITH dated AS (SELECT topic, partition_no, log_offset, {day("sent_at")} AS sent_day FROM {_RECORDS}),
+WITH dated AS (
+    SELECT topic, partition_no, log_offset, {day("sent_at")} AS sent_day FROM {_RECORDS}),
 starts AS (
     SELECT topic, partition_no, replay_day,
            min(log_offset) FILTER (sent_day >= replay_day) AS start_offset

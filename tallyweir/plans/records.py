@@ -1,4 +1,8 @@
-"""Batch jobs that publish, load, re-key, generate and check plain records."""
+"""Jobs that publish, consume, copy, re-key, generate and check plain records.
+
+A message is a record with an 8-byte integer key and a UTF-8 value. In all decoding, null stays null
+and ill-formed UTF-8 becomes U+FFFD.
+"""
 
 from __future__ import annotations
 
@@ -14,19 +18,117 @@ from tallyweir.operators.records import as_hex, decode, each_once, encode, swap
 from tallyweir.operators.routing import assign_positions
 from tallyweir.plans.places import Inputs, Outputs, Place
 from tallyweir.sources import synthetic
-from tallyweir.sources.schemas import MESSAGE_RECORD
+from tallyweir.sources.schemas import MESSAGE_RECORD, MULTI_TOPIC_RECORD, with_reason
 from tallyweir.sources.topics import BrokerTopic, Topic
+from tallyweir.streaming.consumers import Archive, ConsumeMessages, Mirror, Throughput
+from tallyweir.streaming.counts import KeyCount
+from tallyweir.streaming.runner import catch_up
 
 PUBLISHED_PARTITIONS = 4
 CHECKED_TOPICS = ("text_lines", "reply_lines", "left_records", "right_records")
 
 
-def publish_outbox(
-    spark: SparkSession, data_dir: Place, topic: Topic, partitions: int = PUBLISHED_PARTITIONS
-) -> None:
+def consume_messages_job(inputs: Inputs, outputs: Outputs) -> ConsumeMessages:
+    return ConsumeMessages(
+        **outputs.identity,
+        messages=inputs.topic("message_log"),
+        delivered=outputs.folder("delivered"),
+        quarantine=outputs.topic("quarantine", with_reason(MULTI_TOPIC_RECORD)),
+    )
+
+
+def consume_messages_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Deliver the message log, decoded, as a reader group that resumes where it stopped.
+
+    Reads ``message_log`` from its earliest record, in fetches of limited size. Messages are stored
+    in ``delivered`` and printed, and those with a key of the wrong length go to ``quarantine``.
+    Returns everything delivered so far: the position, ``long_key`` and ``body``.
+    """
+    outputs = Outputs(spark, out_dir, "consume_messages_stream")
+    delivered = catch_up(consume_messages_job(Inputs(spark, data_dir), outputs))
+    return delivered.select("topic", "partition_no", "log_offset", "long_key", "body")
+
+
+def count_by_key_job(inputs: Inputs, outputs: Outputs) -> KeyCount:
+    records, changelog = inputs.topic("left_records"), outputs.topic("changelog")
+    return KeyCount(**outputs.identity, records=records, changelog=changelog)
+
+
+def count_by_key_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running count of each key's records, published as a changelog.
+
+    Rows of ``left_records`` with a null key or value are skipped. Changed counts go to the topic
+    ``changelog`` and the console. Returns that changelog's ``key_text`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "count_by_key_stream")
+    return catch_up(count_by_key_job(Inputs(spark, data_dir), outputs)).toDF("key_text", "n")
+
+
+def fan_out_job(inputs: Inputs, outputs: Outputs) -> Mirror:
+    return Mirror(
+        **outputs.identity,
+        records=inputs.topic("right_records"),
+        primary=outputs.folder("primary"),
+        mirror=outputs.folder("mirror"),
+    )
+
+
+def fan_out_stream(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
+    """Write one decoded topic to two folders that stay level through failures.
+
+    Rows of ``right_records`` that have a key and a value go to ``primary``, ``mirror`` and the
+    console. A restart completes a batch that reached only one. Returns both folders: ``sink_name``,
+    the position, ``key_text`` and ``value_text``.
+    """
+    outputs = Outputs(spark, out_dir, "fan_out_stream")
+    both = catch_up(fan_out_job(Inputs(spark, data_dir), outputs))
+    text = [F.col("key").alias("key_text"), F.col("value").alias("value_text")]
+    return both.select("sink_name", "partition_no", "log_offset", *text)
+
+
+def archive_topics_job(inputs: Inputs, outputs: Outputs) -> Archive:
+    topics, archive = inputs.topic("message_log"), outputs.folder("archive")
+    return Archive(**outputs.identity, topics=topics, archive=archive)
+
+
+def archive_topics_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Archive every record of the message log exactly once, in folders by topic and day.
+
+    ``archive`` keeps the records of ``message_log`` beyond the log's retention, undecoded, each
+    under the UTC day it was sent however late it came. Returns the archive with its bytes in hex.
+    """
+    outputs = Outputs(spark, out_dir, "archive_topics_stream")
+    return as_hex(catch_up(archive_topics_job(Inputs(spark, data_dir), outputs))).select(
+        "topic", "partition_no", "log_offset", "sent_at", "sent_day", "key_hex", "value_hex"
+    )
+
+
+def topic_throughput_job(inputs: Inputs, outputs: Outputs) -> Throughput:
+    topics, updates = inputs.topic("message_log"), outputs.folder("updates")
+    return Throughput(**outputs.identity, topics=topics, updates=updates)
+
+
+def topic_throughput_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep hourly totals of the records and bytes in each topic of the message log.
+
+    An hour of ``message_log`` is appended to ``updates`` whenever its totals change, so late rows
+    still count. Returns ``topic``, ``hour_start``, ``n_rows``, ``key_bytes`` and ``value_bytes``.
+    """
+    outputs = Outputs(spark, out_dir, "topic_throughput_stream")
+    return catch_up(topic_throughput_job(Inputs(spark, data_dir), outputs))
+
+
+def publish_outbox(outbox: DataFrame, topic: Topic, partitions: int = PUBLISHED_PARTITIONS) -> None:
     """Write every outbox row to ``topic``: equal keys to one partition, in ``message_id`` order."""
-    raw = messages.encode_messages(Inputs(spark, data_dir).read("outbox"))
-    topic.replace(assign_positions(raw, "message_id", partitions))
+    topic.replace(assign_positions(messages.encode_messages(outbox), ["message_id"], partitions))
 
 
 def read_back(topic: Topic) -> DataFrame:
@@ -36,11 +138,19 @@ def read_back(topic: Topic) -> DataFrame:
 
 
 def publish_and_read_back(
-    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    partitions: int = PUBLISHED_PARTITIONS,
 ) -> DataFrame:
-    """Publish the outbox as a partitioned topic, and read back where each row landed."""
+    """Publish the outbox as a partitioned topic, and read back where each row landed.
+
+    Replaces the topic ``messages`` with all of ``outbox``, or fails and leaves it as it was.
+    Returns a receipt per ``message_id``: the position, and the decoded ``long_key`` and ``body``.
+    """
     topic = Outputs(spark, out_dir, "publish_and_read_back").topic("messages", MESSAGE_RECORD)
-    publish_outbox(spark, data_dir, topic)
+    publish_outbox(Inputs(spark, data_dir).read("outbox"), topic, partitions)
     return read_back(topic)
 
 
@@ -49,8 +159,10 @@ def broker_round_trip(
 ) -> DataFrame:
     """Send the outbox through a topic, and report for each row whether it came back intact.
 
-    Point the output ``broker_round_trip/probe`` at an empty broker topic to try the connection
-    before moving jobs to it. Otherwise the probe is a folder, and ``transport`` says so.
+    Point the output ``probe`` at an empty broker topic to try the connection before moving jobs to
+    it. Otherwise the probe is a folder, and ``transport`` says so. Returns ``message_id``,
+    ``n_received``, and an ``outcome`` of ``delivered``, ``duplicated``, ``altered``, ``lost`` or
+    ``unexpected``.
     """
     probe = Outputs(spark, out_dir, "broker_round_trip").topic("probe", MESSAGE_RECORD)
     sent = messages.encode_messages(Inputs(spark, data_dir).read("outbox"))
@@ -60,14 +172,23 @@ def broker_round_trip(
 
 
 def export_records(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Write the outbox as raw records: an 8-byte key and a UTF-8 value."""
+    """Write the outbox as raw records: an 8-byte key and a UTF-8 value.
+
+    No order is kept, so nothing is shuffled. Replaces the topic ``records``, and returns each one's
+    ``message_id``, ``key_hex``, ``value_hex`` and ``sent_at``.
+    """
     raw = messages.encode_messages(Inputs(spark, data_dir).read("outbox"))
     written = Outputs(spark, out_dir, "export_records").publish("records", raw, MESSAGE_RECORD)
     return as_hex(written).select("message_id", "key_hex", "value_hex", "sent_at")
 
 
 def ingest_records(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Load each record of the message log once into a typed table, or else into quarantine."""
+    """Load each record of the message log once into a typed table, or else into quarantine.
+
+    Fails at once if ``message_log`` lacks a raw column. Replaces ``quarantine`` and ``messages``,
+    and returns the latter: the position, ``sent_at``, ``long_key``, ``body``, and whether the body
+    had to be ``repaired``.
+    """
     outputs = Outputs(spark, out_dir, "ingest_records")
     log = Inputs(spark, data_dir).topic("message_log")
     log.check_schema()
@@ -78,19 +199,31 @@ def ingest_records(spark: SparkSession, data_dir: Place, out_dir: Place | None =
 
 
 def swap_key_value(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Publish a copy of a topic in which every record's key and value have changed places."""
+    """Publish a copy of a topic in which every record's key and value have changed places.
+
+    No row of ``left_records`` is dropped, and all get new positions. Replaces the topic
+    ``swapped``, and returns its ``out_key``, ``out_value`` and ``sent_at``.
+    """
     swapped = encode(swap(Inputs(spark, data_dir).text("left_records")))
     written = decode(Outputs(spark, out_dir, "swap_key_value").publish("swapped", swapped))
     return written.select("key", "value", "sent_at").toDF("out_key", "out_value", "sent_at")
 
 
 def count_by_key(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count each key's records over all time, leaving out null keys and null values."""
+    """Count each key's records over all time, leaving out null keys and null values.
+
+    Returns ``key_text`` and ``n`` for ``left_records``, redelivered rows included.
+    """
     return counts.count_by_key(Inputs(spark, data_dir).text("left_records")).toDF("key_text", "n")
 
 
 def raw_record_quality(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count the null, empty and ill-formed keys and values in the inputs of the counts and joins."""
+    """Count the null, empty and ill-formed keys and values in the inputs of the counts and joins.
+
+    Those jobs skip or repair such records silently, so check here first. Returns, per
+    ``source_table`` and ``field_name``, ``n_rows``, ``n_null``, ``n_empty``, ``n_ill_formed`` and
+    ``max_bytes``.
+    """
     inputs = Inputs(spark, data_dir)
     reports = (
         field_quality(inputs.read(name)).select(F.lit(name).alias("source_table"), "*")
@@ -102,7 +235,11 @@ def raw_record_quality(spark: SparkSession, data_dir: Place) -> DataFrame:
 def numbered_records(
     spark: SparkSession, data_dir: Place, out_dir: Place | None = None
 ) -> DataFrame:
-    """Publish as many numbered, keyless records as the message log has rows, to test delivery."""
+    """Publish as many numbered, keyless records as the message log has rows, to test delivery.
+
+    A consumer can tell from the numbers what it missed. Replaces the topic ``records``, and returns
+    its ``record_no`` from 0, ``long_key`` and ``body``.
+    """
     slots = synthetic.record_slots(spark, Inputs(spark, data_dir).read("message_log").count())
     raw = encode(synthetic.numbered(slots), key=LONG)
     outputs = Outputs(spark, out_dir, "numbered_records")
@@ -113,7 +250,11 @@ def numbered_records(
 def random_word_records(
     spark: SparkSession, data_dir: Place, out_dir: Place | None = None
 ) -> DataFrame:
-    """Publish as many reproducible random words as the join's left topic has rows, as test load."""
+    """Publish as many reproducible random words as the join's left topic has rows, as test load.
+
+    With only 26 keys this is a hard case for a join. Replaces the topic ``records``, and returns
+    its ``record_no``, one-letter ``key_text`` and five-letter ``value_text``.
+    """
     slots = synthetic.record_slots(spark, Inputs(spark, data_dir).read("left_records").count())
     raw = encode(synthetic.random_words(slots))
     outputs = Outputs(spark, out_dir, "random_word_records")

@@ -1,6 +1,6 @@
 """DuckDB expressions for the wire format and the word rule, shared by the ``*_sql`` modules.
 
-The statements are written the plain way, with real joins and unsliced windows, so that they check the
+The statements are written the plain way, with real joins and whole windows, so that they check the
 rewrites that the Spark jobs use. They expect a view per input, named as in ``INPUT_SCHEMAS``.
 """
 

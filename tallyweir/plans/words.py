@@ -1,29 +1,158 @@
-"""Batch jobs on the words of ``text_lines`` and ``reply_lines``."""
+"""Jobs that count the words of the text topics ``text_lines`` and ``reply_lines``.
+
+All split text by :func:`tallyweir.functions.words.split_words`, so the empty word is a word. Unless
+a job says otherwise, every row counts, whether it was redelivered or late.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators import counts, history, sketches, vocabulary
 from tallyweir.operators.records import LEFT, decode, each_once
 from tallyweir.plans.places import Inputs, Outputs, Place
+from tallyweir.streaming.counts import FrequentWords, SharedWords, TopWords, WatchWords, WordCount
+from tallyweir.streaming.runner import catch_up
+
+
+def word_count_job(inputs: Inputs, outputs: Outputs) -> WordCount:
+    lines, changelog = inputs.topic("text_lines"), outputs.topic("changelog")
+    return WordCount(**outputs.identity, lines=lines, changelog=changelog)
+
+
+def word_count_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running count of every word in a text topic, published as a changelog.
+
+    Each batch of ``text_lines`` appends the words that it changed to the topic ``changelog``, as a
+    UTF-8 key and an 8-byte count, and prints them. Counts never expire, so they only rise. Returns
+    ``word`` and ``n`` as a consumer of that changelog would have them.
+    """
+    outputs = Outputs(spark, out_dir, "word_count_stream")
+    return catch_up(word_count_job(Inputs(spark, data_dir), outputs))
+
+
+def word_count_once_job(inputs: Inputs, outputs: Outputs) -> WordCount:
+    lines, changelog = inputs.topic("text_lines"), outputs.topic("changelog")
+    return WordCount(**outputs.identity, lines=lines, changelog=changelog, once=True)
+
+
+def word_count_once_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep a running word count in which a redelivered record counts only once.
+
+    Use this for a source that delivers at least once. A record of ``text_lines`` is known by its
+    partition and offset, for ever and across restarts; the same text at another offset counts
+    again. Publishes ``changelog``, and returns its ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "word_count_once_stream")
+    return catch_up(word_count_once_job(Inputs(spark, data_dir), outputs))
+
+
+def shared_words_job(inputs: Inputs, outputs: Outputs) -> SharedWords:
+    return SharedWords(
+        **outputs.identity,
+        left=inputs.topic("text_lines"),
+        right=inputs.topic("reply_lines"),
+        changelog=outputs.topic("changelog"),
+    )
+
+
+def shared_words_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep the summed count of each word that two text topics have both seen.
+
+    Words of ``text_lines`` and ``reply_lines`` are counted from the start, but a word reaches the
+    topic ``changelog`` and the console only once its second side appears. Returns that changelog's
+    ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "shared_words_stream")
+    return catch_up(shared_words_job(Inputs(spark, data_dir), outputs))
+
+
+def watch_updates_job(inputs: Inputs, outputs: Outputs) -> WatchWords:
+    lines, transcript = inputs.topic("text_lines"), outputs.folder("transcript")
+    return WatchWords(**outputs.identity, lines=lines, transcript=transcript)
+
+
+def watch_updates_live(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Print the words whose count each batch changes, to see that a topic is alive.
+
+    The console gets the highest counts of each batch of ``text_lines``, and ``transcript`` gets all
+    of them. Returns the transcript: ``batch_no``, ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "watch_updates_live")
+    return catch_up(watch_updates_job(Inputs(spark, data_dir), outputs))
+
+
+def top_words_job(inputs: Inputs, outputs: Outputs) -> TopWords:
+    lines, ranking = inputs.topic("text_lines"), outputs.folder("ranking")
+    return TopWords(**outputs.identity, lines=lines, ranking=ranking)
+
+
+def top_words_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Keep an exact, current list of a text topic's 100 most frequent words.
+
+    Each batch of ``text_lines`` replaces the table ``ranking``, which a dashboard can poll. The
+    empty word is left out, and ties go by byte order. Returns ``place``, ``word`` and ``n``.
+    """
+    outputs = Outputs(spark, out_dir, "top_words_stream")
+    return catch_up(top_words_job(Inputs(spark, data_dir), outputs))
+
+
+def frequent_words_job(inputs: Inputs, outputs: Outputs) -> FrequentWords:
+    lines, summary = inputs.topic("text_lines"), outputs.folder("summary")
+    return FrequentWords(**outputs.identity, lines=lines, summary=summary)
+
+
+def frequent_words_approx_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Track the words with at least 0.5% of all occurrences, in state of a fixed size.
+
+    Use this where the vocabulary of ``text_lines`` is too large to be worth keeping. The table
+    ``summary`` holds 2,000 counters. Returns ``word``, the exact ``n_total`` of all occurrences,
+    and ``n_estimate``, which is low by at most 0.05% of that total.
+    """
+    outputs = Outputs(spark, out_dir, "frequent_words_approx_stream")
+    return catch_up(frequent_words_job(Inputs(spark, data_dir), outputs))
 
 
 def word_count(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Count the words in a topic's whole backlog, and store the table."""
+    """Count the words in a topic's whole backlog, and store the table.
+
+    This gives what the running count of ``text_lines`` would, without its state. Replaces the table
+    ``counts``, and returns its ``word`` and ``n``.
+    """
     table = counts.count_words(Inputs(spark, data_dir).text("text_lines"))
     return Outputs(spark, out_dir, "word_count").store("counts", table)
 
 
 def document_word_count(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Count the words of stored documents by the rule used for text topics."""
-    documents = Inputs(spark, data_dir).read("documents")
+    """Count the words of stored documents by the rule used for text topics.
+
+    Returns ``word`` and ``n`` over the whole ``text`` of all ``documents``, copies included.
+    """
+    documents = Inputs(spark, data_dir).read_spread("documents")
     return counts.count_words(documents.select(F.col("text").alias("value")))
 
 
 def tokenize_lines(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Split each text record into one numbered row per word, keeping its key, time and position."""
+    """Split each text record into one numbered row per word, keeping its key, time and position.
+
+    Redeliveries in ``text_lines`` are dropped. Returns the position, ``word_no`` from 0,
+    ``sent_at``, ``line_key`` and ``word``.
+    """
     lines = decode(each_once(Inputs(spark, data_dir).read("text_lines")))
     return counts.words_of(lines, index="word_no").select(
         "partition_no", "log_offset", "word_no", "sent_at", F.col("key").alias("line_key"), "word"
@@ -31,49 +160,83 @@ def tokenize_lines(spark: SparkSession, data_dir: Place) -> DataFrame:
 
 
 def shared_words(spark: SparkSession, data_dir: Place, out_dir: Place | None = None) -> DataFrame:
-    """Add up the counts of the words that two text topics share, and store the totals."""
-    totals = counts.count_shared_words(*lines_and_replies(spark, data_dir))
+    """Add up the counts of the words that two text topics share, and store the totals.
+
+    Replaces the table ``totals`` and returns it: ``word``, ``left_n`` from ``text_lines``,
+    ``right_n`` from ``reply_lines``, and their sum ``n``.
+    """
+    totals = counts.count_shared_words(*_lines_and_replies(spark, data_dir))
     return Outputs(spark, out_dir, "shared_words").store("totals", totals)
 
 
 def unshared_words(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List the words that only one of the two text topics has, and so get no shared total."""
+    """List the words that only one of the two text topics has, and that so get no shared total.
+
+    Returns ``word``, its count ``n``, and ``text_lines`` or ``reply_lines`` as ``source_table``.
+    """
     source = F.when(F.col("side") == LEFT, "text_lines").otherwise("reply_lines")
-    unshared = counts.count_unshared_words(*lines_and_replies(spark, data_dir))
+    unshared = counts.count_unshared_words(*_lines_and_replies(spark, data_dir))
     return unshared.select("word", source.alias("source_table"), "n")
 
 
 def word_count_history(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List each step of the running word count, with the record that caused it."""
+    """List each step of the running word count, with the record that caused it.
+
+    ``text_lines`` is replayed by time, then position, so that any count can be traced to a record.
+    Returns one row per occurrence: ``word``, its count ``n`` from 1, and the record's position.
+    """
     return history.word_updates(Inputs(spark, data_dir).text("text_lines"))
 
 
 def shared_words_history(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """List each step of the shared-word totals, with the side and record that caused it."""
-    return history.shared_word_updates(*lines_and_replies(spark, data_dir))
+    """List each step of the shared-word totals, with the side and record that caused it.
 
+    ``text_lines`` is the left ``side`` and ``reply_lines`` the right. Returns one row for each
+    occurrence after which both have seen the ``word``: its total ``n``, the side and the position.
+    """
+    return history.shared_word_updates(*_lines_and_replies(spark, data_dir))
 
-def word_count_merged_updates(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Rebuild the changelog of a word count that publishes once every 30 seconds."""
-    return history.merged_word_updates(Inputs(spark, data_dir).text("text_lines"))
+
+def word_count_merged_updates(
+    spark: SparkSession, data_dir: Place, *, interval: timedelta = history.COMMIT_INTERVAL
+) -> DataFrame:
+    """Rebuild the changelog of a word count that publishes once every 30 seconds.
+
+    Its size shows what an ``interval`` saves over publishing every step. Returns one row per
+    ``word`` and ``interval_start`` in which ``text_lines`` has it, with the count ``n`` so far.
+    """
+    return history.merged_word_updates(Inputs(spark, data_dir).text("text_lines"), interval)
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Show how many words each day adds to the count table."""
+    """Show how many words each day adds to the count table, which never forgets one.
+
+    Returns, per ``sent_day`` of ``text_lines``, the ``n_words`` occurrences, the ``new_words``
+    first seen that day, and the ``vocabulary`` so far.
+    """
     return vocabulary.growth_by_day(Inputs(spark, data_dir).text("text_lines"))
 
 
-def vocabulary_growth_forecast(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Forecast the size of the count table at ten times the traffic so far."""
-    return vocabulary.forecast(vocabulary_growth(spark, data_dir))
+def vocabulary_growth_forecast(
+    spark: SparkSession, data_dir: Place, *, factor: float = vocabulary.FORECAST_FACTOR
+) -> DataFrame:
+    """Forecast the size of the count table at ten times the traffic so far.
+
+    Fits a power law to the daily growth of ``text_lines``. Returns one row: the ``n_points`` days
+    used, the law's ``coefficient`` and ``exponent``, and ``forecast_words``.
+    """
+    return vocabulary.forecast(vocabulary_growth(spark, data_dir), factor)
 
 
 def vocabulary_overlap_approx(spark: SparkSession, data_dir: Place) -> DataFrame:
-    """Estimate both vocabularies and their overlap without shuffling a word."""
-    return sketches.vocabulary_overlap(*lines_and_replies(spark, data_dir))
+    """Estimate both vocabularies and their overlap without shuffling a word.
+
+    Run it before the shared-word job: ``all_words`` sizes its state and ``both_words`` its output.
+    ``left_words`` is the vocabulary of ``text_lines``, and ``right_words`` that of ``reply_lines``.
+    """
+    return sketches.vocabulary_overlap(*_lines_and_replies(spark, data_dir))
 
 
-def lines_and_replies(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
-    """The two text topics, decoded, as the left and the right input."""
+def _lines_and_replies(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.text("text_lines"), inputs.text("reply_lines")

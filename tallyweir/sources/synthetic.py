@@ -37,11 +37,12 @@ def record_slots(
     """``record_no`` from 0 to ``count - 1``, dealt in turn to partitions and evenly timed."""
     tasks = max(spark.sparkContext.defaultParallelism, count // RECORDS_PER_TASK)
     record_no = F.col("id")
+    sent_ms = F.unix_millis(F.lit(start)) + record_no * millis(spacing)
     return spark.range(0, count, numPartitions=tasks).select(
         record_no.alias("record_no"),
         (record_no % partitions).cast("int").alias("partition_no"),
         floor_div(record_no, partitions).alias("log_offset"),
-        F.timestamp_millis(F.unix_millis(F.lit(start)) + record_no * millis(spacing)).alias("sent_at"),
+        F.timestamp_millis(sent_ms).alias("sent_at"),
     )
 
 

@@ -104,10 +104,10 @@ class VersionedTable:
 class MergedTable:
     """A table kept current by merging batches of changes into it.
 
-    ``combine`` reduces any union of change rows to one row per key, and must be associative. A batch
-    is stored as a part of its own, so a merge costs what the batch holds and not what the table
-    holds. Once there are ``max_parts`` parts the small recent ones are folded together; a large
-    part is rewritten only when the changes after it outweigh it.
+    ``combine`` reduces any union of change rows to one row per key, and must be associative. A
+    batch is stored as a part of its own, so a merge costs what the batch holds and not what the
+    table holds. Once there are ``max_parts`` parts the small recent ones are folded together; a
+    large part is rewritten only when the changes after it outweigh it.
     """
 
     folder: ClusterPath
@@ -115,11 +115,15 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
 
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether this batch, or a later one, has been merged."""
+        return any(part.last >= batch_no for part in current_parts(self.folder))
+
     def merge(self, changes: DataFrame, batch_no: int) -> None:
-        parts = current_parts(self.folder)
-        if parts and parts[-1].last >= batch_no:
+        """Apply one batch of changes, all or nothing."""
+        if self.has_batch(batch_no):
             return
-        folded = self._parts_to_fold(parts)
+        folded = self._parts_to_fold(current_parts(self.folder))
         if folded:
             changes = _read_parts(self.folder, folded, self.schema).unionByName(changes)
         part = Part(folded[0].first if folded else batch_no, batch_no)

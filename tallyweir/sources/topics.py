@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyweir.session import freeze
+from tallyweir.functions.wire import encode_long
+from tallyweir.session import ROWS_PER_TASK, freeze
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.schemas import RAW_RECORD, require_columns, schema_of
 from tallyweir.sources.tables import BatchLog, VersionedTable, current_parts
 
+BROKER_SCHEME = "kafka://"
 BROKER_FORMAT = "kafka"
 
 # Record columns and their names in Spark's broker connector.
@@ -33,9 +35,6 @@ CONNECTOR_COLUMNS = {
 }
 ASSIGNED_BY_BROKER = ("topic", "partition_no", "log_offset")
 
-# ``monotonically_increasing_id`` numbers a task's rows in its low 33 bits.
-ROWS_PER_TASK = 2**33
-
 
 @dataclass(frozen=True)
 class FetchLimit:
@@ -165,7 +164,7 @@ class BrokerTopic(Topic):
 
     @property
     def address(self) -> str:
-        return f"{BROKER_FORMAT}://{self.servers}/{self.topics}"
+        return f"{BROKER_SCHEME}{self.servers}/{self.topics}"
 
     def read(self) -> DataFrame:
         # The connector looks up the end of the log anew at each evaluation. Freezing gives every
@@ -181,13 +180,14 @@ class BrokerTopic(Topic):
 
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         # A source's topic or partition left on a record would steer where it is sent.
-        sent = [name for name in records.columns if name not in ASSIGNED_BY_BROKER]
-        columns = [F.col(name).alias(CONNECTOR_COLUMNS[name]) for name in sent if name in CONNECTOR_COLUMNS]
-        headers = [_as_header(name) for name in sent if name not in CONNECTOR_COLUMNS]
+        sent = _in_key_order(records).drop(*ASSIGNED_BY_BROKER)
+        known = [name for name in sent.columns if name in CONNECTOR_COLUMNS]
+        columns = [F.col(name).alias(CONNECTOR_COLUMNS[name]) for name in known]
+        headers = [_as_header(name) for name in sent.columns if name not in known]
         if headers:
             columns.append(F.array(*headers).alias("headers"))
         options = {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.topics}
-        records.select(columns).write.format(BROKER_FORMAT).options(**options).mode("append").save()
+        sent.select(columns).write.format(BROKER_FORMAT).options(**options).mode("append").save()
 
     def replace(self, records: DataFrame) -> None:
         self.append(records)
@@ -208,6 +208,17 @@ class BrokerTopic(Topic):
         return fetched.select([_fetched_column(column) for column in self.schema])
 
 
+def _in_key_order(records: DataFrame) -> DataFrame:
+    """Keep each key's records in the order of the offsets that they bring, if any.
+
+    A broker logs records as they arrive, so a key's order holds only if one task sends them all.
+    """
+    if "log_offset" not in records.columns:
+        return records
+    sender = F.coalesce("record_key", encode_long("log_offset"))
+    return records.repartition(sender).sortWithinPartitions("log_offset")
+
+
 def _as_header(name: str) -> Column:
     value = F.col(name).cast("string").cast("binary")
     return F.struct(F.lit(name).alias("key"), value.alias("value"))
@@ -226,14 +237,14 @@ def open_topic(
 ) -> Topic:
     """The topic at a path, or at ``kafka://host:port[,host:port]/topic[,topic][?option=value]``.
 
-    Options go to Spark's connector, as in ``?startingOffsets=latest``. ``name`` is what reports call
-    the topic, by default the last part of its address.
+    Options go to Spark's connector, as in ``?startingOffsets=latest``. ``name`` is what reports
+    call the topic, by default the last part of its address.
     """
-    if address.startswith(f"{BROKER_FORMAT}://"):
+    if address.startswith(BROKER_SCHEME):
         parts = urlsplit(address)
         topics = parts.path.strip("/")
         if not parts.netloc or not topics:
-            raise ValueError(f"a broker address looks like {BROKER_FORMAT}://host:port/topic")
+            raise ValueError(f"a broker address looks like {BROKER_SCHEME}host:port/topic")
         options = dict(parse_qsl(parts.query))
         return BrokerTopic(spark, parts.netloc, topics, name or topics, schema, options)
     folder = ClusterPath(spark, address)

@@ -12,12 +12,13 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 from tallyweir.functions.clock import HOUR, interval_start, utc_day
 from tallyweir.functions.json_objects import OBJECT, payload_outcome
 from tallyweir.operators.messages import split_messages
-from tallyweir.operators.records import decode, drop_incomplete, each_once
+from tallyweir.operators.records import decode, drop_incomplete
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
 from tallyweir.sources.tables import BatchLog
 from tallyweir.sources.topics import Topic
 from tallyweir.streaming.job import StreamJob, fan_out, into, sink, source
+from tallyweir.streaming.redelivery import first_deliveries
 
 POSITION = schema_of(partition_no=IntegerType(), log_offset=LongType())
 TEXT_RECORD = schema_of(*POSITION, sent_at=TimestampType(), key=StringType(), value=StringType())
@@ -36,7 +37,7 @@ HOURLY_TOTALS = schema_of(
 class ConsumeMessages(StreamJob):
     """Reads ``messages`` as the reader group ``name``: decodes, stores and prints each one.
 
-    The group's progress is saved only after a fetch is stored, so a restart delivers exactly the rest.
+    Progress is saved only after a fetch is stored, so a restart delivers exactly the rest.
     """
 
     messages: Topic = source()
@@ -81,7 +82,7 @@ class Mirror(StreamJob):
 
 @dataclass(frozen=True, kw_only=True)
 class NormalizeJson(StreamJob):
-    """Rewrites valid JSON ``records`` in one canonical form; the others go, raw, to dead letters."""
+    """Rewrites valid JSON ``records`` in one canonical form; the rest go, raw, to dead letters."""
 
     records: Topic = source()
     clean: Topic = sink()
@@ -117,7 +118,7 @@ class Archive(StreamJob):
     def writer(self) -> DataStreamWriter:
         # Encoding leaves ordinary topic names as they are, and makes any other a safe folder name.
         folders = {"topic": F.url_encode("topic"), "sent_day": utc_day("sent_at")}
-        records = each_once(self.read(self.topics)).withColumns(folders)
+        records = first_deliveries(self.read(self.topics)).withColumns(folders)
         writer = records.writeStream.format("parquet").partitionBy(*folders)
         return writer.option("path", self.archive.path)
 
@@ -132,7 +133,8 @@ class Archive(StreamJob):
 class Throughput(StreamJob):
     """Publishes each topic's records and bytes per hour sent, whenever an hour's totals change.
 
-    The state is one row per topic and hour, small enough to keep, so no record is too late to count.
+    The state is one row per topic and hour, small enough to keep, so no record is too late to
+    count.
     """
 
     topics: Topic = source()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +12,36 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyweir.operators import counts, sketches
 from tallyweir.operators.changelog import count_changelog, current_counts
-from tallyweir.operators.records import decode, each_once
+from tallyweir.operators.records import decode
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.schemas import schema_of
 from tallyweir.sources.tables import BatchLog, MergedTable, VersionedTable
 from tallyweir.sources.topics import Topic
 from tallyweir.streaming.job import StreamJob, fan_out, fixed, into, sink, source
+from tallyweir.streaming.redelivery import first_deliveries
 
 WORD_COUNT = schema_of(word=StringType(), n=LongType())
 RANKED_WORD = schema_of(place=IntegerType(), word=StringType(), n=LongType())
 
+TOP_SIZE = 100
+
 
 @dataclass(frozen=True, kw_only=True)
 class ChangelogJob(StreamJob):
-    """A job that publishes a table of ``word`` and ``n`` as a changelog, and prints the updates."""
+    """A job that publishes a table of counts ``n`` as a changelog, and prints the updates."""
+
+    key: ClassVar[str] = "word"
 
     changelog: Topic = sink()
 
     def publish(self, table: DataFrame) -> DataStreamWriter:
         """Send the rows that each batch changes to the changelog and the console."""
-        write = fan_out(into(self.changelog, count_changelog), self.show)
-        return table.writeStream.outputMode("update").foreachBatch(write)
+        store = into(self.changelog, lambda changed: count_changelog(changed, self.key))
+        return table.writeStream.outputMode("update").foreachBatch(fan_out(store, self.show))
 
     def result(self) -> DataFrame:
         """The table as the published changelog has it."""
-        return current_counts(self.changelog.read())
+        return current_counts(self.changelog.read()).toDF(self.key, "n")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,22 +49,23 @@ class WordCount(ChangelogJob):
     """Counts every word in ``lines``. With ``once``, a redelivered record is not counted again."""
 
     lines: Topic = source()
-    once: bool = fixed(False)
+    once: bool = fixed(default=False)
 
     def writer(self) -> DataStreamWriter:
         lines = decode(self.read(self.lines)).drop("key", "sent_at")
-        return self.publish(counts.count_words(each_once(lines) if self.once else lines))
+        return self.publish(counts.count_words(first_deliveries(lines) if self.once else lines))
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyCount(ChangelogJob):
     """Counts the ``records`` of each key."""
 
+    key = "key"
+
     records: Topic = source()
 
     def writer(self) -> DataStreamWriter:
-        table = counts.count_by_key(decode(self.read(self.records)))
-        return self.publish(table.withColumnRenamed("key", "word"))
+        return self.publish(counts.count_by_key(decode(self.read(self.records))))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -75,7 +82,7 @@ class SharedWords(ChangelogJob):
 
 @dataclass(frozen=True, kw_only=True)
 class WatchWords(StreamJob):
-    """Prints the words that each batch changes, highest count first, and keeps a full transcript."""
+    """Prints the words that each batch changes, highest count first, and keeps a transcript."""
 
     lines: Topic = source()
     transcript: ClusterPath = sink()
@@ -103,7 +110,7 @@ class TopWords(StreamJob):
 
     lines: Topic = source()
     ranking: ClusterPath = sink()
-    size: int = fixed(100)
+    size: int = fixed(default=TOP_SIZE)
 
     def writer(self) -> DataStreamWriter:
         def rank(changed: DataFrame, batch_no: int) -> None:
@@ -126,7 +133,7 @@ class FrequentWords(StreamJob):
 
     lines: Topic = source()
     summary: ClusterPath = sink()
-    size: int = fixed(sketches.SUMMARY_SIZE)
+    size: int = fixed(default=sketches.SUMMARY_SIZE)
 
     def writer(self) -> DataStreamWriter:
         summary = VersionedTable(self.summary, WORD_COUNT)
@@ -135,9 +142,10 @@ class FrequentWords(StreamJob):
             merged = sketches.summarize_words(summary.read(), batch_counts, self.size)
             summary.replace(merged, batch_no)
 
-        return decode(self.read(self.lines)).select("value").writeStream.foreachBatch(
-            lambda lines, batch_no: fan_out(absorb)(counts.count_words(lines), batch_no)
-        )
+        def write(lines: DataFrame, batch_no: int) -> None:
+            fan_out(absorb)(counts.count_words(lines), batch_no)
+
+        return decode(self.read(self.lines)).select("value").writeStream.foreachBatch(write)
 
     def result(self, share: float = sketches.FREQUENT_SHARE) -> DataFrame:
         """The words that may have at least ``share`` of all occurrences so far."""
@@ -147,19 +155,22 @@ class FrequentWords(StreamJob):
 
 @dataclass(frozen=True, kw_only=True)
 class RestoredWordCount(StreamJob):
-    """Starts a stored count ``table`` from an ``earlier`` changelog, then adds new ``lines`` to it."""
+    """Starts a stored count ``table`` from an ``earlier`` changelog, then adds new ``lines``."""
 
-    earlier: Topic = fixed(None)
+    earlier: Topic = fixed()
     lines: Topic = source()
     table: ClusterPath = sink()
 
     def writer(self) -> DataStreamWriter:
         table = self._table()
-        # The restored counts are the table's batch 0, and so are applied at the first start only.
-        table.merge(current_counts(self.earlier.read()), 0)
-        return decode(self.read(self.lines)).select("value").writeStream.foreachBatch(
-            lambda lines, batch_no: table.merge(counts.count_words(lines), batch_no + 1)
-        )
+        # The restored counts are the table's batch 0, and the stream's batches follow it.
+        if not table.has_batch(0):
+            table.merge(current_counts(self.earlier.read()), 0)
+
+        def add(lines: DataFrame, batch_no: int) -> None:
+            table.merge(counts.count_words(lines), batch_no + 1)
+
+        return decode(self.read(self.lines)).select("value").writeStream.foreachBatch(add)
 
     def result(self) -> DataFrame:
         """The stored table: ``word`` and ``n``."""

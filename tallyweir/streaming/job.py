@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, fields
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,9 +37,9 @@ def sink() -> Any:
     return field(metadata={"role": "sink"})
 
 
-def fixed(default: Any) -> Any:
+def fixed(**options: Any) -> Any:
     """Declare a job's field as a parameter that cannot change once there is saved state."""
-    return field(default=default, metadata={"role": "fixed"})
+    return field(metadata={"role": "fixed"}, **options)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,7 +47,8 @@ class StreamJob(ABC):
     """A streaming query that can be stopped and started again with nothing lost or repeated.
 
     ``fetch_limit`` bounds each batch, and ``console_rows`` is how much of each batch is printed by
-    jobs that print; 0 silences them.
+    jobs that print; 0 silences them. ``fed_by`` is a job whose output this one reads, and which the
+    runner therefore runs with it.
     """
 
     takes_whole_backlog: ClassVar[bool] = False
@@ -56,6 +57,7 @@ class StreamJob(ABC):
     state_dir: ClusterPath
     fetch_limit: FetchLimit | None = FetchLimit()
     console_rows: int = 20
+    fed_by: StreamJob | None = None
 
     def __post_init__(self) -> None:
         if not JOB_NAME.fullmatch(self.name):
@@ -82,10 +84,10 @@ class StreamJob(ABC):
     def sources(self) -> list[Topic]:
         return list(self._fields_with("source").values())
 
-    def read(self, topic: Topic) -> DataFrame:
-        """Stream a topic, reporting the rows taken in under the topic's name."""
+    def read(self, topic: Topic, *metrics: Column) -> DataFrame:
+        """Stream a topic, reporting the rows taken in and any ``metrics`` under its name."""
         limit = None if self.takes_whole_backlog else self.fetch_limit
-        return topic.read_stream(limit).observe(topic.name, F.count("*").alias("rows"))
+        return topic.read_stream(limit).observe(topic.name, F.count("*").alias("rows"), *metrics)
 
     def show(self, rows: DataFrame, batch_no: int) -> None:
         """Print the head of a batch."""
@@ -99,10 +101,8 @@ class StreamJob(ABC):
         Batches are stored by number. Another job, or this one with fresh state, would find its
         numbers taken in a used folder and skip them as replays.
         """
-        described = self._fields_with("source", "sink", "fixed")
-        definition = json.dumps(
-            {"job": type(self).__name__, **{key: _describe(value) for key, value in described.items()}}
-        )
+        parameters = self._fields_with("source", "sink", "fixed")
+        definition = json.dumps({"job": type(self).__name__, **parameters}, default=_describe)
         saved = (self.home / "definition.json").publish_text(definition)
         if saved != definition:
             raise JobConflict(f"the name {self.name!r} belongs to a different job: {saved}")
@@ -117,19 +117,6 @@ class StreamJob(ABC):
         return {name: getattr(self, name) for name in chosen}
 
 
-def _describe(value: Any) -> str:
-    if isinstance(value, Topic):
-        return value.address
-    return value.uri if isinstance(value, ClusterPath) else str(value)
-
-
-def _claim_folder(folder: ClusterPath, owner: str) -> None:
-    marker = folder / "_owner"
-    is_foreign = not marker.exists() and folder.visible_names()
-    if is_foreign or marker.publish_text(owner) != owner:
-        raise JobConflict(f"{folder} holds the output of another job, or of earlier state")
-
-
 def fan_out(*writers: BatchWriter) -> BatchWriter:
     """Compute each batch once and hand it to all ``writers`` in turn. Empty batches are skipped.
 
@@ -153,3 +140,16 @@ def fan_out(*writers: BatchWriter) -> BatchWriter:
 def into(topic: Topic, as_records: Callable[[DataFrame], DataFrame]) -> BatchWriter:
     """A writer that turns each batch into raw records and appends them to ``topic``."""
     return lambda batch, batch_no: topic.append(as_records(batch), batch_no)
+
+
+def _describe(value: Any) -> str:
+    if isinstance(value, Topic):
+        return value.address
+    return value.uri if isinstance(value, ClusterPath) else str(value)
+
+
+def _claim_folder(folder: ClusterPath, owner: str) -> None:
+    marker = folder / "_owner"
+    is_foreign = not marker.exists() and folder.visible_names()
+    if is_foreign or marker.publish_text(owner) != owner:
+        raise JobConflict(f"{folder} holds the output of another job, or of earlier state")

@@ -13,12 +13,20 @@ from pyspark.sql.types import IntegerType, LongType
 from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import millis
 from tallyweir.operators.changelog import UPDATE_COLUMNS, newest_on, read_updates
-from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, interval_join, key_grids
-from tallyweir.operators.records import LEFT, RIGHT, both_sides, decode, encode, swap
+from tallyweir.operators.interval_join import (
+    GRACE,
+    GRID_SCHEMA,
+    WINDOW,
+    cell_grids,
+    interval_join,
+    key_grids,
+)
+from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, decode, encode, swap
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
 from tallyweir.sources.topics import Topic
 from tallyweir.streaming.counts import ChangelogJob
-from tallyweir.streaming.job import StreamJob, fan_out, fixed, into, sink, source
+from tallyweir.streaming.job import StreamJob, fan_out, fixed, sink, source
+from tallyweir.streaming.redelivery import thin_out_copies
 
 # A pair that names the two records it was made from.
 TRACED_PAIR = schema_of(
@@ -29,18 +37,18 @@ TRACED_PAIR = schema_of(
     right_log_offset=LongType(),
 )
 
-KEY_GRID = schema_of(key_hash=LongType(), left_lanes=LongType(), right_lanes=LongType())
 NO_CUTOFF = -(2**63)
+SOURCE_TIMES = ("left_sent_at", "right_sent_at")
 
 
 @dataclass(frozen=True, kw_only=True)
 class WindowJoin(StreamJob):
-    """Pairs the records of two topics within ``window``, and appends them with key and value swapped.
+    """Pairs the records of two topics within ``window``, and appends the pairs swapped.
 
     Nothing present at the first start is late, so the first batch takes the whole backlog. Only its
     last ``grace`` can still meet a new record, and only that enters the join's state. The pairs of
-    older records come from the batch form of the same join and are written with the first batch.
-    State is therefore about one ``grace`` of traffic, however long the backlog.
+    older records come from the batch form of the same join, and are stored first, unprinted. State
+    is therefore about one ``grace`` of traffic, however long the backlog.
     """
 
     # A cut by size would move the watermark past records that are in time but not yet fetched.
@@ -49,57 +57,66 @@ class WindowJoin(StreamJob):
     left: Topic = source()
     right: Topic = source()
     pairs: Topic = sink()
-    window: timedelta = fixed(WINDOW)
-    grace: timedelta = fixed(GRACE)
+    window: timedelta = fixed(default=WINDOW)
+    grace: timedelta = fixed(default=GRACE)
 
     def writer(self) -> DataStreamWriter:
-        cutoff_ms = self._cutoff_ms()
-        write = fan_out(self.show, into(self.pairs, self.as_records))
+        cutoff_ms, grids = self._cutoff_ms(), self._grids()
+        is_old = F.unix_millis("sent_at") < cutoff_ms
 
         def recent(topic: Topic) -> DataFrame:
-            return self.read(topic).where(F.unix_millis("sent_at") >= cutoff_ms)
+            return self.read(topic, F.count_if(is_old).alias("too_old")).where(~is_old)
+
+        def store(pairs: DataFrame, batch_no: int) -> None:
+            self.pairs.append(self.as_records(pairs), batch_no + 1)
 
-        def write_with_backlog(pairs: DataFrame, batch_no: int) -> None:
+        def write(pairs: DataFrame, batch_no: int) -> None:
             if batch_no == 0 and cutoff_ms != NO_CUTOFF:
-                older = F.unix_millis(F.least("left_sent_at", "right_sent_at")) < cutoff_ms
-                pairs = pairs.unionByName(self.join(self.left.read(), self.right.read()).where(older))
-            write(pairs.drop("left_sent_at", "right_sent_at"), batch_no)
+                self.pairs.append(self.as_records(self._old_pairs(cutoff_ms, grids)), 0)
+            fan_out(self.show, store)(pairs, batch_no)
 
-        live = self.join(recent(self.left), recent(self.right), self._grids())
-        return live.writeStream.foreachBatch(write_with_backlog)
+        live = self.join(recent(self.left), recent(self.right), key_grids(grids))
+        return live.drop(*SOURCE_TIMES).writeStream.foreachBatch(write)
 
     def result(self) -> DataFrame:
         """The published pairs, decoded."""
         return decode(self.pairs.read())
 
-    def join(self, left: DataFrame, right: DataFrame, grids: DataFrame | None = None) -> DataFrame:
+    def join(self, left: DataFrame, right: DataFrame, grids: DataFrame) -> DataFrame:
         """The pairs of two raw inputs, batch or streaming."""
-        left, right = (decode(raw).select("key", "value", "sent_at") for raw in (left, right))
+        content = ["key", "value", "sent_at"]
+        left, right = decode(left).select(content), decode(right).select(content)
         return interval_join(left, right, self.window, grace=self.grace, grids=grids)
 
     def as_records(self, pairs: DataFrame) -> DataFrame:
         """The raw records to publish for ``pairs``."""
         return encode(swap(pairs))
 
+    def _old_pairs(self, cutoff_ms: int, grids: DataFrame) -> DataFrame:
+        """The pairs that hold a record from before the cutoff, which the stream never forms."""
+        pairs = self.join(self.left.read(), self.right.read(), grids)
+        return pairs.where(F.unix_millis(F.least(*SOURCE_TIMES)) < cutoff_ms).drop(*SOURCE_TIMES)
+
     def _cutoff_ms(self) -> int:
-        """The time before which a record cannot meet one that is still to come; fixed at first start."""
+        """The time before which a record cannot meet one still to come; set at the first start."""
         saved = self.home / "cutoff_ms"
-        if not saved.exists():
-            backlog = both_sides(self.left.read().select("sent_at"), self.right.read().select("sent_at"))
-            times = [F.when(F.col("side") == side, F.unix_millis("sent_at")) for side in (LEFT, RIGHT)]
-            newest = backlog.agg(*map(F.max, times)).first()
+        if saved.exists():
+            return int(saved.read_text())
+        backlog = both_sides(self.left.read(), self.right.read())
+        ends = backlog.groupBy("side").agg(F.max(F.unix_millis("sent_at")).alias("ms")).collect()
+        cutoff_ms = NO_CUTOFF
+        if len(ends) == len(SIDES):
             # Like a watermark, the cutoff follows the side that is further behind.
-            cutoff = NO_CUTOFF if None in tuple(newest) else min(newest) - millis(self.grace + self.window)
-            saved.publish_text(str(cutoff))
-        return int(saved.read_text())
+            cutoff_ms = min(end.ms for end in ends) - millis(self.grace + self.window)
+        return int(saved.publish_text(str(cutoff_ms)))
 
     def _grids(self) -> DataFrame:
-        """How the keys that were crowded in the backlog are divided; fixed at first start."""
+        """How the cells that were crowded in the backlog are divided; set at the first start."""
         saved = self.home / "grids"
         if not saved.exists():
             left, right = decode(self.left.read()), decode(self.right.read())
-            saved.publish_rows(key_grids(cell_grids(left, right, self.window)))
-        return self.spark.read.schema(KEY_GRID).parquet(saved.path)
+            saved.publish_rows(cell_grids(left, right, self.window))
+        return self.spark.read.schema(GRID_SCHEMA).parquet(saved.path)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -109,7 +126,9 @@ class TracedWindowJoin(WindowJoin):
     ``pairs`` has the ``TRACED_PAIR`` schema, and key and value are not swapped.
     """
 
-    def join(self, left: DataFrame, right: DataFrame, grids: DataFrame | None = None) -> DataFrame:
+    def join(self, left: DataFrame, right: DataFrame, grids: DataFrame) -> DataFrame:
+        if left.isStreaming:
+            left, right = thin_out_copies(left), thin_out_copies(right)
         return interval_join(
             decode(left), decode(right), self.window, once=True, grace=self.grace, grids=grids
         )
@@ -130,21 +149,12 @@ class CountTablesJoin(ChangelogJob):
     right: Topic = source()
 
     def writer(self) -> DataStreamWriter:
-        left, right = (
-            read_updates(self.read(topic)).select(*UPDATE_COLUMNS) for topic in (self.left, self.right)
-        )
-        # A stream's current time is that of its batch. Negated, it lets a record's first delivery win.
+        updates = read_updates(both_sides(self.read(self.left), self.read(self.right)))
+        # A stream's current time is that of its batch. Negated, it lets a first delivery win.
         this_batch = -F.unix_millis(F.current_timestamp())
-        sides = (LEFT, RIGHT)
-        state = (
-            both_sides(left, right)
-            .withColumn("batch", this_batch)
-            .groupBy("key")
-            .agg(
-                *(newest_on(side, F.col("batch")).alias(side) for side in sides),
-                *(_ever_counted(side).alias(f"{side}_counted") for side in sides),
-            )
-        )
+
+        def ever_counted(side: str) -> Column:
+            return F.bool_or((F.col("side") == side) & F.col("value").isNotNull())
 
         def changed(side: str) -> Column:
             return F.col(f"{side}.batch") == this_batch
@@ -152,11 +162,13 @@ class CountTablesJoin(ChangelogJob):
         def holds_or_held(side: str) -> Column:
             return F.col(f"{side}.value").isNotNull() | (changed(side) & F.col(f"{side}_counted"))
 
-        updates = state.where(changed(LEFT) | changed(RIGHT))
-        updates = updates.where(holds_or_held(LEFT) & holds_or_held(RIGHT))
-        total = wrapping_add("left.value", "right.value")
-        return self.publish(updates.select(F.col("key").alias("word"), total.alias("n")))
-
-
-def _ever_counted(side: str) -> Column:
-    return F.bool_or((F.col("side") == side) & F.col("value").isNotNull())
+        return self.publish(
+            updates.select("side", *UPDATE_COLUMNS, this_batch.alias("batch"))
+            .groupBy(F.col("key").alias("word"))
+            .agg(
+                *(newest_on(side, F.col("batch")).alias(side) for side in SIDES),
+                *(ever_counted(side).alias(f"{side}_counted") for side in SIDES),
+            )
+            .where((changed(LEFT) | changed(RIGHT)) & holds_or_held(LEFT) & holds_or_held(RIGHT))
+            .select("word", wrapping_add("left.value", "right.value").alias("n"))
+        )

@@ -1,12 +1,13 @@
 """A lasting record of every run and batch of the streaming jobs, and reports on it.
 
-Spark keeps only a query's latest progress, and only in memory. The runner saves each event as a line
-of JSON in the job's state folder, where any session can query it.
+Spark keeps only a query's latest progress, and only in memory. The runner saves each event as a
+line of JSON in the job's state folder, where any session can query it.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ EVENT_SCHEMA = """
             numRowsRemoved: bigint,
             memoryUsedBytes: bigint,
             numRowsDroppedByWatermark: bigint>>,
-        observedMetrics: map<string, struct<rows: bigint>>>
+        observedMetrics: map<string, struct<rows: bigint, too_old: bigint>>>
 """
 
 
@@ -59,18 +60,27 @@ class ProgressRecorder:
                 self._saved_up_to = progress.batchId
 
 
-def read_events(state_dir: ClusterPath) -> DataFrame:
-    """The recorded events of all jobs under ``state_dir``. ``batch`` is null for a run's start."""
-    return state_dir.spark.read.schema(EVENT_SCHEMA).json((state_dir / "*" / "runs" / "*").path)
+def read_events(state_dir: ClusterPath, names: Sequence[str] = ("*",)) -> DataFrame:
+    """The recorded events of the named jobs, or of all. ``batch`` is null for a run's start."""
+    runs = [(state_dir / name / "runs" / "*").path for name in names]
+    return state_dir.spark.read.schema(EVENT_SCHEMA).json(runs)
 
 
 def batch_report(events: DataFrame) -> DataFrame:
-    """One row per batch: its input, duration, state size and the rows dropped as late."""
+    """One row per batch: its input, duration, state size and the rows dropped as late.
+
+    State counts are Spark's own, so a record that waits in two cells of a join counts twice.
+    """
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(F.array_compact(numbers), F.lit(0).cast("long"), lambda a, b: a + b)
 
     def state_total(metric: str) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate(f"batch.stateOperators.{metric}", zero, lambda total, n: total + n)
+        return total(F.col(f"batch.stateOperators.{metric}"))
 
+    # A join's first batch pairs the records that are too old for its state. Later ones drop them.
+    too_old = total(F.map_values("batch.observedMetrics")["too_old"])
+    turned_away = F.coalesce(F.when(F.col("batch.batchId") > 0, too_old), F.lit(0))
     return events.where(F.col("batch").isNotNull()).select(
         "job_name",
         "run_no",
@@ -83,7 +93,7 @@ def batch_report(events: DataFrame) -> DataFrame:
         state_total("numRowsTotal").alias("state_rows"),
         state_total("memoryUsedBytes").alias("state_bytes"),
         state_total("numRowsRemoved").alias("released_rows"),
-        state_total("numRowsDroppedByWatermark").alias("late_rows"),
+        (state_total("numRowsDroppedByWatermark") + turned_away).alias("late_rows"),
         F.col("batch.eventTime.watermark").alias("watermark"),
     )
 

@@ -7,7 +7,7 @@ import time
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.session import SHUFFLE_PARTITIONS, default_settings, is_local
@@ -21,15 +21,33 @@ POLL_SECONDS = 0.25
 FINISH_BATCH_SECONDS = 30
 
 
+def catch_up(job: StreamJob) -> DataFrame:
+    """Run one job over the input that is present, and return what it has stored."""
+    run_jobs([job])
+    return job.result()
+
+
 def run_jobs(
     jobs: Sequence[StreamJob], every: str | None = None, stop: threading.Event | None = None
 ) -> None:
-    """Run ``jobs`` from their saved state, and return once all have stopped.
+    """Run ``jobs`` and those that feed them from their saved state, until all have stopped.
 
-    Without ``every`` they process the input present at the start and finish. With an interval such as
-    ``"30 seconds"`` they look for input that often, until ``stop`` is set. If one job fails, the
-    others are stopped and its error is raised.
+    Without ``every`` they process the input that is present and finish, feeding jobs first. With an
+    interval such as ``"30 seconds"`` they look for input that often, until ``stop`` is set. If one
+    job fails, the others are stopped and its error is raised.
     """
+    stop = stop or threading.Event()
+    stages = [list(jobs)]
+    while feeders := [job.fed_by for job in stages[0] if job.fed_by]:
+        stages.insert(0, feeders)
+    everything = [job for stage in stages for job in stage]
+    _claim(everything)
+    for stage in [everything] if every else stages:
+        if not stop.is_set():
+            _run_together(stage, every, stop)
+
+
+def _claim(jobs: Sequence[StreamJob]) -> None:
     names = [job.name for job in jobs]
     for job in jobs:
         running = [query.name for query in job.spark.streams.active]
@@ -37,15 +55,19 @@ def run_jobs(
             raise JobConflict(f"two jobs cannot run under the name {job.name!r}")
     for job in jobs:
         job.claim()
+
+
+def _run_together(jobs: Sequence[StreamJob], every: str | None, stop: threading.Event) -> None:
     with ExitStack() as started:
         recorders = []
         for job in jobs:
             query = _start(job, every)
             started.callback(query.stop)
-            recorders.append(ProgressRecorder(job, query))
-            started.callback(recorders[-1].record)
+            recorder = ProgressRecorder(job, query)
+            started.callback(recorder.record)
             started.callback(_finish_batch, query)
-        _watch(recorders, stop or threading.Event())
+            recorders.append(recorder)
+        _watch(recorders, stop)
 
 
 def _start(job: StreamJob, every: str | None) -> StreamingQuery:

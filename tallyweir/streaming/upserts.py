@@ -53,7 +53,10 @@ class Upsert(StreamJob):
 
     def _table(self) -> MergedTable:
         schema = schema_of(
-            key=StringType(), value=self.value_type, log_offset=LongType(), partition_no=IntegerType()
+            key=StringType(),
+            value=self.value_type,
+            log_offset=LongType(),
+            partition_no=IntegerType(),
         )
         return MergedTable(self.table, schema, newest)
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyweir.operators.interval_join import PAIRS_PER_TILE
 from tallyweir.operators.lookup import MAX_BROADCAST_BYTES
-from tallyweir.operators.ordered import MIN_SLICE_ROWS
+from tallyweir.operators.ordered import BLOCK_SIZE, LARGE_KEY_ROWS
 from tallyweir.plans.places import INPUT_SCHEMAS
 from tallyweir.sources.schemas import RAW_RECORD
 
@@ -21,8 +21,13 @@ START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
-# Makes small inputs take the paths meant for large ones: slices, grids and salted joins.
-AS_IF_LARGE = {MIN_SLICE_ROWS.key: "8", PAIRS_PER_TILE.key: "4", MAX_BROADCAST_BYTES.key: "-1"}
+# Makes small inputs take the paths meant for large ones: blocks, sorts, grids and salted joins.
+AS_IF_LARGE = {
+    BLOCK_SIZE.key: "4",
+    LARGE_KEY_ROWS.key: "8",
+    PAIRS_PER_TILE.key: "4",
+    MAX_BROADCAST_BYTES.key: "-1",
+}
 
 
 def at(ms: float) -> datetime:

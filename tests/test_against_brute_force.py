@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyweir.plans import joins, objects, records, streams, words
+from tallyweir.plans import joins, objects, records, words
+from tallyweir.plans.places import INPUT_SCHEMAS
 from tallyweir.session import default_settings
 from tests import brute_force
 from tests.odd_tables import odd_tables
@@ -14,7 +15,7 @@ from tests.support import AS_IF_LARGE, DAY_MS, assert_rows, deliver, record, row
 
 @pytest.fixture(params=[1, 2, None], ids=["odd", "other odd", "empty"])
 def tables(request, spark, tmp_path):
-    made = {name: rows if request.param else [] for name, rows in odd_tables(request.param or 0).items()}
+    made = odd_tables(request.param) if request.param else {name: [] for name in INPUT_SCHEMAS}
     deliver(tmp_path, **made)
     with default_settings(spark, AS_IF_LARGE if request.param == 1 else {}):
         yield made
@@ -65,7 +66,8 @@ def test_lateness_quantiles(spark, tmp_path, tables):
         ranked = exact[row["side"]]
         wanted = len(ranked) * row["per_mille"] / 1000
         assert row["n_records"] == len(ranked)
-        assert row["late_ms"] in [ms for rank, ms in enumerate(ranked, 1) if abs(rank - wanted) <= 1]
+        nearby = [ms for rank, ms in enumerate(ranked, 1) if abs(rank - wanted) <= 1]
+        assert row["late_ms"] in nearby
 
 
 def assert_distinct_keys(spark, folder, tables):
@@ -123,7 +125,7 @@ def assert_frequent_words(listed, lines):
 
 
 def test_frequent_words_on_odd_rows(spark, tmp_path, tables):
-    assert_frequent_words(streams.frequent_words_approx_stream(spark, tmp_path), tables["text_lines"])
+    assert_frequent_words(words.frequent_words_approx_stream(spark, tmp_path), tables["text_lines"])
 
 
 def test_frequent_words_keep_their_bounds_and_size_across_restarts(spark, tmp_path):
@@ -137,7 +139,7 @@ def test_frequent_words_keep_their_bounds_and_size_across_restarts(spark, tmp_pa
         lines = [record(len(seen) + n, None, " ".join(text[n::50])) for n in range(50)]
         seen += lines
         deliver(tmp_path, text_lines=lines)
-        listed = streams.frequent_words_approx_stream(spark, tmp_path, tmp_path / "out")
+        listed = words.frequent_words_approx_stream(spark, tmp_path, tmp_path / "out")
         assert_frequent_words(listed, seen)
     versions = (tmp_path / "out/frequent_words_approx_stream/summary").glob("batches-*")
     assert max(spark.read.parquet(str(version)).count() for version in versions) <= 2001
@@ -145,4 +147,4 @@ def test_frequent_words_keep_their_bounds_and_size_across_restarts(spark, tmp_pa
 
 def test_the_live_transcript_ends_at_the_exact_counts(spark, tmp_path, tables):
     exact = brute_force.count_words(tables["text_lines"])
-    assert_rows(streams.watch_updates_live(spark, tmp_path), [(0, *it) for it in exact.items()])
+    assert_rows(words.watch_updates_live(spark, tmp_path), [(0, *it) for it in exact.items()])

@@ -15,7 +15,7 @@ from tallyweir.functions import arithmetic, clock, json_objects, routing, words
 from tallyweir.functions.wire import LONG, TEXT, digest, is_ill_formed
 from tallyweir.session import default_settings
 from tallyweir.sources.schemas import OBJECT_VALUE, schema_of
-from tests.brute_force import judge_payload
+from tests.brute_force import EPOCH, judge_payload
 from tests.odd_tables import MAX_LONG, MIN_LONG, NAMES, PAYLOADS
 from tests.support import frame, rows_of, wire
 
@@ -102,8 +102,8 @@ def test_times_before_the_epoch_are_cut_downwards(apply):
     micros = [-1, 0, 86_399_999_999, -86_400_000_001]
     days = apply(lambda x: clock.utc_day(F.timestamp_micros(x)), micros, LongType())
     assert days == [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 1), date(1969, 12, 30)]
-    cut = apply(lambda x: F.unix_micros(clock.cut_to_millis(F.timestamp_micros(x))), [-1], LongType())
-    assert cut == [-1000]
+    cut = apply(lambda x: clock.cut_to_millis(F.timestamp_micros(x)), [-1], LongType())
+    assert cut == [EPOCH - timedelta(milliseconds=1)]
 
 
 def test_negative_durations_are_refused():
@@ -166,7 +166,8 @@ def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(apply):
         payload = chance.choice(seeds)
         for _ in range(chance.randrange(3)):
             cut = chance.randrange(len(payload) + 1)
-            payload = payload[:cut] + chance.choice(splinters) + payload[cut + chance.randrange(3) :]
+            head = payload[:cut] + chance.choice(splinters)
+            payload = head + payload[cut + chance.randrange(3) :]
         return payload
 
     payloads = sorted({damaged() for _ in range(20_000)})
@@ -196,7 +197,7 @@ def test_exported_json_is_canonical(apply):
 def test_other_object_schemas(apply):
     codec = json_objects.object_codec([f"field_{number}" for number in range(12)])
     found, refused = apply(codec.decode, [b'{"field_11":1,"field_1":2}', b'{"id":1}'], BinaryType())
-    assert {key: value for key, value in found.items() if value} == {"field_1": "2", "field_11": "1"}
+    assert {key: text for key, text in found.items() if text} == {"field_1": "2", "field_11": "1"}
     assert refused is None
     with pytest.raises(ValueError, match="identifier"):
         json_objects.decode_object("x", ["a.b"])

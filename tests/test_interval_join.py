@@ -61,16 +61,20 @@ def test_any_window_against_brute_force(spark, window_ms, settings):
     arguments = [decode(frame(spark, left)), decode(frame(spark, right))]
     arguments.append(timedelta(milliseconds=window_ms))
     with default_settings(spark, settings):
-        assert_rows(interval_join(*arguments).select("left_log_offset", "right_log_offset"), expected)
+        pairs = interval_join(*arguments)
+        assert_rows(pairs.select("left_log_offset", "right_log_offset"), expected)
         assert_rows(join_profile.fanout(*arguments).agg(F.sum("n_pairs")), [(len(expected),)])
         groups = brute_force.match_groups(left, right, window_ms)
         assert_rows(join_profile.match_groups(*arguments), groups)
 
 
-def test_a_burst_of_identical_rows_is_joined_by_many_tasks(spark):
+def test_a_burst_of_identical_rows_is_joined_by_many_tasks(spark, tmp_path):
     def burst(size):
         content = {"key": F.lit("hot"), "value": F.lit("v"), "sent_at": F.lit(at(60_000))}
-        return spark.range(0, size, numPartitions=64).withColumns(content).drop("id")
+        rows = spark.range(0, size, numPartitions=64).withColumns(content).drop("id")
+        # Stored first, because the optimizer would fold a literal key out of the join.
+        rows.write.parquet(f"{tmp_path}/{size}")
+        return spark.read.parquet(f"{tmp_path}/{size}")
 
     with default_settings(spark, {PAIRS_PER_TILE.key: "1000"}):
         pairs = interval_join(burst(1000), burst(400))

@@ -1,20 +1,22 @@
-"""The sliced scan against plain windows."""
+"""The split scans against plain windows."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators import ordered
-from tallyweir.operators.ordered import MIN_SLICE_ROWS, scan
+from tallyweir.operators.ordered import BLOCK_SIZE, LARGE_KEY_ROWS
 from tallyweir.session import default_settings
 from tests.support import assert_rows, bag
 
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def rows(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, "hot").when(number % 3 == 1, (number % 200).cast("string"))
-    # Long stretches of nulls make whole slices contribute nothing.
+    # Long stretches of nulls make whole blocks contribute nothing.
     value = F.when((number % 1000 > 600) & (number % 7 > 0), F.hash(number) % 50)
     return spark.range(3000).select(
         key.alias("key"),
@@ -24,41 +26,73 @@ def rows(spark):
     )
 
 
-@pytest.mark.parametrize("slice_rows", [8, 500, 100_000])
-@pytest.mark.parametrize("backward", [False, True])
-@pytest.mark.parametrize("inclusive", [False, True])
-def test_equals_a_plain_window(spark, rows, slice_rows, backward, inclusive):
-    direction = F.desc if backward else F.asc
-    window = Window.partitionBy("key").orderBy(direction("major"), direction("minor"))
-    window = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    cases = {
+def scan_by_key_size(rows, keys, order, **columns):
+    return ordered.by_key_size(rows, keys, lambda part, scan: scan(part, keys, order, **columns))
+
+
+def numbered(scan, rows, order):
+    return scan(rows, ["key"], [order], n=ordered.running_sum(F.lit(1)))
+
+
+@pytest.mark.parametrize("scan", [ordered.scan_in_blocks, ordered.scan_sorted, scan_by_key_size])
+@pytest.mark.parametrize("block_size", [8, 500, 100_000])
+def test_equals_a_plain_window(spark, rows, scan, block_size):
+    aggregates = {
         "total": (ordered.running_sum, F.sum("value")),
         "high": (ordered.running_max, F.max("value")),
         "low": (ordered.running_min, F.min("value")),
         "seen": (ordered.last_seen, F.last("value", ignorenulls=True)),
     }
-    folds = {name: make("value") for name, (make, _) in cases.items()}
-    folds = {name: fold.from_end() if backward else fold for name, fold in folds.items()}
-    folds = {name: fold if inclusive else fold.before() for name, fold in folds.items()}
-    plain = rows.withColumns({name: column.over(window) for name, (_, column) in cases.items()})
-    with default_settings(spark, {MIN_SLICE_ROWS.key: str(slice_rows)}):
-        assert_rows(scan(rows, ["key"], ["major", "minor"], **folds), bag(plain))
+    up = Window.partitionBy("key").orderBy("major", "minor")
+    down = Window.partitionBy("key").orderBy(F.desc("major"), F.desc("minor"))
+    columns, plain = {}, {}
+    for name, (running, aggregate) in aggregates.items():
+        for way, column, window in [
+            ("up", running("value"), up),
+            ("down", running("value").from_end(), down),
+        ]:
+            for last_row, variant in [(0, column), (-1, column.before())]:
+                frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+                columns[f"{name}_{way}_{-last_row}"] = variant
+                plain[f"{name}_{way}_{-last_row}"] = aggregate.over(frame)
+    settings = {BLOCK_SIZE.key: str(block_size), LARGE_KEY_ROWS.key: "8", **UNCOALESCED}
+    with default_settings(spark, settings):
+        scanned = scan(rows, ["key"], ["major", "minor"], **columns)
+        assert_rows(scanned, bag(rows.withColumns(plain)))
+
+
+def test_only_large_keys_are_sorted(spark, rows):
+    def tag(part, scan):
+        return part.withColumn("is_sorted", F.lit(scan is ordered.scan_sorted))
+
+    with default_settings(spark, {LARGE_KEY_ROWS.key: "400"}):
+        tagged = ordered.by_key_size(rows, ["key"], tag)
+    assert_rows(tagged.where("is_sorted").select("key").distinct(), [("hot",), (None,)])
+    assert tagged.count() == 3000
+    assert ordered.by_key_size(rows, ["key"], tag).where("is_sorted").isEmpty()
 
 
 def test_identical_rows_are_numbered_and_spread_over_tasks(spark):
-    flood = spark.range(40_000).select(F.lit("same").alias("key"), F.lit(5).alias("time"))
-    settings = {MIN_SLICE_ROWS.key: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, settings):
-        numbered = scan(flood, ["key"], ["time"], n=ordered.running_sum(F.lit(1)))
-        placed = numbered.select("n", F.spark_partition_id().alias("task")).toPandas()
+    flood = spark.range(0, 40_000, numPartitions=16)
+    flood = flood.select(F.lit("same").alias("key"), F.lit(5).alias("time"))
+    with default_settings(spark, {BLOCK_SIZE.key: "100", **UNCOALESCED}):
+        counted = numbered(scan_by_key_size, flood, "time")
+        placed = counted.select("n", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(placed["n"]) == list(range(1, 40_001))
     assert placed["task"].value_counts().max() < len(placed) / 3
 
 
-def test_an_input_that_changes_between_evaluations_is_read_once(spark):
-    unstable = spark.range(5000).select(
-        F.lit("key").alias("key"), F.xxhash64(F.expr("reflect('java.util.UUID', 'randomUUID')")).alias("at")
-    )
-    with default_settings(spark, {MIN_SLICE_ROWS.key: "100"}):
-        numbered = scan(unstable, ["key"], ["at"], n=ordered.running_sum(F.lit(1)))
-    assert_rows(numbered.select("n"), [(n,) for n in range(1, 5001)])
+def test_an_input_that_changes_between_evaluations_is_sorted_once(spark):
+    noise = F.xxhash64(F.expr("reflect('java.util.UUID', 'randomUUID')"))
+    unstable = spark.range(5000).select(F.lit("key").alias("key"), noise.alias("at"))
+    with default_settings(spark, {BLOCK_SIZE.key: "100", **UNCOALESCED}):
+        counted = numbered(ordered.scan_sorted, unstable, "at")
+    assert_rows(counted.select("n"), [(n,) for n in range(1, 5001)])
+
+
+def test_row_numbers_have_no_gaps_between_tasks(spark):
+    rows = spark.range(5000).withColumn("key", F.least(F.col("id") % 7, F.lit(2)))
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+    with default_settings(spark, UNCOALESCED):
+        found = ordered.with_row_number(rows, "n", ["key"], ["id"])
+    assert_rows(found.select("id", "n"), bag(rows.select("id", plain)))

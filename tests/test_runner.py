@@ -8,8 +8,8 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from tallyweir.plans import streams
-from tallyweir.plans.stream_jobs import start_jobs
+from tallyweir.plans import operations, words
+from tallyweir.plans.operations import start_jobs
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.topics import open_topic
 from tallyweir.streaming.counts import KeyCount, WordCount
@@ -50,7 +50,8 @@ def test_a_name_belongs_to_one_definition(spark, tmp_path, job):
             run_jobs([other])
     with pytest.raises(JobConflict, match="two jobs"):
         run_jobs([job, job])
-    run_jobs([replace(job, console_rows=0, changelog=open_topic(spark, f"file:{tmp_path}/counts/"))])
+    respelled = open_topic(spark, f"file:{tmp_path}/counts/")
+    run_jobs([replace(job, console_rows=0, changelog=respelled)])
     assert_rows(job.result(), [("one", 1), ("two", 2)])
 
 
@@ -127,7 +128,7 @@ def test_the_progress_report_accounts_for_every_row(spark, sample_data):
         name: spark.read.parquet(f"{folder}/{name}.parquet").count()
         for name in ("text_lines", "left_records", "right_records")
     }
-    report = streams.stream_progress_report(spark, folder)
+    report = operations.stream_progress_report(spark, folder)
     assert_rows(
         report.groupBy("job_name").sum("input_rows", "late_rows"),
         [
@@ -138,5 +139,5 @@ def test_the_progress_report_accounts_for_every_row(spark, sample_data):
     batches = rows_of(report)
     assert all(batch["duration_ms"] > 0 and batch["started_at"] for batch in batches)
     (counting,) = (batch for batch in batches if batch["job_name"] == "word_count_stream")
-    assert counting["state_rows"] == streams.word_count_stream(spark, folder).count()
+    assert counting["state_rows"] == words.word_count_stream(spark, folder).count()
     assert counting["processed_per_second"] > 0

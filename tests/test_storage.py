@@ -153,7 +153,8 @@ def test_rows_dropped_as_late_go_to_a_side_output(spark, tmp_path):
     pairs = joins.window_join_on_time(spark, tmp_path, tmp_path / "out")
     assert_rows(pairs.select("out_key"), [("in time-r",)])
     dropped = stored(spark, tmp_path / "out/window_join_on_time/late")
-    assert_rows(dropped.select("side", "record_value", "late_ms"), [("left", b"late", 86_400_001)] * 2)
+    expected = [("left", b"late", 86_400_001)] * 2
+    assert_rows(dropped.select("side", "record_value", "late_ms"), expected)
 
 
 def test_compacting_again_changes_nothing(spark, tmp_path):
@@ -166,7 +167,7 @@ def test_compacting_again_changes_nothing(spark, tmp_path):
     assert stored(spark, tmp_path / "out/compact_changelog/quarantine").count() == len(keyless) > 0
 
 
-def test_taking_over_a_group_survives_a_crash_before_the_positions_move(spark, tmp_path, monkeypatch):
+def test_a_takeover_survives_a_crash_before_the_positions_move(spark, tmp_path, monkeypatch):
     def arrive(*offsets):
         deliver(tmp_path, message_log=[record(offset, topic="t") for offset in offsets])
 

@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyweir.operators.changelog import list_count_updates
-from tallyweir.plans import streams
-from tallyweir.plans.stream_jobs import STREAM_JOBS, start_jobs
+from tallyweir.plans import changelogs, joins, records, words
+from tallyweir.plans.operations import STREAM_JOBS, start_jobs
 from tallyweir.session import default_settings
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.topics import FetchLimit, open_topic
@@ -44,7 +44,7 @@ def instalments(count: int) -> list[dict[str, list[dict]]]:
 
 def deliveries_for(job) -> list[dict[str, list[dict]]]:
     parts = instalments(3)
-    if job is streams.word_count_restore:
+    if job is changelogs.word_count_restore:
         for later in parts[1:]:
             parts[0]["left_counts"] += later.pop("left_counts")
     return parts
@@ -102,7 +102,7 @@ def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, tmp_path, monk
 
 
 def test_only_changed_words_are_published_and_printed(spark, tmp_path, capsys):
-    changelog = Changelog(spark, streams.word_count_stream, tmp_path)
+    changelog = Changelog(spark, words.word_count_stream, tmp_path)
     assert changelog.after(text_lines=[record(0, None, "Ab ab cd")]) == {"ab": 2, "cd": 1}
     capsys.readouterr()
     assert changelog.after(text_lines=[record(1, None, "ab", -400 * DAY_MS)]) == {"ab": 3}
@@ -111,7 +111,7 @@ def test_only_changed_words_are_published_and_printed(spark, tmp_path, capsys):
 
 
 def test_a_word_is_shared_once_its_second_side_appears(spark, tmp_path):
-    changelog = Changelog(spark, streams.shared_words_stream, tmp_path)
+    changelog = Changelog(spark, words.shared_words_stream, tmp_path)
     lines, replies = [record(0, None, "Ab ab Cd")], [record(0, None, "Ab Ef")]
     assert changelog.after(text_lines=lines, reply_lines=replies) == {"ab": 3}
     assert changelog.after(reply_lines=[record(1, None, "Cd")]) == {"cd": 2}
@@ -120,7 +120,7 @@ def test_a_word_is_shared_once_its_second_side_appears(spark, tmp_path):
 
 
 def test_joined_counts_fall_withdraw_and_ignore_stale_records(spark, tmp_path):
-    changelog = Changelog(spark, streams.count_tables_join_stream, tmp_path)
+    changelog = Changelog(spark, changelogs.count_tables_join_stream, tmp_path)
     left = [record(10, "a", 5), record(11, "alone", 1), record(12, "never", None)]
     right = [record(10, "a", 2), record(11, "never", 3)]
     assert changelog.after(left_counts=left, right_counts=right) == {"a": 7}
@@ -137,7 +137,7 @@ def test_joined_counts_fall_withdraw_and_ignore_stale_records(spark, tmp_path):
 def test_the_join_waits_a_day_and_then_lets_go(spark, tmp_path, capsys):
     def pairs_after(left, right):
         deliver(tmp_path, left_records=left, right_records=right)
-        found = streams.window_join_stream(spark, tmp_path, tmp_path / "out")
+        found = joins.window_join_stream(spark, tmp_path, tmp_path / "out")
         return sorted(row["out_key"] for row in rows_of(found))
 
     assert pairs_after([record(0, "G", "l")], [record(0, "G", "r", 1000)]) == ["l-r"]
@@ -155,7 +155,7 @@ def test_the_join_waits_a_day_and_then_lets_go(spark, tmp_path, capsys):
     assert batches[-1]["state_rows"] <= 3
 
 
-@pytest.mark.parametrize("job", [streams.window_join_stream, streams.window_join_once_stream])
+@pytest.mark.parametrize("job", [joins.window_join_stream, joins.window_join_once_stream])
 def test_only_the_last_day_of_a_backlog_enters_state(spark, tmp_path, job):
     edge = 9 * DAY_MS - 30_000
     times = [*range(0, 8 * DAY_MS, HOUR_MS), edge - 1, edge, edge + 1, 10 * DAY_MS]
@@ -171,10 +171,10 @@ def test_only_the_last_day_of_a_backlog_enters_state(spark, tmp_path, job):
 def test_a_word_climbs_into_the_top_list_with_its_earlier_occurrences(spark, tmp_path):
     common = " ".join(f"w{n:03d}" for n in range(100))
     deliver(tmp_path, text_lines=[record(0, None, f"{common} {common} {common} climber climber")])
-    before = streams.top_words_stream(spark, tmp_path, tmp_path / "out")
+    before = words.top_words_stream(spark, tmp_path, tmp_path / "out")
     assert before.where("word = 'climber'").isEmpty()
     deliver(tmp_path, text_lines=[record(1, None, "climber climber")])
-    after = streams.top_words_stream(spark, tmp_path, tmp_path / "out")
+    after = words.top_words_stream(spark, tmp_path, tmp_path / "out")
     assert_rows(after, [(1, "climber", 4), *((n + 2, f"w{n:03d}", 3) for n in range(99))])
 
 
@@ -226,7 +226,8 @@ def test_refused_records_are_kept_raw_with_a_reason(spark, tmp_path, output, sou
 
 
 def test_normalizing_keeps_keys_and_changes_nothing_the_second_time(spark, tmp_path):
-    deliver(tmp_path, object_records=[record(3, b"\xff", ' {"name": 1.50} x'), record(4, None, "{}")])
+    loose = [record(3, b"\xff", ' {"name": 1.50} x'), record(4, None, "{}")]
+    deliver(tmp_path, object_records=loose)
     (first,) = start_jobs(spark, ["normalize_json_stream"], tmp_path, None)
     clean = first.clean.read()
     assert_rows(
@@ -241,6 +242,6 @@ def test_normalizing_keeps_keys_and_changes_nothing_the_second_time(spark, tmp_p
 def test_a_late_record_is_archived_under_its_own_day(spark, tmp_path):
     for offset, ms in enumerate([40 * DAY_MS, 0]):
         deliver(tmp_path, message_log=[record(offset, ms=ms, topic="news")])
-        streams.archive_topics_stream(spark, tmp_path, tmp_path / "out")
+        records.archive_topics_stream(spark, tmp_path, tmp_path / "out")
     days = (tmp_path / "out/archive_topics_stream/archive/topic=news").iterdir()
     assert sorted(day.name for day in days) == ["sent_day=2024-01-01", "sent_day=2024-02-10"]
