@@ -31,6 +31,11 @@ from tallyweir.streaming import progress
 from tallyweir.streaming.job import CONSOLE_WIDTH
 
 CODECS = {"text": TEXT, "long": LONG, "json": OBJECT, "bytes": BYTES}
+
+DURATION_OPTIONS = ("window", "grace", "interval")
+NUMBER_OPTIONS = ("partitions", "size", "factor")
+TEXT_OPTIONS = ("group", "reset")
+LIST_OPTIONS = ("busy_keys",)
 DURATION = re.compile(r"(\d+)(ms|s|m|h|d)")
 UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -207,12 +212,24 @@ def _parameters(job: Job) -> dict[str, Any]:
 
 
 def _options(arguments: Arguments) -> dict[str, Any]:
-    def typed(text: str) -> Any:
-        if duration := DURATION.fullmatch(text):
-            return timedelta(**{UNITS[duration[2]]: int(duration[1])})
-        return int(text) if text.isdecimal() else text
-
-    return {name: typed(text) for name, text in arguments.set}
+    return {name: _option_value(name, text) for name, text in arguments.set}
+
+
+def _option_value(name: str, text: str) -> timedelta | int | str:
+    if name in DURATION_OPTIONS:
+        duration = DURATION.fullmatch(text)
+        if not duration:
+            raise SystemExit(f"{name} takes a duration such as 500ms, 30s, 5m, 24h or 7d")
+        return timedelta(**{UNITS[duration[2]]: int(duration[1])})
+    if name in NUMBER_OPTIONS:
+        if not text.isdecimal() or int(text) == 0:
+            raise SystemExit(f"{name} takes a whole number above 0")
+        return int(text)
+    if name in LIST_OPTIONS:
+        return tuple(text.split(","))
+    if name not in TEXT_OPTIONS:
+        raise SystemExit(f"no job has the parameter {name}")
+    return text
 
 
 def _session(arguments: Arguments) -> SparkSession:

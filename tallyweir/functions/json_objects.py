@@ -21,7 +21,9 @@ OBJECT_FIELDS = ("id", "name")
 # The white space and scalars of RFC 8259. Possessive quantifiers keep matching linear in time and
 # constant in stack, however long the payload is.
 SPACE = r"[ \t\r\n]*+"
-STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+PLAIN = r'[^"\\\x00-\x1f]*+'
+ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+STRING = f'"{PLAIN}(?:{ESCAPE}{PLAIN})*+"'
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 SCALAR = f"{STRING}|{NUMBER}|true|false|null"
 
@@ -51,7 +53,8 @@ def decode_object(raw: ColumnOrName, fields: Sequence[str] = OBJECT_FIELDS) -> C
 
     A valid payload starts with a strict JSON object in well-formed UTF-8 whose members are all
     among ``fields`` and all scalars; whatever follows the object is ignored. Numbers and booleans
-    keep their spelling, missing members are null, and the last of repeated members wins.
+    keep their spelling, missing members are null, and the last of repeated members wins. An escaped
+    half of a surrogate pair has no UTF-8 form, and becomes ``?`` as it does in any JVM application.
     """
     captures = _captures(_payload_text(raw), _object_pattern(fields), len(fields) + 1)
 
@@ -70,13 +73,16 @@ def payload_outcome(raw: ColumnOrName, fields: Sequence[str] = OBJECT_FIELDS) ->
     ``nested_value``.
     """
     text = _payload_text(raw)
+    # Spark's parser takes some letters beyond ASCII for hex digits, so it is not shown any.
+    as_ascii = F.regexp_replace(text, r"\P{ASCII}", "~")
+    parsed = F.from_json(as_ascii, "corrupt string", STRICT_PARSING)
     unknown_names = F.array_except(F.json_object_keys(text), F.lit(list(fields)))
     return (
         F.when(text.isNull(), "no_payload")
         .when(text.rlike(_object_pattern(fields)), "valid")
         .when(text.rlike(rf"\A{SPACE}\z"), "empty")
         .when(~text.rlike(rf"\A{SPACE}\{{"), "not_object")
-        .when(F.from_json(text, "corrupt string", STRICT_PARSING).corrupt.isNotNull(), "malformed")
+        .when(parsed["corrupt"].isNotNull(), "malformed")
         .when(F.array_size(unknown_names) > 0, "unknown_field")
         .otherwise("nested_value")
     )
@@ -113,8 +119,11 @@ def _captures(text: Column, pattern: str, groups: int) -> Column:
 def _scalar_text(token: Column) -> Column:
     """The text that a JSON scalar stands for; null for ``null`` and for a missing value."""
     unescaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
-    unquoted = F.btrim(token, F.lit('"'))
-    return F.when(token.contains("\\"), unescaped).when(~token.isin("", "null"), unquoted)
+    return (
+        F.when(token.contains("\\"), unescaped)
+        .when(token.startswith('"'), token.substr(F.lit(2), F.length(token) - 2))
+        .when(~token.isin("", "null"), token)
+    )
 
 
 def _payload_text(raw: ColumnOrName) -> Column:

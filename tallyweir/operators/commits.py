@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import utc_day
-from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.offsets import extents, with_records_from
 from tallyweir.operators.ordered import Scan, by_key_size, last_seen, running_min, scan_in_blocks
 from tallyweir.operators.records import each_once
+from tallyweir.operators.skew import lookup_join
 
 PARTITION = ["topic", "partition_no"]
 GROUP_PARTITION = ["group_name", *PARTITION]
 
-# Tasks over which one partition's records are spread when positions are too many to broadcast.
-PARTITION_SALTS = 256
-
 # A sum of many times in milliseconds overflows 64 bits.
 EXACT = "decimal(18, 0)"
 
@@ -51,7 +48,7 @@ def start_offsets(log: DataFrame, positions: DataFrame, reset: Reset = "earliest
 
 def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Each record at or after its partition's ``start_offset``, once."""
-    placed = lookup_join(log, starts, PARTITION, salts=PARTITION_SALTS)
+    placed = lookup_join(log, starts, PARTITION)
     return each_once(placed.where(F.col("log_offset") >= F.col("start_offset")).select(log.columns))
 
 
@@ -94,7 +91,7 @@ def delay_by_day(log: DataFrame, commits: DataFrame) -> DataFrame:
         .agg(F.min("commit_no").alias("commit_no"))
     )
     axis = (
-        lookup_join(records, readers, PARTITION, salts=PARTITION_SALTS)
+        lookup_join(records, readers, PARTITION)
         .unionByName(marks, allowMissingColumns=True)
         .withColumn("is_record", F.col("sent_at").isNotNull())
     )

@@ -12,7 +12,7 @@ meets in exactly one tile.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +39,6 @@ SAMPLES_PER_LANE = 10
 TILES_PER_TASK = 4
 MAX_GRIDS = 100_000
 
-GRID_SCHEMA = "key_hash bigint, cell bigint, left_lanes bigint, right_lanes bigint"
-
 
 def hyphenate(left: Column, right: Column) -> Column:
     """The default joiner: the left value, a hyphen and the right value."""
@@ -81,7 +79,9 @@ def interval_join(
 
     left_ms, right_ms = F.col("left_ms"), F.col("right_ms")
     pairs = prepare(left, LEFT).join(prepare(right, RIGHT), on)
-    pairs = pairs.where(F.abs(left_ms - right_ms) <= millis(window))
+    # This is "gap <= reach". Given an inequality, a stream warns that it finds no watermark in it.
+    gap, reach = F.abs(left_ms - right_ms), F.lit(millis(window))
+    pairs = pairs.where(F.greatest(gap, reach) == reach)
     if pairs.isStreaming:
         # Spark derives from this range when a waiting record can no longer find a partner.
         pairs = pairs.where(
@@ -136,8 +136,17 @@ def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
     )
 
 
-def key_grids(grids: DataFrame) -> DataFrame:
-    """Give all cells of a key, future ones too, the grid of its most crowded cell so far."""
+def key_grids(grids: DataFrame, busy_keys: Sequence[str] = ()) -> DataFrame:
+    """Give all cells of a key, future ones too, the grid of its most crowded cell so far.
+
+    ``busy_keys`` are expected to be crowded whatever has been seen, and get a tile for every task.
+    """
+    spark = grids.sparkSession
+    if busy_keys:
+        lanes = F.lit(math.ceil(math.sqrt(shuffle_partitions(spark))))
+        expected = spark.range(1).select(F.explode(F.lit(list(busy_keys))).alias("key"))
+        expected = expected.select(F.xxhash64("key"), lanes, lanes)
+        grids = grids.select("key_hash", "left_lanes", "right_lanes").union(expected)
     tiles = (F.col("left_lanes") * F.col("right_lanes")).alias("tiles")
     largest = F.max(F.struct(tiles, "left_lanes", "right_lanes")).alias("largest")
     return grids.groupBy("key_hash").agg(largest).select("key_hash", "largest.*").drop("tiles")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.clock import millis
 from tallyweir.operators.interval_join import WINDOW
-from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ordered import Scan, by_key_size, running_max, running_min
 from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, drop_incomplete, each_once
+from tallyweir.operators.skew import lookup_join
 
 WINDOWS_PER_SPAN = 16
 SWEPT_SECONDS = (0, 1, 5, 15, 30, 60, 300)

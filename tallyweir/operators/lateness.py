@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, interval_no, millis
 from tallyweir.operators.interval_join import GRACE
-from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ordered import running_max, scan_in_blocks
 from tallyweir.operators.records import each_once, partition_columns, position_columns
+from tallyweir.operators.skew import lookup_join
 
 PER_MILLE = (500, 900, 950, 990, 999)
 QUANTILE_ACCURACY = 10_000

@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.columns import ColumnOrName, as_column
+from tallyweir.operators.skew import large_keys
 from tallyweir.session import ROWS_PER_TASK, Setting, freeze, shuffle_partitions
 
 BLOCK_SIZE = Setting("spark.tallyweir.blockSize", 16_384)
-LARGE_KEY_ROWS = Setting("spark.tallyweir.largeKeyRows", 20_000)
-SAMPLES_PER_LARGE_KEY = 200
 
 Scan = Callable[..., DataFrame]
 
@@ -72,10 +71,9 @@ def by_key_size(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
     """Apply ``compute(rows, scan)`` to the ordinary and the large keys, each with its own scan."""
-    large = _large_key_hashes(rows, keys)
-    if not large:
+    is_large = large_keys(rows, keys)
+    if is_large is None:
         return compute(rows, scan_whole)
-    is_large = F.xxhash64(*keys).isin(large)
     ordinary = compute(rows.where(~is_large), scan_whole)
     return ordinary.unionByName(compute(rows.where(is_large), scan_sorted))
 
@@ -95,8 +93,8 @@ def scan_in_blocks(
     Every block of the counter is totalled, and gets the total of the blocks before it as one extra
     row. One window then spans a single block, and the other has one row per block.
     """
-    counter = F.col(order[0])
-    block = floor_div(counter, BLOCK_SIZE.get(rows.sparkSession))
+    spark, counter = rows.sparkSession, F.col(order[0])
+    block = floor_div(counter, BLOCK_SIZE.get(spark))
     values = rows.withColumns({"_block": block, **{name: it.value for name, it in columns.items()}})
     columns = {name: replace(it, value=F.col(name)) for name, it in columns.items()}
 
@@ -107,6 +105,8 @@ def scan_in_blocks(
     carried = scan_whole(totals, keys, ["_block"], **earlier).dropna("all", subset=list(columns))
     # A carried row has a null counter, which puts it first in either direction.
     blocks = values.unionByName(carried, allowMissingColumns=True)
+    # Spark would coalesce by compressed size, and so lump a flood of equal rows together again.
+    blocks = blocks.repartition(shuffle_partitions(spark), *keys, "_block")
     scanned = scan_whole(blocks, [*keys, "_block"], order, **columns)
     return scanned.where(counter.isNotNull()).drop("_block")
 
@@ -125,7 +125,11 @@ def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     because sorting again could draw other ranges and so give other places.
     """
     # The input partition breaks ties, so that a flood of identical rows is divided as well.
-    ordered = rows.withColumn("place", F.spark_partition_id()).orderBy(*order, "place")
+    ordered = (
+        rows.withColumn("place", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "place")
+        .sortWithinPartitions(*order)
+    )
     return freeze(ordered.withColumn("place", F.monotonically_increasing_id()))
 
 
@@ -152,21 +156,6 @@ def with_row_number(
     )
 
 
-def _large_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The keys that hold more than one task's share of the rows, so fewer keys than tasks.
-
-    Sizes are estimated from a sample. A misjudged key takes the other scan, with the same result.
-    """
-    spark = rows.sparkSession
-    tasks, least_rows = shuffle_partitions(spark), LARGE_KEY_ROWS.get(spark)
-    fraction = min(1.0, SAMPLES_PER_LARGE_KEY / least_rows)
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    # The roll-up adds the size of all keys together, under a null hash.
-    sizes = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(tasks + 1))
-    limit = max(sizes.pop(None, 0) / tasks, least_rows * fraction)
-    return [key_hash for key_hash, size in sizes.items() if size > limit]
-
-
 def _last_filled(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyweir.functions.clock import utc_day
 from tallyweir.functions.json_objects import payload_outcome
 from tallyweir.functions.wire import digest, is_ill_formed
-from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.records import each_once, partition_columns, position_columns
+from tallyweir.operators.skew import lookup_join
 
 
 def field_quality(raw: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These shorten planning, and let the jobs of one process share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -55,8 +58,12 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is divided among."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    """The number of tasks to divide a shuffle among: as configured, or else to suit the cores."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if configured:
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager

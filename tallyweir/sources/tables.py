@@ -32,8 +32,7 @@ class BatchLog:
         (self.folder / f"batch_no={batch_no}").publish_rows(rows, partition_by)
 
     def next_batch_no(self) -> int:
-        matches = map(BATCH_FOLDER.fullmatch, self.folder.visible_names())
-        return max((int(match[1]) + 1 for match in matches if match), default=0)
+        return max((int(match[1]) + 1 for match in _own(self.folder, BATCH_FOLDER)), default=0)
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_no``."""
@@ -73,6 +72,14 @@ def _split_parts(folder: ClusterPath) -> tuple[list[Part], list[Part]]:
     return current[::-1], superseded[::-1]
 
 
+def _own(folder: ClusterPath, layout: re.Pattern) -> list[re.Match]:
+    """The entries of a folder that is about to be written. Foreign ones would end up hidden."""
+    matches = [layout.fullmatch(name) for name in folder.visible_names()]
+    if not all(matches):
+        raise ValueError(f"{folder} holds data that was written in another way")
+    return matches
+
+
 def _read_parts(folder: ClusterPath, parts: Sequence[Part], schema: StructType | str) -> DataFrame:
     reader = folder.spark.read.schema(schema)
     return reader.parquet(*((folder / part.name).path for part in parts))
@@ -93,7 +100,7 @@ class VersionedTable:
         (self.folder / version.name).publish_rows(rows, partition_by)
 
     def next_batch_no(self) -> int:
-        return max((part.last + 1 for part in current_parts(self.folder)), default=0)
+        return max((int(match[2]) + 1 for match in _own(self.folder, PART_FOLDER)), default=0)
 
     def read(self) -> DataFrame:
         """The newest version; empty before the first write."""

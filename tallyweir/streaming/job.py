@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field, fields
@@ -80,6 +81,11 @@ class StreamJob(ABC):
         """The folder of this job's checkpoint and records."""
         return self.state_dir / self.name
 
+    @property
+    def query_name(self) -> str:
+        """What Spark calls the job. Namesakes with separate state can share a session."""
+        return f"{self.name}-{zlib.crc32(self.home.uri.encode()):08x}"
+
     @property
     def sources(self) -> list[Topic]:
         return list(self._fields_with("source").values())
@@ -101,6 +107,10 @@ class StreamJob(ABC):
         Batches are stored by number. Another job, or this one with fresh state, would find its
         numbers taken in a used folder and skip them as replays.
         """
+        if not self.home.exists():
+            # A mistyped source has to fail before the name is tied to it.
+            for topic in self.sources:
+                topic.read_stream()
         parameters = self._fields_with("source", "sink", "fixed")
         definition = json.dumps({"job": type(self).__name__, **parameters}, default=_describe)
         saved = (self.home / "definition.json").publish_text(definition)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,14 +14,7 @@ from pyspark.sql.types import IntegerType, LongType
 from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import millis
 from tallyweir.operators.changelog import UPDATE_COLUMNS, newest_on, read_updates
-from tallyweir.operators.interval_join import (
-    GRACE,
-    GRID_SCHEMA,
-    WINDOW,
-    cell_grids,
-    interval_join,
-    key_grids,
-)
+from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, interval_join, key_grids
 from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, decode, encode, swap
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
 from tallyweir.sources.topics import Topic
@@ -37,6 +31,9 @@ TRACED_PAIR = schema_of(
     right_log_offset=LongType(),
 )
 
+KEY_GRID = "key_hash bigint, left_lanes bigint, right_lanes bigint"
+CELL_GRID = f"{KEY_GRID}, cell bigint"
+
 NO_CUTOFF = -(2**63)
 SOURCE_TIMES = ("left_sent_at", "right_sent_at")
 
@@ -49,6 +46,9 @@ class WindowJoin(StreamJob):
     last ``grace`` can still meet a new record, and only that enters the join's state. The pairs of
     older records come from the batch form of the same join, and are stored first, unprinted. State
     is therefore about one ``grace`` of traffic, however long the backlog.
+
+    Keys that are crowded in the backlog stay divided among tasks. That layout is part of the state,
+    so keys that will be crowded only later have to be named in ``busy_keys`` from the start.
     """
 
     # A cut by size would move the watermark past records that are in time but not yet fetched.
@@ -59,9 +59,12 @@ class WindowJoin(StreamJob):
     pairs: Topic = sink()
     window: timedelta = fixed(default=WINDOW)
     grace: timedelta = fixed(default=GRACE)
+    busy_keys: tuple[str, ...] = fixed(default=())
 
     def writer(self) -> DataStreamWriter:
-        cutoff_ms, grids = self._cutoff_ms(), self._grids()
+        cutoff_ms = self._cutoff_ms()
+        by_cell = self._saved("cell_grids", CELL_GRID, self._measure_cells)
+        by_key = self._saved("key_grids", KEY_GRID, lambda: key_grids(by_cell, self.busy_keys))
         is_old = F.unix_millis("sent_at") < cutoff_ms
 
         def recent(topic: Topic) -> DataFrame:
@@ -72,10 +75,10 @@ class WindowJoin(StreamJob):
 
         def write(pairs: DataFrame, batch_no: int) -> None:
             if batch_no == 0 and cutoff_ms != NO_CUTOFF:
-                self.pairs.append(self.as_records(self._old_pairs(cutoff_ms, grids)), 0)
+                self.pairs.append(self.as_records(self._old_pairs(cutoff_ms, by_cell)), 0)
             fan_out(self.show, store)(pairs, batch_no)
 
-        live = self.join(recent(self.left), recent(self.right), key_grids(grids))
+        live = self.join(recent(self.left), recent(self.right), by_key)
         return live.drop(*SOURCE_TIMES).writeStream.foreachBatch(write)
 
     def result(self) -> DataFrame:
@@ -110,13 +113,15 @@ class WindowJoin(StreamJob):
             cutoff_ms = min(end.ms for end in ends) - millis(self.grace + self.window)
         return int(saved.publish_text(str(cutoff_ms)))
 
-    def _grids(self) -> DataFrame:
-        """How the cells that were crowded in the backlog are divided; set at the first start."""
-        saved = self.home / "grids"
-        if not saved.exists():
-            left, right = decode(self.left.read()), decode(self.right.read())
-            saved.publish_rows(cell_grids(left, right, self.window))
-        return self.spark.read.schema(GRID_SCHEMA).parquet(saved.path)
+    def _measure_cells(self) -> DataFrame:
+        return cell_grids(decode(self.left.read()), decode(self.right.read()), self.window)
+
+    def _saved(self, name: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A small table that is computed at the first start, and then kept with the state."""
+        folder = self.home / name
+        if not folder.exists():
+            folder.publish_rows(compute())
+        return self.spark.read.schema(schema).parquet(folder.path)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -48,10 +48,15 @@ class ProgressRecorder:
         self._run = {"job_name": job.name, "run_no": run_no, "sources": sources}
         self._folder = runs / str(run_no)
         self._saved_up_to = -1
+        self._looked_at: str | None = None
         (self._folder / "start.json").publish_text(json.dumps(self._run))
 
     def record(self) -> None:
         """Save the batches completed since the last call."""
+        latest = self.query.lastProgress
+        if latest is None or latest.timestamp == self._looked_at:
+            return
+        self._looked_at = latest.timestamp
         for progress in self.query.recentProgress:
             # Spark also reports triggers that found nothing to do.
             if progress.batchId > self._saved_up_to and "addBatch" in progress.durationMs:
@@ -60,10 +65,11 @@ class ProgressRecorder:
                 self._saved_up_to = progress.batchId
 
 
-def read_events(state_dir: ClusterPath, names: Sequence[str] = ("*",)) -> DataFrame:
+def read_events(state_dir: ClusterPath, names: Sequence[str] = ()) -> DataFrame:
     """The recorded events of the named jobs, or of all. ``batch`` is null for a run's start."""
-    runs = [(state_dir / name / "runs" / "*").path for name in names]
-    return state_dir.spark.read.schema(EVENT_SCHEMA).json(runs)
+    folders = [state_dir / name / "runs" for name in names or state_dir.visible_names()]
+    reader = state_dir.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.json([folder.path for folder in folders if folder.exists()])
 
 
 def batch_report(events: DataFrame) -> DataFrame:

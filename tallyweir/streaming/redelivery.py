@@ -24,7 +24,7 @@ from tallyweir.functions.arithmetic import floor_div
 from tallyweir.operators.records import partition_columns, position_columns
 
 # Part of the format of saved state: changing it requires a fresh start.
-OFFSETS_PER_BITMAP = 65_536
+OFFSETS_PER_BITMAP = 16_384
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:

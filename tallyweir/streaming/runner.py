@@ -7,19 +7,36 @@ import time
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.session import SHUFFLE_PARTITIONS, default_settings, is_local
+from tallyweir.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from tallyweir.streaming.job import JobConflict, StreamJob
 from tallyweir.streaming.progress import ProgressRecorder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A vocabulary, or a day of waiting records, outgrows the heap.
+ROCKSDB_SETTINGS = {
+    STATE_STORE: ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a mounted disk Spark's default manager starts a process for every checkpoint file it renames.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 POLL_SECONDS = 0.25
 FINISH_BATCH_SECONDS = 30
 
+_STARTING = threading.Lock()
+
 
 def catch_up(job: StreamJob) -> DataFrame:
     """Run one job over the input that is present, and return what it has stored."""
@@ -51,7 +68,7 @@ def _claim(jobs: Sequence[StreamJob]) -> None:
     names = [job.name for job in jobs]
     for job in jobs:
         running = [query.name for query in job.spark.streams.active]
-        if names.count(job.name) > 1 or job.name in running:
+        if names.count(job.name) > 1 or job.query_name in running:
             raise JobConflict(f"two jobs cannot run under the name {job.name!r}")
     for job in jobs:
         job.claim()
@@ -71,25 +88,20 @@ def _run_together(jobs: Sequence[StreamJob], every: str | None, stop: threading.
 
 
 def _start(job: StreamJob, every: str | None) -> StreamingQuery:
-    writer = job.writer().queryName(job.name)
+    writer = job.writer().queryName(job.query_name)
     writer = writer.option("checkpointLocation", (job.home / "checkpoint").path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A query copies the session's settings as it starts.
-    with default_settings(job.spark, _state_settings(job.spark)):
+    # A query copies the session's settings as it starts, so starts have to take turns.
+    with _STARTING, default_settings(job.spark, _state_settings(job)):
         return writer.start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state in RocksDB, since a vocabulary or a day of waiting records outgrows the heap."""
-    settings = {}
-    if spark.conf.get(STATE_STORE, None) in (None, ROCKSDB):
-        settings = {
-            STATE_STORE: ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.join.stateFormatVersion": "3",
-        }
-    if is_local(spark):
-        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+def _state_settings(job: StreamJob) -> dict[str, str]:
+    settings = {SHUFFLE_PARTITIONS: str(shuffle_partitions(job.spark))}
+    if job.spark.conf.get(STATE_STORE, None) in (None, ROCKSDB):
+        settings |= ROCKSDB_SETTINGS
+    if job.home.uri.startswith("file:"):
+        settings |= MOUNTED_DISK_SETTINGS
     return settings
 
 

@@ -14,7 +14,7 @@ def ms_of(row: dict) -> int:
 
 
 def distinct(rows: list[dict]) -> list[dict]:
-    return list({tuple(row.values()): row for row in rows}.values())
+    return list({repr(row): row for row in rows}.values())
 
 
 def count_words(rows: list[dict]) -> Counter:
@@ -47,8 +47,14 @@ def judge_payload(raw: bytes | None) -> tuple[str, dict | None]:
         return "unknown_field", None
     if any(isinstance(value, list) for _, value in members):
         return "nested_value", None
-    spelled = {name: json.dumps(it) if isinstance(it, bool) else it for name, it in members}
-    return "valid", {"id": None, "name": None, **spelled}
+    return "valid", {"id": None, "name": None, **{name: _spelled(it) for name, it in members}}
+
+
+def _spelled(scalar: str | bool | None) -> str | None:
+    if isinstance(scalar, bool):
+        return json.dumps(scalar)
+    # UTF-8 cannot hold half of a surrogate pair.
+    return scalar and scalar.encode(errors="replace").decode()
 
 
 def latenesses(rows: list[dict]) -> list[int]:

@@ -3,6 +3,7 @@
 import struct
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyweir.operators.interval_join import PAIRS_PER_TILE
-from tallyweir.operators.lookup import MAX_BROADCAST_BYTES
-from tallyweir.operators.ordered import BLOCK_SIZE, LARGE_KEY_ROWS
+from tallyweir.operators.ordered import BLOCK_SIZE
+from tallyweir.operators.skew import LARGE_KEY_ROWS, MAX_BROADCAST_BYTES
 from tallyweir.plans.places import INPUT_SCHEMAS
 from tallyweir.sources.schemas import RAW_RECORD
 
@@ -66,6 +67,17 @@ def deliver(data_dir: Path, **inputs) -> None:
         draft.rename(folder / draft.name.lstrip("_"))
 
 
+def side_by_side(spark, request, check) -> dict:
+    """For a fixture: the finished future of ``check(session, job)`` for each job that tests use.
+
+    On small inputs a job spends most of its time planning on one core, so several run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(check, spark.newSession(), job) for job in jobs}
+
+
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyweir.plans import joins, objects, records, words
-from tallyweir.plans.places import INPUT_SCHEMAS
+from tallyweir.plans.places import INPUT_SCHEMAS, Locations
 from tallyweir.session import default_settings
+from tallyweir.sources.topics import open_topic
 from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_LARGE, DAY_MS, assert_rows, deliver, record, rows_of
@@ -53,6 +54,26 @@ def test_published_records_come_back_in_order(spark, tmp_path, tables):
     assert all((len(found) > 1) == (key is None) for key, found in homes.items())
 
 
+def test_copartitioned_topics_pass_the_audit_and_keep_every_record(spark, tmp_path, tables):
+    moves = rows_of(joins.copartition_topics(spark, tmp_path, tmp_path / "out", partitions=3))
+    homes, outputs = defaultdict(set), {}
+    for side in ("left", "right"):
+        outputs[f"{side}_records"] = f"{tmp_path}/out/copartition_topics/{side}"
+        moved = open_topic(spark, outputs[f"{side}_records"], joins.MOVED_RECORD).read()
+        source = ["source_partition", "source_offset", "sent_at", "record_key", "record_value"]
+        originals = brute_force.distinct(tables[f"{side}_records"])
+        assert_rows(moved.select(source), [tuple(row.values()) for row in originals])
+        assert sum(move["side"] == side for move in moves) == len(originals)
+        offsets = defaultdict(list)
+        for row in rows_of(moved.orderBy("source_offset", "source_partition")):
+            offsets[row["partition_no"]].append(row["log_offset"])
+            if row["record_key"] is not None:
+                homes[row["record_key"].decode(errors="replace")].add(row["partition_no"])
+        assert all(found == list(range(len(found))) for found in offsets.values())
+    assert all(len(found) == 1 and found <= {0, 1, 2} for found in homes.values())
+    assert joins.copartition_audit(spark, Locations("", outputs)).isEmpty()
+
+
 def test_the_probe_says_when_it_went_through_a_folder(spark, tmp_path, tables):
     expected = [(row["message_id"], 1, "delivered", "folder") for row in tables["outbox"]]
     assert_rows(records.broker_round_trip(spark, tmp_path), expected)

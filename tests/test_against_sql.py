@@ -6,34 +6,45 @@ from tallyweir.plans.places import INPUT_SCHEMAS
 from tallyweir.session import default_settings
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, deliver
+from tests.support import AS_IF_LARGE, assert_matches_sql, deliver, side_by_side
 
 pytestmark = pytest.mark.parametrize("job", EXPECTED_SQL, ids=lambda job: job.__name__)
 
 
+def compare_all(spark, request, folder, settings) -> dict:
+    def compare(session, job) -> int:
+        with default_settings(session, settings):
+            return assert_matches_sql(job(session, folder), folder, EXPECTED_SQL[job])
+
+    return side_by_side(spark, request, compare)
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, request, sample_data):
+    return compare_all(spark, request, sample_data / "sf0.01", {})
+
+
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
+def on_odd_rows(spark, request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     deliver(folder, **odd_tables(seed=1))
-    return folder
+    return compare_all(spark, request, folder, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="module")
-def empty_data(tmp_path_factory):
+def on_no_rows(spark, request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     deliver(folder, **{name: [] for name in INPUT_SCHEMAS})
-    return folder
+    return compare_all(spark, request, folder, {})
 
 
-def test_sample_tables(spark, sample_data, job):
-    folder = sample_data / "sf0.01"
-    assert assert_matches_sql(job(spark, folder), folder, EXPECTED_SQL[job]) > 0
+def test_sample_tables(on_samples, job):
+    assert on_samples[job].result() > 0
 
 
-def test_odd_rows_on_the_paths_for_large_inputs(spark, odd_data, job):
-    with default_settings(spark, AS_IF_LARGE):
-        assert assert_matches_sql(job(spark, odd_data), odd_data, EXPECTED_SQL[job]) > 0
+def test_odd_rows_on_the_paths_for_large_inputs(on_odd_rows, job):
+    assert on_odd_rows[job].result() > 0
 
 
-def test_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), empty_data, EXPECTED_SQL[job])
+def test_empty_tables(on_no_rows, job):
+    on_no_rows[job].result()

@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators import ordered
-from tallyweir.operators.ordered import BLOCK_SIZE, LARGE_KEY_ROWS
+from tallyweir.operators.ordered import BLOCK_SIZE
+from tallyweir.operators.skew import LARGE_KEY_ROWS
 from tallyweir.session import default_settings
 from tests.support import assert_rows, bag
 

@@ -4,6 +4,7 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -77,6 +78,16 @@ def test_unknown_names_are_refused(spark, tmp_path):
         start_jobs(spark, ["nonsense"], tmp_path, tmp_path)
 
 
+def test_options_reach_the_jobs_that_have_them(spark, tmp_path):
+    left, right = [record(0, "k", "a")], [record(0, "k", "b", 45_000)]
+    deliver(tmp_path, left_records=left, right_records=right)
+    names, window = ["window_join_counts_stream"], timedelta(minutes=1)
+    (counting,) = start_jobs(spark, names, tmp_path, None, window=window)
+    assert_rows(counting.result(), [("a-b", 1)])
+    with pytest.raises(ValueError, match="option window"):
+        start_jobs(spark, ["word_count_stream"], tmp_path, None, window=window)
+
+
 def test_the_session_keeps_its_own_settings(spark, job):
     before = spark.conf.getAll
     run_jobs([job])
@@ -96,6 +107,19 @@ def test_all_jobs_stop_when_one_fails(spark, tmp_path, job):
 
 
 def test_started_jobs_stop_when_another_cannot_start(spark, tmp_path, job):
+    class Unstartable(WordCount):
+        def writer(self):
+            assert spark.streams.active
+            raise OSError("made-up failure")
+
+    topics = {"lines": job.lines, "changelog": open_topic(spark, f"{tmp_path}/unused")}
+    failing = Unstartable(name="failing", state_dir=job.state_dir, **topics)
+    with pytest.raises(OSError, match="made-up failure"):
+        run_jobs([job, failing], every="100 milliseconds")
+    assert not spark.streams.active
+
+
+def test_a_mistyped_source_does_not_use_up_the_name(spark, tmp_path, job):
     topics = {"lines": f"{tmp_path}/missing", "changelog": f"{tmp_path}/unused"}
     failing = replace(job, name="failing", **{k: open_topic(spark, v) for k, v in topics.items()})
     with pytest.raises(AnalysisException):

@@ -109,6 +109,16 @@ def test_appended_records_get_unique_rising_positions(spark, tmp_path):
     assert [row["record_key"] for row in written] == [b"first"] * 50 + [b"second"] * 50
 
 
+def test_a_write_that_would_hide_records_is_refused(spark, tmp_path):
+    rows = frame(spark, [record(0)])
+    appended, replaced = (open_topic(spark, str(tmp_path / name)) for name in ("log", "table"))
+    appended.append(rows)
+    replaced.replace(rows)
+    for write in (appended.replace, replaced.append):
+        with pytest.raises(ValueError, match="another way"):
+            write(rows)
+
+
 def test_a_read_stops_at_the_records_present_at_its_start(spark, tmp_path):
     deliver(tmp_path, left_counts=[record(0, "a", 1)])
     updates = changelogs.consume_count_changelog(spark, tmp_path)
@@ -188,6 +198,21 @@ def test_a_takeover_survives_a_crash_before_the_positions_move(spark, tmp_path,
     assert [delivered() for _ in range(3)] == [[2, 5], [6], []]
 
 
+def test_a_group_that_resets_to_latest_gets_only_what_comes_afterwards(spark, tmp_path):
+    def delivered_after(*offsets):
+        deliver(tmp_path, message_log=[record(offset, topic="t") for offset in offsets])
+        found = readers.resume_from_commits(spark, tmp_path, tmp_path / "out", reset="latest")
+        return [row["log_offset"] for row in rows_of(found)]
+
+    commit = {"commit_no": 1, "group_name": "main_reader", "topic": "t", "partition_no": 0}
+    deliver(tmp_path, group_commits=[{**commit, "next_offset": None}])
+    assert (delivered_after(3, 4), delivered_after(7)) == ([], [7])
+    lag = readers.consumer_lag(spark, tmp_path, reset="latest")
+    assert_rows(lag, [("main_reader", "t", 0, 8, True, 8, 0)])
+    with pytest.raises(ValueError, match="earliest"):
+        readers.consumer_lag(spark, tmp_path, reset="newest")
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert session.new_shared_dir(spark).startswith(session.shared_dir(spark).rstrip("/") + "/")
 

@@ -1,54 +1,30 @@
-"""What the streaming jobs publish as input trickles in, and after stops and failures."""
+"""What the streaming jobs publish, keep and set aside as input trickles in."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyweir.operators.changelog import list_count_updates
 from tallyweir.plans import changelogs, joins, records, words
-from tallyweir.plans.operations import STREAM_JOBS, start_jobs
-from tallyweir.session import default_settings
+from tallyweir.plans.operations import start_jobs
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.topics import FetchLimit, open_topic
 from tallyweir.streaming import progress
+from tallyweir.streaming.redelivery import OFFSETS_PER_BITMAP, thin_out_copies
 from tests import brute_force
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import MAX_LONG, MIN_LONG, odd_tables
 from tests.support import (
-    AS_IF_LARGE,
     DAY_MS,
     HOUR_MS,
     assert_matches_sql,
     assert_rows,
-    at,
     bag,
     deliver,
+    frame,
     record,
     rows_of,
 )
 
-EXACT_JOBS = [job for job in EXPECTED_SQL if job.__name__ in STREAM_JOBS]
-for_each_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-
-
-def instalments(count: int) -> list[dict[str, list[dict]]]:
-    """The odd tables in parts, in no order, but with nothing too late for the join."""
-    parts: list[dict] = [{} for _ in range(count)]
-    for name, rows in odd_tables(seed=2).items():
-        is_join_input = name in ("left_records", "right_records")
-        for index, row in enumerate(rows):
-            must_be_early = is_join_input and row["sent_at"] < at(60 * HOUR_MS)
-            parts[0 if must_be_early else index % count].setdefault(name, []).append(row)
-    return parts
-
-
-def deliveries_for(job) -> list[dict[str, list[dict]]]:
-    parts = instalments(3)
-    if job is changelogs.word_count_restore:
-        for later in parts[1:]:
-            parts[0]["left_counts"] += later.pop("left_counts")
-    return parts
-
 
 class Changelog:
     """Runs a job and gives the updates that it has published since the last look."""
@@ -65,42 +41,6 @@ class Changelog:
         return {word: n for _, _, word, n, _ in fresh}
 
 
-@for_each_job
-def test_any_cut_into_batches_and_runs_gives_the_same_result(spark, tmp_path, job):
-    first, *others = deliveries_for(job)
-    with default_settings(spark, AS_IF_LARGE):
-        deliver(tmp_path, **first)
-        job(spark, tmp_path, tmp_path / "out")
-        for part in others:
-            deliver(tmp_path, **part)
-        start_jobs(spark, [job.__name__], tmp_path, tmp_path / "out", fetch_limit=FetchLimit(1))
-    stored = sorted((tmp_path / "out" / job.__name__).rglob("*"))
-    assert_matches_sql(job(spark, tmp_path, tmp_path / "out"), tmp_path, EXPECTED_SQL[job])
-    assert sorted((tmp_path / "out" / job.__name__).rglob("*")) == stored
-
-
-@for_each_job
-def test_a_crash_after_any_write_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, job):
-    first, second, _ = deliveries_for(job)
-    publish = ClusterPath.publish_rows
-
-    def publish_then_crash(*arguments):
-        if publish(*arguments):
-            raise OSError("made-up crash")
-        return False
-
-    monkeypatch.setattr(ClusterPath, "publish_rows", publish_then_crash)
-    for part in (first, second):
-        deliver(tmp_path, **part)
-        result = None
-        while result is None:
-            try:
-                result = job(spark, tmp_path, tmp_path / "out")
-            except (OSError, StreamingQueryException) as error:
-                assert "made-up crash" in str(error)
-        assert_matches_sql(result, tmp_path, EXPECTED_SQL[job])
-
-
 def test_only_changed_words_are_published_and_printed(spark, tmp_path, capsys):
     changelog = Changelog(spark, words.word_count_stream, tmp_path)
     assert changelog.after(text_lines=[record(0, None, "Ab ab cd")]) == {"ab": 2, "cd": 1}
@@ -168,6 +108,53 @@ def test_only_the_last_day_of_a_backlog_enters_state(spark, tmp_path, job):
     assert progress.batch_report(events).agg(F.max("state_rows")).first()[0] < 25
 
 
+def test_a_record_older_than_the_whole_state_is_reported_as_late(spark, tmp_path):
+    backlog = [record(0, "k", "old"), record(1, "k", "new", 9 * DAY_MS)]
+    deliver(tmp_path, left_records=backlog, right_records=backlog)
+    joins.window_join_stream(spark, tmp_path, tmp_path / "out")
+    deliver(tmp_path, left_records=[record(2, "k", "lost")])
+    pairs = joins.window_join_stream(spark, tmp_path, tmp_path / "out")
+    assert_rows(pairs.select("out_key"), [("old-old",), ("new-new",)])
+    events = progress.read_events(ClusterPath(spark, f"{tmp_path}/out/state"))
+    assert_rows(progress.batch_report(events).groupBy("run_no").sum("late_rows"), [(1, 0), (2, 1)])
+
+
+def test_a_key_named_as_busy_is_divided_and_stays_so_on_another_cluster(spark, tmp_path):
+    def run(session):
+        arguments = [session, ["window_join_stream"], tmp_path, tmp_path / "out"]
+        return start_jobs(*arguments, busy_keys=("hot",))[0].result()
+
+    burst = [record(offset, "hot", str(offset), 60_000) for offset in range(60)]
+    deliver(tmp_path, left_records=burst, right_records=[])
+    run(spark)
+    deliver(tmp_path, right_records=burst)
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", "30")
+    pairs = run(larger)
+    expected = [(f"{left}-{right}",) for left in range(60) for right in range(60)]
+    assert_rows(pairs.select("key"), expected)
+    assert pairs.select("partition_no").distinct().count() > 3
+
+
+def test_redeliveries_are_remembered_in_a_few_rows_of_state(spark, tmp_path):
+    changelog = Changelog(spark, words.word_count_once_stream, tmp_path)
+    edge = OFFSETS_PER_BITMAP
+    evens = [record(offset, None, "w") for offset in range(0, 2 * edge, 2)]
+    assert changelog.after(text_lines=evens * 2) == {"w": edge}
+    fresh = [record(offset, None, "w") for offset in (-1, edge - 1, edge + 1, MIN_LONG, MAX_LONG)]
+    elsewhere = record(0, None, "w", partition=1)
+    assert changelog.after(text_lines=[*fresh, *evens, *fresh, elsewhere]) == {"w": edge + 6}
+    assert changelog.after(text_lines=[*fresh, elsewhere]) == {}
+    events = progress.read_events(ClusterPath(spark, f"{tmp_path}/out/state"))
+    assert progress.batch_report(events).agg(F.max("state_rows")).first()[0] < 10
+
+
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+    flood = frame(spark, [record(0, "k", "v")] * 50_000 + [record(1, "k", "v")]).coalesce(1)
+    offsets = [row["log_offset"] for row in rows_of(thin_out_copies(flood))]
+    assert set(offsets) == {0, 1} and len(offsets) < 10
+
+
 def test_a_word_climbs_into_the_top_list_with_its_earlier_occurrences(spark, tmp_path):
     common = " ".join(f"w{n:03d}" for n in range(100))
     deliver(tmp_path, text_lines=[record(0, None, f"{common} {common} {common} climber climber")])
