@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import floor_div
@@ -28,6 +28,7 @@ from tallyweir.operators.records import (
     each_once,
     position_columns,
 )
+from tallyweir.operators.skew import with_ticket
 from tallyweir.session import Setting, freeze, shuffle_partitions
 
 WINDOW = timedelta(seconds=30)
@@ -136,17 +137,16 @@ def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
     )
 
 
-def key_grids(grids: DataFrame, busy_keys: Sequence[str] = ()) -> DataFrame:
-    """Give all cells of a key, future ones too, the grid of its most crowded cell so far.
+def expected_grids(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+    """Grids, with a tile for every task, for keys that will be crowded in cells still to come."""
+    lanes = F.lit(math.ceil(math.sqrt(shuffle_partitions(spark)))).cast("long")
+    return spark.createDataFrame([(key,) for key in keys], "key string").select(
+        F.xxhash64("key").alias("key_hash"), lanes.alias("left_lanes"), lanes.alias("right_lanes")
+    )
 
-    ``busy_keys`` are expected to be crowded whatever has been seen, and get a tile for every task.
-    """
-    spark = grids.sparkSession
-    if busy_keys:
-        lanes = F.lit(math.ceil(math.sqrt(shuffle_partitions(spark))))
-        expected = spark.range(1).select(F.explode(F.lit(list(busy_keys))).alias("key"))
-        expected = expected.select(F.xxhash64("key"), lanes, lanes)
-        grids = grids.select("key_hash", "left_lanes", "right_lanes").union(expected)
+
+def key_grids(grids: DataFrame) -> DataFrame:
+    """Give all cells of a key, future ones too, the largest of its grids."""
     tiles = (F.col("left_lanes") * F.col("right_lanes")).alias("tiles")
     largest = F.max(F.struct(tiles, "left_lanes", "right_lanes")).alias("largest")
     return grids.groupBy("key_hash").agg(largest).select("key_hash", "largest.*").drop("tiles")
@@ -175,18 +175,20 @@ def _in_cells(records: DataFrame, side: str, window: timedelta) -> DataFrame:
 def _in_lanes(records: DataFrame, side: str, grids: DataFrame) -> DataFrame:
     """Put each record in one lane of its own side, and copy it to all lanes of the other."""
     other = RIGHT if side == LEFT else LEFT
-    # The input partition spreads identical rows. It survives a task retry, but not a restart of a
-    # stream, which may cut its input differently.
-    draw = F.xxhash64(*records.columns, F.lit(0) if records.isStreaming else F.spark_partition_id())
+    if records.isStreaming:
+        # A restart may cut a replayed batch into other tasks, so only the record itself can decide.
+        ticketed = records.withColumn("ticket", F.xxhash64(*records.columns))
+    else:
+        ticketed = with_ticket(records, "ticket")
     own_lanes = F.coalesce(f"{side}_lanes", F.lit(1))
     other_lanes = F.coalesce(f"{other}_lanes", F.lit(1))
     grid_key = [name for name in ("key_hash", "cell") if name in grids.columns]
     tiled = (
-        records.withColumns({"key_hash": F.xxhash64("key"), "draw": draw})
+        ticketed.withColumn("key_hash", F.xxhash64("key"))
         .join(F.broadcast(grids), grid_key, "left")
         .select(
             *records.columns,
-            F.pmod("draw", own_lanes).alias(f"{side}_lane"),
+            F.pmod("ticket", own_lanes).alias(f"{side}_lane"),
             F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"{other}_lane"),
         )
     )

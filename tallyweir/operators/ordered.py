@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.columns import ColumnOrName, as_column
-from tallyweir.operators.skew import large_keys
+from tallyweir.operators.skew import large_keys, with_ticket
 from tallyweir.session import ROWS_PER_TASK, Setting, freeze, shuffle_partitions
 
 BLOCK_SIZE = Setting("spark.tallyweir.blockSize", 16_384)
@@ -121,28 +121,21 @@ def scan_sorted(
 def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Add ``place``, a unique counter that rises with ``order``. It jumps between tasks.
 
-    Spark's range sort divides the rows evenly whatever their values. The result is checkpointed,
-    because sorting again could draw other ranges and so give other places.
+    Rows that tie are ordered by a ticket, so that even a flood of identical rows is divided.
     """
-    # The input partition breaks ties, so that a flood of identical rows is divided as well.
-    ordered = (
-        rows.withColumn("place", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "place")
-        .sortWithinPartitions(*order)
-    )
-    return freeze(ordered.withColumn("place", F.monotonically_increasing_id()))
+    return _sorted_and_counted(with_ticket(rows, "place"), [*order, "place"])
 
 
 def with_row_number(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Add ``name``, which numbers the rows of each key from 0 in ``order``, without gaps.
+    """Add ``name``, which numbers the rows of each key from 0 in a unique ``order``, without gaps.
 
     Places within one task are consecutive, so they only need shifting. The shifts are broadcast,
     one for each task and one more for each key, so ``keys`` must take a fixed, small set of values.
     """
     task = floor_div("place", ROWS_PER_TASK)
-    placed = with_place(rows, *keys, *order).withColumn("_task", task)
+    placed = _sorted_and_counted(rows, [*keys, *order]).withColumn("_task", task)
     rows_before = F.sum("n").over(Window.partitionBy(*keys).orderBy("_task")) - F.col("n")
     shifts = (
         placed.groupBy(*keys, "_task")
@@ -156,6 +149,13 @@ def with_row_number(
     )
 
 
+def _sorted_and_counted(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # Sorting again could draw other ranges, and so give other places.
+    return freeze(ordered.withColumn("place", F.monotonically_increasing_id()))
+
+
 def _last_filled(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

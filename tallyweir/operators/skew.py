@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining in spite of them."""
+"""Finding the keys that are too large for one task, and spreading their rows."""
 
 from __future__ import annotations
 
@@ -34,6 +34,16 @@ def large_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.xxhash64(*keys).isin(large) if large else None
 
 
+def with_ticket(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, a number to salt by that differs even between identical rows.
+
+    A random salt would lose or repeat rows when a task is retried on input in another order.
+    Numbering each task's rows in the order of their content gives every attempt the same tickets.
+    """
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return in_fixed_order.withColumn(name, F.monotonically_increasing_id())
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -50,7 +60,7 @@ def lookup_join(
     if is_large is None:
         return rows.join(table.hint("merge"), list(on), how)
     salts = F.when(is_large, shuffle_partitions(spark)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = with_ticket(rows, "_salt").withColumn("_salt", F.col("_salt") % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -175,7 +175,7 @@ def window_join_unmatched(
     Returns each record once: its ``side``, its position, and as ``reason`` the first that applies
     of ``null_key``, ``null_value``, ``no_such_key`` and ``outside_window``.
     """
-    return join_profile.unmatched(*_traced_sides(spark, data_dir), window)
+    return join_profile.unmatched(*_decoded_sides(spark, data_dir), window)
 
 
 def window_join_fanout(
@@ -208,7 +208,7 @@ def copartition_audit(
     partition loses pairs silently. Returns ``join_key``, ``n_partitions``, ``n_pairs`` and
     ``missed_pairs``.
     """
-    scattered = join_profile.scattered_keys(*_traced_sides(spark, data_dir), window)
+    scattered = join_profile.scattered_keys(*_decoded_sides(spark, data_dir), window)
     return scattered.withColumnRenamed("key", "join_key")
 
 
@@ -244,7 +244,7 @@ def join_match_groups(
     A burst that gives a million pairs is one row here. Redeliveries are dropped. Returns
     ``join_key``, ``first_at``, ``last_at``, ``left_n`` and ``right_n``.
     """
-    groups = join_profile.match_groups(*_traced_sides(spark, data_dir), window)
+    groups = join_profile.match_groups(*_decoded_sides(spark, data_dir), window)
     return groups.withColumnRenamed("key", "join_key")
 
 
@@ -319,14 +319,9 @@ def _raw_sides(spark: SparkSession, data_dir: Place) -> DataFrame:
 
 
 def _side(raw: DataFrame, side: str) -> DataFrame:
-    return _content(decode(raw.where(F.col("side") == side)))
+    return decode(raw.where(F.col("side") == side).select(RAW_RECORD.names))
 
 
-def _traced_sides(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
+def _decoded_sides(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.text("left_records"), inputs.text("right_records")
-
-
-def _decoded_sides(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
-    left, right = _traced_sides(spark, data_dir)
-    return _content(left), _content(right)

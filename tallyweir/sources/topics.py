@@ -67,6 +67,10 @@ class Topic(ABC):
     def read_stream(self, limit: FetchLimit | None = None) -> DataFrame:
         """The records from the earliest on, without end."""
 
+    @abstractmethod
+    def delivery_mark(self) -> Column:
+        """For :meth:`read_stream`: tells a record's deliveries apart, the same on any replay."""
+
     @abstractmethod
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         """Add records after those already there."""
@@ -112,6 +116,9 @@ class FolderTopic(Topic):
             reader = reader.option("maxBytesPerTrigger", limit.max_bytes)
         return reader.parquet(path.path).select(self.schema.names)
 
+    def delivery_mark(self) -> Column:
+        return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         log = BatchLog(self.folder, self.schema)
         batch_no = log.next_batch_no() if batch_no is None else batch_no
@@ -178,6 +185,10 @@ class BrokerTopic(Topic):
             reader = reader.option("maxOffsetsPerTrigger", limit.max_records)
         return self._as_records(reader.load())
 
+    def delivery_mark(self) -> Column:
+        # The connector delivers each offset once.
+        return F.lit(0)
+
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         # A source's topic or partition left on a record would steer where it is sent.
         sent = _in_key_order(records).drop(*ASSIGNED_BY_BROKER)

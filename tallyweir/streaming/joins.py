@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,7 +13,14 @@ from pyspark.sql.types import IntegerType, LongType
 from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import millis
 from tallyweir.operators.changelog import UPDATE_COLUMNS, newest_on, read_updates
-from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, interval_join, key_grids
+from tallyweir.operators.interval_join import (
+    GRACE,
+    WINDOW,
+    cell_grids,
+    expected_grids,
+    interval_join,
+    key_grids,
+)
 from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, decode, encode, swap
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
 from tallyweir.sources.topics import Topic
@@ -31,9 +37,7 @@ TRACED_PAIR = schema_of(
     right_log_offset=LongType(),
 )
 
-KEY_GRID = "key_hash bigint, left_lanes bigint, right_lanes bigint"
-CELL_GRID = f"{KEY_GRID}, cell bigint"
-
+GRID = "key_hash bigint, cell bigint, left_lanes bigint, right_lanes bigint"
 NO_CUTOFF = -(2**63)
 SOURCE_TIMES = ("left_sent_at", "right_sent_at")
 
@@ -62,9 +66,7 @@ class WindowJoin(StreamJob):
     busy_keys: tuple[str, ...] = fixed(default=())
 
     def writer(self) -> DataStreamWriter:
-        cutoff_ms = self._cutoff_ms()
-        by_cell = self._saved("cell_grids", CELL_GRID, self._measure_cells)
-        by_key = self._saved("key_grids", KEY_GRID, lambda: key_grids(by_cell, self.busy_keys))
+        cutoff_ms, grids = self._cutoff_ms(), self._grids()
         is_old = F.unix_millis("sent_at") < cutoff_ms
 
         def recent(topic: Topic) -> DataFrame:
@@ -75,10 +77,10 @@ class WindowJoin(StreamJob):
 
         def write(pairs: DataFrame, batch_no: int) -> None:
             if batch_no == 0 and cutoff_ms != NO_CUTOFF:
-                self.pairs.append(self.as_records(self._old_pairs(cutoff_ms, by_cell)), 0)
+                self.pairs.append(self.as_records(self._old_pairs(cutoff_ms, grids)), 0)
             fan_out(self.show, store)(pairs, batch_no)
 
-        live = self.join(recent(self.left), recent(self.right), by_key)
+        live = self.join(recent(self.left), recent(self.right), key_grids(grids))
         return live.drop(*SOURCE_TIMES).writeStream.foreachBatch(write)
 
     def result(self) -> DataFrame:
@@ -87,9 +89,13 @@ class WindowJoin(StreamJob):
 
     def join(self, left: DataFrame, right: DataFrame, grids: DataFrame) -> DataFrame:
         """The pairs of two raw inputs, batch or streaming."""
-        content = ["key", "value", "sent_at"]
-        left, right = decode(left).select(content), decode(right).select(content)
-        return interval_join(left, right, self.window, grace=self.grace, grids=grids)
+        if left.isStreaming:
+            # The mark spreads a flood of copies over lanes, and is pruned before the shuffle.
+            left = left.withColumn("delivery", self.left.delivery_mark())
+            right = right.withColumn("delivery", self.right.delivery_mark())
+        return interval_join(
+            decode(left), decode(right), self.window, grace=self.grace, grids=grids
+        ).select("key", "value", "sent_at", *SOURCE_TIMES)
 
     def as_records(self, pairs: DataFrame) -> DataFrame:
         """The raw records to publish for ``pairs``."""
@@ -113,15 +119,16 @@ class WindowJoin(StreamJob):
             cutoff_ms = min(end.ms for end in ends) - millis(self.grace + self.window)
         return int(saved.publish_text(str(cutoff_ms)))
 
-    def _measure_cells(self) -> DataFrame:
-        return cell_grids(decode(self.left.read()), decode(self.right.read()), self.window)
-
-    def _saved(self, name: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """A small table that is computed at the first start, and then kept with the state."""
-        folder = self.home / name
-        if not folder.exists():
-            folder.publish_rows(compute())
-        return self.spark.read.schema(schema).parquet(folder.path)
+    def _grids(self) -> DataFrame:
+        """How crowded cells and busy keys are divided; set at the first start."""
+        saved = self.home / "grids"
+        if not saved.exists():
+            grids = cell_grids(decode(self.left.read()), decode(self.right.read()), self.window)
+            if self.busy_keys:
+                expected = expected_grids(self.spark, self.busy_keys)
+                grids = grids.unionByName(expected, allowMissingColumns=True)
+            saved.publish_rows(grids)
+        return self.spark.read.schema(GRID).parquet(saved.path)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyweir.plans import joins, objects, records, words
@@ -14,11 +15,20 @@ from tests.odd_tables import odd_tables
 from tests.support import AS_IF_LARGE, DAY_MS, assert_rows, deliver, record, rows_of
 
 
-@pytest.fixture(params=[1, 2, None], ids=["odd", "other odd", "empty"])
+@pytest.fixture(params=["odd as if large", "odd", "empty", "sample"])
 def tables(request, spark, tmp_path):
-    made = odd_tables(request.param) if request.param else {name: [] for name in INPUT_SCHEMAS}
+    if request.param == "sample":
+        folder = request.getfixturevalue("sample_data") / "sf0.001"
+        made = {
+            name: pq.read_table(folder / f"{name}.parquet", columns=schema.names).to_pylist()
+            for name, schema in INPUT_SCHEMAS.items()
+        }
+    elif request.param == "empty":
+        made = {name: [] for name in INPUT_SCHEMAS}
+    else:
+        made = odd_tables(seed=2 if request.param == "odd" else 1)
     deliver(tmp_path, **made)
-    with default_settings(spark, AS_IF_LARGE if request.param == 1 else {}):
+    with default_settings(spark, AS_IF_LARGE if request.param == "odd as if large" else {}):
         yield made
 
 
@@ -114,7 +124,7 @@ def assert_overlap(spark, folder, tables):
     assert abs(found["both_words"] - len(left & right)) <= 0.02 * len(left | right)
 
 
-def test_distinct_estimates_on_odd_rows(spark, tmp_path, tables):
+def test_distinct_estimates(spark, tmp_path, tables):
     assert_distinct_keys(spark, tmp_path, tables)
     assert_overlap(spark, tmp_path, tables)
 
@@ -145,7 +155,7 @@ def assert_frequent_words(listed, lines):
         assert row["n_total"] == total
 
 
-def test_frequent_words_on_odd_rows(spark, tmp_path, tables):
+def test_frequent_words(spark, tmp_path, tables):
     assert_frequent_words(words.frequent_words_approx_stream(spark, tmp_path), tables["text_lines"])
 
 

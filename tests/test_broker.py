@@ -7,7 +7,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tallyweir.operators.messages import reconcile
-from tallyweir.plans import objects, records
+from tallyweir.plans import joins, objects, records
 from tallyweir.plans.operations import start_jobs
 from tallyweir.plans.places import Locations
 from tallyweir.sources import topics
@@ -17,7 +17,16 @@ from tests import stand_in_connector
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import odd_tables
 from tests.stand_in_connector import StandInConnector
-from tests.support import assert_matches_sql, assert_rows, deliver, frame, record, rows_of
+from tests.support import (
+    DAY_MS,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    deliver,
+    frame,
+    record,
+    rows_of,
+)
 
 OUTBOX = odd_tables(seed=2)["outbox"]
 
@@ -84,3 +93,12 @@ def test_a_word_count_runs_from_broker_to_broker_and_resumes(spark, tmp_path, ad
     options = json.loads((tmp_path / "options.json").read_text())
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("earliest", "500")
+
+
+def test_a_join_pairs_a_broker_topic_with_a_folder(spark, tmp_path, address):
+    backlog = [record(0, "k", "old"), record(1, "k", "new", 9 * DAY_MS)]
+    open_topic(spark, address("left")).append(frame(spark, backlog))
+    deliver(tmp_path, right_records=backlog)
+    inputs = Locations(str(tmp_path), {"left_records": address("left")})
+    pairs = joins.window_join_stream(spark, inputs)
+    assert_rows(pairs, [("old-old", "k", at(0)), ("new-new", "k", at(9 * DAY_MS))])

@@ -71,7 +71,7 @@ def test_any_window_against_brute_force(spark, window_ms, settings):
 def test_a_burst_of_identical_rows_is_joined_by_many_tasks(spark, tmp_path):
     def burst(size):
         content = {"key": F.lit("hot"), "value": F.lit("v"), "sent_at": F.lit(at(60_000))}
-        rows = spark.range(0, size, numPartitions=64).withColumns(content).drop("id")
+        rows = spark.range(0, size, numPartitions=1).withColumns(content).drop("id")
         # Stored first, because the optimizer would fold a literal key out of the join.
         rows.write.parquet(f"{tmp_path}/{size}")
         return spark.read.parquet(f"{tmp_path}/{size}")

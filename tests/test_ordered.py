@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators import ordered
 from tallyweir.operators.ordered import BLOCK_SIZE
-from tallyweir.operators.skew import LARGE_KEY_ROWS
+from tallyweir.operators.skew import LARGE_KEY_ROWS, with_ticket
 from tallyweir.session import default_settings
 from tests.support import assert_rows, bag
 
@@ -74,7 +74,7 @@ def test_only_large_keys_are_sorted(spark, rows):
 
 
 def test_identical_rows_are_numbered_and_spread_over_tasks(spark):
-    flood = spark.range(0, 40_000, numPartitions=16)
+    flood = spark.range(0, 40_000, numPartitions=1)
     flood = flood.select(F.lit("same").alias("key"), F.lit(5).alias("time"))
     with default_settings(spark, {BLOCK_SIZE.key: "100", **UNCOALESCED}):
         counted = numbered(scan_by_key_size, flood, "time")
@@ -91,6 +91,13 @@ def test_an_input_that_changes_between_evaluations_is_sorted_once(spark):
     assert_rows(counted.select("n"), [(n,) for n in range(1, 5001)])
 
 
+def test_tickets_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark, rows):
+    content = rows.select("key", "value").coalesce(1)
+    first, retry = (content.sortWithinPartitions(order) for order in ("key", F.desc("value")))
+    assert_rows(with_ticket(first, "ticket"), bag(with_ticket(retry, "ticket")))
+    assert with_ticket(first, "ticket").distinct().count() == 3000
+
+
 def test_row_numbers_have_no_gaps_between_tasks(spark):
     rows = spark.range(5000).withColumn("key", F.least(F.col("id") % 7, F.lit(2)))
     plain = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1

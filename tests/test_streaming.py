@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyweir.operators.changelog import list_count_updates
 from tallyweir.plans import changelogs, joins, records, words
 from tallyweir.plans.operations import start_jobs
+from tallyweir.session import default_settings
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.topics import FetchLimit, open_topic
 from tallyweir.streaming import progress
@@ -14,6 +15,7 @@ from tests import brute_force
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import MAX_LONG, MIN_LONG, odd_tables
 from tests.support import (
+    AS_IF_LARGE,
     DAY_MS,
     HOUR_MS,
     assert_matches_sql,
@@ -136,6 +138,16 @@ def test_a_key_named_as_busy_is_divided_and_stays_so_on_another_cluster(spark, t
     assert pairs.select("partition_no").distinct().count() > 3
 
 
+def test_a_flood_of_copies_in_a_stream_is_joined_by_many_tasks(spark, tmp_path):
+    flood = [record(0, "hot", "v", 60_000)] * 300
+    deliver(tmp_path, left_records=flood, right_records=flood)
+    with default_settings(spark, AS_IF_LARGE):
+        (job,) = start_jobs(spark, ["window_join_stream"], tmp_path, None)
+    loads = [row["count"] for row in rows_of(job.result().groupBy("partition_no").count())]
+    assert sum(loads) == 90_000
+    assert max(loads) < sum(loads) / 3
+
+
 def test_redeliveries_are_remembered_in_a_few_rows_of_state(spark, tmp_path):
     changelog = Changelog(spark, words.word_count_once_stream, tmp_path)
     edge = OFFSETS_PER_BITMAP
