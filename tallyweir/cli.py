@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", run, job).add_argument("job", choices=JOBS, metavar="JOB")
 
     command = add("start", start, job)
-    command.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
+    command.add_argument("jobs", nargs="+", type=_stream_job, metavar="JOB[:NAME]")
     command.add_argument("--every", default="30 seconds", help="how often to look for new input")
     command.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
     limit = FetchLimit()
@@ -206,6 +206,12 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, form: str, summary: s
     parser.add_argument(flag, type=pair, action="append", default=[], metavar=form, help=summary)
 
 
+def _stream_job(text: str) -> str:
+    if text.partition(":")[0] not in STREAM_JOBS:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(STREAM_JOBS)}")
+    return text
+
+
 def _parameters(job: Job) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     return {it.name: it.default for it in parameters if it.kind is it.KEYWORD_ONLY}

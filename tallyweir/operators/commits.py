@@ -40,8 +40,11 @@ def lag(log: DataFrame, commits: DataFrame, reset: Reset = "earliest") -> DataFr
     return with_records_from(starts, log, "start_offset").withColumnRenamed("n_records", "pending")
 
 
-def start_offsets(log: DataFrame, positions: DataFrame, reset: Reset = "earliest") -> DataFrame:
-    """The ``start_offset`` in every partition of the log for a group with these ``positions``."""
+def start_offsets(
+    log: DataFrame, commits: DataFrame, group: str, reset: Reset = "earliest"
+) -> DataFrame:
+    """The ``start_offset`` of one ``group`` in every partition of the log."""
+    positions = current_positions(commits.where(F.col("group_name") == group))
     starts = _with_start(extents(log).join(positions, PARTITION, "left"), reset)
     return starts.select(*PARTITION, "start_offset")
 
@@ -52,10 +55,15 @@ def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
     return each_once(placed.where(F.col("log_offset") >= F.col("start_offset")).select(log.columns))
 
 
-def advance(starts: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The positions of a group that read from ``starts`` and stored the ``delivered`` records."""
-    next_offset = F.coalesce(F.col("last_offset") + 1, "start_offset").alias("next_offset")
-    return starts.join(extents(delivered), PARTITION, "full").select(*PARTITION, next_offset)
+def advance(starts: DataFrame, delivered: DataFrame, group: str) -> DataFrame:
+    """A new commit table for a ``group`` that read from ``starts`` and stored ``delivered``."""
+    return starts.join(extents(delivered), PARTITION, "full").select(
+        F.monotonically_increasing_id().alias("commit_no"),
+        F.lit(group).alias("group_name"),
+        *PARTITION,
+        F.coalesce(F.col("last_offset") + 1, "start_offset").alias("next_offset"),
+        F.current_timestamp().alias("committed_at"),
+    )
 
 
 def rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:

@@ -1,41 +1,34 @@
 """The updates that a running word count goes through, rebuilt reproducibly from stored lines.
 
 A live stream merges updates by the accident of its batches. These operators state the order
-instead: by ``sent_at``, then left before right, then by position. Lines are put in that order
-before they are split, so the far more numerous words are shuffled only once.
+instead: by ``sent_at``, then left before right, then by position.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import interval_start
 from tallyweir.operators.counts import words_of
-from tallyweir.operators.ordered import running_sum, scan_in_blocks, with_place
+from tallyweir.operators.ordered import running_sum, scan_whole, sorting_task, with_place
 from tallyweir.operators.records import RIGHT, both_sides, position_columns
+from tallyweir.session import shuffle_partitions
 
 COMMIT_INTERVAL = timedelta(seconds=30)
 
 
 def word_updates(lines: DataFrame) -> DataFrame:
     """One row per occurrence: ``word``, its count ``n`` just after it, and the line's position."""
-    updates = scan_in_blocks(_placed_words(lines), ["word"], ["place"], n=running_sum(F.lit(1)))
-    return updates.select("word", "n", *position_columns(lines))
+    return _running_counts(lines, n=F.lit(1)).select("word", "n", *position_columns(lines))
 
 
 def shared_word_updates(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per occurrence after which both inputs have seen the word; ``n`` is the total."""
     lines = both_sides(left, right)
-    updates = scan_in_blocks(
-        _placed_words(lines),
-        ["word"],
-        ["place"],
-        n=running_sum(F.lit(1)),
-        right_n=running_sum((F.col("side") == RIGHT).cast("int")),
-    )
+    updates = _running_counts(lines, n=F.lit(1), right_n=(F.col("side") == RIGHT).cast("int"))
     shared = updates.where(F.col("right_n").between(1, F.col("n") - 1))
     return shared.select("word", "n", *position_columns(lines))
 
@@ -55,6 +48,23 @@ def merged_word_updates(lines: DataFrame, interval: timedelta = COMMIT_INTERVAL)
     )
 
 
-def _placed_words(lines: DataFrame) -> DataFrame:
+def _running_counts(lines: DataFrame, **weights: Column) -> DataFrame:
+    """Each occurrence of a ``word``, with the word's sums so far of the lines' ``weights``.
+
+    Occurrences far outnumber lines, so they are never shuffled. Each task gets an equal stretch of
+    the ordered lines, and is sent the earlier sums of its words in the form of one-word lines.
+    """
     order = ["sent_at", *position_columns(lines)]
-    return words_of(with_place(lines.select(*order, "value"), *order))
+    placed = with_place(lines.select(*order, "value"), *order)
+    placed = placed.withColumns({"task": sorting_task("place"), **weights})
+    totals = words_of(placed).groupBy("word", "task").agg(*(F.sum(it).alias(it) for it in weights))
+    earlier = {name: running_sum(name).before() for name in weights}
+    carried = scan_whole(totals, ["word"], ["task"], **earlier).dropna()
+
+    # A carried line has no place, which puts it first in its stretch.
+    stretches = placed.unionByName(
+        carried.withColumnRenamed("word", "value"), allowMissingColumns=True
+    ).repartitionById(shuffle_partitions(lines.sparkSession), "task")
+    so_far = {name: running_sum(name) for name in weights}
+    counted = scan_whole(words_of(stretches), ["word", "task"], ["place"], **so_far)
+    return counted.where(F.col("place").isNotNull())

@@ -126,6 +126,11 @@ def with_place(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return _sorted_and_counted(with_ticket(rows, "place"), [*order, "place"])
 
 
+def sorting_task(place: ColumnOrName) -> Column:
+    """The task that gave a row its ``place``. Tasks hold equal, consecutive shares of the rows."""
+    return floor_div(place, ROWS_PER_TASK).cast("int")
+
+
 def with_row_number(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
@@ -134,8 +139,7 @@ def with_row_number(
     Places within one task are consecutive, so they only need shifting. The shifts are broadcast,
     one for each task and one more for each key, so ``keys`` must take a fixed, small set of values.
     """
-    task = floor_div("place", ROWS_PER_TASK)
-    placed = _sorted_and_counted(rows, [*keys, *order]).withColumn("_task", task)
+    placed = _sorted_and_counted(rows, [*keys, *order]).withColumn("_task", sorting_task("place"))
     rows_before = F.sum("n").over(Window.partitionBy(*keys).orderBy("_task")) - F.col("n")
     shifts = (
         placed.groupBy(*keys, "_task")

@@ -22,6 +22,7 @@ from tallyweir.streaming.upserts import CountUpsert
 
 
 def changelog_upsert_job(inputs: Inputs, outputs: Outputs) -> CountUpsert:
+    """The job behind :func:`changelog_upsert_stream`."""
     return CountUpsert(
         **outputs.identity,
         changelog=inputs.topic("right_counts"),
@@ -43,6 +44,7 @@ def changelog_upsert_stream(
 
 
 def count_tables_join_job(inputs: Inputs, outputs: Outputs) -> CountTablesJoin:
+    """The job behind :func:`count_tables_join_stream`."""
     return CountTablesJoin(
         **outputs.identity,
         left=inputs.topic("left_counts"),
@@ -64,6 +66,7 @@ def count_tables_join_stream(
 
 
 def word_count_restore_job(inputs: Inputs, outputs: Outputs) -> RestoredWordCount:
+    """The job behind :func:`word_count_restore`."""
     return RestoredWordCount(
         **outputs.identity,
         earlier=inputs.topic("left_counts"),

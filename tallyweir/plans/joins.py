@@ -31,6 +31,7 @@ MOVED_RECORD = schema_of(*RAW_RECORD, source_partition=IntegerType(), source_off
 
 
 def window_join_job(inputs: Inputs, outputs: Outputs) -> WindowJoin:
+    """The job behind :func:`window_join_stream`."""
     return WindowJoin(
         **outputs.identity,
         left=inputs.topic("left_records"),
@@ -54,6 +55,7 @@ def window_join_stream(
 
 
 def window_join_once_job(inputs: Inputs, outputs: Outputs) -> TracedWindowJoin:
+    """The job behind :func:`window_join_once_stream`."""
     return TracedWindowJoin(
         **outputs.identity,
         left=inputs.topic("left_records"),
@@ -83,6 +85,7 @@ def window_join_once_stream(
 
 
 def window_join_counts_job(inputs: Inputs, outputs: Outputs) -> KeyCount:
+    """The job behind :func:`window_join_counts_stream`."""
     # A join of streams can only append and a running count only update, so they are two queries.
     join = window_join_job(inputs, outputs)
     return KeyCount(

@@ -25,6 +25,7 @@ from tallyweir.streaming.upserts import ObjectUpsert
 
 
 def normalize_json_job(inputs: Inputs, outputs: Outputs) -> NormalizeJson:
+    """The job behind :func:`normalize_json_stream`."""
     return NormalizeJson(
         **outputs.identity,
         records=inputs.topic("object_records"),
@@ -48,6 +49,7 @@ def normalize_json_stream(
 
 
 def object_upsert_job(inputs: Inputs, outputs: Outputs) -> ObjectUpsert:
+    """The job behind :func:`object_table_upsert_stream`."""
     return ObjectUpsert(
         **outputs.identity,
         changelog=inputs.topic("object_records"),

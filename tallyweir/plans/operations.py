@@ -52,12 +52,12 @@ def start_jobs(
 ) -> list[StreamJob]:
     """Run the named jobs side by side, as :func:`run_jobs` does, and return them once stopped.
 
-    ``options`` replace fields, such as ``console_rows`` or ``window``, in the jobs that have them.
+    ``JOB:NAME`` runs a job under a name of its own, and so with its own state and outputs, as for
+    a second reader group. ``options`` replace fields, such as ``console_rows`` or ``window``, in
+    the jobs that have them.
     """
-    if unknown := [name for name in names if name not in STREAM_JOBS]:
-        raise ValueError(f"no such streaming job: {', '.join(unknown)}")
     inputs, out_dir = Inputs(spark, data_dir), as_locations(spark, out_dir)
-    jobs = [STREAM_JOBS[name](inputs, Outputs(spark, out_dir, name)) for name in names]
+    jobs = [_build(name, inputs, out_dir) for name in names]
     if unused := set(options).difference(*map(_option_names, jobs)):
         raise ValueError(f"none of these jobs has the option {', '.join(sorted(unused))}")
     jobs = [_with_options(job, options) for job in jobs]
@@ -93,6 +93,13 @@ def stream_progress_report(
     return progress.batch_report(progress.read_events(jobs[0].state_dir, MONITORED_JOBS))
 
 
+def _build(name: str, inputs: Inputs, out_dir: Place) -> StreamJob:
+    kind, _, own_name = name.partition(":")
+    if kind not in STREAM_JOBS:
+        raise ValueError(f"no such streaming job: {kind}")
+    return STREAM_JOBS[kind](inputs, Outputs(inputs.spark, out_dir, own_name or kind))
+
+
 def _option_names(job: StreamJob) -> set[str]:
     inherited = _option_names(job.fed_by) if job.fed_by else set()
     return {field.name for field in fields(job)} | inherited

@@ -15,6 +15,7 @@ from tallyweir.operators.quality import resends
 from tallyweir.operators.records import as_hex
 from tallyweir.plans.places import Inputs, Outputs, Place
 from tallyweir.session import freeze
+from tallyweir.sources.schemas import GROUP_COMMIT
 from tallyweir.sources.tables import BatchLog, VersionedTable
 
 MAIN_GROUP = "main_reader"
@@ -93,22 +94,20 @@ def resume_from_commits(
 ) -> DataFrame:
     """Take over from a reader group: store what it has not read yet, then move its positions on.
 
-    The first run starts from the group's commits, and later runs from the saved ``positions``.
-    Those are derived from what is in ``delivered``, so a run that dies in between loses nothing.
-    Returns this run's records, each once, with their bytes in hex.
+    The first run starts from the group's commits, and later runs from ``positions/GROUP``, which
+    has the same columns. It is derived from what is in ``delivered/GROUP``, so a run that dies in
+    between loses nothing. Returns this run's records, each once, with their bytes in hex.
     """
     outputs = Outputs(spark, out_dir, "resume_from_commits")
-    log, committed = _log_and_commits(spark, data_dir)
-    own_commits = committed.where(F.col("group_name") == group)
-    inherited = commits.current_positions(own_commits).drop("group_name")
-    saved = VersionedTable(outputs.folder("positions") / group, inherited.schema)
+    log, inherited = _log_and_commits(spark, data_dir)
+    saved = VersionedTable(outputs.folder("positions") / group, GROUP_COMMIT)
     deliveries = BatchLog(outputs.folder("delivered") / group, log.schema)
 
     run_no = saved.next_batch_no()
-    starts = freeze(commits.start_offsets(log, saved.read() if run_no else inherited, reset))
+    starts = freeze(commits.start_offsets(log, saved.read() if run_no else inherited, group, reset))
     deliveries.append(commits.unread(log, starts), run_no)
     delivered = deliveries.read().where(F.col("batch_no") == run_no)
-    saved.replace(commits.advance(starts, delivered), run_no)
+    saved.replace(commits.advance(starts, delivered, group), run_no)
     return as_hex(delivered).select("topic", "partition_no", "log_offset", "key_hex", "value_hex")
 
 

@@ -29,6 +29,7 @@ CHECKED_TOPICS = ("text_lines", "reply_lines", "left_records", "right_records")
 
 
 def consume_messages_job(inputs: Inputs, outputs: Outputs) -> ConsumeMessages:
+    """The job behind :func:`consume_messages_stream`."""
     return ConsumeMessages(
         **outputs.identity,
         messages=inputs.topic("message_log"),
@@ -52,6 +53,7 @@ def consume_messages_stream(
 
 
 def count_by_key_job(inputs: Inputs, outputs: Outputs) -> KeyCount:
+    """The job behind :func:`count_by_key_stream`."""
     records, changelog = inputs.topic("left_records"), outputs.topic("changelog")
     return KeyCount(**outputs.identity, records=records, changelog=changelog)
 
@@ -69,6 +71,7 @@ def count_by_key_stream(
 
 
 def fan_out_job(inputs: Inputs, outputs: Outputs) -> Mirror:
+    """The job behind :func:`fan_out_stream`."""
     return Mirror(
         **outputs.identity,
         records=inputs.topic("right_records"),
@@ -91,6 +94,7 @@ def fan_out_stream(spark: SparkSession, data_dir: Place, out_dir: Place | None =
 
 
 def archive_topics_job(inputs: Inputs, outputs: Outputs) -> Archive:
+    """The job behind :func:`archive_topics_stream`."""
     topics, archive = inputs.topic("message_log"), outputs.folder("archive")
     return Archive(**outputs.identity, topics=topics, archive=archive)
 
@@ -110,6 +114,7 @@ def archive_topics_stream(
 
 
 def topic_throughput_job(inputs: Inputs, outputs: Outputs) -> Throughput:
+    """The job behind :func:`topic_throughput_stream`."""
     topics, updates = inputs.topic("message_log"), outputs.folder("updates")
     return Throughput(**outputs.identity, topics=topics, updates=updates)
 

@@ -19,6 +19,7 @@ from tallyweir.streaming.runner import catch_up
 
 
 def word_count_job(inputs: Inputs, outputs: Outputs) -> WordCount:
+    """The job behind :func:`word_count_stream`."""
     lines, changelog = inputs.topic("text_lines"), outputs.topic("changelog")
     return WordCount(**outputs.identity, lines=lines, changelog=changelog)
 
@@ -37,6 +38,7 @@ def word_count_stream(
 
 
 def word_count_once_job(inputs: Inputs, outputs: Outputs) -> WordCount:
+    """The job behind :func:`word_count_once_stream`."""
     lines, changelog = inputs.topic("text_lines"), outputs.topic("changelog")
     return WordCount(**outputs.identity, lines=lines, changelog=changelog, once=True)
 
@@ -55,6 +57,7 @@ def word_count_once_stream(
 
 
 def shared_words_job(inputs: Inputs, outputs: Outputs) -> SharedWords:
+    """The job behind :func:`shared_words_stream`."""
     return SharedWords(
         **outputs.identity,
         left=inputs.topic("text_lines"),
@@ -77,6 +80,7 @@ def shared_words_stream(
 
 
 def watch_updates_job(inputs: Inputs, outputs: Outputs) -> WatchWords:
+    """The job behind :func:`watch_updates_live`."""
     lines, transcript = inputs.topic("text_lines"), outputs.folder("transcript")
     return WatchWords(**outputs.identity, lines=lines, transcript=transcript)
 
@@ -94,6 +98,7 @@ def watch_updates_live(
 
 
 def top_words_job(inputs: Inputs, outputs: Outputs) -> TopWords:
+    """The job behind :func:`top_words_stream`."""
     lines, ranking = inputs.topic("text_lines"), outputs.folder("ranking")
     return TopWords(**outputs.identity, lines=lines, ranking=ranking)
 
@@ -111,6 +116,7 @@ def top_words_stream(
 
 
 def frequent_words_job(inputs: Inputs, outputs: Outputs) -> FrequentWords:
+    """The job behind :func:`frequent_words_approx_stream`."""
     lines, summary = inputs.topic("text_lines"), outputs.folder("summary")
     return FrequentWords(**outputs.identity, lines=lines, summary=summary)
 

@@ -66,7 +66,7 @@ class WindowJoin(StreamJob):
     busy_keys: tuple[str, ...] = fixed(default=())
 
     def writer(self) -> DataStreamWriter:
-        cutoff_ms, grids = self._cutoff_ms(), self._grids()
+        cutoff_ms, grids = self._layout()
         is_old = F.unix_millis("sent_at") < cutoff_ms
 
         def recent(topic: Topic) -> DataFrame:
@@ -106,29 +106,30 @@ class WindowJoin(StreamJob):
         pairs = self.join(self.left.read(), self.right.read(), grids)
         return pairs.where(F.unix_millis(F.least(*SOURCE_TIMES)) < cutoff_ms).drop(*SOURCE_TIMES)
 
-    def _cutoff_ms(self) -> int:
-        """The time before which a record cannot meet one still to come; set at the first start."""
-        saved = self.home / "cutoff_ms"
-        if saved.exists():
-            return int(saved.read_text())
-        backlog = both_sides(self.left.read(), self.right.read())
-        ends = backlog.groupBy("side").agg(F.max(F.unix_millis("sent_at")).alias("ms")).collect()
-        cutoff_ms = NO_CUTOFF
-        if len(ends) == len(SIDES):
-            # Like a watermark, the cutoff follows the side that is further behind.
-            cutoff_ms = min(end.ms for end in ends) - millis(self.grace + self.window)
-        return int(saved.publish_text(str(cutoff_ms)))
-
-    def _grids(self) -> DataFrame:
-        """How crowded cells and busy keys are divided; set at the first start."""
-        saved = self.home / "grids"
-        if not saved.exists():
-            grids = cell_grids(decode(self.left.read()), decode(self.right.read()), self.window)
-            if self.busy_keys:
-                expected = expected_grids(self.spark, self.busy_keys)
-                grids = grids.unionByName(expected, allowMissingColumns=True)
-            saved.publish_rows(grids)
-        return self.spark.read.schema(GRID).parquet(saved.path)
+    def _layout(self) -> tuple[int, DataFrame]:
+        """The cutoff and the grids, measured at the first start and then kept with the state."""
+        cutoff, grids = self.home / "cutoff_ms", self.home / "grids"
+        if not cutoff.exists():
+            left, right = decode(self.left.read()), decode(self.right.read())
+            grids.publish_rows(self._grids(left, right))
+            cutoff.publish_text(str(self._cutoff_ms(left, right)))
+        return int(cutoff.read_text()), self.spark.read.schema(GRID).parquet(grids.path)
+
+    def _cutoff_ms(self, left: DataFrame, right: DataFrame) -> int:
+        """The time before which a record cannot meet one that is still to come."""
+        newest = F.max(F.unix_millis("sent_at")).alias("ms")
+        ends = both_sides(left, right).groupBy("side").agg(newest).collect()
+        if len(ends) < len(SIDES):
+            return NO_CUTOFF
+        # Like a watermark, the cutoff follows the side that is further behind.
+        return min(end.ms for end in ends) - millis(self.grace + self.window)
+
+    def _grids(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        measured = cell_grids(left, right, self.window)
+        if not self.busy_keys:
+            return measured
+        expected = expected_grids(self.spark, self.busy_keys)
+        return measured.unionByName(expected, allowMissingColumns=True)
 
 
 @dataclass(frozen=True, kw_only=True)

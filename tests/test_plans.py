@@ -64,6 +64,11 @@ def test_words_are_counted_before_they_are_shuffled(spark, sample_data, plan_of)
     assert plan.index("partial_count") < plan.index("hashpartitioning(word")
 
 
+def test_a_history_splits_lines_into_words_after_its_last_shuffle(spark, sample_data, plan_of):
+    from_the_top = plan_of(words.word_count_history(spark, sample_data / "sf0.001"))
+    assert from_the_top.index("Generate") < from_the_top.index("Exchange")
+
+
 def test_the_interval_join_is_an_equi_join_on_key_and_time(spark, sample_data, plan_of):
     inputs = Inputs(spark, sample_data / "sf0.001")
     plan = plan_of(interval_join(inputs.text("left_records"), inputs.text("right_records")))

@@ -78,6 +78,21 @@ def test_unknown_names_are_refused(spark, tmp_path):
         start_jobs(spark, ["nonsense"], tmp_path, tmp_path)
 
 
+def test_reader_groups_advance_separately_under_their_own_names(spark, tmp_path):
+    def delivered_after(offset, *groups):
+        deliver(tmp_path, message_log=[record(offset, topic="t")])
+        names = [f"consume_messages_stream:{group}" for group in groups]
+        jobs = start_jobs(spark, names, tmp_path, tmp_path / "out")
+        return [job.result().select("batch_no", "log_offset") for job in jobs]
+
+    delivered_after(7, "billing")
+    billing, audit = delivered_after(8, "billing", "audit")
+    assert_rows(billing, [(0, 7), (1, 8)])
+    assert_rows(audit, [(0, 7), (0, 8)])
+    with pytest.raises(JobConflict, match="different job"):
+        start_jobs(spark, ["archive_topics_stream:billing"], tmp_path, tmp_path / "out")
+
+
 def test_options_reach_the_jobs_that_have_them(spark, tmp_path):
     left, right = [record(0, "k", "a")], [record(0, "k", "b", 45_000)]
     deliver(tmp_path, left_records=left, right_records=right)

@@ -198,6 +198,18 @@ def test_a_takeover_survives_a_crash_before_the_positions_move(spark, tmp_path,
     assert [delivered() for _ in range(3)] == [[2, 5], [6], []]
 
 
+def test_after_a_takeover_the_saved_positions_show_no_lag(spark, tmp_path):
+    tables = odd_tables(seed=2)
+    deliver(tmp_path, **tables)
+    assert not readers.resume_from_commits(spark, tmp_path, tmp_path / "out").isEmpty()
+    positions = f"{tmp_path}/out/resume_from_commits/positions/main_reader"
+    afterwards = Locations(str(tmp_path), {"group_commits": positions})
+    partitions = {(row["topic"], row["partition_no"]) for row in tables["message_log"]}
+    lag = readers.consumer_lag(spark, afterwards)
+    assert_rows(lag.select("was_reset", "pending"), [(False, 0)] * len(partitions))
+    assert readers.resume_from_commits(spark, afterwards).isEmpty()
+
+
 def test_a_group_that_resets_to_latest_gets_only_what_comes_afterwards(spark, tmp_path):
     def delivered_after(*offsets):
         deliver(tmp_path, message_log=[record(offset, topic="t") for offset in offsets])
