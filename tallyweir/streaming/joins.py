@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tallyweir.operators.interval_join import (
 )
 from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, decode, encode, swap
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
-from tallyweir.sources.topics import Topic
+from tallyweir.sources.topics import FolderTopic, Topic
 from tallyweir.streaming.counts import ChangelogJob
 from tallyweir.streaming.job import StreamJob, fan_out, fixed, sink, source
 from tallyweir.streaming.redelivery import thin_out_copies
@@ -48,8 +49,8 @@ class WindowJoin(StreamJob):
 
     Nothing present at the first start is late, so the first batch takes the whole backlog. Only its
     last ``grace`` can still meet a new record, and only that enters the join's state. The pairs of
-    older records come from the batch form of the same join, and are stored first, unprinted. State
-    is therefore about one ``grace`` of traffic, however long the backlog.
+    older records come from the batch form of the same join, and are stored first. State is
+    therefore about one ``grace`` of traffic, however long the backlog.
 
     Keys that are crowded in the backlog stay divided among tasks. That layout is part of the state,
     so keys that will be crowded only later have to be named in ``busy_keys`` from the start.
@@ -57,6 +58,7 @@ class WindowJoin(StreamJob):
 
     # A cut by size would move the watermark past records that are in time but not yet fetched.
     takes_whole_backlog = True
+    swaps: ClassVar[bool] = True
 
     left: Topic = source()
     right: Topic = source()
@@ -73,11 +75,11 @@ class WindowJoin(StreamJob):
             return self.read(topic, F.count_if(is_old).alias("too_old")).where(~is_old)
 
         def store(pairs: DataFrame, batch_no: int) -> None:
-            self.pairs.append(self.as_records(pairs), batch_no + 1)
+            self.pairs.append(encode(self._turned(pairs)), batch_no + 1)
 
         def write(pairs: DataFrame, batch_no: int) -> None:
             if batch_no == 0 and cutoff_ms != NO_CUTOFF:
-                self.pairs.append(self.as_records(self._old_pairs(cutoff_ms, grids)), 0)
+                self._backfill(cutoff_ms, grids)
             fan_out(self.show, store)(pairs, batch_no)
 
         live = self.join(recent(self.left), recent(self.right), key_grids(grids))
@@ -97,14 +99,20 @@ class WindowJoin(StreamJob):
             decode(left), decode(right), self.window, grace=self.grace, grids=grids
         ).select("key", "value", "sent_at", *SOURCE_TIMES)
 
-    def as_records(self, pairs: DataFrame) -> DataFrame:
-        """The raw records to publish for ``pairs``."""
-        return encode(swap(pairs))
-
-    def _old_pairs(self, cutoff_ms: int, grids: DataFrame) -> DataFrame:
-        """The pairs that hold a record from before the cutoff, which the stream never forms."""
-        pairs = self.join(self.left.read(), self.right.read(), grids)
-        return pairs.where(F.unix_millis(F.least(*SOURCE_TIMES)) < cutoff_ms).drop(*SOURCE_TIMES)
+    def _turned(self, pairs: DataFrame) -> DataFrame:
+        """From the printed form of pairs to the published one, or back."""
+        return swap(pairs) if self.swaps else pairs
+
+    def _backfill(self, cutoff_ms: int, grids: DataFrame) -> None:
+        """Publish the pairs with a record from before the cutoff, which the stream never forms."""
+        in_reach = F.col("sent_at") < F.timestamp_millis(F.lit(cutoff_ms + millis(self.window)))
+        left, right = self.left.read().where(in_reach), self.right.read().where(in_reach)
+        pairs = self.join(left, right, grids)
+        old = pairs.where(F.unix_millis(F.least(*SOURCE_TIMES)) < cutoff_ms).drop(*SOURCE_TIMES)
+        self.pairs.append(encode(self._turned(old)), 0)
+        # A backlog is too large to cache for printing, and only a folder is cheap to read back.
+        if isinstance(self.pairs, FolderTopic):
+            self.show(self._turned(self.result()).select(old.columns), 0)
 
     def _layout(self) -> tuple[int, DataFrame]:
         """The cutoff and the grids, measured at the first start and then kept with the state."""
@@ -139,6 +147,8 @@ class TracedWindowJoin(WindowJoin):
     ``pairs`` has the ``TRACED_PAIR`` schema, and key and value are not swapped.
     """
 
+    swaps = False
+
     def join(self, left: DataFrame, right: DataFrame, grids: DataFrame) -> DataFrame:
         if left.isStreaming:
             left, right = thin_out_copies(left), thin_out_copies(right)
@@ -146,9 +156,6 @@ class TracedWindowJoin(WindowJoin):
             decode(left), decode(right), self.window, once=True, grace=self.grace, grids=grids
         )
 
-    def as_records(self, pairs: DataFrame) -> DataFrame:
-        return encode(pairs)
-
 
 @dataclass(frozen=True, kw_only=True)
 class CountTablesJoin(ChangelogJob):

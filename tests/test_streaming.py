@@ -110,6 +110,23 @@ def test_only_the_last_day_of_a_backlog_enters_state(spark, tmp_path, job):
     assert progress.batch_report(events).agg(F.max("state_rows")).first()[0] < 25
 
 
+@pytest.mark.parametrize("job", [joins.window_join_stream, joins.window_join_once_stream])
+def test_pairs_across_the_end_of_the_backlog_are_published_once(spark, tmp_path, job):
+    edge = 9 * DAY_MS - 30_000
+    times = [*(edge + ms for ms in (-30_000, -0.001, 0, 29_999.999, 30_000)), 10 * DAY_MS]
+    backlog = [record(offset, "k", str(offset), ms) for offset, ms in enumerate(times)]
+    deliver(tmp_path, left_records=backlog, right_records=backlog)
+    assert_matches_sql(job(spark, tmp_path), tmp_path, EXPECTED_SQL[job])
+
+
+def test_old_and_recent_pairs_are_both_printed_before_the_swap(spark, tmp_path, capsys):
+    backlog = [record(0, "k", "old"), record(1, "k", "new", 9 * DAY_MS)]
+    deliver(tmp_path, left_records=backlog, right_records=backlog)
+    joins.window_join_stream(spark, tmp_path)
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert printed.count("|k|old-old|") == printed.count("|k|new-new|") == 1
+
+
 def test_a_record_older_than_the_whole_state_is_reported_as_late(spark, tmp_path):
     backlog = [record(0, "k", "old"), record(1, "k", "new", 9 * DAY_MS)]
     deliver(tmp_path, left_records=backlog, right_records=backlog)
