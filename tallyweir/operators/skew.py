@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyweir.session import Setting, freeze, shuffle_partitions
 
@@ -47,7 +47,7 @@ def with_ticket(rows: DataFrame, name: str) -> DataFrame:
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a flat ``table`` that is usually, but not provably, small.
+    """Join ``rows`` to a ``table`` that is usually, but not provably, small.
 
     Spark would shuffle all of ``rows`` before it learned the size of a computed table, so the table
     is measured here and broadcast if it fits. Otherwise the join shuffles, with each large key
@@ -66,8 +66,21 @@ def lookup_join(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    width = F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
+    width = sum(_width(table[field.name], field.dataType) for field in table.schema)
     return table.agg(F.sum(width)).first()[0] or 0
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """At least the bytes that ``value`` takes in a row."""
+    fixed = F.lit(BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, fixed, lambda n, item: n + _width(item, kind.elementType))
+        return F.coalesce(items, fixed)
+    if isinstance(kind, MapType):
+        keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _width(F.map_values(value), ArrayType(kind.valueType))
+    return fixed
