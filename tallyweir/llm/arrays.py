@@ -95,12 +95,22 @@ def merge_spans(
     return starts[opens], ends[np.roll(opens, -1)]
 
 
+def lists(sizes: np.ndarray, items: np.ndarray | pa.Array) -> pa.Array:
+    """``items`` cut into a column of lists with these sizes."""
+    return pa.ListArray.from_arrays(offsets(sizes).astype(np.int32), items)
+
+
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return lists(np.full(*matrix.shape), matrix.ravel())
+
+
 def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Deal ordered spans to the texts between ``bounds``, each counted from its text's start."""
     firsts = np.searchsorted(starts, bounds)
     origin = np.repeat(bounds[:-1], np.diff(firsts))
     spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-    return pa.ListArray.from_arrays(firsts.astype(np.int32), spans)
+    return lists(np.diff(firsts), spans)
 
 
 class Texts(NamedTuple):

@@ -77,7 +77,7 @@ class Answers(NamedTuple):
 
 
 class Blocks:
-    """The ``doc_id`` and ``text`` of ``docs`` in blocks, with the ``carry`` columns in ``carried``."""
+    """The ``doc_id`` and ``text`` of ``docs`` in blocks; ``carried`` has the ``carry`` columns."""
 
     def __init__(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> None:
         spark = docs.sparkSession

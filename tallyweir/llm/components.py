@@ -39,7 +39,8 @@ def _shorten(edges: DataFrame) -> DataFrame:
     least = freeze(edges.groupBy("member").agg(F.min("component").alias("least")))
     near, far = F.col("near"), F.coalesce("far", "component")
     lower = F.least(near, far).alias("component")
-    moved = F.array(F.struct("member", lower), F.struct(F.greatest(near, far).alias("member"), lower))
+    higher = F.greatest(near, far).alias("member")
+    moved = F.array(F.struct("member", lower), F.struct(higher, lower))
     return (
         edges.join(least.toDF("member", "near"), "member")
         .join(least.toDF("component", "far"), "component", "left")

@@ -133,7 +133,7 @@ class _SelfJoin:
             )
         )
         linkable = self.sets.where(F.col("digest").isNotNull())
-        self.copied = freeze(
+        copied = freeze(
             linkable.groupBy("digest")
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
@@ -141,7 +141,7 @@ class _SelfJoin:
         )
         self.copies = freeze(
             linkable.select("digest", "doc_id")
-            .join(self.copied, "digest")
+            .join(copied, "digest")
             .where(F.col("doc_id") != F.col("first_id"))
             .drop("digest")
         )
@@ -217,16 +217,13 @@ class _SelfJoin:
         probes = postings.withColumn("outsider", F.explode(sought)).withColumn(
             "lane", F.pmod(F.xxhash64("doc_id"), "lanes")
         )
-        index = (
-            postings.where(self._is_enough(F.col("rest"), other_size="size"))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-            .select(
-                "rank",
-                "lane",
-                is_outsider.alias("outsider"),
-                F.col("doc_id").alias("other_id"),
-                *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "group", "bitmap")),
-            )
+        compared = ("size", "rest", "group", "bitmap")
+        index = postings.where(self._is_enough(F.col("rest"), other_size="size")).select(
+            "rank",
+            F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
+            is_outsider.alias("outsider"),
+            F.col("doc_id").alias("other_id"),
+            *(F.col(name).alias(f"other_{name}") for name in compared),
         )
         return probes.join(index, ["rank", "outsider", "lane"]).where(
             (F.col("group") != F.col("other_group"))
@@ -261,10 +258,6 @@ def _log_frequency(cell: np.ndarray, _: np.ndarray, docs: np.ndarray) -> np.ndar
     return np.ceil(np.log2(np.bincount(cell, docs)))[cell]
 
 
-def _lists(sizes: np.ndarray, items: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(arrays.offsets(sizes).astype(np.int32), items)
-
-
 class _ShingleSets:
     """The distinct shingles of each document in one block."""
 
@@ -312,15 +305,16 @@ class _ShingleSets:
         docs, ranks = docs[is_shared], ranks[is_shared]
         ranks = ranks[np.lexsort((ranks, docs))]
         cuts = arrays.run_starts(docs << 8 | ranks >> FRAGMENT_BITS)
-        segments = _lists(np.diff(cuts, append=len(ranks)), ranks)
+        segments = arrays.lists(np.diff(cuts, append=len(ranks)), ranks)
+        in_prefix = arrays.ranges(arrays.offsets(shared)[:-1], prefix)
         return pa.table(
             {
                 "doc_id": self.doc_ids,
                 "size": size,
                 "shared": shared,
                 "digest": pa.array(digests, pa.binary()),
-                "bitmap": _lists(np.full(total, BITMAP_WORDS), bitmaps),
-                "prefix": _lists(prefix, ranks[arrays.ranges(arrays.offsets(shared)[:-1], prefix)]),
-                "segments": _lists(np.bincount(docs[cuts], minlength=total), segments),
+                "bitmap": arrays.row_lists(bitmaps),
+                "prefix": arrays.lists(prefix, ranks[in_prefix]),
+                "segments": arrays.lists(np.bincount(docs[cuts], minlength=total), segments),
             }
         )

@@ -6,12 +6,27 @@ digests, which are small enough to keep and to compare between runs.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.llm import toxicity
+from tallyweir.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from tallyweir.llm.chat_format import rotate_perspectives
+from tallyweir.llm.decontamination import find_leaks
+from tallyweir.llm.embedding_dedup import embedding_groups
 from tallyweir.llm.jaccard_join import jaccard_groups
+from tallyweir.llm.language_id import fit_languages, identify_language
+from tallyweir.llm.license_scan import find_licenses
 from tallyweir.llm.repeated_bytes import remove_repeated_bytes
 from tallyweir.llm.repeated_passages import remove_repeated_passages
+from tallyweir.llm.training import is_held_out
+from tallyweir.llm.udfs import batch_udf
+from tallyweir.sources.files import ClusterPath
+
+SMALL_BYTES_PER_CORE = 8 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +34,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and text of all documents. A table too small to occupy every core is spread out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cores = spark.sparkContext.defaultParallelism
+    size = (ClusterPath(spark, data_dir) / "documents.parquet").size()
+    return docs.repartition(cores, "doc_id") if size < cores * SMALL_BYTES_PER_CORE else docs
+
+
+def token_round_trip(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with ``n_tokens``, the digests of its ids and their decoding, and the ids."""
+    ranks = load_ranks()
+    ids_digest = batch_udf(docs.sparkSession, _sha256_of_ids, "string")
+    return decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def _sha256_of_ids(lists: pa.Array) -> pa.Array:
+    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+
+def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the 50k byte-level vocabulary, and decode it again."""
+    return token_round_trip(read_texts(spark, data_dir)).drop("token_ids")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 5-word shingles are at least 80% alike."""
     return jaccard_groups(read_table(spark, data_dir, "documents"))
@@ -33,6 +79,54 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each document the licences whose notices it holds, by name and comma-separated."""
+    docs = read_texts(spark, data_dir)
+    found = find_licenses(docs).groupBy("doc_id")
+    found = found.agg(
+        F.count("*").alias("n_licenses"),
+        F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses"),
+        F.max("containment").alias("containment"),
+    )
+    nothing = {"n_licenses": 0, "licenses": "", "containment": 0.0}
+    return docs.select("doc_id").join(found, "doc_id", "left").fillna(nothing)
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation from each participant's side, with the spans to train on."""
+    examples = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    trained = F.aggregate("mask_spans", F.lit(0).cast("long"), lambda n, it: n + it.end - it.start)
+    return examples.withColumns({"n_trained_chars": trained, "mask_spans": F.to_json("mask_spans")})
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it leaks benchmark items, how many, and how much of them."""
+    docs = read_texts(spark, data_dir)
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).where("is_leak")
+    found = leaks.groupBy("doc_id").agg(
+        F.lit(True).alias("contaminated"),
+        F.count("*").alias("n_leaks"),
+        F.sum("n_tokens").alias("n_leaked_tokens"),
+        F.sum("n_changed_slots").alias("n_changed_slots"),
+        F.min("item_id").alias("first_item_id"),
+    )
+    nothing = {"contaminated": False, "n_leaks": 0, "n_leaked_tokens": 0, "n_changed_slots": 0}
+    return docs.select("doc_id").join(found, "doc_id", "left").fillna(nothing)
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict those of all."""
+    model = fit_languages(read_table(spark, data_dir, "documents").where(~is_held_out()))
+    return identify_language(read_texts(spark, data_dir), model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.93, and keep one of each."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each document loses when 50-byte strings of earlier documents are cut."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -43,3 +137,20 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the labels of the documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document."""
+    scored = toxicity.score_toxicity(read_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )

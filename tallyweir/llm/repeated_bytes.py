@@ -39,6 +39,7 @@ UNIQUE, CROWDED = 0, 1
 
 PIECE = "shard bigint, block int, start bigint, end bigint, doc_id bigint, piece binary"
 CUT = "block int, start bigint, end bigint"
+RESULT = f"kept binary, n_bytes bigint, n_removed bigint, removed_spans {SPANS}"
 
 
 def remove_repeated_bytes(
@@ -72,8 +73,7 @@ def remove_repeated_bytes(
         .groupBy("shard")
         .applyInArrow(lambda pieces: _find_cuts(pieces, min_bytes), CUT)
     )
-    schema = blocks.carrying(f"kept binary, n_bytes bigint, n_removed bigint, removed_spans {SPANS}")
-    return blocks.map_with(cuts, _apply_cuts, schema).select("carried.*", *added)
+    return blocks.map_with(cuts, _apply_cuts, blocks.carrying(RESULT)).select("carried.*", *added)
 
 
 def _choose_shard(

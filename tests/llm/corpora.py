@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "ONE",
     " one  two\n",
     "Über ÜBER über",
-    "no break here\x1c\x85",
+    "no\u00a0break\u2003here\x1c\x85",
     "\x00" * 70,
     "\x00" * 55 + "x",
     "😀 é 漢字 " * 30,
@@ -26,6 +26,11 @@ def prose(rng: random.Random, words: int, vocabulary: int = 400) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(words)]
 
 
+def spelled(rng: random.Random, words: int) -> list[str]:
+    """Like :func:`prose`, in letters only."""
+    return [word.translate(str.maketrans("0123456789", "bcdfgjkmpq")) for word in prose(rng, words)]
+
+
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     """A copy with some words replaced, added or dropped."""
     words = list(words)
