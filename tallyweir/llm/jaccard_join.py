@@ -313,7 +313,7 @@ class _ShingleSets:
                 "size": size,
                 "shared": shared,
                 "digest": pa.array(digests, pa.binary()),
-                "bitmap": arrays.row_lists(bitmaps),
+                "bitmap": arrays.row_lists(bitmaps.reshape(total, BITMAP_WORDS)),
                 "prefix": arrays.lists(prefix, ranks[in_prefix]),
                 "segments": arrays.lists(np.bincount(docs[cuts], minlength=total), segments),
             }
