@@ -28,14 +28,14 @@ from tallyweir.sources.schemas import MESSAGE_RECORD, OUTBOX_ROW
 from tallyweir.sources.tables import superseded_parts
 from tallyweir.sources.topics import FetchLimit, open_topic
 from tallyweir.streaming import progress
-from tallyweir.streaming.job import CONSOLE_WIDTH
+from tallyweir.streaming.console import PREVIEW_WIDTH, print_rows
 
+PREVIEW_ROWS = 20
 CODECS = {"text": TEXT, "long": LONG, "json": OBJECT, "bytes": BYTES}
 
 DURATION_OPTIONS = ("window", "grace", "interval")
 NUMBER_OPTIONS = ("partitions", "size", "factor")
 TEXT_OPTIONS = ("group", "reset")
-LIST_OPTIONS = ("busy_keys",)
 DURATION = re.compile(r"(\d+)(ms|s|m|h|d)")
 UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -102,7 +102,9 @@ def messages(arguments: Arguments) -> None:
     if arguments.publish:
         outbox = spark.read.schema(OUTBOX_ROW).parquet(arguments.publish)
         records.publish_outbox(outbox, topic, arguments.partitions)
-    if arguments.read:
+    if arguments.read and arguments.rows is None:
+        print_rows(records.read_back(topic), topic.name)
+    elif arguments.read:
         _show(records.read_back(topic), arguments)
 
 
@@ -142,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default what Spark is configured with")
     _add_pairs(session, "--conf", "KEY=VALUE", "a Spark setting")
-    session.add_argument("--rows", type=int, default=20, help="rows to print per result or batch")
+    session.add_argument("--rows", type=int, help="preview so many rows of a result or a batch")
 
     job = argparse.ArgumentParser(add_help=False, parents=[session])
     job.add_argument("--data", required=True, help="folder that holds each input as NAME.parquet")
@@ -231,8 +233,6 @@ def _option_value(name: str, text: str) -> timedelta | int | str:
         if not text.isdecimal() or int(text) == 0:
             raise SystemExit(f"{name} takes a whole number above 0")
         return int(text)
-    if name in LIST_OPTIONS:
-        return tuple(text.split(","))
     if name not in TEXT_OPTIONS:
         raise SystemExit(f"no job has the parameter {name}")
     return text
@@ -250,7 +250,7 @@ def _locations(arguments: Arguments) -> tuple[Locations, Locations]:
 
 
 def _show(result: DataFrame, arguments: Arguments) -> None:
-    result.show(arguments.rows, truncate=CONSOLE_WIDTH)
+    result.show(PREVIEW_ROWS if arguments.rows is None else arguments.rows, truncate=PREVIEW_WIDTH)
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from tallyweir.functions.columns import ColumnOrName, as_column
 LONG_BYTES = 8
 
 
-class Codec(NamedTuple):
+@dataclass(frozen=True)
+class Codec:
     """How one type is written as bytes. ``decode`` gives null for bytes that it cannot read."""
 
     encode: Callable[[ColumnOrName], Column]

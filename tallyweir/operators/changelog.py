@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import cut_to_millis, utc_day
+from tallyweir.functions.routing import hashed_partition
 from tallyweir.functions.wire import LONG, TEXT, Codec
-from tallyweir.operators.ordered import Scan, by_key_size, last_seen, running_max, running_sum
+from tallyweir.operators.ordered import (
+    Scan,
+    by_key_size,
+    last_seen,
+    running_max,
+    running_sum,
+    with_row_number,
+)
 from tallyweir.operators.records import (
     LEFT,
     RIGHT,
@@ -23,6 +31,7 @@ from tallyweir.operators.records import (
     decode,
     each_once,
     encode,
+    old_and_new,
     partition_columns,
     position_columns,
 )
@@ -50,14 +59,11 @@ def read_updates(raw: DataFrame, codec: Codec = LONG) -> DataFrame:
     return usable.drop("record_key", "record_value", "reason")
 
 
-def count_changelog(counts: DataFrame, key: str = "word") -> DataFrame:
+def count_changelog(counts: DataFrame, key: str = "word", codec: Codec = LONG) -> DataFrame:
     """Rows of a text ``key`` and ``n`` as raw changelog records, stamped with the present time."""
-    updates = counts.select(
-        F.col(key).alias("key"),
-        F.col("n").alias("value"),
-        cut_to_millis(F.current_timestamp()).alias("sent_at"),
-    )
-    return encode(updates, value=LONG)
+    updates = counts.withColumnsRenamed({key: "key", "n": "value"})
+    updates = updates.withColumn("sent_at", cut_to_millis(F.current_timestamp()))
+    return encode(updates, value=codec)
 
 
 def list_count_updates(raw: DataFrame) -> DataFrame:
@@ -173,9 +179,9 @@ def versions(updates: DataFrame) -> DataFrame:
     )
 
 
-def newest_on(side: str, *extra: Column) -> Column:
+def newest_on(side: str, among: Column | bool = True) -> Column:
     """The aggregate that finds the last update of one ``side``, as a struct with its ``value``."""
-    return F.max(F.when(F.col("side") == side, F.struct(*LOG_ORDER, "value", *extra)))
+    return F.max(F.when((F.col("side") == side) & among, F.struct(*LOG_ORDER, "value")))
 
 
 def join_tables(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add) -> DataFrame:
@@ -193,6 +199,44 @@ def join_tables(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add
     )
 
 
+def join_changes(old: DataFrame, new: DataFrame, joiner: Joiner = wrapping_add) -> DataFrame:
+    """Each ``key`` whose joined ``value`` the ``new`` updates change; null if it is withdrawn.
+
+    Both inputs are updates with a ``side``. ``old`` needs only the keys that ``new`` has.
+    """
+
+    def joined(among: Column | bool) -> Column:
+        left, right = (newest_on(side, among)["value"] for side in SIDES)
+        return F.when(left.isNotNull() & right.isNotNull(), joiner(left, right))
+
+    return (
+        old_and_new(old, new)
+        .groupBy("key")
+        .agg(joined(F.col("is_old")).alias("before"), joined(True).alias("value"))
+        .where(~F.col("value").eqNullSafe(F.col("before")))
+        .drop("before")
+    )
+
+
+def corrections(raw: DataFrame, counts: DataFrame) -> DataFrame:
+    """The records that bring a raw count changelog to the ``word`` and ``n`` of ``counts``.
+
+    Each names the ``stored_n`` that it replaces. Its offset lies above all of the changelog's, in
+    the partition of its word's last record, so that it wins for any reader.
+    """
+    last_offset, last_partition = raw.agg(F.max("log_offset"), F.max("partition_no")).first()
+    stored = newest(read_updates(raw).select(*UPDATE_COLUMNS)).toDF("word", "stored_n", *LOG_ORDER)
+    by_word = hashed_partition("word", "word", max(last_partition or 0, 0) + 1)
+    wrong = (
+        stored.join(counts, "word", "full")
+        .where(~F.col("n").eqNullSafe(F.col("stored_n")))
+        .withColumn("partition_no", F.coalesce("partition_no", by_word))
+    )
+    numbered = with_row_number(wrong, "log_offset", ["partition_no"], ["word"])
+    offset = F.col("log_offset") + (last_offset or 0) + 1
+    return count_changelog(numbered.withColumn("log_offset", offset))
+
+
 def join_history(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add) -> DataFrame:
     """Every update that the join of two changing tables goes through.
 

@@ -55,17 +55,59 @@ def unread(log: DataFrame, starts: DataFrame) -> DataFrame:
     return each_once(placed.where(F.col("log_offset") >= F.col("start_offset")).select(log.columns))
 
 
-def advance(starts: DataFrame, delivered: DataFrame, group: str) -> DataFrame:
-    """A new commit table for a ``group`` that read from ``starts`` and stored ``delivered``."""
-    return starts.join(extents(delivered), PARTITION, "full").select(
-        F.monotonically_increasing_id().alias("commit_no"),
+def end_offsets(log: DataFrame) -> DataFrame:
+    """The ``next_offset`` in each partition for a reader that has read all of ``log``."""
+    return extents(log).select(*PARTITION, (F.col("last_offset") + 1).alias("next_offset"))
+
+
+def furthest(positions: DataFrame) -> DataFrame:
+    """The greatest ``next_offset`` of each partition."""
+    return positions.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
+
+
+def beyond(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows from their partition's ``next_offset`` on, and all rows of a partition without."""
+    placed = lookup_join(log, positions.select(*PARTITION, "next_offset"), PARTITION, "left")
+    is_unread = F.coalesce(F.col("log_offset") >= F.col("next_offset"), F.lit(True))
+    return placed.where(is_unread).select(log.columns)
+
+
+def backlog(log: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """One group's ``next_offset``, the ``end_offset`` and its ``pending`` records, by partition.
+
+    Unlike :func:`lag`, this covers the topics in which the group has yet to commit.
+    """
+    positions = current_positions(commits.where(F.col("group_name") == group))
+    starts = _with_start(extents(log).join(positions, PARTITION, "left"), "earliest")
+    return with_records_from(starts, log, "start_offset").select(
+        *PARTITION,
+        F.when(~F.col("was_reset"), F.col("start_offset")).alias("next_offset"),
+        "end_offset",
+        F.col("n_records").alias("pending"),
+    )
+
+
+def as_commits(positions: DataFrame, group: str, first_no: int) -> DataFrame:
+    """A commit for each partition's ``next_offset``, numbered without gaps from ``first_no``."""
+    # This is one row per partition of a topic, however many records there are.
+    return positions.repartition(1).select(
+        (F.monotonically_increasing_id() + first_no).alias("commit_no"),
         F.lit(group).alias("group_name"),
         *PARTITION,
-        F.coalesce(F.col("last_offset") + 1, "start_offset").alias("next_offset"),
+        "next_offset",
         F.current_timestamp().alias("committed_at"),
     )
 
 
+def advance(starts: DataFrame, delivered: DataFrame, group: str, earlier: DataFrame) -> DataFrame:
+    """The commits of a ``group`` that read from ``starts`` and stored ``delivered``.
+
+    They are numbered above the ``earlier`` commits, so they win if added to that table.
+    """
+    positions = furthest(end_offsets(delivered).union(starts.select(*PARTITION, "start_offset")))
+    return as_commits(positions, group, (earlier.agg(F.max("commit_no")).first()[0] or 0) + 1)
+
+
 def rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
     """The commits that moved a group backwards, with the ``n_replayed`` records in between."""
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import wrapping_sum
 from tallyweir.functions.words import split_words
-from tallyweir.operators.records import LEFT, RIGHT, both_sides, drop_incomplete, flat_map_values
+from tallyweir.operators.records import (
+    LEFT,
+    RIGHT,
+    both_sides,
+    drop_incomplete,
+    flat_map_values,
+    old_and_new,
+)
 
 
 def count_by_key(records: DataFrame) -> DataFrame:
@@ -33,6 +40,13 @@ def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(wrapping_sum("n").alias("n"))
 
 
+def updated_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The new total ``n`` of each ``word`` in ``added``. A word may have many ``stored`` rows."""
+    totals = old_and_new(stored, added).groupBy("word")
+    totals = totals.agg(F.sum("n").alias("n"), F.bool_and("is_old").alias("is_old"))
+    return totals.where(~F.col("is_old")).drop("is_old")
+
+
 def count_words_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """``word``, ``left_n``, ``right_n`` and their sum ``n``, for each word in either input.
 

@@ -1,4 +1,4 @@
-"""The inner join of two keyed inputs on equal keys and nearby times, in batch or on streams.
+"""The inner join of two keyed inputs on equal keys and nearby times.
 
 Joining on the key and testing times afterwards compares all records of a key with each other. Time
 is therefore cut into cells that become part of the join key: a left record lies in one cell, and a
@@ -12,23 +12,16 @@ meets in exactly one tile.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.clock import millis
-from tallyweir.operators.records import (
-    LEFT,
-    RIGHT,
-    both_sides,
-    drop_incomplete,
-    each_once,
-    position_columns,
-)
-from tallyweir.operators.skew import with_ticket
+from tallyweir.operators.records import LEFT, RIGHT, both_sides, drop_incomplete
+from tallyweir.operators.skew import lookup_join, sift, with_ticket
 from tallyweir.session import Setting, freeze, shuffle_partitions
 
 WINDOW = timedelta(seconds=30)
@@ -38,7 +31,6 @@ WINDOWS_PER_CELL = 4
 PAIRS_PER_TILE = Setting("spark.tallyweir.pairsPerTile", 1_000_000)
 SAMPLES_PER_LANE = 10
 TILES_PER_TASK = 4
-MAX_GRIDS = 100_000
 
 
 def hyphenate(left: Column, right: Column) -> Column:
@@ -52,27 +44,24 @@ def interval_join(
     window: timedelta = WINDOW,
     joiner: Callable[[Column, Column], Column] = hyphenate,
     *,
-    once: bool = False,
-    grace: timedelta = GRACE,
     grids: DataFrame | None = None,
 ) -> DataFrame:
     """Pair the records with equal keys whose times, in milliseconds, differ by at most ``window``.
 
     Each pair gives ``key``, the joined ``value`` and the later time as ``sent_at``, followed by the
     inputs' other columns with ``left_`` and ``right_`` before their names. Null keys and null
-    values never pair. Redelivered rows pair again unless ``once`` is set.
+    values never pair, and redelivered rows pair again.
 
-    Streams accept records up to ``grace`` late, and release them once window and grace have passed.
-    ``grids`` says which cells to divide: a batch measures its own, and a stream can be given
-    :func:`key_grids`, which must then stay the same for as long as its state does.
+    ``grids`` says which cells to divide, by default the :func:`cell_grids` of these inputs. For
+    streams, see :class:`tallyweir.streaming.joins.WindowJoin`.
     """
-    if grids is None and not left.isStreaming:
+    if grids is None:
         grids = freeze(cell_grids(left, right, window))
-    is_tiled = grids is not None and not grids.isEmpty()
+    is_tiled = not grids.isEmpty()
     on = ["key", "cell", "left_lane", "right_lane"] if is_tiled else ["key", "cell"]
 
     def prepare(records: DataFrame, side: str) -> DataFrame:
-        placed = _in_cells(_pairable(records, once, grace), side, window)
+        placed = _in_cells(drop_incomplete(records), side, window)
         if is_tiled:
             placed = _in_lanes(placed, side, grids)
         own = [name for name in placed.columns if name not in on]
@@ -80,15 +69,7 @@ def interval_join(
 
     left_ms, right_ms = F.col("left_ms"), F.col("right_ms")
     pairs = prepare(left, LEFT).join(prepare(right, RIGHT), on)
-    # This is "gap <= reach". Given an inequality, a stream warns that it finds no watermark in it.
-    gap, reach = F.abs(left_ms - right_ms), F.lit(millis(window))
-    pairs = pairs.where(F.greatest(gap, reach) == reach)
-    if pairs.isStreaming:
-        # Spark derives from this range when a waiting record can no longer find a partner.
-        pairs = pairs.where(
-            F.col("right_clock").between(F.col("left_clock") - window, F.col("left_clock") + window)
-        )
-    return pairs.select(
+    return pairs.where(F.abs(left_ms - right_ms) <= millis(window)).select(
         "key",
         joiner(F.col("left_value"), F.col("right_value")).alias("value"),
         F.timestamp_millis(F.greatest(left_ms, right_ms)).alias("sent_at"),
@@ -101,8 +82,7 @@ def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
     """The cells too crowded for one task: ``key_hash``, ``cell``, ``left_lanes``, ``right_lanes``.
 
     Grids decide only how the work is spread, never which pairs there are, so sizes are estimated
-    from a sample. The result is at most ``MAX_GRIDS`` rows of four numbers, and so safe to
-    broadcast. Any further cells are lighter than these, and are joined in full, undivided.
+    from a sample.
     """
     spark = left.sparkSession
     pairs_per_tile = PAIRS_PER_TILE.get(spark)
@@ -126,8 +106,6 @@ def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
         .groupBy(F.xxhash64("key").alias("key_hash"), "cell")
         .agg(estimate(LEFT).alias("left_n"), estimate(RIGHT).alias("right_n"))
         .where(needed > 1)
-        .orderBy(needed.desc())
-        .limit(MAX_GRIDS)
         .select(
             "key_hash",
             "cell",
@@ -137,30 +115,13 @@ def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) ->
     )
 
 
-def expected_grids(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-    """Grids, with a tile for every task, for keys that will be crowded in cells still to come."""
-    lanes = F.lit(math.ceil(math.sqrt(shuffle_partitions(spark)))).cast("long")
-    return spark.createDataFrame([(key,) for key in keys], "key string").select(
-        F.xxhash64("key").alias("key_hash"), lanes.alias("left_lanes"), lanes.alias("right_lanes")
-    )
-
-
-def key_grids(grids: DataFrame) -> DataFrame:
-    """Give all cells of a key, future ones too, the largest of its grids."""
-    tiles = (F.col("left_lanes") * F.col("right_lanes")).alias("tiles")
-    largest = F.max(F.struct(tiles, "left_lanes", "right_lanes")).alias("largest")
-    return grids.groupBy("key_hash").agg(largest).select("key_hash", "largest.*").drop("tiles")
+def in_reach(records: DataFrame, others: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """The ``records`` in the cells that ``others`` touch, and a few more, found without a shuffle.
 
-
-def _pairable(records: DataFrame, once: bool, grace: timedelta) -> DataFrame:
-    records = drop_incomplete(records)
-    if not records.isStreaming:
-        return each_once(records) if once else records
-    # A watermark starts at the epoch, and would take any record up to then for late.
-    clock = F.timestamp_millis(F.greatest(F.unix_millis("sent_at"), F.lit(1)))
-    delay = f"{millis(grace)} milliseconds"
-    timed = records.withColumn("clock", clock).withWatermark("clock", delay)
-    return timed.dropDuplicates([*position_columns(records), "clock"]) if once else timed
+    Joining a few records with very many then moves only those that they may pair with.
+    """
+    touched = _in_cells(others.select("key", "sent_at"), RIGHT, window)
+    return sift(_in_cells(records, LEFT, window), touched, ["key", "cell"]).select(records.columns)
 
 
 def _in_cells(records: DataFrame, side: str, window: timedelta) -> DataFrame:
@@ -175,25 +136,14 @@ def _in_cells(records: DataFrame, side: str, window: timedelta) -> DataFrame:
 def _in_lanes(records: DataFrame, side: str, grids: DataFrame) -> DataFrame:
     """Put each record in one lane of its own side, and copy it to all lanes of the other."""
     other = RIGHT if side == LEFT else LEFT
-    if records.isStreaming:
-        # A restart may cut a replayed batch into other tasks, so only the record itself can decide.
-        ticketed = records.withColumn("ticket", F.xxhash64(*records.columns))
-    else:
-        ticketed = with_ticket(records, "ticket")
+    ticketed = with_ticket(records, "ticket").withColumn("key_hash", F.xxhash64("key"))
     own_lanes = F.coalesce(f"{side}_lanes", F.lit(1))
     other_lanes = F.coalesce(f"{other}_lanes", F.lit(1))
-    grid_key = [name for name in ("key_hash", "cell") if name in grids.columns]
-    tiled = (
-        ticketed.withColumn("key_hash", F.xxhash64("key"))
-        .join(F.broadcast(grids), grid_key, "left")
-        .select(
-            *records.columns,
-            F.pmod("ticket", own_lanes).alias(f"{side}_lane"),
-            F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"{other}_lane"),
-        )
+    tiled = lookup_join(ticketed, grids, ["key_hash", "cell"], "left").select(
+        *records.columns,
+        F.pmod("ticket", own_lanes).alias(f"{side}_lane"),
+        F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"{other}_lane"),
     )
-    if records.isStreaming:
-        return tiled
     # Tiles are small to read and large to join, so they must be neither coalesced nor broadcast.
     tasks = shuffle_partitions(records.sparkSession)
     return tiled.repartition(tasks, "key", "cell", "left_lane", "right_lane").hint("merge")

@@ -16,7 +16,8 @@ from tallyweir.functions.clock import HOUR, interval_no, millis
 from tallyweir.operators.interval_join import GRACE
 from tallyweir.operators.ordered import running_max, scan_in_blocks
 from tallyweir.operators.records import each_once, partition_columns, position_columns
-from tallyweir.operators.skew import lookup_join
+from tallyweir.operators.skew import lookup_join, slot_of
+from tallyweir.session import freeze
 
 PER_MILLE = (500, 900, 950, 990, 999)
 QUANTILE_ACCURACY = 10_000
@@ -38,11 +39,22 @@ def later_than(records: DataFrame, grace: timedelta = GRACE) -> DataFrame:
 
 
 def split_late(records: DataFrame, grace: timedelta = GRACE) -> tuple[DataFrame, DataFrame]:
-    """Split into the rows that are in time, and those later than ``grace`` with ``late_ms``."""
-    late = later_than(records, grace).drop("sent_at")
-    marked = lookup_join(records, late, position_columns(records), "left")
+    """Split into the rows that are in time, and those later than ``grace`` with ``late_ms``.
+
+    Lateness is worked out once, from positions and times alone. A late record lies far behind the
+    bulk of those sent in its hour, so the first late offset of each partition and hour clears
+    nearly all records as they are read. Only the rest are looked up by position.
+    """
+    late = freeze(later_than(records, grace))
+    slot = slot_of(*partition_columns(records), interval_no("sent_at", HOUR)).alias("_slot")
+    firsts = freeze(late.groupBy(slot).agg(F.min("log_offset").alias("_first_late")))
+    placed = records.select("*", slot).join(F.broadcast(firsts), "_slot", "left")
+    is_suspect = F.coalesce(F.col("log_offset") >= F.col("_first_late"), F.lit(False))
+    cleared = placed.where(~is_suspect).select(records.columns)
+    suspects = placed.where(is_suspect).select(records.columns)
+    marked = freeze(lookup_join(suspects, late.drop("sent_at"), position_columns(records), "left"))
     is_late = F.col("late_ms").isNotNull()
-    return marked.where(~is_late).drop("late_ms"), marked.where(is_late)
+    return cleared.unionByName(marked.where(~is_late).drop("late_ms")), marked.where(is_late)
 
 
 def lateness_quantiles(records: DataFrame, per_mille: Sequence[int] = PER_MILLE) -> DataFrame:

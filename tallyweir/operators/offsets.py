@@ -14,6 +14,7 @@ from tallyweir.functions.clock import utc_day
 from tallyweir.functions.columns import ColumnOrName
 from tallyweir.operators.ordered import last_seen, running_max, running_sum, scan_in_blocks
 from tallyweir.operators.records import partition_columns
+from tallyweir.operators.skew import lookup_join
 from tallyweir.session import freeze
 
 MASK_BITS = 64
@@ -32,6 +33,14 @@ def offset_masks(log: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def outside_masks(log: DataFrame, masks: DataFrame) -> DataFrame:
+    """The rows of ``log`` whose offsets are not in ``masks``, which has one row per ``mask_no``."""
+    placed = log.withColumn("mask_no", _mask_no("log_offset"))
+    masked = lookup_join(placed, masks, [*partition_columns(log), "mask_no"], "left")
+    own_bit = F.coalesce("mask", F.lit(0)).bitwiseAND(_shifted(1, "log_offset"))
+    return masked.where(own_bit == 0).select(log.columns)
+
+
 def extents(log: DataFrame) -> DataFrame:
     """Each partition's ``first_offset`` and ``last_offset``."""
     return log.groupBy(*partition_columns(log)).agg(

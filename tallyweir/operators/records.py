@@ -72,6 +72,16 @@ def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumn("side", F.lit(LEFT)).unionByName(right.withColumn("side", F.lit(RIGHT)))
 
 
+def one_side(records: DataFrame, side: str) -> DataFrame:
+    """One of the two inputs of :func:`both_sides`."""
+    return records.where(F.col("side") == side).drop("side")
+
+
+def old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of a stream's state and of its batch, told apart by ``is_old``."""
+    return new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
+
+
 def flat_map_values(records: DataFrame, values: Column, index: str | None = None) -> DataFrame:
     """Turn each record into one record per element of the array ``values``.
 

@@ -74,6 +74,12 @@ def assign_positions(
     return with_row_number(placed, "log_offset", ["partition_no"], order)
 
 
+def place_in_targets(routed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give routed records their ``target_partition`` as partition, and offsets in ``order``."""
+    placed = routed.withColumn("partition_no", F.col("target_partition"))
+    return with_row_number(placed, "log_offset", ["partition_no"], order)
+
+
 def repartition_by_key(raw: DataFrame, partitions: int) -> DataFrame:
     """Move each record once to the partition of its text key, keeping the order of its offsets.
 

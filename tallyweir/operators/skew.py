@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tallyweir.functions.columns import ColumnOrName
 from tallyweir.session import Setting, freeze, shuffle_partitions
 
 LARGE_KEY_ROWS = Setting("spark.tallyweir.largeKeyRows", 20_000)
@@ -16,6 +17,9 @@ SAMPLES_PER_LARGE_KEY = 200
 MAX_BROADCAST_BYTES = Setting("spark.tallyweir.maxBroadcastBytes", 64 * 2**20)
 BYTES_PER_FIELD = 16
 
+# A table keyed by a slot has at most this many rows, so with two numbers it fits any broadcast.
+SLOTS = 2**20
+
 
 def large_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold more than one task's share of ``rows``; None if none does.
@@ -65,6 +69,25 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def slot_of(*keys: ColumnOrName) -> Column:
+    """One of ``SLOTS`` numbers, the same for equal keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and some others, without shuffling ``rows``.
+
+    The keys set bits in a map of fixed size, which is broadcast. Beyond some millions of keys it
+    lets more and more through, and the exact join that must follow does the work.
+    """
+    slot = slot_of(*on).alias("_slot")
+    place = F.pmod(F.hash(*on), F.lit(64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bits = wanted.groupBy(slot).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", slot).join(F.broadcast(bits), "_slot")
+    return marked.where(F.getbit("_bits", place) == 1).select(rows.columns)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     width = sum(_width(table[field.name], field.dataType) for field in table.schema)
     return table.agg(F.sum(width)).first()[0] or 0

@@ -53,6 +53,7 @@ SUBJECTS: dict[str, list[Job]] = {
         changelogs.changelog_upsert_stream,
         changelogs.count_tables_join_stream,
         changelogs.word_count_restore,
+        changelogs.repair_count_changelog,
         changelogs.consume_count_changelog,
         changelogs.changelog_snapshot,
         changelogs.changelog_daily_states,
@@ -76,6 +77,7 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "Plain records": [
         records.consume_messages_stream,
+        records.consume_from_latest,
         records.count_by_key_stream,
         records.fan_out_stream,
         records.archive_topics_stream,
@@ -99,9 +101,11 @@ SUBJECTS: dict[str, list[Job]] = {
         readers.commit_rewinds,
         readers.commit_delay,
         readers.resume_from_commits,
+        readers.reader_positions_stream,
     ],
     "Operations": [
         operations.run_and_restart_jobs,
+        operations.run_joins_with_joiner,
         operations.stream_progress_report,
     ],
 }

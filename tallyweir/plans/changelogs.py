@@ -9,17 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from tallyweir.functions.wire import LONG
 from tallyweir.operators import changelog
 from tallyweir.operators.changelog import as_counts
-from tallyweir.operators.records import as_hex, each_once, set_aside
+from tallyweir.operators.counts import count_words
+from tallyweir.operators.records import as_hex, decode, each_once, set_aside
 from tallyweir.plans.places import Inputs, Outputs, Place
-from tallyweir.sources.schemas import RAW_RECORD, with_reason
+from tallyweir.sources.schemas import RAW_RECORD, schema_of, with_reason
 from tallyweir.streaming.counts import RestoredWordCount
 from tallyweir.streaming.joins import CountTablesJoin
 from tallyweir.streaming.runner import catch_up
 from tallyweir.streaming.upserts import CountUpsert
 
+CORRECTION = schema_of(*RAW_RECORD, stored_n=LongType())
+
 
 def changelog_upsert_job(inputs: Inputs, outputs: Outputs) -> CountUpsert:
     """The job behind :func:`changelog_upsert_stream`."""
@@ -65,6 +70,22 @@ def count_tables_join_stream(
     return catch_up(count_tables_join_job(Inputs(spark, data_dir), outputs))
 
 
+def repair_count_changelog(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Recount a text topic, and publish just the updates that make its count changelog right.
+
+    Use this after redeliveries or lost state. Each record of ``text_lines`` counts once, and
+    ``left_counts`` is left as it is. Replaces the topic ``corrections``, whose positions follow the
+    changelog's, and returns each wrong ``word`` with its ``stored_n`` and true ``n``; null is none.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "repair_count_changelog")
+    recount = count_words(each_once(inputs.text("text_lines").drop("key", "sent_at")))
+    corrections = changelog.corrections(inputs.read("left_counts"), recount)
+    published = outputs.publish("corrections", corrections, CORRECTION)
+    return as_counts(decode(published, value=LONG)).select("word", "stored_n", "n")
+
+
 def word_count_restore_job(inputs: Inputs, outputs: Outputs) -> RestoredWordCount:
     """The job behind :func:`word_count_restore`."""
     return RestoredWordCount(

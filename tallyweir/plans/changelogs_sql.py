@@ -34,6 +34,13 @@ SELECT word, {wrapped("coalesce(saved.n, 0)::HUGEINT + coalesce(fresh.n, 0)")} A
 FROM {_current("left_counts")} saved FULL JOIN {word_counts("text_lines")} fresh USING (word)
 """
 
+COUNT_CORRECTIONS = f"""
+SELECT word, saved.n AS stored_n, fresh.n
+FROM {_current("left_counts")} saved
+FULL JOIN {word_counts("(SELECT DISTINCT * FROM text_lines)")} fresh USING (word)
+WHERE saved.n IS DISTINCT FROM fresh.n
+"""
+
 DAILY_STATES = f"""
 WITH updates AS (SELECT *, {day("sent_at")} AS sent_day FROM {_updates("left_counts")}),
 states AS (

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from tallyweir.operators import join_profile, lateness, routing, sketches
 from tallyweir.operators.counts import words_of
-from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, interval_join
+from tallyweir.operators.interval_join import GRACE, WINDOW, cell_grids, in_reach, interval_join
 from tallyweir.operators.records import LEFT, RIGHT, both_sides, decode, encode, map_records, swap
 from tallyweir.plans.places import Inputs, Outputs, Place
 from tallyweir.session import freeze
@@ -37,6 +37,7 @@ def window_join_job(inputs: Inputs, outputs: Outputs) -> WindowJoin:
         left=inputs.topic("left_records"),
         right=inputs.topic("right_records"),
         pairs=outputs.topic("pairs"),
+        late=outputs.folder("late"),
     )
 
 
@@ -46,9 +47,9 @@ def window_join_stream(
     """Pair two keyed topics within 30 seconds, and publish the pairs with key and value swapped.
 
     A record waits for partners that arrive up to 24 hours late, and nothing present at the first
-    start is late. Pairs are printed, then swapped and appended to the topic ``pairs``. Returns that
-    topic: both values with a hyphen between as ``out_key``, the shared key as ``out_value``, and
-    the later time as ``paired_at``.
+    start is late. Later records are stored in ``late``. Pairs are printed, and appended swapped to
+    the topic ``pairs``. Returns that topic: both values with a hyphen between as ``out_key``, the
+    shared key as ``out_value``, and the later time as ``paired_at``.
     """
     outputs = Outputs(spark, out_dir, "window_join_stream")
     return _as_output(catch_up(window_join_job(Inputs(spark, data_dir), outputs)))
@@ -61,6 +62,7 @@ def window_join_once_job(inputs: Inputs, outputs: Outputs) -> TracedWindowJoin:
         left=inputs.topic("left_records"),
         right=inputs.topic("right_records"),
         pairs=outputs.topic("pairs", TRACED_PAIR),
+        late=outputs.folder("late"),
     )
 
 
@@ -159,15 +161,17 @@ def window_join_late_pairs(
     """Publish just the pairs that a 24-hour grace period loses, to complete the join's output.
 
     These are the pairs with at least one late record. Together with the on-time replay they make up
-    the full backfill, with none twice. Replaces the topic ``pairs`` and returns it.
+    the full backfill, with none twice. Only records in reach of a late one are shuffled with their
+    values. Replaces the topic ``pairs`` and returns it.
     """
     raw = _raw_sides(spark, data_dir)
     on_time, late = lateness.split_late(raw, grace)
-    grids = freeze(cell_grids(_side(raw, LEFT), _side(raw, RIGHT), window))
-    late_left = interval_join(_side(late, LEFT), _side(raw, RIGHT), window, grids=grids)
-    late_right = interval_join(_side(on_time, LEFT), _side(late, RIGHT), window, grids=grids)
-    outputs = Outputs(spark, out_dir, "window_join_late_pairs")
-    return _publish(outputs, late_left.unionByName(late_right))
+    late_left, late_right = _side(late, LEFT), _side(late, RIGHT)
+    any_right = in_reach(_side(raw, RIGHT), late_left, window)
+    on_time_left = in_reach(_side(on_time, LEFT), late_right, window)
+    pairs = interval_join(late_left, any_right, window)
+    pairs = pairs.unionByName(interval_join(on_time_left, late_right, window))
+    return _publish(Outputs(spark, out_dir, "window_join_late_pairs"), pairs)
 
 
 def window_join_unmatched(

@@ -31,6 +31,11 @@ SELECT l.value || '-' || r.value AS out_key, join_key AS out_value,
 FROM pairs
 """
 
+PAIRED_VALUES = f"""
+WITH {_pairs()}
+SELECT join_key, l.value AS left_value, r.value AS right_value FROM pairs
+"""
+
 ON_TIME_SWAPPED_PAIRS = f"{SWAPPED_PAIRS} WHERE greatest(l.late_ms, r.late_ms) <= 86400000"
 
 LATE_SWAPPED_PAIRS = f"{SWAPPED_PAIRS} WHERE greatest(l.late_ms, r.late_ms) > 86400000"

@@ -164,7 +164,9 @@ def route_by_key(
     raw = Inputs(spark, data_dir).read("object_records")
     accepted, refused = routing.split_routed(routing.route(raw, "record_key", partitions))
     quarantined = outputs.store("quarantine", each_once(refused))
-    written = outputs.publish("routed", each_once(accepted), routed(RAW_RECORD))
+    # Unlike repartitioning, rebalancing splits a crowded partition over several tasks.
+    by_folder = each_once(accepted).hint("rebalance", "target_partition")
+    written = outputs.publish("routed", by_folder, routed(RAW_RECORD))
     return (
         written.withColumn("outcome", F.lit("routed"))
         .unionByName(quarantined, allowMissingColumns=True)
@@ -181,14 +183,15 @@ def publish_routed_objects(
 ) -> DataFrame:
     """Publish the outbox's objects as JSON, each to the partition that its integer key selects.
 
-    Replaces the topic ``records``, and ``quarantine`` with the rows whose key selects none. Returns
-    the topic's ``message_id``, ``long_key``, ``target_partition`` and ``json_text``.
+    Offsets rise with ``message_id``, so a key's last record is its latest object. Replaces the
+    topic ``records``, and ``quarantine`` with the rows whose key selects none. Returns the topic's
+    ``message_id``, ``long_key``, ``target_partition`` and ``json_text``.
     """
     outputs = Outputs(spark, out_dir, "publish_routed_objects")
     outbox = Inputs(spark, data_dir).read("outbox")
     accepted, refused = routing.split_routed(routing.route(outbox, "long_key", partitions))
     outputs.store("quarantine", refused.withColumnRenamed("outcome", "reason"))
-    raw = encode_messages(accepted, "payload", OBJECT)
+    raw = routing.place_in_targets(encode_messages(accepted, "payload", OBJECT), ["message_id"])
     return outputs.publish("records", raw, routed(MESSAGE_RECORD)).select(
         "message_id",
         LONG.decode("record_key").alias("long_key"),

@@ -7,8 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyweir.functions.wire import TEXT
 from tallyweir.plans import changelogs, joins, objects, records, words
 from tallyweir.plans.places import Inputs, Outputs, Place, as_locations
 from tallyweir.streaming import progress
@@ -31,6 +33,7 @@ STREAM_JOBS: dict[str, Callable[[Inputs, Outputs], StreamJob]] = {
     "normalize_json_stream": objects.normalize_json_job,
     "object_table_upsert_stream": objects.object_upsert_job,
     "consume_messages_stream": records.consume_messages_job,
+    "consume_from_latest": records.consume_from_latest_job,
     "count_by_key_stream": records.count_by_key_job,
     "fan_out_stream": records.fan_out_job,
     "archive_topics_stream": records.archive_topics_job,
@@ -39,6 +42,7 @@ STREAM_JOBS: dict[str, Callable[[Inputs, Outputs], StreamJob]] = {
 
 MAIN_JOBS = ("word_count_stream", "window_join_stream", "shared_words_stream")
 MONITORED_JOBS = ("word_count_stream", "window_join_stream")
+BOTH_VALUES = "struct<left_value: string, right_value: string>"
 
 
 def start_jobs(
@@ -93,6 +97,29 @@ def stream_progress_report(
     return progress.batch_report(progress.read_events(jobs[0].state_dir, MONITORED_JOBS))
 
 
+def run_joins_with_joiner(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Run the window join and the table join with a joiner that keeps both values apart.
+
+    A hyphen or a sum loses what each side gave, so here the published value is a JSON object of
+    both. Pass your own ``joiner`` to :func:`start_jobs` in the same way. Returns the results of the
+    jobs ``window`` and ``table``: ``job_name``, ``join_key``, ``left_value`` and ``right_value``.
+    """
+
+    def side_by_side(left: Column, right: Column) -> Column:
+        return F.to_json(F.struct(left.alias("left"), right.alias("right")).cast(BOTH_VALUES))
+
+    def read_back(job: StreamJob, key: str, value: str) -> DataFrame:
+        both = F.inline(F.array(F.from_json(value, BOTH_VALUES)))
+        names = F.lit(job.name).alias("job_name"), F.col(key).alias("join_key")
+        return job.result().select(*names, both)
+
+    names = ["window_join_stream:window", "count_tables_join_stream:table"]
+    window, table = start_jobs(spark, names, data_dir, out_dir, joiner=side_by_side, codec=TEXT)
+    return read_back(window, "value", "key").union(read_back(table, "word", "n"))
+
+
 def _build(name: str, inputs: Inputs, out_dir: Place) -> StreamJob:
     kind, _, own_name = name.partition(":")
     if kind not in STREAM_JOBS:

@@ -1,4 +1,12 @@
-"""The input that restarted streaming jobs must account for, in DuckDB SQL."""
+"""The results of running several streaming jobs together, in DuckDB SQL."""
+
+from tallyweir.plans.changelogs_sql import JOINED_COUNTS
+from tallyweir.plans.joins_sql import PAIRED_VALUES
+
+VALUES_OF_BOTH_JOINS = f"""
+SELECT 'window' AS job_name, * FROM ({PAIRED_VALUES})
+UNION ALL SELECT 'table', word, left_n::VARCHAR, right_n::VARCHAR FROM ({JOINED_COUNTS})
+"""
 
 ROWS_READ_BY_RUN = """
 WITH sizes AS (

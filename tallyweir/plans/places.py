@@ -26,6 +26,7 @@ INPUT_SCHEMAS = {
     "right_counts": schemas.RAW_RECORD,
     "object_records": schemas.RAW_RECORD,
     "message_log": schemas.MULTI_TOPIC_RECORD,
+    "later_messages": schemas.MULTI_TOPIC_RECORD,
     "group_commits": schemas.GROUP_COMMIT,
     "outbox": schemas.OUTBOX_ROW,
     "documents": schemas.DOCUMENT,
@@ -61,8 +62,11 @@ class Inputs:
         self._locations = as_locations(spark, data_dir)
 
     def topic(self, name: str) -> Topic:
+        """An input, checked so that a wrong table is refused and not read as rows of nulls."""
         address = self._locations.address(name, ".parquet")
-        return open_topic(self.spark, address, INPUT_SCHEMAS[name], name)
+        topic = open_topic(self.spark, address, INPUT_SCHEMAS[name], name)
+        topic.check_schema()
+        return topic
 
     def read(self, name: str) -> DataFrame:
         """All rows of an input, with its declared schema."""

@@ -6,19 +6,26 @@ whether the group starts at the ``earliest`` record or, with ``latest``, at the
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyweir.operators import commits, offsets
 from tallyweir.operators.commits import Reset
 from tallyweir.operators.quality import resends
 from tallyweir.operators.records import as_hex
 from tallyweir.plans.places import Inputs, Outputs, Place
+from tallyweir.plans.records import consume_messages_job
 from tallyweir.session import freeze
-from tallyweir.sources.schemas import GROUP_COMMIT
+from tallyweir.sources.schemas import GROUP_COMMIT, MULTI_TOPIC_RECORD, schema_of
 from tallyweir.sources.tables import BatchLog, VersionedTable
+from tallyweir.streaming.consumers import NEXT_OFFSET
+from tallyweir.streaming.runner import run_jobs
 
 MAIN_GROUP = "main_reader"
+STAGE_REPORT = schema_of(*NEXT_OFFSET, end_offset=LongType(), pending=LongType())
 
 
 def delivery_report(spark: SparkSession, data_dir: Place) -> DataFrame:
@@ -107,10 +114,40 @@ def resume_from_commits(
     starts = freeze(commits.start_offsets(log, saved.read() if run_no else inherited, group, reset))
     deliveries.append(commits.unread(log, starts), run_no)
     delivered = deliveries.read().where(F.col("batch_no") == run_no)
-    saved.replace(commits.advance(starts, delivered, group), run_no)
+    earlier = inherited.unionByName(saved.read())
+    saved.replace(commits.advance(starts, delivered, group, earlier), run_no)
     return as_hex(delivered).select("topic", "partition_no", "log_offset", "key_hex", "value_hex")
 
 
+def reader_positions_stream(
+    spark: SparkSession, data_dir: Place, out_dir: Place | None = None
+) -> DataFrame:
+    """Follow a reader group's lag from outside while it reads, stands still and catches up.
+
+    This is the drill for lag monitoring. ``message_log`` is published to the topic ``log`` and read
+    by a new group (stage 1), ``later_messages`` follows while the group is stopped (2), and the
+    group restarts (3). Each stage is reported from the log and the published ``commits`` alone.
+    Returns, per ``stage_no`` and partition, ``next_offset``, ``end_offset`` and ``pending``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "reader_positions_stream")
+    log = outputs.topic("log", MULTI_TOPIC_RECORD)
+    reader = replace(consume_messages_job(inputs, outputs), messages=log, console_rows=0)
+    reports = BatchLog(outputs.folder("stages"), STAGE_REPORT)
+
+    def report(stage_no: int) -> None:
+        reports.append(commits.backlog(log.read(), reader.committed(), reader.name), stage_no)
+
+    log.append(inputs.read("message_log"), 0)
+    run_jobs([reader])
+    report(1)
+    log.append(inputs.read("later_messages"), 1)
+    report(2)
+    run_jobs([reader])
+    report(3)
+    stage_no = F.col("batch_no").cast("int").alias("stage_no")
+    return reports.read().select(stage_no, *STAGE_REPORT.names)
+
+
 def _log_and_commits(spark: SparkSession, data_dir: Place) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.read("message_log"), inputs.read("group_commits")

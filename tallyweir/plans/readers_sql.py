@@ -94,3 +94,18 @@ SELECT group_name, topic, {day("sent_at")} AS sent_day, count(*) AS n_records,
        avg(delay) AS mean_delay_ms, max(delay) AS max_delay_ms
 FROM delays GROUP BY group_name, topic, sent_day
 """
+
+LAG_BY_STAGE = """
+WITH staged AS (
+    SELECT unnest([1, 2, 3]) AS stage_no, true AS is_read, topic, partition_no, log_offset
+    FROM message_log
+    UNION ALL
+    SELECT unnest([2, 3]), unnest([false, true]), topic, partition_no, log_offset
+    FROM later_messages),
+placed AS (
+    SELECT *, max(log_offset) FILTER (is_read) OVER stage + 1 AS next_offset
+    FROM staged WINDOW stage AS (PARTITION BY stage_no, topic, partition_no))
+SELECT stage_no, topic, partition_no, next_offset, max(log_offset) + 1 AS end_offset,
+       count(DISTINCT log_offset) FILTER (coalesce(log_offset >= next_offset, true)) AS pending
+FROM placed GROUP BY ALL
+"""

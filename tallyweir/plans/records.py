@@ -6,6 +6,7 @@ and ill-formed UTF-8 becomes U+FFFD.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ def consume_messages_job(inputs: Inputs, outputs: Outputs) -> ConsumeMessages:
         messages=inputs.topic("message_log"),
         delivered=outputs.folder("delivered"),
         quarantine=outputs.topic("quarantine", with_reason(MULTI_TOPIC_RECORD)),
+        commits=outputs.folder("commits"),
     )
 
 
@@ -45,6 +47,7 @@ def consume_messages_stream(
 
     Reads ``message_log`` from its earliest record, in fetches of limited size. Messages are stored
     in ``delivered`` and printed, and those with a key of the wrong length go to ``quarantine``.
+    The group's positions go to ``commits``, which ``consumer_lag`` can read as ``group_commits``.
     Returns everything delivered so far: the position, ``long_key`` and ``body``.
     """
     outputs = Outputs(spark, out_dir, "consume_messages_stream")
@@ -52,6 +55,29 @@ def consume_messages_stream(
     return delivered.select("topic", "partition_no", "log_offset", "long_key", "body")
 
 
+def consume_from_latest_job(inputs: Inputs, outputs: Outputs) -> ConsumeMessages:
+    """The job behind :func:`consume_from_latest`."""
+    job = consume_messages_job(inputs, outputs)
+    return replace(job, start_after=job.messages, messages=inputs.topic("later_messages"))
+
+
+def consume_from_latest(
+    spark: SparkSession,
+    data_dir: Place,
+    out_dir: Place | None = None,
+    *,
+    group: str = "consume_from_latest",
+) -> DataFrame:
+    """Start a reader group at the end of each partition, and deliver only later records.
+
+    The first start saves the ends of ``message_log``, and no restart moves them. Records of
+    ``later_messages`` past those ends, or in new partitions, are handled as by
+    :func:`consume_messages_stream`. Both inputs may be one topic. Returns everything delivered.
+    """
+    job = consume_from_latest_job(Inputs(spark, data_dir), Outputs(spark, out_dir, group))
+    return catch_up(job).select("topic", "partition_no", "log_offset", "long_key", "body")
+
+
 def count_by_key_job(inputs: Inputs, outputs: Outputs) -> KeyCount:
     """The job behind :func:`count_by_key_stream`."""
     records, changelog = inputs.topic("left_records"), outputs.topic("changelog")
@@ -195,9 +221,8 @@ def ingest_records(spark: SparkSession, data_dir: Place, out_dir: Place | None =
     had to be ``repaired``.
     """
     outputs = Outputs(spark, out_dir, "ingest_records")
-    log = Inputs(spark, data_dir).topic("message_log")
-    log.check_schema()
-    readable, rejected = messages.split_messages(each_once(log.read()))
+    log = Inputs(spark, data_dir).read("message_log")
+    readable, rejected = messages.split_messages(each_once(log))
     outputs.store("quarantine", rejected)
     columns = ["topic", "partition_no", "log_offset", "sent_at", "long_key", "body", "repaired"]
     return outputs.store("messages", readable.select(columns))

@@ -2,11 +2,13 @@
 
 from tallyweir.plans.shared_sql import at_ms, day, intervals, long, ms, text
 
-_READABLE_MESSAGES = f"""(
-    SELECT topic, partition_no, log_offset, sent_at,
-           {long("record_key")} AS long_key, {text("record_value")} AS body,
-           record_value IS NOT NULL AND try(decode(record_value)) IS NULL AS repaired
-    FROM message_log WHERE coalesce(octet_length(record_key), 8) = 8)"""
+
+def _readable(table: str) -> str:
+    return f"""(
+        SELECT topic, partition_no, log_offset, sent_at,
+               {long("record_key")} AS long_key, {text("record_value")} AS body,
+               record_value IS NOT NULL AND try(decode(record_value)) IS NULL AS repaired
+        FROM {table} WHERE coalesce(octet_length(record_key), 8) = 8)"""
 
 
 def _random_word(length: int, seed: int) -> str:
@@ -26,9 +28,17 @@ FROM {table}
 """
 
 
-TYPED_MESSAGES = f"SELECT DISTINCT * FROM {_READABLE_MESSAGES}"
+TYPED_MESSAGES = f"SELECT DISTINCT * FROM {_readable('message_log')}"
+
+DELIVERED_MESSAGES = f"SELECT * EXCLUDE (sent_at, repaired) FROM {_readable('message_log')}"
 
-DELIVERED_MESSAGES = f"SELECT * EXCLUDE (sent_at, repaired) FROM {_READABLE_MESSAGES}"
+MESSAGES_PAST_THE_END = f"""
+SELECT * EXCLUDE (sent_at, repaired) FROM {_readable("later_messages")} later
+WHERE NOT EXISTS (
+    SELECT 1 FROM message_log earlier
+    WHERE earlier.topic = later.topic AND earlier.partition_no = later.partition_no
+      AND earlier.log_offset >= later.log_offset)
+"""
 
 OUTBOX_BYTES = f"""
 SELECT message_id, lpad(hex(long_key), 16, '0') AS key_hex, hex(encode(body)) AS value_hex,

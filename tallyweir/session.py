@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -82,14 +83,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder that is
+    removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyweir-")
+        scratch = tempfile.TemporaryDirectory(prefix="tallyweir-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        folder = scratch.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -86,6 +86,11 @@ class ClusterPath:
         self._adopt(draft)
         return True
 
+    def move_to(self, target: ClusterPath) -> None:
+        """Make this finished folder appear, whole, at a ``target`` that does not exist yet."""
+        self._file_system.mkdirs(target.parent._hadoop_path)
+        target._adopt(self)
+
     def _draft(self) -> ClusterPath:
         return self.parent / f"_draft-{uuid.uuid4().hex}"
 
@@ -102,3 +107,21 @@ class ClusterPath:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolders:
+    """Publishes folders, and can take back those, and only those, that it has published itself."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, ClusterPath] = {}
+
+    def __len__(self) -> int:
+        return len(self._made)
+
+    def publish(self, folder: ClusterPath, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if folder.publish_rows(rows, partition_by):
+            self._made[folder.name] = folder
+
+    def withdraw(self, name: str) -> None:
+        if folder := self._made.pop(name, None):
+            folder._file_system.delete(folder._hadoop_path, True)

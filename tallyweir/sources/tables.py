@@ -2,21 +2,29 @@
 
 Every write is named by a batch number, and writing the same number twice changes nothing. That is
 what makes a replayed streaming batch harmless.
+
+A table object removes a part that it wrote itself ``KEPT_BATCHES`` batches after the part was
+superseded, so a running job's folders do not pile up. It never removes those of another run.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
-from tallyweir.sources.files import ClusterPath
+from tallyweir.operators.skew import sift
+from tallyweir.session import Setting
+from tallyweir.sources.files import ClusterPath, OwnFolders
 from tallyweir.sources.schemas import schema_of
 
+KEPT_BATCHES = Setting("spark.tallyweir.keptBatches", 60)
+
 BATCH_FOLDER = re.compile(r"batch_no=(\d+)")
 PART_FOLDER = re.compile(r"batches-(\d+)-(\d+)")
 
@@ -56,14 +64,15 @@ def current_parts(folder: ClusterPath) -> list[Part]:
     return _split_parts(folder)[0]
 
 
-def superseded_parts(folder: ClusterPath) -> list[Part]:
-    """The parts that new readers no longer use, which a retention policy may expire."""
-    return _split_parts(folder)[1]
+def superseded_parts(folder: ClusterPath, as_of: float = math.inf) -> list[Part]:
+    """The parts that no reader opening the table after batch ``as_of``, by default now, uses."""
+    return _split_parts(folder, as_of)[1]
 
 
-def _split_parts(folder: ClusterPath) -> tuple[list[Part], list[Part]]:
+def _split_parts(folder: ClusterPath, as_of: float = math.inf) -> tuple[list[Part], list[Part]]:
     matches = map(PART_FOLDER.fullmatch, folder.visible_names())
     parts = [Part(int(match[1]), int(match[2])) for match in matches if match]
+    parts = [part for part in parts if part.last <= as_of]
     current: list[Part] = []
     superseded: list[Part] = []
     for part in sorted(parts, key=lambda part: part.last, reverse=True):
@@ -86,18 +95,29 @@ def _read_parts(folder: ClusterPath, parts: Sequence[Part], schema: StructType |
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A table that is replaced whole. Readers get the newest complete version."""
-
+class _PartedTable:
     folder: ClusterPath
     schema: StructType | str
+    _written: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
+
+    def _publish(self, part: Part, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._written.publish(self.folder / part.name, rows, partition_by)
+        kept = KEPT_BATCHES.get(self.folder.spark)
+        if len(self._written) > kept:
+            for expired in superseded_parts(self.folder, part.last - kept):
+                self._written.withdraw(expired.name)
+
+
+@dataclass(frozen=True)
+class VersionedTable(_PartedTable):
+    """A table that is replaced whole. Readers get the newest complete version."""
 
     def replace(
         self, rows: DataFrame, batch_no: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Store ``rows`` as the version of ``batch_no``, by default the next one."""
         version = Part(0, self.next_batch_no() if batch_no is None else batch_no)
-        (self.folder / version.name).publish_rows(rows, partition_by)
+        self._publish(version, rows, partition_by)
 
     def next_batch_no(self) -> int:
         return max((int(match[2]) + 1 for match in _own(self.folder, PART_FOLDER)), default=0)
@@ -108,7 +128,7 @@ class VersionedTable:
 
 
 @dataclass(frozen=True)
-class MergedTable:
+class MergedTable(_PartedTable):
     """A table kept current by merging batches of changes into it.
 
     ``combine`` reduces any union of change rows to one row per key, and must be associative. A
@@ -117,8 +137,6 @@ class MergedTable:
     large part is rewritten only when the changes after it outweigh it.
     """
 
-    folder: ClusterPath
-    schema: StructType | str
     combine: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
 
@@ -134,7 +152,7 @@ class MergedTable:
         if folded:
             changes = _read_parts(self.folder, folded, self.schema).unionByName(changes)
         part = Part(folded[0].first if folded else batch_no, batch_no)
-        (self.folder / part.name).publish_rows(self.combine(changes))
+        self._publish(part, self.combine(changes))
 
     def read(self) -> DataFrame:
         """One row per key, with every completely merged batch applied."""
@@ -142,6 +160,22 @@ class MergedTable:
         rows = _read_parts(self.folder, parts, self.schema)
         return self.combine(rows) if len(parts) > 1 else rows
 
+    def changes(self) -> DataFrame:
+        """The stored rows as they are, before ``combine`` and so without its shuffle."""
+        return _read_parts(self.folder, current_parts(self.folder), self.schema)
+
+    def near(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All :meth:`changes` of the keys in ``wanted``, and of a few other keys."""
+        return self.changes() if self.is_new() else sift(self.changes(), wanted, keys)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been merged yet."""
+        return not current_parts(self.folder)
+
+    def size(self) -> int:
+        """The bytes that a reader uses."""
+        return sum((self.folder / part.name).size() for part in current_parts(self.folder))
+
     def _parts_to_fold(self, parts: list[Part]) -> list[Part]:
         if len(parts) < self.max_parts:
             return []

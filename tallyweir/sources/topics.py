@@ -5,11 +5,13 @@ Both kinds read and write the same columns, so a job does not know which it has
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -35,6 +37,9 @@ CONNECTOR_COLUMNS = {
 }
 ASSIGNED_BY_BROKER = ("topic", "partition_no", "log_offset")
 
+# The connector options that say how a stream starts and fetches, and that a bounded read lacks.
+STREAM_ONLY_OPTION = re.compile(r"(?i)startingOffsets=latest|(\w+PerTrigger|maxTriggerDelay)=.*")
+
 
 @dataclass(frozen=True)
 class FetchLimit:
@@ -67,10 +72,6 @@ class Topic(ABC):
     def read_stream(self, limit: FetchLimit | None = None) -> DataFrame:
         """The records from the earliest on, without end."""
 
-    @abstractmethod
-    def delivery_mark(self) -> Column:
-        """For :meth:`read_stream`: tells a record's deliveries apart, the same on any replay."""
-
     @abstractmethod
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         """Add records after those already there."""
@@ -83,6 +84,10 @@ class Topic(ABC):
     def check_schema(self) -> None:
         """Raise if the stored records lack a declared column or hold it as another type."""
 
+    def version(self) -> str | None:
+        """What changes when the topic is replaced; None for one that is only appended to."""
+        return None
+
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
@@ -116,9 +121,6 @@ class FolderTopic(Topic):
             reader = reader.option("maxBytesPerTrigger", limit.max_bytes)
         return reader.parquet(path.path).select(self.schema.names)
 
-    def delivery_mark(self) -> Column:
-        return F.xxhash64("_metadata.file_name", "_metadata.row_index")
-
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         log = BatchLog(self.folder, self.schema)
         batch_no = log.next_batch_no() if batch_no is None else batch_no
@@ -129,12 +131,21 @@ class FolderTopic(Topic):
         table.replace(_laid_out(records, 0), partition_by=_routing_columns(records))
 
     def check_schema(self) -> None:
-        stored = self.folder.spark.read.parquet(self._content().path)
-        require_columns(stored.schema, self.schema, self.address)
+        try:
+            stored = self.folder.spark.read.parquet(self._content().path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            require_columns(stored.schema, self.schema, self.address)
+
+    def version(self) -> str | None:
+        versions = current_parts(self.folder)
+        return versions[-1].name if versions else None
 
     def _content(self) -> ClusterPath:
-        versions = current_parts(self.folder)
-        return self.folder / versions[-1].name if versions else self.folder
+        version = self.version()
+        return self.folder / version if version else self.folder
 
 
 def _routing_columns(records: DataFrame) -> list[str]:
@@ -142,12 +153,11 @@ def _routing_columns(records: DataFrame) -> list[str]:
 
 
 def _laid_out(records: DataFrame, batch_no: int) -> DataFrame:
-    """Cluster routed records by folder, and give positions to records that have none."""
-    if _routing_columns(records):
-        # Unlike repartitioning, rebalancing splits a crowded partition over several tasks.
-        records = records.hint("rebalance", "target_partition")
+    """Give positions to records that have none."""
     if "log_offset" in records.columns:
         return records
+    if _routing_columns(records):
+        raise ValueError("routed records need positions, as only their sender knows their order")
     row_no = F.monotonically_increasing_id() % ROWS_PER_TASK
     return records.withColumns(
         {"partition_no": F.spark_partition_id(), "log_offset": row_no + batch_no * ROWS_PER_TASK}
@@ -176,7 +186,12 @@ class BrokerTopic(Topic):
     def read(self) -> DataFrame:
         # The connector looks up the end of the log anew at each evaluation. Freezing gives every
         # pass of a job the same records, and fetches them once.
-        reader = self.spark.read.format(BROKER_FORMAT).options(**self._read_options())
+        options = {
+            key: value
+            for key, value in self._read_options().items()
+            if not STREAM_ONLY_OPTION.fullmatch(f"{key}={value}")
+        }
+        reader = self.spark.read.format(BROKER_FORMAT).options(**options)
         return freeze(self._as_records(reader.load()))
 
     def read_stream(self, limit: FetchLimit | None = None) -> DataFrame:
@@ -185,10 +200,6 @@ class BrokerTopic(Topic):
             reader = reader.option("maxOffsetsPerTrigger", limit.max_records)
         return self._as_records(reader.load())
 
-    def delivery_mark(self) -> Column:
-        # The connector delivers each offset once.
-        return F.lit(0)
-
     def append(self, records: DataFrame, batch_no: int | None = None) -> None:
         # A source's topic or partition left on a record would steer where it is sent.
         sent = _in_key_order(records).drop(*ASSIGNED_BY_BROKER)

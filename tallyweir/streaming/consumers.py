@@ -11,15 +11,20 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 
 from tallyweir.functions.clock import HOUR, interval_start, utc_day
 from tallyweir.functions.json_objects import OBJECT, payload_outcome
+from tallyweir.operators.commits import as_commits, beyond, end_offsets, furthest
 from tallyweir.operators.messages import split_messages
 from tallyweir.operators.records import decode, drop_incomplete
 from tallyweir.sources.files import ClusterPath
-from tallyweir.sources.schemas import RAW_RECORD, schema_of
-from tallyweir.sources.tables import BatchLog
+from tallyweir.sources.schemas import GROUP_COMMIT, RAW_RECORD, schema_of
+from tallyweir.sources.tables import BatchLog, MergedTable
 from tallyweir.sources.topics import Topic
-from tallyweir.streaming.job import StreamJob, fan_out, into, sink, source
+from tallyweir.streaming.job import StreamJob, fan_out, fixed, into, sink, source
 from tallyweir.streaming.redelivery import first_deliveries
 
+# More than any reader has partitions, so that every batch has commit numbers of its own.
+COMMITS_PER_STEP = 2**32
+
+NEXT_OFFSET = schema_of(topic=StringType(), partition_no=IntegerType(), next_offset=LongType())
 POSITION = schema_of(partition_no=IntegerType(), log_offset=LongType())
 TEXT_RECORD = schema_of(*POSITION, sent_at=TimestampType(), key=StringType(), value=StringType())
 MESSAGE = schema_of(*POSITION, topic=StringType(), long_key=LongType(), body=StringType())
@@ -37,21 +42,51 @@ HOURLY_TOTALS = schema_of(
 class ConsumeMessages(StreamJob):
     """Reads ``messages`` as the reader group ``name``: decodes, stores and prints each one.
 
-    Progress is saved only after a fetch is stored, so a restart delivers exactly the rest.
+    Progress is saved only after a fetch is stored, so a restart delivers exactly the rest. The
+    positions that a fetch moves on are then appended to ``commits``, where lag reports can read
+    them. With ``start_after``, the group skips all offsets up to the end that this topic had at
+    the first start.
     """
 
     messages: Topic = source()
+    start_after: Topic | None = fixed(default=None)
     delivered: ClusterPath = sink()
     quarantine: Topic = sink()
+    commits: ClusterPath = sink()
 
     def writer(self) -> DataStreamWriter:
-        def deliver(raw: DataFrame, batch_no: int) -> None:
+        start = self._start_positions()
+        positions = MergedTable(self.home / "positions", NEXT_OFFSET, furthest)
+
+        def deliver(raw: DataFrame, batch_no: int) -> DataFrame:
+            raw = raw if start is None else beyond(raw, start)
             readable, rejected = split_messages(raw)
             self.quarantine.append(rejected, batch_no)
             BatchLog(self.delivered, MESSAGE).append(readable, batch_no)
             self.show(readable, batch_no)
-
-        return self.read(self.messages).writeStream.foreachBatch(fan_out(deliver))
+            moved = end_offsets(raw if positions.is_new() else beyond(raw, positions.read()))
+            self._commit(moved, batch_no + 1)
+            return moved
+
+        return self.with_table(self.read(self.messages), positions, deliver)
+
+    def committed(self) -> DataFrame:
+        """Every commit of the group so far."""
+        return BatchLog(self.commits, GROUP_COMMIT).read().drop("batch_no")
+
+    def _start_positions(self) -> DataFrame | None:
+        if self.start_after is None:
+            return None
+        saved = self.home / "start_positions"
+        if not saved.exists():
+            saved.publish_rows(end_offsets(self.start_after.read()))
+        start = self.spark.read.schema(NEXT_OFFSET).parquet(saved.path)
+        self._commit(start, 0)
+        return start
+
+    def _commit(self, positions: DataFrame, step: int) -> None:
+        commits = as_commits(positions, self.name, step * COMMITS_PER_STEP)
+        BatchLog(self.commits, GROUP_COMMIT).append(commits, step)
 
     def result(self) -> DataFrame:
         """Everything delivered so far."""
@@ -118,13 +153,22 @@ class Archive(StreamJob):
     def writer(self) -> DataStreamWriter:
         # Encoding leaves ordinary topic names as they are, and makes any other a safe folder name.
         folders = {"topic": F.url_encode("topic"), "sent_day": utc_day("sent_at")}
-        records = first_deliveries(self.read(self.topics)).withColumns(folders)
-        writer = records.writeStream.format("parquet").partitionBy(*folders)
-        return writer.option("path", self.archive.path)
+
+        def store(records: DataFrame, batch_no: int) -> None:
+            # A replay finds the batch staged, and moves the days that are still left there.
+            staged = self.archive / "_staged" / str(batch_no)
+            by_folder = records.withColumns(folders).hint("rebalance", *folders)
+            staged.publish_rows(by_folder, list(folders))
+            for topic in staged.visible_names():
+                for day in (staged / topic).visible_names():
+                    target = self.archive / topic / day / f"batch_no={batch_no}"
+                    (staged / topic / day).move_to(target)
+
+        return first_deliveries(self, self.read(self.topics), store)
 
     def result(self) -> DataFrame:
         """The archived records, each with its ``sent_day``."""
-        stored = self.spark.read.schema(ARCHIVED_RECORD).parquet(self.archive.path)
+        stored = BatchLog(self.archive, ARCHIVED_RECORD).read().drop("batch_no")
         # Spark reads the folder of an empty name as null.
         return stored.withColumn("topic", F.coalesce(F.url_decode("topic"), F.lit("")))
 

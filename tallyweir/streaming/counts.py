@@ -53,7 +53,19 @@ class WordCount(ChangelogJob):
 
     def writer(self) -> DataStreamWriter:
         lines = decode(self.read(self.lines)).drop("key", "sent_at")
-        return self.publish(counts.count_words(first_deliveries(lines) if self.once else lines))
+        if not self.once:
+            return self.publish(counts.count_words(lines))
+        table = MergedTable(self.home / "counts", WORD_COUNT, counts.add_counts)
+
+        def publish_totals(added: DataFrame, batch_no: int) -> None:
+            if not table.has_batch(batch_no):
+                totals = counts.updated_counts(table.near(added, ["word"]), added)
+                self.store_and_show(into(self.changelog, count_changelog))(totals, batch_no)
+
+        def add(unseen: DataFrame, batch_no: int) -> None:
+            fan_out(publish_totals, table.merge)(counts.count_words(unseen), batch_no)
+
+        return first_deliveries(self, lines, add)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -82,16 +94,13 @@ class SharedWords(ChangelogJob):
 
 @dataclass(frozen=True, kw_only=True)
 class WatchWords(StreamJob):
-    """Prints the words that each batch changes, highest count first, and keeps a transcript."""
+    """Prints the words that each batch changes, and keeps a transcript."""
 
     lines: Topic = source()
     transcript: ClusterPath = sink()
 
     def writer(self) -> DataStreamWriter:
-        def show_highest(updates: DataFrame, batch_no: int) -> None:
-            self.show(updates.orderBy(F.desc("n"), "word"), batch_no)
-
-        write = fan_out(show_highest, BatchLog(self.transcript, WORD_COUNT).append)
+        write = fan_out(self.show, BatchLog(self.transcript, WORD_COUNT).append)
         table = counts.count_words(decode(self.read(self.lines)))
         return table.writeStream.outputMode("update").foreachBatch(write)
 
@@ -113,11 +122,12 @@ class TopWords(StreamJob):
     size: int = fixed(default=TOP_SIZE)
 
     def writer(self) -> DataStreamWriter:
+        ranking = VersionedTable(self.ranking, RANKED_WORD)
+
         def rank(changed: DataFrame, batch_no: int) -> None:
             candidates = counts.top_words(changed, self.size).unionByName(self.result())
             latest = candidates.groupBy("word").agg(F.max("n").alias("n"))
-            ranked = counts.top_words(latest, self.size)
-            VersionedTable(self.ranking, RANKED_WORD).replace(ranked, batch_no)
+            ranking.replace(counts.top_words(latest, self.size), batch_no)
 
         table = counts.count_words(decode(self.read(self.lines))).where(F.col("word") != "")
         return table.writeStream.outputMode("update").foreachBatch(fan_out(rank))

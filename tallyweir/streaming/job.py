@@ -7,6 +7,7 @@ import re
 import uuid
 import zlib
 from abc import ABC, abstractmethod
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass, field, fields
 from typing import Any, ClassVar
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyweir.functions.wire import Codec
 from tallyweir.sources.files import ClusterPath
+from tallyweir.sources.tables import MergedTable
 from tallyweir.sources.topics import FetchLimit, FolderTopic, Topic
+from tallyweir.streaming.console import preview_rows, print_rows
 
 JOB_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
-CONSOLE_WIDTH = 60
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -47,9 +50,9 @@ def fixed(**options: Any) -> Any:
 class StreamJob(ABC):
     """A streaming query that can be stopped and started again with nothing lost or repeated.
 
-    ``fetch_limit`` bounds each batch, and ``console_rows`` is how much of each batch is printed by
-    jobs that print; 0 silences them. ``fed_by`` is a job whose output this one reads, and which the
-    runner therefore runs with it.
+    ``fetch_limit`` bounds each batch. Jobs that print show every row in full, unless
+    ``console_rows`` asks for a preview of so many rows; 0 silences them. ``fed_by`` is a job whose
+    output this one reads, and which the runner therefore runs with it.
     """
 
     takes_whole_backlog: ClassVar[bool] = False
@@ -57,7 +60,7 @@ class StreamJob(ABC):
     name: str
     state_dir: ClusterPath
     fetch_limit: FetchLimit | None = FetchLimit()
-    console_rows: int = 20
+    console_rows: int | None = None
     fed_by: StreamJob | None = None
 
     def __post_init__(self) -> None:
@@ -90,16 +93,53 @@ class StreamJob(ABC):
     def sources(self) -> list[Topic]:
         return list(self._fields_with("source").values())
 
-    def read(self, topic: Topic, *metrics: Column) -> DataFrame:
-        """Stream a topic, reporting the rows taken in and any ``metrics`` under its name."""
+    def read(self, topic: Topic) -> DataFrame:
+        """Stream a topic, reporting the rows taken in under its name."""
         limit = None if self.takes_whole_backlog else self.fetch_limit
-        return topic.read_stream(limit).observe(topic.name, F.count("*").alias("rows"), *metrics)
+        return topic.read_stream(limit).observe(topic.name, F.count("*").alias("rows"))
 
     def show(self, rows: DataFrame, batch_no: int) -> None:
-        """Print the head of a batch."""
-        if self.console_rows:
-            print(f"{self.name}, batch {batch_no}")
-            rows.show(self.console_rows, truncate=CONSOLE_WIDTH)
+        """Print a batch."""
+        title = f"{self.name}, batch {batch_no}"
+        if self.console_rows is None:
+            print_rows(rows, title)
+        elif self.console_rows:
+            preview_rows(rows, title, self.console_rows)
+
+    def store_and_show(self, store: BatchWriter) -> BatchWriter:
+        """A writer that stores rows and prints them. A silent job has no need to cache them."""
+        return store if self.console_rows == 0 else fan_out(store, self.show)
+
+    def with_table(
+        self, records: DataFrame, state: MergedTable, handle: Callable[[DataFrame, int], DataFrame]
+    ) -> DataStreamWriter:
+        """Run a stream whose ``state`` is a stored table.
+
+        ``handle`` writes a batch's outputs, and returns the changes to the state. Those are merged
+        last, so a replayed batch either finds the state as it was or is known to be complete.
+        """
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            batch.persist()
+            try:
+                # Counting lets Spark report the batch's input, even on a replay.
+                batch.count()
+                if not state.has_batch(batch_no):
+                    state.merge(handle(batch, batch_no), batch_no)
+                self.note(batch_no, kind="size", state_bytes=state.size())
+            finally:
+                batch.unpersist()
+
+        return records.writeStream.foreachBatch(write)
+
+    def note(self, batch_no: int, kind: str = "rows", **figures: int | None) -> None:
+        """Save figures on a batch that Spark cannot measure. The first of each ``kind`` stand."""
+        (self.home / "figures" / f"{batch_no}-{kind}.json").publish_text(json.dumps(figures))
+
+    def figures(self, batch_no: int) -> dict[str, int | None]:
+        """What has been noted on a batch."""
+        notes = (self.home / "figures" / f"{batch_no}-{kind}.json" for kind in ("rows", "size"))
+        return dict(ChainMap(*(json.loads(note.read_text()) for note in notes if note.exists())))
 
     def claim(self) -> None:
         """Tie the name to this definition and the output folders to this state, or raise.
@@ -116,6 +156,12 @@ class StreamJob(ABC):
         saved = (self.home / "definition.json").publish_text(definition)
         if saved != definition:
             raise JobConflict(f"the name {self.name!r} belongs to a different job: {saved}")
+        versions = json.dumps({topic.address: topic.version() for topic in self.sources})
+        if (self.home / "source_versions.json").publish_text(versions) != versions:
+            raise JobConflict(
+                f"an input of {self.name!r} has been replaced since its first start, so its state "
+                "describes records that are gone; start the job under a new name"
+            )
         state_id = (self.home / "state_id").publish_text(uuid.uuid4().hex)
         for output in self._fields_with("sink").values():
             folder = output.folder if isinstance(output, FolderTopic) else output
@@ -155,9 +201,18 @@ def into(topic: Topic, as_records: Callable[[DataFrame], DataFrame]) -> BatchWri
 def _describe(value: Any) -> str:
     if isinstance(value, Topic):
         return value.address
+    if isinstance(value, Codec):
+        return _expression(value.encode("value"))
+    if callable(value):
+        return _expression(value(F.col("left"), F.col("right")))
     return value.uri if isinstance(value, ClusterPath) else str(value)
 
 
+def _expression(column: Column) -> str:
+    """The text of an expression, without the numbers that lambda variables get in each process."""
+    return re.sub(r"\b([xyz])_\d+", r"\1", str(column))
+
+
 def _claim_folder(folder: ClusterPath, owner: str) -> None:
     marker = folder / "_owner"
     is_foreign = not marker.exists() and folder.visible_names()

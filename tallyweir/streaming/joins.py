@@ -1,4 +1,8 @@
-"""Jobs that join two streams: records within a time window, and two changing tables."""
+"""Jobs that join two streams: records within a time window, and two changing tables.
+
+Both keep their state in a stored table and run a batch join on each arrival. Spark's own stream
+join ties a key to one task for as long as its state lives, so it cannot divide a later burst.
+"""
 
 from __future__ import annotations
 
@@ -9,25 +13,31 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import millis
-from tallyweir.operators.changelog import UPDATE_COLUMNS, newest_on, read_updates
-from tallyweir.operators.interval_join import (
-    GRACE,
-    WINDOW,
-    cell_grids,
-    expected_grids,
-    interval_join,
-    key_grids,
+from tallyweir.functions.wire import LONG, Codec
+from tallyweir.operators import changelog
+from tallyweir.operators.changelog import UPDATE_COLUMNS, Joiner
+from tallyweir.operators.interval_join import GRACE, WINDOW, hyphenate, in_reach, interval_join
+from tallyweir.operators.records import (
+    LEFT,
+    RIGHT,
+    both_sides,
+    decode,
+    each_once,
+    encode,
+    old_and_new,
+    one_side,
+    position_columns,
+    swap,
 )
-from tallyweir.operators.records import LEFT, RIGHT, SIDES, both_sides, decode, encode, swap
+from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
-from tallyweir.sources.topics import FolderTopic, Topic
-from tallyweir.streaming.counts import ChangelogJob
-from tallyweir.streaming.job import StreamJob, fan_out, fixed, sink, source
-from tallyweir.streaming.redelivery import thin_out_copies
+from tallyweir.sources.tables import BatchLog, MergedTable
+from tallyweir.sources.topics import Topic
+from tallyweir.streaming.job import StreamJob, fan_out, fixed, into, sink, source
 
 # A pair that names the two records it was made from.
 TRACED_PAIR = schema_of(
@@ -38,106 +48,107 @@ TRACED_PAIR = schema_of(
     right_log_offset=LongType(),
 )
 
-GRID = "key_hash bigint, cell bigint, left_lanes bigint, right_lanes bigint"
-NO_CUTOFF = -(2**63)
-SOURCE_TIMES = ("left_sent_at", "right_sent_at")
+SIDED_RECORD = schema_of(*RAW_RECORD, side=StringType())
 
 
 @dataclass(frozen=True, kw_only=True)
 class WindowJoin(StreamJob):
     """Pairs the records of two topics within ``window``, and appends the pairs swapped.
 
-    Nothing present at the first start is late, so the first batch takes the whole backlog. Only its
-    last ``grace`` can still meet a new record, and only that enters the join's state. The pairs of
-    older records come from the batch form of the same join, and are stored first. State is
-    therefore about one ``grace`` of traffic, however long the backlog.
+    ``joiner`` makes a pair's text from its two values. Each batch is joined with itself and with
+    the waiting records in its reach, and the cells that are crowded in that batch are divided.
 
-    Keys that are crowded in the backlog stay divided among tasks. That layout is part of the state,
-    so keys that will be crowded only later have to be named in ``busy_keys`` from the start.
+    The watermark lies ``grace`` behind the newest record on either side, as of the batch before.
+    Nothing in the first batch is therefore late, nor anything sent during an outage. A record
+    behind the watermark is stored in ``late`` instead of being paired. Only records that can still
+    meet one in time are kept waiting, however long the backlog and however quiet one side.
     """
 
     # A cut by size would move the watermark past records that are in time but not yet fetched.
     takes_whole_backlog = True
-    swaps: ClassVar[bool] = True
+    once: ClassVar[bool] = False
 
     left: Topic = source()
     right: Topic = source()
     pairs: Topic = sink()
+    late: ClusterPath = sink()
     window: timedelta = fixed(default=WINDOW)
     grace: timedelta = fixed(default=GRACE)
-    busy_keys: tuple[str, ...] = fixed(default=())
+    joiner: Joiner = fixed(default=hyphenate)
 
     def writer(self) -> DataStreamWriter:
-        cutoff_ms, grids = self._layout()
-        is_old = F.unix_millis("sent_at") < cutoff_ms
-
-        def recent(topic: Topic) -> DataFrame:
-            return self.read(topic, F.count_if(is_old).alias("too_old")).where(~is_old)
-
-        def store(pairs: DataFrame, batch_no: int) -> None:
-            self.pairs.append(encode(self._turned(pairs)), batch_no + 1)
-
-        def write(pairs: DataFrame, batch_no: int) -> None:
-            if batch_no == 0 and cutoff_ms != NO_CUTOFF:
-                self._backfill(cutoff_ms, grids)
-            fan_out(self.show, store)(pairs, batch_no)
+        records = both_sides(self.read(self.left), self.read(self.right))
+        keep_from_ms: int | None = None
+
+        def release(rows: DataFrame) -> DataFrame:
+            # In this order, a later batch skips the files and pages outside its reach.
+            return rows.where(_sent_from(keep_from_ms)).sortWithinPartitions("sent_at")
+
+        waiting = MergedTable(self.home / "waiting", SIDED_RECORD, release)
+
+        def join_batch(batch: DataFrame, batch_no: int) -> DataFrame:
+            nonlocal keep_from_ms
+            before, reach = self.figures(batch_no - 1), millis(self.window)
+            is_in_time = _sent_from(before.get("watermark_ms"))
+            batch = batch.dropna(subset=["record_key", "record_value"])
+            ms = F.when(is_in_time, F.unix_millis("sent_at"))
+            first, last, n_late = batch.agg(F.min(ms), F.max(ms), F.count_if(~is_in_time)).first()
+            if n_late:
+                BatchLog(self.late, SIDED_RECORD).append(batch.where(~is_in_time), batch_no)
+
+            new, watermark_ms = batch.where(is_in_time), before.get("watermark_ms")
+            if last is not None:
+                nearby = _sent_from(first - reach) & ~_sent_from(last + reach + 1)
+                old = None if watermark_ms is None else waiting.changes().where(nearby)
+                new = self._unseen(new, old)
+                self._publish(self._new_pairs(new, old), batch_no)
+                if watermark_ms is None or last - millis(self.grace) > watermark_ms:
+                    watermark_ms = last - millis(self.grace)
+
+            keep_from_ms = None if watermark_ms is None else watermark_ms - reach
+            held = old_and_new(waiting.changes(), new).where(_sent_from(keep_from_ms))
+            n_held, n_old = held.agg(F.count("*"), F.count_if("is_old")).first()
+            self.note(
+                batch_no,
+                watermark_ms=watermark_ms,
+                late_rows=n_late,
+                state_rows=n_held,
+                released_rows=before.get("state_rows", 0) - n_old,
+            )
+            return new
 
-        live = self.join(recent(self.left), recent(self.right), key_grids(grids))
-        return live.drop(*SOURCE_TIMES).writeStream.foreachBatch(write)
+        return self.with_table(records, waiting, join_batch)
 
     def result(self) -> DataFrame:
         """The published pairs, decoded."""
         return decode(self.pairs.read())
 
-    def join(self, left: DataFrame, right: DataFrame, grids: DataFrame) -> DataFrame:
-        """The pairs of two raw inputs, batch or streaming."""
-        if left.isStreaming:
-            # The mark spreads a flood of copies over lanes, and is pruned before the shuffle.
-            left = left.withColumn("delivery", self.left.delivery_mark())
-            right = right.withColumn("delivery", self.right.delivery_mark())
-        return interval_join(
-            decode(left), decode(right), self.window, grace=self.grace, grids=grids
-        ).select("key", "value", "sent_at", *SOURCE_TIMES)
-
-    def _turned(self, pairs: DataFrame) -> DataFrame:
-        """From the printed form of pairs to the published one, or back."""
-        return swap(pairs) if self.swaps else pairs
-
-    def _backfill(self, cutoff_ms: int, grids: DataFrame) -> None:
-        """Publish the pairs with a record from before the cutoff, which the stream never forms."""
-        in_reach = F.col("sent_at") < F.timestamp_millis(F.lit(cutoff_ms + millis(self.window)))
-        left, right = self.left.read().where(in_reach), self.right.read().where(in_reach)
-        pairs = self.join(left, right, grids)
-        old = pairs.where(F.unix_millis(F.least(*SOURCE_TIMES)) < cutoff_ms).drop(*SOURCE_TIMES)
-        self.pairs.append(encode(self._turned(old)), 0)
-        # A backlog is too large to cache for printing, and only a folder is cheap to read back.
-        if isinstance(self.pairs, FolderTopic):
-            self.show(self._turned(self.result()).select(old.columns), 0)
-
-    def _layout(self) -> tuple[int, DataFrame]:
-        """The cutoff and the grids, measured at the first start and then kept with the state."""
-        cutoff, grids = self.home / "cutoff_ms", self.home / "grids"
-        if not cutoff.exists():
-            left, right = decode(self.left.read()), decode(self.right.read())
-            grids.publish_rows(self._grids(left, right))
-            cutoff.publish_text(str(self._cutoff_ms(left, right)))
-        return int(cutoff.read_text()), self.spark.read.schema(GRID).parquet(grids.path)
-
-    def _cutoff_ms(self, left: DataFrame, right: DataFrame) -> int:
-        """The time before which a record cannot meet one that is still to come."""
-        newest = F.max(F.unix_millis("sent_at")).alias("ms")
-        ends = both_sides(left, right).groupBy("side").agg(newest).collect()
-        if len(ends) < len(SIDES):
-            return NO_CUTOFF
-        # Like a watermark, the cutoff follows the side that is further behind.
-        return min(end.ms for end in ends) - millis(self.grace + self.window)
-
-    def _grids(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        measured = cell_grids(left, right, self.window)
-        if not self.busy_keys:
-            return measured
-        expected = expected_grids(self.spark, self.busy_keys)
-        return measured.unionByName(expected, allowMissingColumns=True)
+    def refused(self) -> DataFrame:
+        """The raw records that came too late to be paired, each with its ``side``."""
+        return BatchLog(self.late, SIDED_RECORD).read()
+
+    def _unseen(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
+        """With ``once``, drop redeliveries. The original of one that is in time still waits."""
+        if not self.once:
+            return new
+        if old is None:
+            return each_once(new)
+        position = position_columns(new)
+        return each_once(new).join(old.select(position), position, "left_anti")
+
+    def _new_pairs(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
+        """The pairs with at least one ``new`` record. Two ``old`` ones are never compared again."""
+        left, right = decode(one_side(new, LEFT)), decode(one_side(new, RIGHT))
+        if old is None:
+            return interval_join(left, right, self.window, self.joiner)
+        old_left = in_reach(decode(one_side(old, LEFT)), right, self.window)
+        old_right = in_reach(decode(one_side(old, RIGHT)), left, self.window)
+        pairs = interval_join(left, right.unionByName(old_right), self.window, self.joiner)
+        return pairs.unionByName(interval_join(old_left, right, self.window, self.joiner))
+
+    def _publish(self, pairs: DataFrame, batch_no: int) -> None:
+        pairs = pairs.select("key", F.col("value").cast("string"), "sent_at")
+        self.store_and_show(into(self.pairs, lambda rows: encode(swap(rows))))(pairs, batch_no)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -147,48 +158,48 @@ class TracedWindowJoin(WindowJoin):
     ``pairs`` has the ``TRACED_PAIR`` schema, and key and value are not swapped.
     """
 
-    swaps = False
+    once = True
+
+    def _publish(self, pairs: DataFrame, batch_no: int) -> None:
+        pairs = pairs.withColumn("value", F.col("value").cast("string"))
+        self.store_and_show(into(self.pairs, encode))(pairs, batch_no)
 
-    def join(self, left: DataFrame, right: DataFrame, grids: DataFrame) -> DataFrame:
-        if left.isStreaming:
-            left, right = thin_out_copies(left), thin_out_copies(right)
-        return interval_join(
-            decode(left), decode(right), self.window, once=True, grace=self.grace, grids=grids
-        )
+
+def _sent_from(ms: int | None) -> Column:
+    return F.lit(True) if ms is None else F.col("sent_at") >= F.timestamp_millis(F.lit(ms))
 
 
 @dataclass(frozen=True, kw_only=True)
-class CountTablesJoin(ChangelogJob):
-    """Joins two count changelogs, publishing each word's new total, or null when it is withdrawn.
+class CountTablesJoin(StreamJob):
+    """Joins two count changelogs, publishing a word's joined value whenever that changes.
 
-    The state holds each side's last record, deletions included, so an older record that arrives
-    afterwards changes nothing and publishes nothing.
+    ``joiner`` makes the value from the two counts, and ``codec`` writes it. A null value withdraws
+    a word that had been published. The state holds each side's last record, deletions included, so
+    an older record that arrives afterwards changes nothing and publishes nothing.
     """
 
     left: Topic = source()
     right: Topic = source()
+    changelog: Topic = sink()
+    joiner: Joiner = fixed(default=wrapping_add)
+    codec: Codec = fixed(default=LONG)
 
     def writer(self) -> DataStreamWriter:
-        updates = read_updates(both_sides(self.read(self.left), self.read(self.right)))
-        # A stream's current time is that of its batch. Negated, it lets a first delivery win.
-        this_batch = -F.unix_millis(F.current_timestamp())
-
-        def ever_counted(side: str) -> Column:
-            return F.bool_or((F.col("side") == side) & F.col("value").isNotNull())
+        raw = both_sides(self.read(self.left), self.read(self.right))
+        updates = changelog.read_updates(raw).select("side", *UPDATE_COLUMNS)
+        sides = MergedTable(
+            self.home / "sides", updates.schema, lambda rows: changelog.newest(rows, "side", "key")
+        )
+        store = into(self.changelog, lambda rows: changelog.count_changelog(rows, codec=self.codec))
 
-        def changed(side: str) -> Column:
-            return F.col(f"{side}.batch") == this_batch
+        def publish_changes(new: DataFrame, batch_no: int) -> DataFrame:
+            changes = changelog.join_changes(sides.near(new, ["key"]), new, self.joiner)
+            fan_out(store, self.show)(changelog.as_counts(changes), batch_no)
+            return new
 
-        def holds_or_held(side: str) -> Column:
-            return F.col(f"{side}.value").isNotNull() | (changed(side) & F.col(f"{side}_counted"))
+        return self.with_table(updates, sides, publish_changes)
 
-        return self.publish(
-            updates.select("side", *UPDATE_COLUMNS, this_batch.alias("batch"))
-            .groupBy(F.col("key").alias("word"))
-            .agg(
-                *(newest_on(side, F.col("batch")).alias(side) for side in SIDES),
-                *(ever_counted(side).alias(f"{side}_counted") for side in SIDES),
-            )
-            .where((changed(LEFT) | changed(RIGHT)) & holds_or_held(LEFT) & holds_or_held(RIGHT))
-            .select("word", wrapping_add("left.value", "right.value").alias("n"))
-        )
+    def result(self) -> DataFrame:
+        """The table as the published changelog has it: ``word``, and the joined value as ``n``."""
+        table = changelog.current_table(changelog.read_updates(self.changelog.read(), self.codec))
+        return changelog.as_counts(table).select("word", "n")

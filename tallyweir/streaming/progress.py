@@ -27,13 +27,17 @@ EVENT_SCHEMA = """
         numInputRows: bigint,
         inputRowsPerSecond: double,
         processedRowsPerSecond: double,
-        eventTime: struct<watermark: timestamp>,
         stateOperators: array<struct<
             numRowsTotal: bigint,
             numRowsRemoved: bigint,
-            memoryUsedBytes: bigint,
-            numRowsDroppedByWatermark: bigint>>,
-        observedMetrics: map<string, struct<rows: bigint, too_old: bigint>>>
+            memoryUsedBytes: bigint>>,
+        observedMetrics: map<string, struct<rows: bigint>>>,
+    own struct<
+        state_rows: bigint,
+        state_bytes: bigint,
+        released_rows: bigint,
+        late_rows: bigint,
+        watermark_ms: bigint>
 """
 
 
@@ -41,7 +45,7 @@ class ProgressRecorder:
     """Saves the start of one run of a job, and then each batch that it completes."""
 
     def __init__(self, job: StreamJob, query: StreamingQuery) -> None:
-        self.query = query
+        self.job, self.query = job, query
         runs = job.home / "runs"
         run_no = max(map(int, runs.visible_names()), default=0) + 1
         sources = sorted({topic.name for topic in job.sources})
@@ -60,7 +64,8 @@ class ProgressRecorder:
         for progress in self.query.recentProgress:
             # Spark also reports triggers that found nothing to do.
             if progress.batchId > self._saved_up_to and "addBatch" in progress.durationMs:
-                event = {**self._run, "batch": json.loads(progress.json)}
+                own = self.job.figures(progress.batchId)
+                event = {**self._run, "batch": json.loads(progress.json), "own": own}
                 (self._folder / f"batch-{progress.batchId}.json").publish_text(json.dumps(event))
                 self._saved_up_to = progress.batchId
 
@@ -75,18 +80,17 @@ def read_events(state_dir: ClusterPath, names: Sequence[str] = ()) -> DataFrame:
 def batch_report(events: DataFrame) -> DataFrame:
     """One row per batch: its input, duration, state size and the rows dropped as late.
 
-    State counts are Spark's own, so a record that waits in two cells of a join counts twice.
+    Each late record counts once. The first batch of a run has no earlier one to measure an arrival
+    rate from, and a figure that a job does not keep is unknown; both are null.
     """
 
-    def total(numbers: Column) -> Column:
-        return F.aggregate(F.array_compact(numbers), F.lit(0).cast("long"), lambda a, b: a + b)
+    def state(name: str, metric: str) -> Column:
+        numbers = F.col(f"batch.stateOperators.{metric}")
+        total = F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
+        return F.coalesce(f"own.{name}", F.when(F.size(numbers) > 0, total)).alias(name)
 
-    def state_total(metric: str) -> Column:
-        return total(F.col(f"batch.stateOperators.{metric}"))
-
-    # A join's first batch pairs the records that are too old for its state. Later ones drop them.
-    too_old = total(F.map_values("batch.observedMetrics")["too_old"])
-    turned_away = F.coalesce(F.when(F.col("batch.batchId") > 0, too_old), F.lit(0))
+    arrival_rate = F.col("batch.inputRowsPerSecond")
+    is_measured = (arrival_rate > 0) | (F.col("batch.numInputRows") == 0)
     return events.where(F.col("batch").isNotNull()).select(
         "job_name",
         "run_no",
@@ -94,13 +98,13 @@ def batch_report(events: DataFrame) -> DataFrame:
         F.col("batch.timestamp").alias("started_at"),
         F.col("batch.batchDuration").alias("duration_ms"),
         F.col("batch.numInputRows").alias("input_rows"),
-        F.col("batch.inputRowsPerSecond").alias("arrived_per_second"),
+        F.when(is_measured, arrival_rate).alias("arrived_per_second"),
         F.col("batch.processedRowsPerSecond").alias("processed_per_second"),
-        state_total("numRowsTotal").alias("state_rows"),
-        state_total("memoryUsedBytes").alias("state_bytes"),
-        state_total("numRowsRemoved").alias("released_rows"),
-        (state_total("numRowsDroppedByWatermark") + turned_away).alias("late_rows"),
-        F.col("batch.eventTime.watermark").alias("watermark"),
+        state("state_rows", "numRowsTotal"),
+        state("state_bytes", "memoryUsedBytes"),
+        state("released_rows", "numRowsRemoved"),
+        F.coalesce("own.late_rows", F.lit(0)).alias("late_rows"),
+        F.timestamp_millis("own.watermark_ms").alias("watermark"),
     )
 
 

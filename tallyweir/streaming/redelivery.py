@@ -1,71 +1,38 @@
 """Dropping redelivered records from a stream, however long after the original they arrive.
 
-``dropDuplicates`` would keep one row of state per record for ever, which for short records is
-about as large as the log. Offsets are counters, so one bit each is enough: the state here is a
-compressed bitmap per block of offsets.
-
-The task functions are nested so that they travel by value, and executors need only pandas and
-Arrow, not this package.
+``dropDuplicates`` would keep one row of state per record for ever, and shuffle every copy. Offsets
+are counters, so one bit each is enough: the state here is a stored table of 64-bit masks, which
+Parquet compresses to almost nothing for a dense log. All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tallyweir.functions.arithmetic import floor_div
-from tallyweir.operators.records import partition_columns, position_columns
-
-# Part of the format of saved state: changing it requires a fresh start.
-OFFSETS_PER_BITMAP = 16_384
-
+from pyspark.sql.streaming import DataStreamWriter
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """Pass on the first row at each position of a stream, also across restarts."""
+from tallyweir.operators.offsets import offset_masks, outside_masks
+from tallyweir.operators.records import each_once, partition_columns
+from tallyweir.sources.tables import MergedTable
+from tallyweir.streaming.job import BatchWriter, StreamJob
 
-    def pass_unseen(
-        _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        saved = zlib.decompress(state.get[0]) if state.exists else bytes(OFFSETS_PER_BITMAP // 8)
-        seen = np.unpackbits(np.frombuffer(saved, np.uint8)).astype(bool)
-        for frame in frames:
-            bits = frame["log_offset"] % OFFSETS_PER_BITMAP
-            is_repeat = seen[bits] | bits.duplicated()
-            seen[bits] = True
-            yield frame[~is_repeat]
-        state.update((zlib.compress(np.packbits(seen)),))
 
-    # Times cross into pandas as numbers, which have no range or time zone to get wrong.
-    times = [name for name, kind in records.dtypes if kind == "timestamp"]
-    rows = (
-        thin_out_copies(records)
-        .withColumns({name: F.unix_micros(name) for name in times})
-        .withColumn("bitmap_no", floor_div("log_offset", OFFSETS_PER_BITMAP))
-    )
-    unseen = rows.groupBy(*partition_columns(records), "bitmap_no").applyInPandasWithState(
-        pass_unseen, rows.schema, "bitmap binary", "append", GroupStateTimeout.NoTimeout
-    )
-    return unseen.withColumns({name: F.timestamp_micros(name) for name in times}).drop("bitmap_no")
+def first_deliveries(job: StreamJob, records: DataFrame, write: BatchWriter) -> DataStreamWriter:
+    """Hand ``write`` the first row at each position of a stream, also across restarts."""
+    place = [*partition_columns(records), "mask_no"]
 
+    def unite(masks: DataFrame) -> DataFrame:
+        return masks.groupBy(*place).agg(F.bit_or("mask").alias("mask")).sortWithinPartitions(place)
 
-def thin_out_copies(records: DataFrame) -> DataFrame:
-    """Drop the redeliveries that lie close together in the input, without a shuffle.
+    def masks_of(rows: DataFrame) -> DataFrame:
+        return offset_masks(rows).select(*place, "mask")
 
-    Stateful operators do not combine rows before their shuffle, so a record that was delivered a
-    billion times would otherwise reach one task a billion times.
-    """
-    position = position_columns(records)
+    seen = MergedTable(job.home / "seen", masks_of(records).schema, unite)
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_repeat = batch.select(position).to_pandas().duplicated()
-            yield batch.filter(pa.array(~is_repeat))
+    def pass_unseen(batch: DataFrame, batch_no: int) -> DataFrame:
+        masks = masks_of(batch)
+        unseen = batch if seen.is_new() else outside_masks(batch, unite(seen.near(masks, place)))
+        write(each_once(unseen), batch_no)
+        return masks
 
-    return records.mapInArrow(thin_out, records.schema)
+    return job.with_table(records, seen, pass_unseen)

@@ -17,11 +17,10 @@ from tallyweir.streaming.progress import ProgressRecorder
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A vocabulary, or a day of waiting records, outgrows the heap.
+# A vocabulary outgrows the heap.
 ROCKSDB_SETTINGS = {
     STATE_STORE: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # On a mounted disk Spark's default manager starts a process for every checkpoint file it renames.

@@ -36,10 +36,10 @@ class Upsert(StreamJob):
     quarantine: Topic = sink()
 
     def writer(self) -> DataStreamWriter:
-        is_usable = F.col("reason").isNull()
+        table, is_usable = self._table(), F.col("reason").isNull()
 
         def merge(checked: DataFrame, batch_no: int) -> None:
-            self._table().merge(checked.where(is_usable).select(*UPDATE_COLUMNS), batch_no)
+            table.merge(checked.where(is_usable).select(*UPDATE_COLUMNS), batch_no)
 
         def skipped(checked: DataFrame) -> DataFrame:
             return checked.where(~is_usable).drop("key", "value")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyweir.session import build_session
+from tallyweir.streaming.console import CONSOLE
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark():
         "spark.driver.memory": "4g",
         # Far from UTC and off the hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        CONSOLE: os.devnull,
     }
     session = build_session("tallyweir-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -25,3 +27,14 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def console(spark, tmp_path_factory):
+    """Gives what tasks have printed since the last call."""
+    screen = tmp_path_factory.mktemp("console") / "screen"
+    screen.touch()
+    spark.conf.set(CONSOLE, str(screen))
+    with screen.open(encoding="utf-8", newline="") as printed:
+        yield printed.read
+    spark.conf.set(CONSOLE, os.devnull)

@@ -48,6 +48,7 @@ EXPECTED_SQL = {
     changelogs.changelog_upsert_stream: changelogs_sql.CURRENT_RIGHT_COUNTS,
     changelogs.count_tables_join_stream: changelogs_sql.JOINED_COUNT_TOTALS,
     changelogs.word_count_restore: changelogs_sql.RESTORED_WORD_COUNTS,
+    changelogs.repair_count_changelog: changelogs_sql.COUNT_CORRECTIONS,
     changelogs.consume_count_changelog: changelogs_sql.DECODED_UPDATES,
     changelogs.changelog_snapshot: changelogs_sql.CURRENT_LEFT_COUNTS,
     changelogs.changelog_daily_states: changelogs_sql.DAILY_STATES,
@@ -66,6 +67,7 @@ EXPECTED_SQL = {
     objects.publish_routed_objects: objects_sql.ROUTED_OUTBOX_JSON,
     objects.routing_balance: objects_sql.PARTITION_LOADS,
     records.consume_messages_stream: records_sql.DELIVERED_MESSAGES,
+    records.consume_from_latest: records_sql.MESSAGES_PAST_THE_END,
     records.count_by_key_stream: records_sql.KEY_COUNTS,
     records.fan_out_stream: records_sql.MIRRORED_RECORDS,
     records.archive_topics_stream: records_sql.ARCHIVED_RECORDS,
@@ -84,6 +86,8 @@ EXPECTED_SQL = {
     readers.consumer_lag: readers_sql.GROUP_LAG,
     readers.commit_rewinds: readers_sql.REWINDS,
     readers.commit_delay: readers_sql.COMMIT_DELAYS,
+    readers.reader_positions_stream: readers_sql.LAG_BY_STAGE,
     readers.resume_from_commits: readers_sql.UNREAD_RECORDS,
+    operations.run_joins_with_joiner: operations_sql.VALUES_OF_BOTH_JOINS,
     operations.run_and_restart_jobs: operations_sql.ROWS_READ_BY_RUN,
 }

@@ -121,4 +121,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
+    later = [
+        row
+        for name in [*sorted(set(TOPICS))[1:], "newcomer"]
+        for row in topic(50, [*LONG_KEYS, b"", b"123"], line, topic=name)
+    ]
+    tables["later_messages"] = chance.sample(later + log[:10], len(later) + 10)
     return tables

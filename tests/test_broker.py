@@ -89,8 +89,8 @@ def test_a_word_count_runs_from_broker_to_broker_and_resumes(spark, tmp_path, ad
     for line in ("one two", "two"):
         open_topic(spark, address("lines")).append(frame(spark, [record(0, None, line)]))
         (job,) = start_jobs(spark, ["word_count_stream"], places, places, fetch_limit=limit)
-    assert_rows(job.result(), [("one", 1), ("two", 2)])
     options = json.loads((tmp_path / "options.json").read_text())
+    assert_rows(job.result(), [("one", 1), ("two", 2)])
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("earliest", "500")
 
@@ -102,3 +102,19 @@ def test_a_join_pairs_a_broker_topic_with_a_folder(spark, tmp_path, address):
     inputs = Locations(str(tmp_path), {"left_records": address("left")})
     pairs = joins.window_join_stream(spark, inputs)
     assert_rows(pairs, [("old-old", "k", at(0)), ("new-new", "k", at(9 * DAY_MS))])
+
+
+def test_stream_options_stay_out_of_a_bounded_read(spark, tmp_path, address):
+    topic = open_topic(spark, address("lines") + "&startingOffsets=latest&maxOffsetsPerTrigger=5")
+    topic.append(frame(spark, [record(0, None, "line")]))
+    assert topic.read().count() == 1
+    options = json.loads((tmp_path / "options.json").read_text())
+    assert not {"startingoffsets", "maxoffsetspertrigger"} & set(options)
+
+
+def test_a_backlog_is_printed_when_its_pairs_go_to_a_broker(spark, tmp_path, address, console):
+    backlog = [record(0, "k", "old"), record(1, "k", "new", 9 * DAY_MS)]
+    deliver(tmp_path, left_records=backlog, right_records=backlog)
+    out = Locations(f"{tmp_path}/out", {"window_join_stream/pairs": address("pairs")})
+    assert joins.window_join_stream(spark, tmp_path, out).count() == 2
+    assert sorted(line.split("|")[2] for line in console().splitlines()) == ["new-new", "old-old"]

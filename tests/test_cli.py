@@ -15,12 +15,12 @@ from tests.support import at, deliver, record
 
 
 @pytest.fixture
-def cli(spark, tmp_path, capsys):
+def cli(spark, tmp_path, capsys, console):
     """Runs a command in which ``@`` is the test's folder, and gives its output without spaces."""
 
     def run(command: str) -> str:
         main([word.replace("@", str(tmp_path)) for word in command.split()])
-        return capsys.readouterr().out.replace(" ", "")
+        return (capsys.readouterr().out + console()).replace(" ", "")
 
     return run
 

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.operators.interval_join import interval_join
+from tallyweir.operators.interval_join import in_reach, interval_join
+from tallyweir.operators.lateness import split_late
+from tallyweir.operators.records import decode
 from tallyweir.operators.skew import MAX_BROADCAST_BYTES, lookup_join
 from tallyweir.plans import changelogs, joins, objects, readers, records, words
 from tallyweir.plans.places import Inputs
@@ -86,3 +88,23 @@ def test_a_lookup_table_over_the_limit_is_salted_and_not_broadcast(spark, plan_o
     plan = plan_of(joined)
     assert "Broadcast" not in plan and "_salt" in plan
     assert_rows(joined, bag(rows.join(table, "key", how)))
+
+
+def test_nested_columns_count_towards_the_broadcast_limit(spark, plan_of):
+    table = spark.range(1).withColumn("load", F.array_repeat(F.struct(F.lit("x" * 100)), 20))
+    with default_settings(spark, {MAX_BROADCAST_BYTES.key: "2000"}):
+        assert "Broadcast" not in plan_of(lookup_join(spark.range(5), table, ["id"]))
+
+
+def test_late_records_and_their_partners_are_found_without_moving_the_rest(
+    spark, sample_data, plan_of
+):
+    inputs = Inputs(spark, sample_data / "sf0.01")
+    right = inputs.text("right_records")
+    with default_settings(spark, {MAX_BROADCAST_BYTES.key: "-1"}):
+        on_time, late = map(decode, split_late(inputs.read("left_records")))
+        partners = in_reach(right, late)
+    assert shuffles(plan_of(on_time)) == 0
+    assert not re.search(r"Exchange\nInput.*value", plan_of(partners))
+    assert partners.count() < right.count() / 5
+    assert_rows(interval_join(late, partners), bag(interval_join(late, right)))

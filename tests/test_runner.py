@@ -180,3 +180,12 @@ def test_the_progress_report_accounts_for_every_row(spark, sample_data):
     (counting,) = (batch for batch in batches if batch["job_name"] == "word_count_stream")
     assert counting["state_rows"] == words.word_count_stream(spark, folder).count()
     assert counting["processed_per_second"] > 0
+
+
+def test_a_stream_on_a_replaced_topic_is_refused_before_it_starts(spark, tmp_path, job):
+    replaced = replace(job, lines=open_topic(spark, f"{tmp_path}/copy"))
+    replaced.lines.replace(job.lines.read())
+    run_jobs([replaced])
+    replaced.lines.replace(job.lines.read())
+    with pytest.raises(JobConflict, match="has been replaced"):
+        run_jobs([replaced])

@@ -12,7 +12,13 @@ from tallyweir.operators.counts import add_counts
 from tallyweir.plans import changelogs, joins, objects, readers, records, words
 from tallyweir.plans.places import Locations
 from tallyweir.sources.files import ClusterPath
-from tallyweir.sources.tables import MergedTable, VersionedTable, current_parts, superseded_parts
+from tallyweir.sources.tables import (
+    KEPT_BATCHES,
+    MergedTable,
+    VersionedTable,
+    current_parts,
+    superseded_parts,
+)
 from tallyweir.sources.topics import open_topic
 from tests import brute_force
 from tests.expected import EXPECTED_SQL
@@ -233,3 +239,59 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_expires_its_own_superseded_parts_and_no_others(spark, tmp_path):
+    folder = ClusterPath(spark, str(tmp_path / "table"))
+    earlier, running = (MergedTable(folder, "word string, n bigint", add_counts, 2) for _ in "ab")
+    one = spark.sql("SELECT 'w' AS word, 1L AS n")
+    with session.default_settings(spark, {KEPT_BATCHES.key: "2"}):
+        earlier.merge(one, 0)
+        for batch_no in range(1, 12):
+            opened = running.read()
+            running.merge(one, batch_no)
+            assert_rows(opened, [("w", batch_no)])
+            assert len(folder.visible_names()) <= 5
+    assert tuple(superseded_parts(folder)[0]) == (0, 0)
+
+
+def test_a_wrong_input_does_not_replace_a_good_result(spark, tmp_path):
+    deliver(tmp_path, text_lines=[record(0, None, "word")], documents=[{"text": "other"}])
+    words.word_count(spark, tmp_path, tmp_path / "out")
+    before = sorted((tmp_path / "out").rglob("*"))
+    wrong = Locations(str(tmp_path), {"text_lines": f"{tmp_path}/documents.parquet"})
+    with pytest.raises(ValueError, match="record_value should be binary but is missing"):
+        words.word_count(spark, wrong, tmp_path / "out")
+    assert sorted((tmp_path / "out").rglob("*")) == before
+
+
+def test_routed_objects_lie_in_their_partition_in_message_order(spark, tmp_path):
+    deliver(tmp_path, outbox=odd_tables(seed=2)["outbox"])
+    objects.publish_routed_objects(spark, tmp_path, tmp_path / "out")
+    written = stored(spark, tmp_path / "out/publish_routed_objects/records")
+    ends = {}
+    for row in rows_of(written.orderBy("message_id")):
+        assert row["partition_no"] == row["target_partition"]
+        assert row["log_offset"] == ends.get(row["partition_no"], 0)
+        ends[row["partition_no"]] = row["log_offset"] + 1
+    assert len(ends) > 1
+
+
+def test_new_commits_win_when_added_to_the_inherited_ones(spark, tmp_path):
+    deliver(tmp_path, **odd_tables(seed=2))
+    assert not readers.resume_from_commits(spark, tmp_path, tmp_path / "out").isEmpty()
+    moved = stored(spark, tmp_path / "out/resume_from_commits/positions/main_reader")
+    deliver(tmp_path, group_commits=rows_of(moved))
+    assert readers.resume_from_commits(spark, tmp_path).isEmpty()
+
+
+def test_a_repaired_changelog_needs_no_further_repair(spark, tmp_path):
+    tables = odd_tables(seed=2)
+    deliver(tmp_path, **tables)
+    changelogs.repair_count_changelog(spark, tmp_path, tmp_path / "out")
+    corrections = rows_of(stored(spark, tmp_path / "out/repair_count_changelog/corrections"))
+    positions = {(row["log_offset"], row["partition_no"]) for row in corrections}
+    assert len(positions) == len(corrections)
+    assert min(positions)[0] > max(row["log_offset"] for row in tables["left_counts"])
+    deliver(tmp_path, left_counts=corrections)
+    assert changelogs.repair_count_changelog(spark, tmp_path).isEmpty()

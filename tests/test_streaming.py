@@ -1,16 +1,20 @@
 """What the streaming jobs publish, keep and set aside as input trickles in."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators.changelog import list_count_updates
-from tallyweir.plans import changelogs, joins, records, words
+from tallyweir.plans import changelogs, joins, readers, records, words
 from tallyweir.plans.operations import start_jobs
+from tallyweir.plans.places import Locations
 from tallyweir.session import default_settings
 from tallyweir.sources.files import ClusterPath
+from tallyweir.sources.tables import KEPT_BATCHES
 from tallyweir.sources.topics import FetchLimit, open_topic
 from tallyweir.streaming import progress
-from tallyweir.streaming.redelivery import OFFSETS_PER_BITMAP, thin_out_copies
+from tallyweir.streaming.job import JobConflict
 from tests import brute_force
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import MAX_LONG, MIN_LONG, odd_tables
@@ -22,7 +26,6 @@ from tests.support import (
     assert_rows,
     bag,
     deliver,
-    frame,
     record,
     rows_of,
 )
@@ -43,12 +46,34 @@ class Changelog:
         return {word: n for _, _, word, n, _ in fresh}
 
 
-def test_only_changed_words_are_published_and_printed(spark, tmp_path, capsys):
+def batches_of(spark, folder) -> list[dict]:
+    events = progress.read_events(ClusterPath(spark, f"{folder}/out/state"))
+    return rows_of(progress.batch_report(events).orderBy("batch_no"))
+
+
+def join_after(spark, folder, left, right, name="window_join_stream", **options):
+    deliver(folder, left_records=left, right_records=right)
+    return start_jobs(spark, [name], folder, folder / "out", **options)[0]
+
+
+def test_every_row_is_printed_in_full_unless_a_preview_is_asked_for(
+    spark, tmp_path, console, capsys
+):
+    values = [f"{n} {'long ' * 2000}" for n in range(50)]
+    left = [record(n, "k", value) for n, value in enumerate([*values, "a|b\n\\"])]
+    job = join_after(spark, tmp_path, left, [record(0, "k", "r"), record(1, "k", "r", 9 * DAY_MS)])
+    printed = re.findall(r"(?m)^window_join_stream, batch 0 \|k\|(.*)-r\|[^|]*\|$", console())
+    assert sorted(printed) == sorted([*values, r"a\|b\n\\"]) and job.result().count() == 51
+    start_jobs(spark, ["window_join_stream"], tmp_path, None, console_rows=20)
+    assert "20 of 51 rows" in capsys.readouterr().out and not console()
+
+
+def test_only_changed_words_are_published_and_printed(spark, tmp_path, console):
     changelog = Changelog(spark, words.word_count_stream, tmp_path)
     assert changelog.after(text_lines=[record(0, None, "Ab ab cd")]) == {"ab": 2, "cd": 1}
-    capsys.readouterr()
+    console()
     assert changelog.after(text_lines=[record(1, None, "ab", -400 * DAY_MS)]) == {"ab": 3}
-    printed = capsys.readouterr().out.replace(" ", "")
+    printed = console()
     assert "|ab|3|" in printed and "cd" not in printed
 
 
@@ -76,14 +101,54 @@ def test_joined_counts_fall_withdraw_and_ignore_stale_records(spark, tmp_path):
     assert changelog.after(left_counts=both, right_counts=both) == {"a": None}
 
 
-def test_the_join_waits_a_day_and_then_lets_go(spark, tmp_path, capsys):
+def test_joined_counts_are_published_only_when_they_change(spark, tmp_path):
+    changelog = Changelog(spark, changelogs.count_tables_join_stream, tmp_path)
+    left = [record(1, "a", 5), record(2, "brief", 1), record(3, "brief", None)]
+    right = [record(1, "a", 2), record(2, "brief", 1)]
+    assert changelog.after(left_counts=left, right_counts=right) == {"a": 7}
+    assert changelog.after(left_counts=[record(9, "a", 4)], right_counts=[record(9, "a", 3)]) == {}
+
+
+def test_a_joiner_is_part_of_a_running_join(spark, tmp_path):
+    job = join_after(spark, tmp_path, [record(0, "k", "a")], [record(0, "k", "b")], joiner=F.least)
+    assert_rows(job.result().select("key"), [("a",)])
+    join_after(spark, tmp_path, [], [], joiner=lambda one, other: F.least(one, other))
+    with pytest.raises(JobConflict, match="different job"):
+        join_after(spark, tmp_path, [], [], joiner=F.greatest)
+
+
+@pytest.mark.parametrize("name", ["window_join_stream", "window_join_once_stream"])
+def test_state_is_released_while_one_side_is_quiet(spark, tmp_path, name):
+    hourly = [record(hour, "k", str(hour), hour * HOUR_MS) for hour in range(38 * 24)]
+    join_after(spark, tmp_path, hourly[: 28 * 24], [], name)
+    join_after(spark, tmp_path, hourly[28 * 24 :], [], name)
+    in_time, late = hourly[-25], hourly[-26]
+    job = join_after(spark, tmp_path, [record(-1, "k", "old")], [in_time, late], name)
+    assert job.result().count() == 1
+    refused = job.refused().select("side", "log_offset")
+    assert_rows(refused, [("left", -1), ("right", late["log_offset"])])
+    batches = batches_of(spark, tmp_path)
+    figures = [(it["state_rows"], it["released_rows"], it["late_rows"]) for it in batches]
+    assert figures == [(25, 0, 0), (25, 25, 0), (26, 0, 2)]
+
+
+def test_an_outage_loses_no_pair_and_leaves_one_day_in_state(spark, tmp_path):
+    hourly = [record(hour, "k", str(hour), hour * HOUR_MS) for hour in range(12 * 24)]
+    join_after(spark, tmp_path, hourly[:48], hourly[:40])
+    assert join_after(spark, tmp_path, hourly[48:], hourly[40:]).result().count() == len(hourly)
+    assert [batch["state_rows"] for batch in batches_of(spark, tmp_path)] == [42, 50]
+    assert spark.read.parquet(f"{tmp_path}/out/state/*/waiting/*").count() == 42 + 50
+    assert [batch["arrived_per_second"] for batch in batches_of(spark, tmp_path)] == [None, None]
+
+
+def test_the_join_waits_a_day_and_then_lets_go(spark, tmp_path, console):
     def pairs_after(left, right):
         deliver(tmp_path, left_records=left, right_records=right)
         found = joins.window_join_stream(spark, tmp_path, tmp_path / "out")
         return sorted(row["out_key"] for row in rows_of(found))
 
     assert pairs_after([record(0, "G", "l")], [record(0, "G", "r", 1000)]) == ["l-r"]
-    assert "|G|l-r|" in capsys.readouterr().out.replace(" ", "")
+    assert "|G|l-r|" in console()
     almost = DAY_MS + 29_999
     assert pairs_after([record(1, "P", "x", almost)], [record(1, "Q", "x", almost)]) == ["l-r"]
     assert pairs_after([], [record(2, "G", "late", 30_000)]) == ["l-late", "l-r"]
@@ -92,7 +157,7 @@ def test_the_join_waits_a_day_and_then_lets_go(spark, tmp_path, capsys):
 
     events = progress.read_events(ClusterPath(spark, f"{tmp_path}/out/state"))
     batches = rows_of(progress.batch_report(events).orderBy("batch_no"))
-    assert sum(batch["late_rows"] for batch in batches) > 0
+    assert sum(batch["late_rows"] for batch in batches) == 1
     assert sum(batch["released_rows"] for batch in batches) > 0
     assert batches[-1]["state_rows"] <= 3
 
@@ -119,11 +184,11 @@ def test_pairs_across_the_end_of_the_backlog_are_published_once(spark, tmp_path,
     assert_matches_sql(job(spark, tmp_path), tmp_path, EXPECTED_SQL[job])
 
 
-def test_old_and_recent_pairs_are_both_printed_before_the_swap(spark, tmp_path, capsys):
+def test_old_and_recent_pairs_are_both_printed_before_the_swap(spark, tmp_path, console):
     backlog = [record(0, "k", "old"), record(1, "k", "new", 9 * DAY_MS)]
     deliver(tmp_path, left_records=backlog, right_records=backlog)
     joins.window_join_stream(spark, tmp_path)
-    printed = capsys.readouterr().out.replace(" ", "")
+    printed = console()
     assert printed.count("|k|old-old|") == printed.count("|k|new-new|") == 1
 
 
@@ -138,21 +203,18 @@ def test_a_record_older_than_the_whole_state_is_reported_as_late(spark, tmp_path
     assert_rows(progress.batch_report(events).groupBy("run_no").sum("late_rows"), [(1, 0), (2, 1)])
 
 
-def test_a_key_named_as_busy_is_divided_and_stays_so_on_another_cluster(spark, tmp_path):
-    def run(session):
-        arguments = [session, ["window_join_stream"], tmp_path, tmp_path / "out"]
-        return start_jobs(*arguments, busy_keys=("hot",))[0].result()
-
+def test_a_key_that_turns_hot_later_is_divided_even_on_another_cluster(spark, tmp_path):
     burst = [record(offset, "hot", str(offset), 60_000) for offset in range(60)]
-    deliver(tmp_path, left_records=burst, right_records=[])
-    run(spark)
-    deliver(tmp_path, right_records=burst)
+    join_after(spark, tmp_path, [], [])
+    join_after(spark, tmp_path, burst, [])
     larger = spark.newSession()
     larger.conf.set("spark.sql.shuffle.partitions", "30")
-    pairs = run(larger)
+    with default_settings(larger, AS_IF_LARGE):
+        pairs = join_after(larger, tmp_path, [], burst).result()
     expected = [(f"{left}-{right}",) for left in range(60) for right in range(60)]
     assert_rows(pairs.select("key"), expected)
-    assert pairs.select("partition_no").distinct().count() > 3
+    assert max(row["count"] for row in rows_of(pairs.groupBy("partition_no").count())) < 3600 / 3
+    assert batches_of(spark, tmp_path)[-1]["state_rows"] == 120
 
 
 def test_a_flood_of_copies_in_a_stream_is_joined_by_many_tasks(spark, tmp_path):
@@ -165,23 +227,68 @@ def test_a_flood_of_copies_in_a_stream_is_joined_by_many_tasks(spark, tmp_path):
     assert max(loads) < sum(loads) / 3
 
 
-def test_redeliveries_are_remembered_in_a_few_rows_of_state(spark, tmp_path):
+def test_redeliveries_are_remembered_in_under_a_byte_each(spark, tmp_path):
     changelog = Changelog(spark, words.word_count_once_stream, tmp_path)
-    edge = OFFSETS_PER_BITMAP
+    edge = 2**15
     evens = [record(offset, None, "w") for offset in range(0, 2 * edge, 2)]
     assert changelog.after(text_lines=evens * 2) == {"w": edge}
     fresh = [record(offset, None, "w") for offset in (-1, edge - 1, edge + 1, MIN_LONG, MAX_LONG)]
     elsewhere = record(0, None, "w", partition=1)
     assert changelog.after(text_lines=[*fresh, *evens, *fresh, elsewhere]) == {"w": edge + 6}
     assert changelog.after(text_lines=[*fresh, elsewhere]) == {}
-    events = progress.read_events(ClusterPath(spark, f"{tmp_path}/out/state"))
-    assert progress.batch_report(events).agg(F.max("state_rows")).first()[0] < 10
+    assert 0 < batches_of(spark, tmp_path)[-1]["state_bytes"] < edge
 
 
-def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
-    flood = frame(spark, [record(0, "k", "v")] * 50_000 + [record(1, "k", "v")]).coalesce(1)
-    offsets = [row["log_offset"] for row in rows_of(thin_out_copies(flood))]
-    assert set(offsets) == {0, 1} and len(offsets) < 10
+@pytest.mark.parametrize(
+    "name", ["word_count_once_stream", "archive_topics_stream", "window_join_once_stream"]
+)
+def test_copies_are_combined_before_the_shuffle_and_without_python(
+    spark, tmp_path, monkeypatch, capsys, name
+):
+    def explain_then_publish(folder, rows, *more):
+        rows.explain()
+        return publish(folder, rows, *more)
+
+    publish = ClusterPath.publish_rows
+    monkeypatch.setattr(ClusterPath, "publish_rows", explain_then_publish)
+    deliver(tmp_path, **odd_tables(seed=2))
+    start_jobs(spark, [name], tmp_path, None)
+    plans = capsys.readouterr().out
+    assert not re.search("Python|Pandas|Arrow", plans)
+    assert re.search(r"Exchange .*log_offset.*\n.*HashAggregate.*log_offset.*functions=\[\]", plans)
+
+
+def test_a_reader_publishes_positions_that_the_lag_report_reads(spark, tmp_path):
+    def lag():
+        commits = f"{tmp_path}/out/consume_messages_stream/commits"
+        report = readers.consumer_lag(spark, Locations(str(tmp_path), {"group_commits": commits}))
+        return report.select("partition_no", "start_offset", "pending")
+
+    deliver(tmp_path, message_log=[record(5, topic="t"), record(3, b"bad", partition=1, topic="t")])
+    records.consume_messages_stream(spark, tmp_path, tmp_path / "out")
+    deliver(tmp_path, message_log=[record(9, topic="t"), record(1, partition=1, topic="t")])
+    assert_rows(lag(), [(0, 6, 1), (1, 4, 0)])
+    (job,) = start_jobs(spark, ["consume_messages_stream"], tmp_path, tmp_path / "out")
+    assert_rows(lag(), [(0, 10, 0), (1, 4, 0)])
+    assert job.committed().select("commit_no").distinct().count() == job.committed().count() == 3
+
+
+def test_a_group_that_started_at_the_end_does_not_jump_again(spark, tmp_path):
+    one_topic = Locations(str(tmp_path), {"later_messages": f"{tmp_path}/message_log.parquet"})
+    deliver(tmp_path, message_log=[record(5, topic="t")])
+    assert records.consume_from_latest(spark, one_topic, tmp_path / "out", group="g").isEmpty()
+    deliver(tmp_path, message_log=[record(offset, topic="t") for offset in (4, 6)])
+    delivered = records.consume_from_latest(spark, one_topic, tmp_path / "out", group="g")
+    assert_rows(delivered.select("log_offset"), [(6,)])
+
+
+def test_a_running_job_keeps_a_bounded_number_of_versions(spark, tmp_path):
+    for offset in range(6):
+        deliver(tmp_path, text_lines=[record(offset, None, "word")])
+    with default_settings(spark, {KEPT_BATCHES.key: "2"}):
+        (job,) = start_jobs(spark, ["top_words_stream"], tmp_path, None, fetch_limit=FetchLimit(1))
+    assert_rows(job.result(), [(1, "word", 6)])
+    assert len(job.ranking.visible_names()) == 3
 
 
 def test_a_word_climbs_into_the_top_list_with_its_earlier_occurrences(spark, tmp_path):
