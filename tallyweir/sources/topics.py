@@ -134,7 +134,8 @@ class FolderTopic(Topic):
         try:
             stored = self.folder.spark.read.parquet(self._content().path)
         except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            # Without files nothing can differ. A missing path is reported by the first read.
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
                 raise
         else:
             require_columns(stored.schema, self.schema, self.address)
