@@ -156,18 +156,25 @@ class StreamJob(ABC):
         saved = (self.home / "definition.json").publish_text(definition)
         if saved != definition:
             raise JobConflict(f"the name {self.name!r} belongs to a different job: {saved}")
-        versions = json.dumps({topic.address: topic.version() for topic in self.sources})
-        if (self.home / "source_versions.json").publish_text(versions) != versions:
-            raise JobConflict(
-                f"an input of {self.name!r} has been replaced since its first start, so its state "
-                "describes records that are gone; start the job under a new name"
-            )
+        self.check_sources()
         state_id = (self.home / "state_id").publish_text(uuid.uuid4().hex)
         for output in self._fields_with("sink").values():
             folder = output.folder if isinstance(output, FolderTopic) else output
             if isinstance(folder, ClusterPath):
                 _claim_folder(folder, f"{self.name} {state_id}")
 
+    def check_sources(self) -> None:
+        """Raise if a batch job has replaced an input since the first start."""
+        noted = self.home / "source_versions.json"
+        if not noted.exists():
+            noted.publish_text(json.dumps([topic.version() for topic in self.sources]))
+        for topic, version in zip(self.sources, json.loads(noted.read_text())):
+            if version and topic.version() != version:
+                raise JobConflict(
+                    f"{topic.address} has been replaced, so the state of {self.name!r} describes "
+                    "records that are gone; start the job under a new name"
+                )
+
     def _fields_with(self, *roles: str) -> dict[str, Any]:
         chosen = (item.name for item in fields(self) if item.metadata.get("role") in roles)
         return {name: getattr(self, name) for name in chosen}

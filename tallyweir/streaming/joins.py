@@ -33,6 +33,7 @@ from tallyweir.operators.records import (
     position_columns,
     swap,
 )
+from tallyweir.session import freeze
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.schemas import RAW_RECORD, schema_of
 from tallyweir.sources.tables import BatchLog, MergedTable
@@ -131,10 +132,8 @@ class WindowJoin(StreamJob):
         """With ``once``, drop redeliveries. The original of one that is in time still waits."""
         if not self.once:
             return new
-        if old is None:
-            return each_once(new)
-        position = position_columns(new)
-        return each_once(new).join(old.select(position), position, "left_anti")
+        new, position = each_once(new), position_columns(new)
+        return freeze(new if old is None else new.join(old.select(position), position, "left_anti"))
 
     def _new_pairs(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
         """The pairs with at least one ``new`` record. Two ``old`` ones are never compared again."""

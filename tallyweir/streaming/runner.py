@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import threading
 import time
 from collections.abc import Sequence
@@ -33,6 +34,7 @@ MOUNTED_DISK_SETTINGS = {
 
 POLL_SECONDS = 0.25
 FINISH_BATCH_SECONDS = 30
+POLLS_PER_SOURCE_CHECK = 100
 
 _STARTING = threading.Lock()
 
@@ -105,12 +107,14 @@ def _state_settings(job: StreamJob) -> dict[str, str]:
 
 
 def _watch(recorders: Sequence[ProgressRecorder], stop: threading.Event) -> None:
-    while True:
+    for poll in itertools.count(1):
         active = [recorder.query for recorder in recorders if recorder.query.isActive]
         for recorder in recorders:
             recorder.record()
             if error := recorder.query.exception():
                 raise error
+            if poll % POLLS_PER_SOURCE_CHECK == 0:
+                recorder.job.check_sources()
         if stop.is_set() or not active:
             break
         active[0].awaitTermination(POLL_SECONDS)

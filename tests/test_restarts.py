@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyweir.plans import changelogs
+from tallyweir.plans import changelogs, records
 from tallyweir.plans.operations import STREAM_JOBS, start_jobs
 from tallyweir.session import default_settings
 from tallyweir.sources.files import ClusterPath
@@ -13,6 +13,10 @@ from tests.odd_tables import odd_tables
 from tests.support import AS_IF_LARGE, HOUR_MS, assert_matches_sql, at, deliver, side_by_side
 
 EXACT_JOBS = [job for job in EXPECTED_SQL if job.__name__ in STREAM_JOBS]
+READ_AT_FIRST_START = {
+    changelogs.word_count_restore: "left_counts",
+    records.consume_from_latest: "message_log",
+}
 pytestmark = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 
 
@@ -29,9 +33,9 @@ def instalments(count: int) -> list[dict[str, list[dict]]]:
 
 def deliveries_for(job) -> list[dict[str, list[dict]]]:
     parts = instalments(3)
-    if job is changelogs.word_count_restore:
+    if name := READ_AT_FIRST_START.get(job):
         for later in parts[1:]:
-            parts[0]["left_counts"] += later.pop("left_counts")
+            parts[0][name] += later.pop(name)
     return parts
 
 

@@ -13,6 +13,7 @@ from tallyweir.plans import operations, words
 from tallyweir.plans.operations import start_jobs
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.topics import open_topic
+from tallyweir.streaming import runner
 from tallyweir.streaming.counts import KeyCount, WordCount
 from tallyweir.streaming.job import JobConflict
 from tallyweir.streaming.runner import STATE_STORE, run_jobs
@@ -189,3 +190,18 @@ def test_a_stream_on_a_replaced_topic_is_refused_before_it_starts(spark, tmp_pat
     replaced.lines.replace(job.lines.read())
     with pytest.raises(JobConflict, match="has been replaced"):
         run_jobs([replaced])
+
+
+def test_a_running_stream_stops_when_its_topic_is_replaced(spark, tmp_path, job, monkeypatch):
+    monkeypatch.setattr(runner, "POLLS_PER_SOURCE_CHECK", 1)
+    replaced, stop = replace(job, lines=open_topic(spark, f"{tmp_path}/copy")), threading.Event()
+    replaced.lines.replace(job.lines.read())
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(run_jobs, [replaced], "100 milliseconds", stop)
+        try:
+            wait_until(lambda: spark.streams.active, running)
+            replaced.lines.replace(job.lines.read())
+            assert isinstance(running.exception(timeout=120), JobConflict)
+        finally:
+            stop.set()
+    assert not spark.streams.active
