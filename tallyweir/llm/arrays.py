@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,13 @@ import xxhash
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 STIR = np.uint64(0xBF58476D1CE4E5B9)
 
+# Chains of cheap steps run on this many items at a time, which stay in the processor's cache.
+CACHED_ITEMS = 2**13
+
+# Longer words are rare enough to be hashed one by one.
+SHORT_WORD_BYTES = 48
+FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -36,10 +44,14 @@ def slide(items: np.ndarray, width: int, merge: Callable = _combine, span: int =
     Windows are merged from two shorter ones that may overlap, so the cost is logarithmic in the
     width. ``span`` is the number of places that each item stands for already.
     """
-    while span < width:
-        step = min(span, width - span)
-        items, span = merge(items[:-step], items[step:]), span + step
-    return items
+    merged = np.empty(max(len(items) - width + span, 0), items.dtype)
+    for low in range(0, len(merged), CACHED_ITEMS):
+        part, reach = items[low : low + CACHED_ITEMS + width - span], span
+        while reach < width:
+            step = min(reach, width - reach)
+            part, reach = merge(part[:-step], part[step:]), reach + step
+        merged[low : low + CACHED_ITEMS] = part
+    return merged
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -142,38 +154,58 @@ class Texts(NamedTuple):
         return Texts(self.data[stays], self.bounds - lost)
 
 
-class Words(NamedTuple):
-    """The runs of bytes between ASCII white space in some texts, numbered by their spelling.
+class Words:
+    """The runs of bytes between ASCII white space in some texts.
 
-    Text ``i`` has the words ``codes[bounds[i]:bounds[i + 1]]``, which index ``vocabulary``.
-    ``starts`` is the first byte of each word.
+    Text ``i`` has the ``counts[i]`` words from number ``bounds[i]`` on, and word ``j`` is the
+    ``sizes[j]`` bytes from ``starts[j]`` on.
     """
 
-    vocabulary: pa.Array
-    codes: np.ndarray
-    bounds: np.ndarray
-    starts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Texts) -> Words:
-        data, text_bounds = texts
-        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    def __init__(self, texts: Texts) -> None:
+        self._data = data = texts.data
+        self._in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         joins_next = np.zeros(len(data) + 1, bool)
-        joins_next[1:-1] = in_word[:-1] & in_word[1:]
-        joins_next[text_bounds] = False
-        starts = np.flatnonzero(in_word & ~joins_next[:-1])
-        ends = np.flatnonzero(in_word & ~joins_next[1:]) + 1
-        coded = Texts(data[in_word], offsets(ends - starts)).column().dictionary_encode()
-        bounds = np.searchsorted(starts, text_bounds)
-        return cls(coded.dictionary, coded.indices.to_numpy(), bounds, starts)
+        joins_next[1:-1] = self._in_word[:-1] & self._in_word[1:]
+        joins_next[texts.bounds] = False
+        self.starts = np.flatnonzero(self._in_word > joins_next[:-1])
+        self.sizes = np.flatnonzero(self._in_word > joins_next[1:]) + 1 - self.starts
+        self.bounds = np.searchsorted(self.starts, texts.bounds)
+        self.counts = np.diff(self.bounds)
+
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        return Texts(self._data[self._in_word], offsets(self.sizes)).column().dictionary_encode()
+
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words."""
+        return self._coded.dictionary
 
     @property
-    def counts(self) -> np.ndarray:
-        """The number of words in each text."""
-        return np.diff(self.bounds)
-
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent 64-bit hashes of every word."""
-        digests = b"".join(map(xxhash.xxh3_128_digest, self.vocabulary.to_numpy(False)))
-        halves = np.frombuffer(digests, np.uint64)
-        return halves[0::2][self.codes], halves[1::2][self.codes]
+    def codes(self) -> np.ndarray:
+        """Each word's place in the ``vocabulary``."""
+        return self._coded.indices.to_numpy()
+
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word. Different seeds give unrelated hashes."""
+        padded = np.append(self._data, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self._data), "<u8", padded, strides=1)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for low in range(0, len(hashes), CACHED_ITEMS):
+            part = slice(low, low + CACHED_ITEMS)
+            hashes[part] = _hash_heads(eights, self.starts[part], self.sizes[part], seed)
+        for word in np.flatnonzero(self.sizes > SHORT_WORD_BYTES):
+            spelling = self._data[self.starts[word] :][: self.sizes[word]]
+            hashes[word] = xxhash.xxh3_64_intdigest(spelling, seed)
+        return hashes
+
+
+def _hash_heads(eights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+    """Hash the first ``SHORT_WORD_BYTES`` of some words, eight bytes at a time."""
+    first = eights[starts] & FIRST_BYTES[np.minimum(sizes, 8)]
+    hashes = _combine(scramble(sizes + (seed << 32)), first)
+    for done in range(8, min(sizes.max(), SHORT_WORD_BYTES), 8):
+        longer = np.flatnonzero(sizes > done)
+        more = eights[starts[longer] + done] & FIRST_BYTES[np.minimum(sizes[longer] - done, 8)]
+        hashes[longer] = _combine(hashes[longer], more)
+    return scramble(hashes)

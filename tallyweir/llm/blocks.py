@@ -180,9 +180,10 @@ def _received(parcels: pa.Table, tag: int, answer_type: type) -> np.ndarray:
 
 def _pack(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
     """Cut columns into payloads. Like bytes lie together, so the shuffle compresses their zeros."""
-    planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
+    by_column = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns)
+    planes = np.array([plane for own in by_column for plane in own])
     ends = np.cumsum(sizes)
-    payloads = [planes[:, start:end].tobytes() for start, end in zip(ends - sizes, ends)]
+    payloads = [planes[:, start:end].ravel().tobytes() for start, end in zip(ends - sizes, ends)]
     return pa.array(payloads, pa.binary())
 
 

@@ -264,10 +264,10 @@ class _ShingleSets:
     def __init__(self, block: Block, width: int) -> None:
         rows = block.rows.filter(block.has_id)
         data, bounds = Texts.of(rows["text"])
-        words = Words.of(Texts(LOWER_CASE[data], bounds))
+        words = Words(Texts(LOWER_CASE[data], bounds))
         # Blanks fill a short text up to one shingle.
         blanks = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
-        filled = np.insert(words.hashes()[0], np.repeat(words.bounds[1:], blanks), 0)
+        filled = np.insert(words.hashes(), np.repeat(words.bounds[1:], blanks), 0)
         lengths = words.counts + blanks
         counts = np.maximum(lengths - width + 1, 0)
         hashes = arrays.slide(filled, width)[arrays.ranges(arrays.offsets(lengths)[:-1], counts)]

@@ -164,7 +164,7 @@ def _word_grams(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each text's summed weights per bit and then its length, over the root of the length."""
-    words = Words.of(Texts.of(texts))
+    words = Words(Texts.of(texts))
     buckets, bounds = _word_grams(words)
     by_word = [np.add.reduceat(sum(bit[it] for it in buckets), bounds[:-1]) for bit in weights]
     by_word.append(np.add.reduceat(buckets[0] != _BLANK_BUCKETS[0], bounds[:-1]))
@@ -177,7 +177,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch["label"].unique().to_pylist():
-            words = Words.of(Texts.of(batch["text"].filter(pc.equal(batch["label"], language))))
+            words = Words(Texts.of(batch["text"].filter(pc.equal(batch["label"], language))))
             buckets, bounds = _word_grams(words)
             uses = np.repeat(np.bincount(words.codes), np.diff(bounds))
             counts = sum(np.bincount(it, uses, 2**BUCKET_BITS) for it in buckets)

@@ -4,13 +4,15 @@
    with the corpus, so a block holds only the counters it has touched, and the blocks' sketches are
    merged range by range, never in one place.
 2. A window's estimate is the least of its merged counters. It is never too low, so the windows
-   estimated to lie in one document are certainly unique. Only the others are grouped exactly, by
+   estimated to occur just once are certainly unique. Only the others are grouped exactly, by
    a fingerprint of at least 96 bits, to find the first document of each.
 3. Every block cuts the windows whose first document is an earlier one.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -95,32 +97,28 @@ class _Windows:
 
     def __init__(self, block: Block, width: int, depth: int) -> None:
         self.block, self.width = block, width
-        self.words = Words.of(block.texts)
+        self.words = Words(block.texts)
         sizes = np.maximum(self.words.counts - width + 1, 0) * block.has_id
         self.starts = arrays.ranges(self.words.bounds[:-1], sizes)
         self.doc_ids = np.repeat(block.ids, sizes)
-        self.hashes, self.checks = (
-            arrays.slide(lane, width)[self.starts] for lane in self.words.hashes()
-        )
+        self.hashes = arrays.slide(self.words.hashes(), width)[self.starts]
         # Each row of the sketch has its own hash function and its own share of the range.
         share = (2**64 - 1) // depth
         self.sketch_rows = [
-            np.unique(
-                arrays.scramble(self.hashes + np.uint64(row)) // depth + np.uint64(row * share),
-                return_inverse=True,
-            )
+            arrays.scramble(self.hashes + np.uint64(row)) // depth + np.uint64(row * share)
             for row in range(depth)
         ]
 
+    @cached_property
+    def checks(self) -> np.ndarray:
+        """The second half of each window's fingerprint."""
+        return arrays.slide(self.words.hashes(seed=1), self.width)[self.starts]
+
     def sketch(self) -> tuple[np.ndarray, np.ndarray]:
-        """The counters that this block touches, and how many documents touch each."""
-        counts = []
-        for places, place_of in self.sketch_rows:
-            count = np.ones(len(places), np.uint8)
-            first_doc = arrays.least_by(place_of, self.doc_ids)
-            count[place_of[self.doc_ids != first_doc[place_of]]] = REPEATED
-            counts.append(count)
-        return np.concatenate([places for places, _ in self.sketch_rows]), np.concatenate(counts)
+        """The counters that this block touches, and how many of its windows touch each."""
+        places = np.concatenate([np.sort(row) for row in self.sketch_rows])
+        firsts = arrays.run_starts(places)
+        return places[firsts], np.minimum(np.diff(firsts, append=len(places)), REPEATED)
 
     def suspects(self, merged: np.ndarray) -> tuple[np.ndarray, ...]:
         """The fingerprint and the block's first document of each window estimated to repeat."""
@@ -149,9 +147,10 @@ class _Windows:
 
     def _group_suspects(self, merged: np.ndarray) -> tuple[np.ndarray, ...]:
         """The windows estimated to repeat, the group of each, and each group's first window."""
-        estimate = np.full(len(self.starts), REPEATED, np.uint8)
-        for places, place_of in self.sketch_rows:
-            estimate, merged = np.minimum(estimate, merged[place_of]), merged[len(places) :]
-        suspects = np.flatnonzero(estimate == REPEATED)
+        suspects = np.arange(len(self.starts))
+        for row in self.sketch_rows:
+            places = arrays.sorted_set(row)
+            repeated, merged = places[merged[: len(places)] == REPEATED], merged[len(places) :]
+            suspects = suspects[np.asarray(pc.is_in(row[suspects], pa.array(repeated)))]
         group = _number_pairs(self.hashes[suspects], self.checks[suspects])
         return suspects, group, arrays.least_by(group, suspects)

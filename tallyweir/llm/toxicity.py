@@ -131,7 +131,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """One row of features for each text. Each distinct word of the batch is examined once."""
-    words = Words.of(Texts.of(texts))
+    words = Words(Texts.of(texts))
     spelling = _Spelling(words)
     text_of, length = arrays.owners(words.counts), np.maximum(words.counts, 1)
 
@@ -203,7 +203,7 @@ class _Spelling:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term of a batch, the texts that hold it in each ``cell`` of fold and label."""
     for batch in batches:
-        words = Words.of(Texts.of(batch["text"]))
+        words = Words(Texts.of(batch["text"]))
         coded = _Spelling(words).terms.dictionary_encode(null_encoding="encode")
         held = coded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, words.codes]
         holders = np.tile(arrays.owners(words.counts), len(held))
