@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -172,19 +171,10 @@ class Words:
         self.bounds = np.searchsorted(self.starts, texts.bounds)
         self.counts = np.diff(self.bounds)
 
-    @cached_property
-    def _coded(self) -> pa.DictionaryArray:
-        return Texts(self._data[self._in_word], offsets(self.sizes)).column().dictionary_encode()
-
-    @property
-    def vocabulary(self) -> pa.Array:
-        """The distinct words."""
-        return self._coded.dictionary
-
-    @property
-    def codes(self) -> np.ndarray:
-        """Each word's place in the ``vocabulary``."""
-        return self._coded.indices.to_numpy()
+    def coded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words as text, and each word's place among them."""
+        words = Texts(self._data[self._in_word], offsets(self.sizes)).column().dictionary_encode()
+        return words.dictionary.cast(pa.string()), words.indices.to_numpy()
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word. Different seeds give unrelated hashes."""

@@ -5,6 +5,8 @@ A table of those facts is as large as the corpus, so it cannot be broadcast, and
 a Spark row per word. Instead the range of keys is cut into as many shards as there are blocks.
 Each block sends each shard one row with its keys packed together, and gets one row of answers
 back. A block asks about a key once however often it holds it, so frequent keys crowd no shard.
+In a corpus of so many blocks that such rows would hold only a few keys, they go by way of relays,
+each of which bundles the keys of some blocks for some shards.
 
 The texts are shuffled once, and every pass rereads that shuffle. Blocks and answers depend only on
 the content of the rows, so Spark can recompute any of them after losing an executor.
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +24,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyweir.llm.arrays import Texts, run_starts
 from tallyweir.session import SHUFFLE_PARTITIONS, Setting
 
 BLOCK_BYTES = Setting("spark.tallyweir.llm.blockBytes", 4 * 2**20)
+MAX_DIRECT_BLOCKS = Setting("spark.tallyweir.llm.maxDirectBlocks", 2**15)
 BYTES_PER_ROW = 32
 BLOCKS_PER_CORE = 3
+MAX_CELLS = 2**32
 MAX_BLOCKS_PER_TASK = 16
 
 PARCEL = "block int, shard int, size int, payload binary"
@@ -58,9 +63,9 @@ class Block(NamedTuple):
 class Lookup(NamedTuple):
     """One kind of question that blocks put to shards.
 
-    A question is a 64-bit hash with one number of each of ``value_types``. A shard rounds hashes to
-    one of its ``cells`` cells, at most 2**32, and calls ``answer(cell, block, *values)`` on all its
-    questions at once. Here ``cell`` numbers the cells in use from 0, and ``block`` is the sender.
+    A question is a 64-bit hash with one number of each of ``value_types``. A shard puts each hash
+    in one of its ``cells`` cells, and calls ``answer(cell, *values)`` on all its questions at once.
+    Here ``cell`` numbers the cells in use from 0.
     """
 
     cells: int
@@ -82,9 +87,10 @@ class Blocks:
     def __init__(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> None:
         spark = docs.sparkSession
         row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + BYTES_PER_ROW
-        self.total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
+        total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
+        self.block_bytes = BLOCK_BYTES.get(spark)
         self.count = max(
-            math.ceil(self.total_bytes / BLOCK_BYTES.get(spark)),
+            math.ceil(total_bytes / self.block_bytes),
             BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism,
         )
         self.tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), self.count // MAX_BLOCKS_PER_TASK)
@@ -96,6 +102,11 @@ class Blocks:
             F.col("text").cast("binary").alias("text"),
             F.struct(*(docs[f"`{name.replace('`', '``')}`"] for name in carry)).alias("carried"),
         ).repartition(self.tasks, "block")
+        self._as_block = partial(_as_block, to_arrow_type(self.rows.schema["carried"].dataType))
+
+    def cells(self, per_byte: float) -> int:
+        """A shard's share of ``per_byte`` cells for each byte of the corpus."""
+        return min(math.ceil(per_byte * self.block_bytes), MAX_CELLS)
 
     def carrying(self, fields: str) -> StructType:
         """The schema of ``carried`` followed by ``fields``."""
@@ -103,79 +114,122 @@ class Blocks:
 
     def look_up(self, lookup: Lookup, ask: Callable[..., tuple], *known: Answers) -> Answers:
         """Send the shards what ``ask(block, *known)`` gives: ascending hashes, and their values."""
-        shards = self.count
+        is_direct = self.count <= MAX_DIRECT_BLOCKS.get(self.rows.sparkSession)
+        bundle = 1 if is_direct else math.isqrt(self.count) + 1
+        packing = _Packing(bundle * lookup.cells, lookup.value_types, lookup.answer_type)
+        hashes_per_cell = np.uint64(2**64 // (self.count * lookup.cells) + 1)
 
         def send(block: Block, *answers: np.ndarray) -> pa.Table:
-            return _questions(lookup, shards, block.number, *ask(block, *answers))
+            hashes, *values = ask(block, *answers)
+            return packing.ask(block.number, (hashes // hashes_per_cell).view(np.int64), values)
 
-        replies = (
-            self.map(send, PARCEL, *known)
-            .repartition(self.tasks, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda parcels: _replies(lookup, parcels), PARCEL)
-        )
+        asked = self.map(send, PARCEL, *known)
+        replies = self._answer(asked, lookup) if is_direct else self._relay(asked, lookup, packing)
         return Answers(replies.repartition(self.tasks, "block"), lookup.answer_type)
 
     def map(self, function: Callable, schema: StructType | str, *known: Answers) -> DataFrame:
         """The rows of ``function(block, *known)``, with each answer in the order of asking."""
         if not known:
-            return self.rows.groupBy("block").applyInArrow(
-                lambda rows: function(_in_order(rows)), schema
-            )
+            as_block, groups = self._as_block, self.rows.groupBy("block")
+            return groups.applyInArrow(lambda rows: function(as_block(rows)), schema)
         types = [answers.answer_type for answers in known]
         tagged = [answers.parcels.withColumn("tag", F.lit(n)) for n, answers in enumerate(known)]
 
         def with_answers(block: Block, parcels: pa.Table) -> pa.Table:
-            return function(block, *(_received(parcels, *tag) for tag in enumerate(types)))
+            by_tag = (parcels.filter(pc.equal(parcels["tag"], tag)) for tag in range(len(types)))
+            return function(block, *map(_received, by_tag, types))
 
         return self.map_with(reduce(DataFrame.union, tagged), with_answers, schema)
 
     def map_with(self, other: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
         """The rows of ``function(block, rows)``, given the rows of ``other`` for that ``block``."""
+        as_block = self._as_block
         together = self.rows.groupBy("block").cogroup(other.groupBy("block"))
-        return together.applyInArrow(lambda rows, more: function(_in_order(rows), more), schema)
+        return together.applyInArrow(lambda rows, more: function(as_block(rows), more), schema)
+
+    def _answer(self, asked: DataFrame, lookup: Lookup) -> DataFrame:
+        packing = _Packing(lookup.cells, lookup.value_types, lookup.answer_type)
+
+        def answer(parcels: pa.Table) -> pa.Table:
+            cells, *values = packing.open(parcels)
+            numbers = np.unique(cells, return_inverse=True)[1]
+            return packing.reply(parcels, lookup.answer(numbers, *values))
+
+        return asked.repartition(self.tasks, "shard").groupBy("shard").applyInArrow(answer, PARCEL)
 
+    def _relay(self, asked: DataFrame, lookup: Lookup, packing: _Packing) -> DataFrame:
+        """Answer parcels that are addressed to bundles of shards. A relay asks as a block does."""
+        bundle, onward = packing.cells // lookup.cells, packing._replace(cells=lookup.cells)
 
-def _in_order(rows: pa.Table) -> Block:
+        def forward(parcels: pa.Table) -> pa.Table:
+            cells, *values = packing.open(parcels.sort_by("block"))
+            order = np.argsort(cells, kind="stable")
+            cells = cells[order].astype(np.int64) + parcels["shard"][0].as_py() * packing.cells
+            return onward.ask(parcels["relay"][0].as_py(), cells, [it[order] for it in values])
+
+        def hand_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+            parcels = parcels.sort_by("block")
+            order = np.argsort(packing.open(parcels)[0], kind="stable")
+            answers = np.empty(len(order), lookup.answer_type)
+            answers[order] = _received(replies, lookup.answer_type)
+            return packing.reply(parcels.drop_columns("relay"), answers)
+
+        relay = F.col("block") - F.col("block") % bundle + F.col("shard")
+        relays = asked.withColumn("relay", relay).repartition(self.tasks, "relay").groupBy("relay")
+        replies = self._answer(relays.applyInArrow(forward, PARCEL), lookup)
+        return relays.cogroup(replies.groupBy("block")).applyInArrow(hand_back, PARCEL)
+
+
+def _as_block(carried_type: pa.DataType, rows: pa.Table) -> Block:
+    # Spark hands over times in the session's zone, but takes them back only in UTC.
+    rows = rows.drop_columns("carried").append_column("carried", rows["carried"].cast(carried_type))
     ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return Block(rows["block"][0].as_py(), ordered)
 
 
-def _questions(
-    lookup: Lookup, shards: int, block: int, hashes: np.ndarray, *values: np.ndarray
-) -> pa.Table:
-    cell = (hashes // np.uint64(2**64 // (shards * lookup.cells) + 1)).astype(np.int64)
-    shard = cell // lookup.cells
-    firsts = run_starts(shard)
-    gaps = np.diff(cell, prepend=0)
-    gaps[firsts] = cell[firsts] % lookup.cells
-    columns = [gaps.astype(np.uint32), *map(np.ndarray.astype, values, lookup.value_types)]
-    sizes = np.diff(firsts, append=len(cell))
-    return pa.table(
-        {
-            "block": np.full(len(sizes), block, np.int32),
-            "shard": shard[firsts].astype(np.int32),
-            "size": sizes.astype(np.int32),
-            "payload": _pack(columns, sizes),
-        }
-    )
-
-
-def _replies(lookup: Lookup, parcels: pa.Table) -> pa.Table:
-    sizes = parcels["size"].to_numpy()
-    gaps, *values = _unpack(parcels["payload"], (np.uint32, *lookup.value_types))
-    reached = np.cumsum(gaps, dtype=np.uint32)
-    firsts = np.cumsum(sizes) - sizes
-    cell = reached - np.repeat(reached[firsts] - gaps[firsts], sizes)
-    senders = np.repeat(parcels["block"].to_numpy(), sizes)
-    answers = lookup.answer(np.unique(cell, return_inverse=True)[1], senders, *values)
-    payload = _pack([answers.astype(lookup.answer_type)], sizes)
-    return parcels.drop_columns("payload").append_column("payload", payload)
-
-
-def _received(parcels: pa.Table, tag: int, answer_type: type) -> np.ndarray:
-    own = parcels.filter(pc.equal(parcels["tag"], tag)).sort_by("shard")
-    return _unpack(own["payload"], [answer_type])[0]
+class _Packing(NamedTuple):
+    """The parcels for receivers that each own ``cells`` cells. A cell is sent as a step."""
+
+    cells: int
+    value_types: tuple[type, ...]
+    answer_type: type
+
+    @property
+    def _types(self) -> tuple[type, ...]:
+        return np.min_scalar_type(self.cells - 1).type, *self.value_types
+
+    def ask(self, sender: int, cells: np.ndarray, values: Sequence[np.ndarray]) -> pa.Table:
+        """One parcel for each receiver of some of the ascending ``cells``."""
+        receivers = cells // self.cells
+        firsts = run_starts(receivers)
+        steps, sizes = np.diff(cells, prepend=0), np.diff(firsts, append=len(cells))
+        steps[firsts] = cells[firsts] % self.cells
+        columns = [it.astype(kind) for it, kind in zip([steps, *values], self._types)]
+        return pa.table(
+            {
+                "block": np.full(len(sizes), sender, np.int32),
+                "shard": receivers[firsts].astype(np.int32),
+                "size": sizes.astype(np.int32),
+                "payload": _pack(columns, sizes),
+            }
+        )
+
+    def open(self, parcels: pa.Table) -> list[np.ndarray]:
+        """The cells, counted from the receiver's first, and the values in some parcels."""
+        steps, *values = _unpack(parcels["payload"], self._types)
+        sizes = parcels["size"].to_numpy()
+        # The running sum may wrap around, and the subtraction then wraps it back.
+        reached, firsts = np.cumsum(steps, dtype=steps.dtype), np.cumsum(sizes) - sizes
+        return [reached - np.repeat(reached[firsts] - steps[firsts], sizes), *values]
+
+    def reply(self, parcels: pa.Table, answers: np.ndarray) -> pa.Table:
+        """The same parcels, holding ``answers`` in place of their questions."""
+        payload = _pack([answers.astype(self.answer_type)], parcels["size"].to_numpy())
+        return parcels.drop_columns("payload").append_column("payload", payload)
+
+
+def _received(replies: pa.Table, answer_type: type) -> np.ndarray:
+    return _unpack(replies.sort_by("shard")["payload"], [answer_type])[0]
 
 
 def _pack(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:

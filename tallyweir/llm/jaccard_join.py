@@ -31,7 +31,7 @@ from tallyweir.session import freeze, shuffle_partitions
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 PAIRS_PER_LANE = 250_000
-FREQUENCY_CELLS = 2**25
+FREQUENCY_CELLS_PER_BYTE = 8
 BITMAP_WORDS = 16
 
 # A shingle's rank in the order is the logarithm of its document count above this many bits of its
@@ -122,7 +122,7 @@ class _SelfJoin:
         self.threshold = least = Fraction(threshold).limit_denominator(10**6)
         blocks = Blocks(docs)
         frequencies = blocks.look_up(
-            Lookup(FREQUENCY_CELLS, (np.uint32,), _log_frequency, np.uint8),
+            Lookup(blocks.cells(FREQUENCY_CELLS_PER_BYTE), (np.uint32,), _log_frequency, np.uint8),
             lambda block: _ShingleSets(block, width).census(),
         )
         self.sets = freeze(
@@ -253,7 +253,7 @@ def _overlap_by_bitmaps() -> Column:
     return F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
 
 
-def _log_frequency(cell: np.ndarray, _: np.ndarray, docs: np.ndarray) -> np.ndarray:
+def _log_frequency(cell: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Zero for a shingle of one document. Sharing a cell only moves shingles later in the order."""
     return np.ceil(np.log2(np.bincount(cell, docs)))[cell]
 

@@ -154,9 +154,9 @@ def _buckets(data: np.ndarray) -> list[np.ndarray]:
 _BLANK_BUCKETS = np.concatenate(_buckets(np.array([0x20])))
 
 
-def _word_grams(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
+def _word_grams(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """The buckets of the distinct words, padded and in lower case, and where each word's start."""
-    lower = pc.utf8_lower(words.vocabulary.cast(pa.string()))
+    lower = pc.utf8_lower(vocabulary)
     # The spaces before a word also close the one before it, so no n-gram holds letters of both.
     data, bounds = Texts.of(pc.binary_join_element_wise(PADDING, lower, ""))
     return _buckets(data), bounds
@@ -165,11 +165,12 @@ def _word_grams(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
 def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each text's summed weights per bit and then its length, over the root of the length."""
     words = Words(Texts.of(texts))
-    buckets, bounds = _word_grams(words)
+    vocabulary, codes = words.coded()
+    buckets, bounds = _word_grams(vocabulary)
     by_word = [np.add.reduceat(sum(bit[it] for it in buckets), bounds[:-1]) for bit in weights]
     by_word.append(np.add.reduceat(buckets[0] != _BLANK_BUCKETS[0], bounds[:-1]))
     text_of = arrays.owners(words.counts)
-    sums = np.column_stack([np.bincount(text_of, it[words.codes], len(texts)) for it in by_word])
+    sums = np.column_stack([np.bincount(text_of, it[codes], len(texts)) for it in by_word])
     return sums / np.sqrt(np.maximum(sums[:, -1:], 1))
 
 
@@ -178,8 +179,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["label"].unique().to_pylist():
             words = Words(Texts.of(batch["text"].filter(pc.equal(batch["label"], language))))
-            buckets, bounds = _word_grams(words)
-            uses = np.repeat(np.bincount(words.codes), np.diff(bounds))
+            vocabulary, codes = words.coded()
+            buckets, bounds = _word_grams(vocabulary)
+            uses = np.repeat(np.bincount(codes), np.diff(bounds))
             counts = sum(np.bincount(it, uses, 2**BUCKET_BITS) for it in buckets)
             totals[language] = totals.get(language, 0.0) + counts
     for language, counts in totals.items():

@@ -29,7 +29,7 @@ from tallyweir.llm.burrows_wheeler import repeat_classes
 MIN_BYTES = 50
 CROWDED_ANCHOR_DOCS = 50_000
 SHARDS_PER_BLOCK = 4
-ANCHOR_CELLS = 2**30
+CELLS_PER_BYTE = 256
 
 # Long texts are hashed, and their repeats dealt to shards, in stretches of this many bytes.
 STRETCH = 2**15
@@ -63,8 +63,9 @@ def remove_repeated_bytes(
     blocks = Blocks(docs, carry=docs.drop("text", *added).columns)
     shards = SHARDS_PER_BLOCK * blocks.count
     choose_shard = partial(_choose_shard, shards, crowded_docs)
+    census_types = np.uint32, np.uint32, np.uint16
     homes = blocks.look_up(
-        Lookup(ANCHOR_CELLS, (np.uint32, np.uint16), choose_shard, np.uint32),
+        Lookup(blocks.cells(CELLS_PER_BYTE), census_types, choose_shard, np.uint32),
         lambda block: _AnchorRuns(block, min_bytes).census(),
     )
     cuts = (
@@ -128,9 +129,11 @@ class _AnchorRuns:
         self.anchors, self.anchor_of = np.unique(anchors, return_inverse=True)
 
     def census(self) -> tuple[np.ndarray, ...]:
-        """Each anchor, the number of texts that hold it, and the first stretch it lies in."""
+        """Each anchor, with this block, its texts that hold it, and its first stretch there."""
         held, _ = arrays.distinct_pairs(self.anchor_of, self.rows)
-        return self.anchors, np.bincount(held), arrays.least_by(self.anchor_of, self.stretches)
+        stretches = arrays.least_by(self.anchor_of, self.stretches)
+        block = np.full(len(self.anchors), self.block.number)
+        return self.anchors, block, np.bincount(held), stretches
 
     def pieces(self, homes: np.ndarray, shards: int) -> pa.Table:
         """The pieces that may hold a repeat, each addressed to its shard.

@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm import arrays
 from tallyweir.llm.arrays import SPANS, Words
-from tallyweir.llm.blocks import Block, Blocks, Lookup
+from tallyweir.llm.blocks import MAX_CELLS, Block, Blocks, Lookup
 
 WINDOW_WORDS = 50
 SKETCH_DEPTH = 2
-COUNTERS_PER_BLOCK = 2**24
+COUNTERS_PER_BYTE = 4
 
 # Counters stop here, since only "once" and "more often" need telling apart.
 REPEATED = 2
@@ -36,7 +34,7 @@ def remove_repeated_passages(
     window_words: int = WINDOW_WORDS,
     *,
     sketch_depth: int = SKETCH_DEPTH,
-    counters_per_block: int = COUNTERS_PER_BLOCK,
+    counters_per_byte: float = COUNTERS_PER_BYTE,
 ) -> DataFrame:
     """Cut from ``text`` each word under a window that a document with a smaller ``doc_id`` has.
 
@@ -49,7 +47,7 @@ def remove_repeated_passages(
     of those names. A null text has no words and stays null. Rows with equal ids are not earlier
     than one another, and a row with a null id neither loses words nor causes a cut.
     """
-    if min(window_words, sketch_depth, counters_per_block) < 1:
+    if min(window_words, sketch_depth, counters_per_byte) <= 0:
         raise ValueError("the window and the sketch's depth and width must be positive")
     added = ("text", "n_words", "n_removed", "removed_spans")
     blocks = Blocks(docs, carry=docs.drop(*added).columns)
@@ -58,11 +56,11 @@ def remove_repeated_passages(
         return _Windows(block, window_words, sketch_depth)
 
     counters = blocks.look_up(
-        Lookup(counters_per_block, (np.uint8,), _merge_counters, np.uint8),
+        Lookup(blocks.cells(counters_per_byte), (np.uint8,), _merge_counters, np.uint8),
         lambda block: windows(block).sketch(),
     )
     verdicts = blocks.look_up(
-        Lookup(2**32, (np.uint64, np.int64), _has_earlier_document, np.bool_),
+        Lookup(MAX_CELLS, (np.uint64, np.int64), _has_earlier_document, np.bool_),
         lambda block, merged: windows(block).suspects(merged),
         counters,
     )
@@ -75,13 +73,11 @@ def remove_repeated_passages(
     return trimmed.select("carried.*", *added).withColumn("text", F.col("text").cast("string"))
 
 
-def _merge_counters(cell: np.ndarray, _: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _merge_counters(cell: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount(cell, counts), REPEATED)[cell]
 
 
-def _has_earlier_document(
-    cell: np.ndarray, _: np.ndarray, check: np.ndarray, doc_id: np.ndarray
-) -> np.ndarray:
+def _has_earlier_document(cell: np.ndarray, check: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     group = _number_pairs(cell, check)
     return arrays.least_by(group, doc_id)[group] < doc_id
 
@@ -109,11 +105,6 @@ class _Windows:
             for row in range(depth)
         ]
 
-    @cached_property
-    def checks(self) -> np.ndarray:
-        """The second half of each window's fingerprint."""
-        return arrays.slide(self.words.hashes(seed=1), self.width)[self.starts]
-
     def sketch(self) -> tuple[np.ndarray, np.ndarray]:
         """The counters that this block touches, and how many of its windows touch each."""
         places = np.concatenate([np.sort(row) for row in self.sketch_rows])
@@ -122,13 +113,14 @@ class _Windows:
 
     def suspects(self, merged: np.ndarray) -> tuple[np.ndarray, ...]:
         """The fingerprint and the block's first document of each window estimated to repeat."""
-        _, _, firsts = self._group_suspects(merged)
-        return self.hashes[firsts], self.checks[firsts], self.doc_ids[firsts]
+        suspects, checks, _, firsts = self._group_suspects(merged)
+        return self.hashes[suspects[firsts]], checks[firsts], self.doc_ids[suspects[firsts]]
 
     def cut(self, merged: np.ndarray, is_earlier_elsewhere: np.ndarray) -> pa.Table:
         """The block's rows without the windows that an earlier document, here or elsewhere, has."""
-        suspects, group, firsts = self._group_suspects(merged)
-        goes = is_earlier_elsewhere[group] | (self.doc_ids[suspects] > self.doc_ids[firsts][group])
+        suspects, _, group, firsts = self._group_suspects(merged)
+        doc_ids = self.doc_ids[suspects]
+        goes = is_earlier_elsewhere[group] | (doc_ids > doc_ids[firsts][group])
         words, texts, rows = self.words, self.block.texts, self.block.rows
         starts = self.starts[suspects[goes]]
         starts, ends = arrays.merge_spans(starts, starts + self.width, words.bounds)
@@ -146,11 +138,12 @@ class _Windows:
         )
 
     def _group_suspects(self, merged: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The windows estimated to repeat, the group of each, and each group's first window."""
+        """The windows that may repeat, their second hashes and groups, and each group's first."""
         suspects = np.arange(len(self.starts))
         for row in self.sketch_rows:
             places = arrays.sorted_set(row)
             repeated, merged = places[merged[: len(places)] == REPEATED], merged[len(places) :]
             suspects = suspects[np.asarray(pc.is_in(row[suspects], pa.array(repeated)))]
-        group = _number_pairs(self.hashes[suspects], self.checks[suspects])
-        return suspects, group, arrays.least_by(group, suspects)
+        checks = arrays.slide(self.words.hashes(seed=1), self.width)[self.starts[suspects]]
+        group = _number_pairs(self.hashes[suspects], checks)
+        return suspects, checks, group, arrays.least_by(group, np.arange(len(group)))

@@ -136,7 +136,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     text_of, length = arrays.owners(words.counts), np.maximum(words.counts, 1)
 
     def places(is_chosen: pa.Array | np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.asarray(is_chosen)[words.codes])
+        return np.flatnonzero(np.asarray(is_chosen)[spelling.codes])
 
     def count(at: np.ndarray) -> np.ndarray:
         return np.bincount(text_of[at], minlength=len(texts))
@@ -147,7 +147,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     known = pc.index_in(spelling.terms, lexicon.terms).fill_null(len(lexicon.terms)).to_numpy()
     strength = np.append(lexicon.strengths, 0)[known].reshape(1 + len(STEM_LENGTHS), -1).max(axis=0)
     strongest, suspect = np.zeros(len(texts)), places(strength > 0)
-    np.maximum.at(strongest, text_of[suspect], strength[words.codes[suspect]])
+    np.maximum.at(strongest, text_of[suspect], strength[spelling.codes[suspect]])
 
     is_insult = np.asarray(pc.is_in(spelling.plain, lexicon.insults))
     hits = [count(places(is_insult)), *(count(places(strength >= it)) for it in STRENGTH_TIERS)]
@@ -182,7 +182,7 @@ class _Spelling:
     """
 
     def __init__(self, words: Words) -> None:
-        self.written = words.vocabulary.cast(pa.string())
+        self.written, self.codes = words.coded()
         plain = pc.utf8_trim(pc.utf8_lower(self.written), PUNCTUATION)
         self.is_obfuscated = pc.match_substring_regex(plain, OBFUSCATED)
         restored = [it.translate(LOOKALIKES) for it in plain.filter(self.is_obfuscated).to_pylist()]
@@ -204,8 +204,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term of a batch, the texts that hold it in each ``cell`` of fold and label."""
     for batch in batches:
         words = Words(Texts.of(batch["text"]))
-        coded = _Spelling(words).terms.dictionary_encode(null_encoding="encode")
-        held = coded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, words.codes]
+        spelling = _Spelling(words)
+        coded = spelling.terms.dictionary_encode(null_encoding="encode")
+        held = coded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, spelling.codes]
         holders = np.tile(arrays.owners(words.counts), len(held))
         term, text = arrays.distinct_pairs(held.ravel(), holders)
         terms = len(coded.dictionary)

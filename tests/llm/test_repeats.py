@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyweir.llm.blocks import BLOCK_BYTES
+from tallyweir.llm.blocks import BLOCK_BYTES, MAX_DIRECT_BLOCKS
 from tallyweir.llm.burrows_wheeler import common_prefixes, suffix_array
 from tallyweir.llm.repeated_bytes import remove_repeated_bytes
 from tallyweir.llm.repeated_passages import remove_repeated_passages
@@ -74,7 +74,7 @@ def test_cuts_equal_brute_force(spark, check, width):
 
 
 def test_a_saturated_sketch_loses_and_invents_nothing(spark):
-    check_passages(spark, overlapping_corpus(1), 20, sketch_depth=3, counters_per_block=16)
+    check_passages(spark, overlapping_corpus(1), 20, sketch_depth=3, counters_per_byte=2**-18)
 
 
 def test_crowded_anchors_are_split_without_loss(spark):
@@ -82,8 +82,9 @@ def test_crowded_anchors_are_split_without_loss(spark):
 
 
 @pytest.mark.parametrize("check", [check_passages, check_bytes])
-def test_the_block_size_changes_nothing(spark, check):
-    with configured(spark, BLOCK_BYTES.key, 1000):
+@pytest.mark.parametrize("most", [1, 1000], ids=["relayed", "direct"])
+def test_small_blocks_and_relays_change_nothing(spark, check, most):
+    with configured(spark, BLOCK_BYTES.key, 1000), configured(spark, MAX_DIRECT_BLOCKS.key, most):
         check(spark, overlapping_corpus(3), 30)
 
 
@@ -117,6 +118,20 @@ def test_other_columns_are_carried_and_namesakes_replaced(spark, operator):
     assert [row.n_removed > 0 for row in found] == [False, True]
 
 
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_columns_of_any_type_come_back_unchanged(spark, operator):
+    docs = spark.range(3).selectExpr(
+        "id AS doc_id",
+        "'some text' AS text",
+        "timestamp_seconds(id) AS seen_at",
+        "map('price', id / 3.0BD) AS facts",
+        "array(named_struct('day', date'2024-02-29', 'raw', x'ff')) AS nested",
+        "NULL AS nothing",
+    )
+    others = docs.drop("text")
+    assert operator(docs).select(others.columns).orderBy("doc_id").collect() == others.collect()
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
