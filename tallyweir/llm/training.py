@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.session import freeze
 
 DRAWS = 2**40
+MAX_LABELS = 500
 
 
 def is_held_out() -> Column:
@@ -20,7 +21,8 @@ def sample_texts(docs: DataFrame, labels: DataFrame, limit: int, *, per_label: b
 
     ``labels`` has ``doc_id`` and ``label``. The choice depends only on the ids. Rows with a null
     id or label are not drawn, a null text is empty, and copies of a text count once per label. Of
-    several rows with one id, the greatest label and text are taken.
+    several rows with one id, the greatest label and text are taken. More than ``MAX_LABELS``
+    different labels are refused, which bounds the ids that are broadcast.
     """
     labelled = (
         labels.dropna()
@@ -31,7 +33,9 @@ def sample_texts(docs: DataFrame, labels: DataFrame, limit: int, *, per_label: b
         .withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)) / DRAWS)
     )
     # Thinning first leaves the one task that ranks a stratum with little more than the limit.
-    sizes = labelled.groupBy("stratum").count().collect()
+    sizes = labelled.groupBy("stratum").count().take(MAX_LABELS + 1)
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"a sample cannot be drawn for more than {MAX_LABELS} different labels")
     size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("stratum")]
     thinned = labelled.where(F.col("draw") * size <= 2 * limit + 50) if sizes else labelled
     place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw", "doc_id"))

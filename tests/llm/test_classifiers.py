@@ -92,6 +92,9 @@ def test_samples_keep_to_their_bound_and_do_not_lose_rare_labels(spark):
     docs = documents(spark, rows, f"{DOCUMENT}, label string")
     sizes = sample_texts(docs, docs.drop("text"), 20, per_label=True).groupBy("label").count()
     assert dict(sizes.collect()) == {"rare": 3, "common": 20}
+    all_different = spark.range(1000).selectExpr("id AS doc_id", "'' AS text", "id AS label")
+    with pytest.raises(ValueError, match="different labels"):
+        sample_texts(all_different, all_different, 20, per_label=True)
 
 
 @pytest.mark.parametrize("count", [2, 4, 12])
