@@ -59,7 +59,7 @@ def remove_repeated_passages(
         Lookup(blocks.cells(counters_per_byte), (np.uint8,), _merge_counters, np.uint8),
         lambda block: windows(block).sketch(),
     )
-    verdicts = blocks.look_up(
+    precedents = blocks.look_up(
         Lookup(MAX_CELLS, (np.uint64, np.int64), _has_earlier_document, np.bool_),
         lambda block, merged: windows(block).suspects(merged),
         counters,
@@ -68,7 +68,7 @@ def remove_repeated_passages(
         lambda block, *answers: windows(block).cut(*answers),
         blocks.carrying(f"text binary, n_words bigint, n_removed bigint, removed_spans {SPANS}"),
         counters,
-        verdicts,
+        precedents,
     )
     return trimmed.select("carried.*", *added).withColumn("text", F.col("text").cast("string"))
 

@@ -107,7 +107,7 @@ def test_languages_are_found_in_unseen_texts(spark, count):
     assert model.languages == sorted(names)
     assert all(row.lang_pred == row.lang and not row.ambiguous for row in found)
 
-    # Moving from one language to another, the verdict passes through doubt.
+    # Moving from one language to another, the prediction passes through doubt.
     first, second = speak(rng, "l0", 300).split(), speak(rng, "l1", 300).split()
     mixed = model.predict(pa.array(" ".join(first[n:] + second[:n]) for n in range(301)))
     doubts = [{it["lang_pred"], it["runner_up"]} for it in mixed.to_pylist() if it["ambiguous"]]

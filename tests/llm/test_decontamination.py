@@ -40,7 +40,7 @@ def test_slots_must_be_filled_consistently(spark, benchmark, broadcast_bytes):
     rows += [(50, " ".join(ORIGINAL.split()[:12])), (51, " ".join(map(str, range(100, 140))))]
     with configured(spark, MAX_BROADCAST_BYTES.key, broadcast_bytes):
         found = find_leaks(documents(spark, rows), benchmark).collect()
-    expected = [(n, *verdict) for n, (_, *verdict) in enumerate(CASES.values())]
+    expected = [(n, *outcome) for n, (_, *outcome) in enumerate(CASES.values())]
     assert sorted((row.doc_id, row.is_leak, row.n_changed_slots) for row in found) == expected
 
 
