@@ -5,15 +5,16 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.llm import arrays
 from tallyweir.llm.arrays import Texts
@@ -24,11 +25,18 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # What one Python worker remembers before it starts afresh.
 MAX_TRANSITIONS = 400_000
-MAX_REMEMBERED_BYTES = 4 * 2**20
+MAX_PATHS = 40_000
 
-TOKENS_PER_FEED = 512
+# The transducer reads the 256 bytes, and a mark that ends the piece.
+END, SYMBOLS = 256, 257
+FEW_PIECES = 64
+TOKEN_IDS = pa.list_(pa.int32())
+
+TOKENS_PER_FEED = 2048
 REPLACEMENT = "\ufffd"
 
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 # The bytes with which a white-space character can begin.
 MAY_OPEN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
 
@@ -46,6 +54,7 @@ UTF8_FORMS = (
 )
 
 Ranks = Mapping[bytes, int]
+ColumnFunction = Callable[[pa.Array], pa.Array]
 
 
 def load_ranks(path: str | os.PathLike | None = None) -> dict[bytes, int]:
@@ -65,31 +74,61 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
     byte. Every row comes back once with all its columns, but for an earlier ``token_ids``. Nothing
     is shuffled; the vocabulary, whose size is fixed, is broadcast.
     """
+    encode = _shared_encoder(docs.sparkSession, ranks, pattern)
+    return docs.withColumn("token_ids", batch_udf(docs.sparkSession, encode, "array<int>")("text"))
+
+
+def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the text of ``token_ids``, streamed through a :class:`Utf8Machine`.
+
+    An unknown or null id and each ill-formed byte sequence read as U+FFFD. A null list gives an
+    empty text. Every row comes back once with all its columns, but for an earlier ``decoded``.
+    """
+    decode = batch_udf(rows.sparkSession, _shared_decoder(rows.sparkSession, ranks), "string")
+    return rows.withColumn("decoded", decode("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_tokens` in one pass through Python.
+
+    Also adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers, which is how
+    training jobs usually read them.
+    """
+    spark = docs.sparkSession
+    encode, decode = _shared_encoder(spark, ranks, pattern), _shared_decoder(spark, ranks)
+    names = ["token_ids", "packed_ids", "decoded"]
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+        packed = Texts(data, 4 * ids.offsets.to_numpy().astype(np.int64)).column()
+        return pa.StructArray.from_arrays([ids, packed.cast(pa.binary()), decode(ids)], names)
+
+    found = batch_udf(spark, both, "token_ids array<int>, packed_ids binary, decoded string")
+    rows = docs.drop(*names).select(F.struct("*").alias("row"), found("text").alias("found"))
+    return rows.select("row.*", "found.*")
+
+
+def _shared_encoder(spark: SparkSession, ranks: Ranks, pattern: str) -> ColumnFunction:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     # A worker keeps a broadcast value between tasks, and with it the states it has worked out.
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
+    shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(texts: pa.Array) -> pa.Array:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["ranks"], pattern)
         return shared.value["encoder"].encode(texts)
 
-    return docs.withColumn("token_ids", batch_udf(docs.sparkSession, encode, "array<int>")("text"))
-
+    return encode
 
-def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``, streamed through a :class:`Utf8Machine`.
 
-    An unknown or null id and each ill-formed byte sequence read as U+FFFD. A null list gives an
-    empty text. Every row comes back once with all its columns, but for an earlier ``decoded``.
-    """
+def _shared_decoder(spark: SparkSession, ranks: Ranks) -> ColumnFunction:
     spellings = [REPLACEMENT.encode()] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
         spellings[rank] = token
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.large_binary()))
-    decode = batch_udf(rows.sparkSession, lambda ids: _decode_lists(ids, shared.value), "string")
-    return rows.withColumn("decoded", decode("token_ids"))
+    shared = spark.sparkContext.broadcast(pa.array(spellings, pa.large_binary()))
+    return lambda lists: _decode_lists(lists, shared.value)
 
 
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
@@ -102,12 +141,13 @@ def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
 def _decode_lists(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     unknown = len(spellings) - 1
     ids = lists.flatten().fill_null(unknown).to_numpy()
-    data, cuts = Texts.of(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
     bounds = arrays.offsets(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
 
     def chunks(first: int, end: int) -> Iterator[bytes]:
         for at in range(first, end, TOKENS_PER_FEED):
-            yield data[cuts[at] : cuts[min(at + TOKENS_PER_FEED, end)]].tobytes()
+            some = ids[at : min(at + TOKENS_PER_FEED, end)]
+            spelled = spellings.take(np.minimum(some.astype(np.uint64), unknown))
+            yield spelled.buffers()[2].slice(0, spelled.total_values_length).to_pybytes()
 
     texts = ("".join(decode_stream(chunks(*span))) for span in zip(bounds, bounds[1:]))
     return pa.array(texts, pa.string())
@@ -164,19 +204,24 @@ class MergeTransducer:
     def __init__(self, ranks: Ranks) -> None:
         self._ranks = ranks
         self._stems = {token[:size] for token in ranks for size in range(len(token))}
+        self._tokens = pa.array(list(ranks), pa.large_binary())
+        self._token_ids = pa.array([[rank] for rank in ranks.values()], TOKEN_IDS)
         self._forget()
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece."""
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece."""
         if len(self._transitions) > MAX_TRANSITIONS:
             self._forget()
-        state, ids, known = 0, [], self._transitions.get
-        for byte in piece:
-            state, emitted = known(state + byte) or self._determinise(state, byte)
-            ids += emitted
-        ids += self._endings[state >> 8]
+        data, bounds = Texts.of(pieces)
+        symbols = np.insert(data.astype(np.int32), bounds[1:], END)
+        bounds = bounds + np.arange(len(bounds))
+        taken = self._run(symbols, bounds)
+        by_symbol = arrays.lists(np.array(self._counts), np.array(self._emitted)).take(taken)
+        merged = pa.ListArray.from_arrays(by_symbol.offsets.take(bounds), by_symbol.values)
         # A piece that is a token stands for itself, even if no merges lead to it.
-        return [self._ranks[piece]] if len(ids) > 1 and piece in self._ranks else ids
+        token = pc.add(pc.index_in(pieces, self._tokens), len(merged))
+        choice = pc.coalesce(token, np.arange(len(merged)))
+        return pa.concat_arrays([merged, self._token_ids]).take(choice)
 
     @property
     def lookahead(self) -> int:
@@ -184,25 +229,53 @@ class MergeTransducer:
         return max(map(len, self._pending))
 
     def _forget(self) -> None:
-        # States are numbered in steps of 256, so that a state plus a byte names a transition.
-        self._pending, self._endings, self._states = [b""], [()], {b"": 0}
-        self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
+        # States are numbered in steps of ``SYMBOLS``, so a state plus a symbol names a transition.
+        self._pending, self._states = [b""], {b"": 0}
+        self._transitions: dict[int, int] = {}
+        self._targets, self._counts, self._emitted = array("q"), array("i"), array("i")
         self._encodings: dict[bytes, tuple[bytes, ...]] = {b"": ()}
-        self._neighbours: dict[tuple[bytes, ...], bool] = {}
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        read = self._pending[state >> 8] + bytes([byte])
-        splits = (at for at in range(len(read) + 1) if read[at:] in self._stems)
-        columns = zip(*(self._encoding(read[:at]) for at in splits))
-        agreed = [column[0] for column in takewhile(lambda it: len(set(it)) == 1, columns)]
+        self._neighbours: dict[int, bool] = {}
+
+    def _run(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The transition taken on each symbol. Pieces advance together until few are left."""
+        taken, known = np.empty(len(symbols), np.int32), self._transitions
+        at, ends, states = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, np.int64)
+        while len(at) > FEW_PIECES:
+            keys = pa.array(states + symbols[at]).dictionary_encode()
+            distinct = keys.dictionary.to_numpy().tolist()
+            numbers = np.fromiter(map(known.get, distinct, repeat(-1)), np.int32)
+            for place in np.flatnonzero(numbers < 0):
+                numbers[place] = self._determinise(distinct[place])
+            taken[at] = numbers[keys.indices.to_numpy()]
+            goes_on = at + 1 < ends
+            states = np.frombuffer(self._targets, np.int64)[taken[at[goes_on]]]
+            at, ends = at[goes_on] + 1, ends[goes_on]
+        for first, end, state in zip(at, ends, states.tolist()):
+            for place, symbol in enumerate(symbols[first:end].tolist(), first):
+                key = state + symbol
+                taken[place] = number = known[key] if key in known else self._determinise(key)
+                state = self._targets[number]
+        return taken
+
+    def _determinise(self, key: int) -> int:
+        """Work out a transition's target and the ids that it emits, and give it a number."""
+        if len(self._encodings) > MAX_PATHS:
+            self._encodings = {b"": ()}
+        read, symbol = self._pending[key // SYMBOLS], key % SYMBOLS
+        if symbol == END:
+            agreed = self._encoding(read)
+        else:
+            read += bytes([symbol])
+            splits = [at for at in range(len(read) + 1) if read[at:] in self._stems]
+            agreed = os.path.commonprefix([self._encoding(read[:at]) for at in splits])
         pending = read[sum(map(len, agreed)) :]
         if pending not in self._states:
-            self._states[pending] = len(self._pending) << 8
+            self._states[pending] = len(self._pending) * SYMBOLS
             self._pending.append(pending)
-            self._endings.append(tuple(map(self._ranks.get, self._encoding(pending))))
-        step = self._states[pending], tuple(map(self._ranks.get, agreed))
-        self._transitions[state + byte] = step
-        return step
+        self._targets.append(self._states[pending])
+        self._counts.append(len(agreed))
+        self._emitted.extend(map(self._ranks.get, agreed))
+        return self._transitions.setdefault(key, len(self._transitions))
 
     def _encoding(self, data: bytes) -> tuple[bytes, ...]:
         """The one path of the automaton that ends a token at the end of ``data``."""
@@ -214,7 +287,8 @@ class MergeTransducer:
 
     def _may_adjoin(self, tokens: tuple[bytes, ...]) -> bool:
         """Whether the merges, applied to the bytes of these tokens, give them back."""
-        if tokens not in self._neighbours:
+        pair = sum((self._ranks[token] + 1) << (32 * place) for place, token in enumerate(tokens))
+        if pair not in self._neighbours:
             parts, ranks = [bytes([byte]) for byte in b"".join(tokens)], self._ranks
             while merges := [
                 (ranks[joined], at)
@@ -223,8 +297,8 @@ class MergeTransducer:
             ]:
                 _, at = min(merges)
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._neighbours[tokens] = tuple(parts) == tokens
-        return self._neighbours[tokens]
+            self._neighbours[pair] = tuple(parts) == tokens
+        return self._neighbours[pair]
 
 
 class Encoder:
@@ -233,33 +307,42 @@ class Encoder:
     def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> None:
         self._transducer = MergeTransducer(ranks)
         self._pattern = regex.compile(pattern)
-        self._remembered: dict[bytes, bytes] = {}
-        self._remembered_bytes = 0
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The ids of each text."""
-        texts = Texts.of(column)
-        cuts = arrays.sorted_set(np.concatenate([texts.bounds, self._sure_cuts(texts.data)]))
+        texts, is_usual = Texts.of(column), self._pattern.pattern == SPLIT_PATTERN
+        cuts = np.append(texts.bounds, _sure_cuts(texts.data)) if is_usual else texts.bounds
+        cuts = arrays.sorted_set(cuts)
         chunks = Texts(texts.data, cuts).column().dictionary_encode()
-        known = self._remembered.get
-        packed = [known(chunk) or self._pack(chunk) for chunk in chunks.dictionary.to_numpy(False)]
-        ids = Texts.of(pa.array(packed, pa.large_binary()).take(chunks.indices))
-        bounds = ids.bounds[np.searchsorted(cuts, texts.bounds)] // 4
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.data.view(np.int32))
-
-    def _sure_cuts(self, data: np.ndarray) -> np.ndarray:
-        """The usual pattern always starts a piece at a space before something that is not one."""
-        if self._pattern.pattern != SPLIT_PATTERN:
-            return np.empty(0, np.int64)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        return spaces[~MAY_OPEN_SPACE[data[spaces + 1]]]
-
-    def _pack(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for piece in self._pattern.findall(chunk.decode("utf-8", "surrogateescape")):
-            ids.fromlist(self._transducer.encode(piece.encode("utf-8", "surrogateescape")))
-        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._remembered.clear()
-            self._remembered_bytes = 0
-        self._remembered_bytes += len(chunk)
-        return self._remembered.setdefault(chunk, ids.tobytes())
+        pieces = self._split(chunks.dictionary, is_usual)
+        by_chunk = _joined(self._transducer.encode(pieces.values), pieces.offsets)
+        return _joined(by_chunk.take(chunks.indices), np.searchsorted(cuts, texts.bounds))
+
+    def _split(self, chunks: pa.Array, is_usual: bool) -> pa.Array:
+        """The pieces of each chunk. By the usual pattern, a plain word is one."""
+
+        def pieces_of(chunk: bytes) -> list[bytes]:
+            matches = self._pattern.finditer(chunk.decode("utf-8", "surrogateescape"))
+            return [match[0].encode("utf-8", "surrogateescape") for match in matches]
+
+        is_word = pc.match_substring_regex(chunks.view(pa.large_string()), r"^ ?\pL+$")
+        is_whole = np.asarray(is_word) & is_usual
+        whole = arrays.lists(np.ones(len(chunks), int), chunks)
+        split = pa.array(map(pieces_of, chunks.filter(~is_whole).to_numpy(False)), whole.type)
+        places = np.where(is_whole, np.arange(len(whole)), len(whole) + np.cumsum(~is_whole) - 1)
+        return pa.concat_arrays([whole, split]).take(places)
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray | pa.Array) -> pa.Array:
+    """Concatenate the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Places where ``SPLIT_PATTERN`` starts a piece whatever the rest of the text is.
+
+    These are a space before something that is not one, and a stop or comma after an ASCII letter.
+    """
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return np.append(spaces[~MAY_OPEN_SPACE[data[spaces + 1]]], stops[IS_LETTER[data[stops]]] + 1)

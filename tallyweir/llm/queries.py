@@ -6,14 +6,11 @@ digests, which are small enough to keep and to compare between runs.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.llm import toxicity
-from tallyweir.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from tallyweir.llm.byte_bpe import encode_and_decode, load_ranks
 from tallyweir.llm.chat_format import rotate_perspectives
 from tallyweir.llm.decontamination import find_leaks
 from tallyweir.llm.embedding_dedup import embedding_groups
@@ -23,7 +20,6 @@ from tallyweir.llm.license_scan import find_licenses
 from tallyweir.llm.repeated_bytes import remove_repeated_bytes
 from tallyweir.llm.repeated_passages import remove_repeated_passages
 from tallyweir.llm.training import is_held_out
-from tallyweir.llm.udfs import batch_udf
 from tallyweir.sources.files import ClusterPath
 
 SMALL_BYTES_PER_CORE = 8 * 2**20
@@ -44,22 +40,15 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` with ``n_tokens``, the digests of its ids and their decoding, and the ids."""
-    ranks = load_ranks()
-    ids_digest = batch_udf(docs.sparkSession, _sha256_of_ids, "string")
-    return decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return encode_and_decode(docs.select("doc_id", "text"), load_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the 50k byte-level vocabulary, and decode it again."""
     return token_round_trip(read_texts(spark, data_dir)).drop("token_ids")

@@ -12,13 +12,13 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches to 4 MiB unless the session has its own limit.
+    """Limit Arrow batches to 2 MiB unless the session has its own limit.
 
     Working on text takes some twenty times its size in arrays, too much for Spark's 64 MiB. The
     setting is read when a plan runs, so it has to stay in the session.
     """
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, str(4 * 2**20))
+        spark.conf.set(ARROW_BATCH_BYTES, str(2 * 2**20))
 
 
 def batch_udf(
@@ -28,6 +28,8 @@ def batch_udf(
     bound_batches(spark)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
+        # Arrow's allocator would otherwise keep the high-water mark of every earlier batch.
+        pa.default_memory_pool().release_unused()
         return function(*columns)
 
     return F.arrow_udf(on_batch, returns).asNondeterministic()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 from functools import cache
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from tallyweir.llm.byte_bpe import (
     MergeTransducer,
     decode_stream,
     decode_tokens,
+    encode_and_decode,
     encode_texts,
     load_ranks,
 )
@@ -52,20 +54,22 @@ def test_ids_equal_the_library(name, texts):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
 def test_any_order_of_merges_is_followed(tokens, text):
     ranks = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
-    assert MergeTransducer(ranks).encode(text.encode()) == library(ranks).encode_ordinary(text)
+    found = MergeTransducer(ranks).encode(pa.array([text.encode()]))
+    assert found.to_pylist() == [library(ranks).encode_ordinary(text)]
 
 
 def test_the_lookahead_does_not_grow_with_the_piece():
     ranks, _, expected = vocabulary()
     transducer = MergeTransducer(ranks)
-    for piece in ["a" * 5000, "=" * 5000, "".join(random.Random(0).choices("etaoin", k=5000))]:
-        assert transducer.encode(piece.encode()) == expected.encode_ordinary(piece)
+    pieces = ["a" * 5000, "=" * 5000]
+    pieces += ["".join(random.Random(n).choices("etaoin", k=n)) for n in [*range(300), 5000]]
+    found = transducer.encode(pa.array(pieces).cast(pa.binary()))
+    assert found.to_pylist() == [expected.encode_ordinary(piece) for piece in pieces]
     assert transducer.lookahead <= 2 * max(map(len, ranks))
 
 
 def test_forgetting_states_and_another_pattern_change_nothing(monkeypatch):
     monkeypatch.setattr(byte_bpe, "MAX_TRANSITIONS", 5)
-    monkeypatch.setattr(byte_bpe, "MAX_REMEMBERED_BYTES", 5)
     ranks, texts = vocabulary()[0], ["the quick  brown fox", "the lazy dog, the fox"]
     for pattern in (SPLIT_PATTERN, r"\S+\s*|\s+"):
         found = Encoder(ranks, pattern).encode(pa.array(texts)).to_pylist()
@@ -91,6 +95,10 @@ def test_odd_rows_make_the_round_trip(spark):
     found = decode_tokens(encode_texts(docs, ranks), ranks).collect()
     assert [row.token_ids for row in found] == [expected.encode_ordinary(it or "") for it in texts]
     assert [(row.decoded, row.row) for row in found] == [(it or "", "kept") for it in texts]
+    at_once = encode_and_decode(docs, ranks)
+    assert at_once.select(*found[0].asDict()).collect() == found
+    packed = [struct.pack(f"<{len(row.token_ids)}I", *row.token_ids) for row in found]
+    assert [row.packed_ids for row in at_once.collect()] == packed
     assert decode_tokens(encode_texts(docs.limit(0), ranks), ranks).collect() == []
 
 
