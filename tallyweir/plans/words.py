@@ -90,8 +90,8 @@ def watch_updates_live(
 ) -> DataFrame:
     """Print the words whose count each batch changes, to see that a topic is alive.
 
-    The console gets the highest counts of each batch of ``text_lines``, and ``transcript`` gets all
-    of them. Returns the transcript: ``batch_no``, ``word`` and ``n``.
+    The console and ``transcript`` both get every word that a batch of ``text_lines`` changes, with
+    its new count. Returns the transcript: ``batch_no``, ``word`` and ``n``.
     """
     outputs = Outputs(spark, out_dir, "watch_updates_live")
     return catch_up(watch_updates_job(Inputs(spark, data_dir), outputs))
