@@ -9,7 +9,7 @@ from tallyweir.operators.changelog import list_count_updates
 from tallyweir.plans import changelogs, joins, readers, records, words
 from tallyweir.plans.operations import start_jobs
 from tallyweir.plans.places import Locations
-from tallyweir.session import default_settings
+from tallyweir.session import default_settings, freeze
 from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.tables import KEPT_BATCHES
 from tallyweir.sources.topics import FetchLimit, open_topic
@@ -249,7 +249,12 @@ def test_copies_are_combined_before_the_shuffle_and_without_python(
         rows.explain()
         return publish(folder, rows, *more)
 
+    def explain_then_freeze(rows):
+        rows.explain()
+        return freeze(rows)
+
     publish = ClusterPath.publish_rows
+    monkeypatch.setattr("tallyweir.streaming.joins.freeze", explain_then_freeze)
     monkeypatch.setattr(ClusterPath, "publish_rows", explain_then_publish)
     deliver(tmp_path, **odd_tables(seed=2))
     start_jobs(spark, [name], tmp_path, None)
