@@ -3,7 +3,8 @@
 The features are the densities of two lexicons, their nearness to a second-person pronoun, and the
 rates of capitals, punctuation and obfuscated words. One lexicon is a short list of English insults.
 The other is learned from the labels, and so covers any language: the words and word stems that
-occur almost only in toxic texts.
+occur almost only in toxic texts. A text testifies to a term by how densely it holds it, since a
+long text holds many rare words by chance.
 
 A training text is always described by the lexicon of the other folds, and the calibration sees
 only scores from trees that were grown without it. Both therefore meet the errors of unseen text.
@@ -30,12 +31,17 @@ THRESHOLD = 0.3
 MAX_TRAINING_DOCS = 20_000
 MAX_LEXICON_TERMS = 50_000
 FOLDS = 5
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5)
 NEAR_WORDS = 4
 
-# A term's strength runs from 0, no more toxic than the corpus, to 1. It is judged as if this many
-# more texts of ordinary toxicity held it, and features count the terms above each tier.
-DOUBT = 2
+# A text gives a term up to this many votes, and half of them if it has it once in so many words.
+# Votes are whole numbers, so that their sums do not depend on how the texts are partitioned.
+MAX_VOTES = 3000
+HALF_VOTE_WORDS = 100
+
+# A term's strength runs from 0, no more toxic than the corpus, to 1. It is judged as if it had this
+# many more votes of ordinary toxicity, and features count the terms above each tier.
+DOUBT = 2000
 STRENGTH_TIERS = (0.45, 0.6, 0.75, 0.9)
 
 # Common English insults, and the second-person pronouns of English, German, French and Spanish.
@@ -200,18 +206,21 @@ class _Spelling:
         self.terms = pa.concat_arrays([self.plain, *stems])
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a batch, the texts that hold it in each ``cell`` of fold and label."""
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each term of a batch, its votes from the texts in each ``cell`` of fold and label."""
     for batch in batches:
         words = Words(Texts.of(batch["text"]))
         spelling = _Spelling(words)
         coded = spelling.terms.dictionary_encode(null_encoding="encode")
         held = coded.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, spelling.codes]
         holders = np.tile(arrays.owners(words.counts), len(held))
-        term, text = arrays.distinct_pairs(held.ravel(), holders)
+        uses, times = np.unique(held.ravel().astype(np.int64) << 32 | holders, return_counts=True)
+        term, text = np.divmod(uses, 2**32)
+        covered = HALF_VOTE_WORDS * times
+        votes = MAX_VOTES * covered // (covered + words.counts[text])
         terms = len(coded.dictionary)
         slots = batch["cell"].to_numpy()[text] * terms + term
-        counts = np.bincount(slots, minlength=2 * FOLDS * terms).reshape(2 * FOLDS, terms)
+        counts = np.bincount(slots, votes, 2 * FOLDS * terms).reshape(2 * FOLDS, terms).astype(int)
         yield pa.record_batch([coded.dictionary, *counts], ["term", *_cell_names()])
 
 
@@ -230,7 +239,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int, insults: pa.Array) -> lis
     overall = strength(sum(map(F.col, names[:FOLDS])), sum(map(F.col, names[FOLDS:])))
     found = (
         sample.select("text", (F.col("label") * FOLDS + F.col("fold")).alias("cell"))
-        .mapInArrow(_count_terms, ", ".join(["term string", *(f"{it} long" for it in names)]))
+        .mapInArrow(_count_votes, ", ".join(["term string", *(f"{it} long" for it in names)]))
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names))
         .where(F.col("term").isNotNull() & (overall > 0.75 * STRENGTH_TIERS[0]))

@@ -66,6 +66,17 @@ def test_toxicity_without_two_classes_is_constant(spark, labels, score):
     assert [row.toxicity for row in score_toxicity(docs, model).collect()] == 4 * [score]
 
 
+def test_a_word_that_long_toxic_texts_share_by_chance_is_not_learned(spark):
+    rng = random.Random(0)
+    filler = " ".join(spelled(rng, 30))
+    rows = [(n, f"{filler} {n}", 0) for n in range(40)]
+    rows += [(n, f"{filler} zorblax {n}", 1) for n in range(40, 44)]
+    rows += [(n, f"{filler} " * 200 + f"quillwort {n}", 1) for n in range(44, 48)]
+    known = documents(spark, rows, f"{DOCUMENT}, toxic int")
+    terms = fit_toxicity(known, known).lexicon.terms.to_pylist()
+    assert "zorblax" in terms and "quillwort" not in terms
+
+
 def test_an_insult_is_aimed_only_by_a_pronoun_nearby_in_the_same_text():
     lexicon = Lexicon(pa.array(["idiot"]), pa.array([], pa.string()), np.empty(0))
     texts = ["you a b c d e idiot", "you a b c d e idiot", "a b c d you e idiot"]
