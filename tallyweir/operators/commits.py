@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import utc_day
 from tallyweir.operators.offsets import extents, with_records_from
-from tallyweir.operators.ordered import Scan, by_key_size, last_seen, running_min, scan_in_blocks
+from tallyweir.operators.ordered import (
+    Scan,
+    by_key_size,
+    last_seen,
+    running_min,
+    scan_in_blocks,
+    span_of,
+)
 from tallyweir.operators.records import each_once
 from tallyweir.operators.skew import lookup_join
 
@@ -145,10 +152,10 @@ def delay_by_day(log: DataFrame, commits: DataFrame) -> DataFrame:
         .unionByName(marks, allowMissingColumns=True)
         .withColumn("is_record", F.col("sent_at").isNotNull())
     )
-    earliest = running_min("commit_no").from_end()
+    earliest, span = running_min("commit_no").from_end(), span_of(log, "log_offset")
     sent_ms, committed_ms = F.unix_millis("sent_at"), F.unix_millis("committed_at")
     per_commit = (
-        scan_in_blocks(axis, GROUP_PARTITION, ["log_offset", "is_record"], commit_no=earliest)
+        scan_in_blocks(axis, GROUP_PARTITION, ["log_offset", "is_record"], span, commit_no=earliest)
         .where("is_record")
         .groupBy("commit_no", utc_day("sent_at").alias("sent_day"))
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.clock import HOUR, interval_no, millis
 from tallyweir.operators.interval_join import GRACE
-from tallyweir.operators.ordered import running_max, scan_in_blocks
+from tallyweir.operators.ordered import running_max, scan_in_blocks, span_of
 from tallyweir.operators.records import each_once, partition_columns, position_columns
 from tallyweir.operators.skew import lookup_join, slot_of
 from tallyweir.session import freeze
@@ -26,8 +26,9 @@ QUANTILE_ACCURACY = 10_000
 def with_lateness(records: DataFrame) -> DataFrame:
     """Each record's position and ``sent_at`` once, with its lateness as ``late_ms``."""
     times = each_once(records.select(*position_columns(records), "sent_at"))
+    span = span_of(records, "log_offset")
     scanned = scan_in_blocks(
-        times, partition_columns(records), ["log_offset"], newest=running_max("sent_at")
+        times, partition_columns(records), ["log_offset"], span, newest=running_max("sent_at")
     )
     late_ms = F.unix_millis("newest") - F.unix_millis("sent_at")
     return scanned.withColumn("late_ms", late_ms).drop("newest")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.functions.clock import utc_day
 from tallyweir.functions.columns import ColumnOrName
-from tallyweir.operators.ordered import last_seen, running_max, running_sum, scan_in_blocks
+from tallyweir.operators.ordered import last_seen, running_max, running_sum, scan_in_blocks, span_of
 from tallyweir.operators.records import partition_columns
 from tallyweir.operators.skew import lookup_join
 from tallyweir.session import freeze
@@ -70,8 +70,9 @@ def gaps(log: DataFrame) -> DataFrame:
     """The offsets missing inside each partition: ``gap_start``, ``gap_end`` and ``n_missing``."""
     partition = partition_columns(log)
     first, last, before = F.col("first_offset"), F.col("last_offset"), F.col("before")
+    span = span_of(log, _mask_no("log_offset"))
     masks = scan_in_blocks(
-        offset_masks(log), partition, ["mask_no"], before=running_max(last).before()
+        offset_masks(log), partition, ["mask_no"], span, before=running_max(last).before()
     )
 
     # Only the masks with a gap in or before them are unpacked.
@@ -107,6 +108,7 @@ def with_records_from(probes: DataFrame, log: DataFrame, offset: str) -> DataFra
         asked.unionByName(masks, allowMissingColumns=True).withColumn("is_mask", is_mask),
         partition,
         ["mask_no", "is_mask"],
+        span_of(log, _mask_no("log_offset")),
         onwards=running_sum(F.bit_count("mask")).from_end(),
         nearest=last_seen(F.when(is_mask, F.struct("mask_no", "mask"))).from_end(),
     )

@@ -5,7 +5,7 @@ it fails for a topic partition or the most common word of a language. Three scan
 result at different costs:
 
 * :func:`scan_whole` is the plain window.
-* :func:`scan_in_blocks` splits each key along a dense counter, such as a partition's offsets.
+* :func:`scan_in_blocks` splits each key along a counter, such as a partition's offsets.
 * :func:`scan_sorted` makes such a counter for any order, at the price of a sort.
 
 :func:`by_key_size` measures the keys, so that only the large ones pay for that sort.
@@ -26,6 +26,9 @@ from tallyweir.session import ROWS_PER_TASK, Setting, freeze, shuffle_partitions
 
 BLOCK_SIZE = Setting("spark.tallyweir.blockSize", 16_384)
 
+# A key's block totals share one window while they cannot outnumber the rows of this many blocks.
+BLOCKS_OF_TOTALS = 64
+
 Scan = Callable[..., DataFrame]
 
 
@@ -85,30 +88,44 @@ def scan_whole(
     return rows.withColumns({name: _over(it, keys, order) for name, it in columns.items()})
 
 
+def span_of(rows: DataFrame, counter: ColumnOrName) -> int:
+    """The distance from the least ``counter`` to the greatest. Only that column is read."""
+    least, greatest = rows.agg(F.min(counter), F.max(counter)).first()
+    return 0 if least is None else greatest - least
+
+
 def scan_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: int = 0, /, **columns: Running
 ) -> DataFrame:
     """Like :func:`scan_whole`, where ``order`` starts with a counter that few rows of a key share.
 
     Every block of the counter is totalled, and gets the total of the blocks before it as one extra
     row. One window then spans a single block, and the other has one row per block.
+
+    A sparse counter leaves nearly as many blocks as rows. Given its :func:`span_of`, the totals are
+    scanned in blocks in their turn, until no window can be large however the counter jumps.
     """
-    spark, counter = rows.sparkSession, F.col(order[0])
-    block = floor_div(counter, BLOCK_SIZE.get(spark))
-    values = rows.withColumns({"_block": block, **{name: it.value for name, it in columns.items()}})
+    spark, counter, block = rows.sparkSession, F.col(order[0]), f"_block_of_{order[0]}"
+    size = max(2, BLOCK_SIZE.get(spark))
+    values = rows.withColumn(block, floor_div(counter, size))
+    values = values.withColumns({name: it.value for name, it in columns.items()})
     columns = {name: replace(it, value=F.col(name)) for name, it in columns.items()}
 
-    totals = values.groupBy(*keys, "_block").agg(
+    totals = values.groupBy(*keys, block).agg(
         *(_block_total(it, order).alias(name) for name, it in columns.items())
     )
     earlier = {name: it.before() for name, it in columns.items()}
-    carried = scan_whole(totals, keys, ["_block"], **earlier).dropna("all", subset=list(columns))
+    if span // size > BLOCKS_OF_TOTALS * size:
+        carried = scan_in_blocks(freeze(totals), keys, [block], span // size, **earlier)
+    else:
+        carried = scan_whole(totals, keys, [block], **earlier)
+    carried = carried.dropna("all", subset=list(columns))
     # A carried row has a null counter, which puts it first in either direction.
     blocks = values.unionByName(carried, allowMissingColumns=True)
     # Spark would coalesce by compressed size, and so lump a flood of equal rows together again.
-    blocks = blocks.repartition(shuffle_partitions(spark), *keys, "_block")
-    scanned = scan_whole(blocks, [*keys, "_block"], order, **columns)
-    return scanned.where(counter.isNotNull()).drop("_block")
+    blocks = blocks.repartition(shuffle_partitions(spark), *keys, block)
+    scanned = scan_whole(blocks, [*keys, block], order, **columns)
+    return scanned.where(counter.isNotNull()).drop(block)
 
 
 def scan_sorted(

@@ -5,6 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweir.operators import ordered
+from tallyweir.operators.lateness import with_lateness
+from tallyweir.operators.offsets import gaps
 from tallyweir.operators.ordered import BLOCK_SIZE
 from tallyweir.operators.skew import LARGE_KEY_ROWS, with_ticket
 from tallyweir.session import default_settings
@@ -62,6 +64,45 @@ def test_equals_a_plain_window(spark, rows, scan, block_size):
         assert_rows(scanned, bag(rows.withColumns(plain)))
 
 
+def test_a_sparse_counter_is_divided_until_every_window_is_small(spark, monkeypatch):
+    number = F.col("id")
+    rows = spark.range(20_000).select(
+        F.lit("key").alias("key"),
+        ((number - 5000) * 1009).alias("at"),
+        F.when(number % 3000 > 2500, number % 17).alias("value"),
+    )
+    columns = {
+        "total": ordered.running_sum("value"),
+        "next": ordered.last_seen("value").from_end().before(),
+    }
+    plain_window, largest = ordered.scan_whole, []
+    expected = bag(plain_window(rows, ["key"], ["at"], **columns))
+
+    def measured_window(part, keys, order, **running):
+        largest.append(part.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return plain_window(part, keys, order, **running)
+
+    monkeypatch.setattr(ordered, "scan_whole", measured_window)
+    with default_settings(spark, {BLOCK_SIZE.key: "32"}):
+        span = ordered.span_of(rows, "at")
+        assert_rows(ordered.scan_in_blocks(rows, ["key"], ["at"], span, **columns), expected)
+    assert max(largest) <= 32 * ordered.BLOCKS_OF_TOTALS
+    assert ordered.span_of(rows.limit(0), "at") == 0
+
+
+def test_lateness_and_gaps_hold_for_offsets_across_all_64_bits(spark):
+    stride, number = 2**55, F.col("id")
+    log = spark.range(250).select(
+        F.lit(0).alias("partition_no"),
+        (number * stride).alias("log_offset"),
+        F.timestamp_millis(number % 100).alias("sent_at"),
+    )
+    late_ms = [(n * stride, min(n, 99) - n % 100) for n in range(250)]
+    assert_rows(with_lateness(log).select("log_offset", "late_ms"), late_ms)
+    missing = [(n * stride + 1, stride - 1) for n in range(249)]
+    assert_rows(gaps(log).select("gap_start", "n_missing"), missing)
+
+
 def test_only_large_keys_are_sorted(spark, rows):
     def tag(part, scan):
         return part.withColumn("is_sorted", F.lit(scan is ordered.scan_sorted))
