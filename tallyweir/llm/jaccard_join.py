@@ -56,6 +56,27 @@ class JaccardLinks(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, the other documents that it is similar to.
+
+        Copies count as links, but by the size of their class, and are never expanded into pairs.
+        """
+        sizes = self.members.groupBy("representative_id").agg(F.count("*").alias("n"))
+        ends = self.links.select("left_id", "right_id")
+        neighbours = (
+            ends.union(ends.select("right_id", "left_id"))
+            .join(sizes.toDF("right_id", "n"), "right_id")
+            .select("left_id", "n")
+        )
+        totals = (
+            sizes.union(neighbours)
+            .groupBy("representative_id")
+            .agg((F.sum("n") - 1).alias("n_links"))
+            .where(F.col("n_links") > 0)
+        )
+        counted = lookup_join(self.members, totals, ["representative_id"], "left")
+        return counted.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
 
 def jaccard_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD

@@ -1,6 +1,7 @@
 """The Jaccard join and its components, against comparing every two documents."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -62,6 +63,15 @@ def test_every_link_between_different_sets_is_listed_even_in_lanes(spark, monkey
     assert sorted(map(tuple, links.collect())) == sorted((*pair, pairs[pair]) for pair in pairs)
 
 
+def test_link_counts_include_copies_and_their_neighbours(spark):
+    rows = overlapping_corpus(7, 300)
+    rows += [(10**9 + n, text) for n, (_, text) in enumerate(2 * rows[:100])]
+    sets = shingle_sets(rows, 5)
+    ends = Counter(end for pair in similar_pairs(sets, 80) for end in pair)
+    found = jaccard_links(documents(spark, rows)).counts().collect()
+    assert sorted(map(tuple, found)) == sorted((doc_id, ends[doc_id]) for doc_id in sets)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_are_read_to_the_end(spark):
     def text(mark, words):
         return " ".join(f"{mark}{n}" for n in range(words))
