@@ -17,6 +17,7 @@ from tallyweir.session import freeze
 
 WINDOW_TOKENS = 8
 MIN_MATCH_TOKENS = 13
+MIN_PLAIN_TOKENS = 3
 
 TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,/:]\p{N}+){0,6}|[%°\p{Sc}]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -53,7 +54,8 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. A match has ``doc_id``, ``item_id``, its
     ``first_token`` in the document (from 0), ``n_tokens``, ``n_changed_slots`` and ``is_leak``. It
     is a leak if enough of it is verbatim, or its slots are consistent. Case, punctuation and white
-    space are ignored.
+    space are ignored. Slots alone have the shape of any table of figures, so a match that is not
+    verbatim needs ``MIN_PLAIN_TOKENS`` other tokens, or just one if it covers the whole item.
 
     Null texts, rows with a null ``doc_id`` and items shorter than one window match nothing.
     Repeated rows count once, rows with equal ids are matched one by one, and an item with a null
@@ -63,16 +65,16 @@ def find_leaks(
         raise ValueError("a window needs a token or more, and cannot be longer than a match")
     items = benchmark.select("item_id", "text").distinct()
     items = _windows(items.withColumn("item_print", F.xxhash64("text")), window_tokens)
-    # A window that is mostly slots has the shape of any table of figures, so it must be verbatim.
-    slots = F.size(F.filter("shape", _is_slot))
-    items = items.where(F.col("is_literal") | (2 * slots <= window_tokens))
-    renamed = {name: f"item_{name}" for name in ("at", "size", "tokens", "shape")}
-    items = freeze(items.drop("is_literal").withColumnsRenamed(renamed))
+    renamed = {name: f"item_{name}" for name in ("at", "is_literal", "size", "tokens", "shape")}
+    items = freeze(items.withColumnsRenamed(renamed))
+
+    # Every match has a window that is verbatim or not all slots, so only those raise suspicion.
+    telling = items.where(F.col("item_is_literal") | ~F.forall("item_shape", _is_slot))
 
     # The first pass moves only ids and hashes. Tokens are compared for the suspects alone.
     texts = docs.select("doc_id", "text")
     keys = _windows(texts, window_tokens).select("doc_id", "key")
-    suspects = lookup_join(keys, items.select("key").distinct(), ["key"], "left_semi")
+    suspects = lookup_join(keys, telling.select("key").distinct(), ["key"], "left_semi")
     texts = lookup_join(texts, suspects.select("doc_id").distinct(), ["doc_id"], "left_semi")
     windows = _windows(texts.withColumn("print", F.xxhash64("text")), window_tokens)
     return _judge(lookup_join(windows, items, ["key"]), min_match_tokens)
@@ -156,6 +158,7 @@ def _judge(joined: DataFrame, min_match_tokens: int) -> DataFrame:
     matches = tokens.groupBy(*match).agg(
         F.min("place").alias("first_token"),
         F.count("*").alias("n_tokens"),
+        F.count_if(slot.isNull()).alias("n_plain"),
         F.count_if("is_verbatim").alias("n_verbatim"),
         F.count_if(is_changed).alias("n_changed_slots"),
         F.collect_set(slot).alias("slots"),
@@ -167,11 +170,14 @@ def _judge(joined: DataFrame, min_match_tokens: int) -> DataFrame:
     names = F.filter("slots", lambda slot: slot.item_shape == NAME)
     is_consistent = all_differ(F.col("slots.item_tokens")) & all_differ(names.tokens)
     needed = F.least("item_size", F.lit(min_match_tokens))
-    return matches.where(F.col("n_tokens") >= needed).select(
+    is_quoted = F.col("n_verbatim") >= needed
+    is_whole = F.col("n_tokens") == F.col("item_size")
+    is_worded = F.col("n_plain") >= F.when(is_whole, 1).otherwise(MIN_PLAIN_TOKENS)
+    return matches.where((F.col("n_tokens") >= needed) & (is_quoted | is_worded)).select(
         "doc_id",
         "item_id",
         "first_token",
         "n_tokens",
         "n_changed_slots",
-        (is_consistent | (F.col("n_verbatim") >= needed)).alias("is_leak"),
+        (is_consistent | is_quoted).alias("is_leak"),
     )

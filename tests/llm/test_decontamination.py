@@ -15,6 +15,7 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Mara", 3, "miles", 12, "Tom", "Mara", 12, "Tom")
 SHORT = "which small river runs past both of these towns"
+RACE = "{} runs {} {} in {} minutes and {} runs {} {} in {} minutes. Who is faster?"
 
 CASES = {
     "verbatim": (f"Homework. {ORIGINAL} Answer below.", True, 0),
@@ -44,6 +45,30 @@ def test_slots_must_be_filled_consistently(spark, benchmark, broadcast_bytes):
     assert sorted((row.doc_id, row.is_leak, row.n_changed_slots) for row in found) == expected
 
 
+def matches(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEM)
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    return sorted(map(tuple, found.collect()))
+
+
+def test_questions_that_are_mostly_slots(spark):
+    figures, others = (" ".join(map(str, range(first, first + 14))) for first in (0, 50))
+    items = [RACE.format("Tom", 5, "miles", 40, "Mary", 7, "miles", 63), f"Calculate {figures}"]
+    texts = [
+        RACE.format("Ali", 3, "km", 25, "Zoe", 9, "km", 70),
+        RACE.format("Ali", 3, "km", 25, "Ali", 9, "km", 70),
+        f"Calculate {others}",
+        others,
+        figures,
+    ]
+    assert matches(spark, items, texts) == [
+        (0, 0, 0, 18, 8, True),
+        (1, 0, 0, 18, 8, False),
+        (2, 1, 0, 15, 14, True),
+        (4, 1, 0, 14, 0, True),
+    ]
+
+
 def test_quotations_are_found_as_by_brute_force(spark):
     def quoted(text, item):
         windows = [item[at : at + 13] for at in range(len(item) - 12)]
