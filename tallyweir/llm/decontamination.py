@@ -5,10 +5,15 @@ for each number, name and unit. Windows of the two are hash-joined, and the wind
 with one item at one offset form a match. A match with changed slots must fill them consistently:
 equal values in the item stay equal, and different names stay different. That tells a question
 with new parameters from text that merely has the same shape. Only built-in functions are used.
+
+A new value may have another length, as "twenty-five" for "12". So every text is also read *folded*,
+with each run of equal placeholders as one slot, and the reading that covers more of an item counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,19 +70,19 @@ def find_leaks(
         raise ValueError("a window needs a token or more, and cannot be longer than a match")
     items = benchmark.select("item_id", "text").distinct()
     items = _windows(items.withColumn("item_print", F.xxhash64("text")), window_tokens)
-    renamed = {name: f"item_{name}" for name in ("at", "is_literal", "size", "tokens", "shape")}
-    items = freeze(items.withColumnsRenamed(renamed))
+    own = ("at", "is_literal", "size", "tokens", "shape", "starts")
+    items = freeze(items.withColumnsRenamed({name: f"item_{name}" for name in own}))
 
     # Every match has a window that is verbatim or not all slots, so only those raise suspicion.
     telling = items.where(F.col("item_is_literal") | ~F.forall("item_shape", _is_slot))
 
     # The first pass moves only ids and hashes. Tokens are compared for the suspects alone.
     texts = docs.select("doc_id", "text")
-    keys = _windows(texts, window_tokens).select("doc_id", "key")
+    keys = _keys(texts, [(column, window_tokens) for column in ("tokens", "shape", "folded")])
     suspects = lookup_join(keys, telling.select("key").distinct(), ["key"], "left_semi")
     texts = lookup_join(texts, suspects.select("doc_id").distinct(), ["doc_id"], "left_semi")
     windows = _windows(texts.withColumn("print", F.xxhash64("text")), window_tokens)
-    return _judge(lookup_join(windows, items, ["key"]), min_match_tokens)
+    return _judge(lookup_join(windows, items, ["key", "is_folded"]), min_match_tokens)
 
 
 def drop_contaminated(
@@ -109,75 +114,155 @@ def _placeholder(written: Column, lower: Column) -> Column:
     )
 
 
+def _opens_value(token: Column, at: Column) -> Column:
+    """Whether the ``token`` at a place in ``shape`` does not just continue the slot before it."""
+    return ~(_is_slot(token) & token.eqNullSafe(F.get("shape", at - 1)))
+
+
+def _tokenised(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``tokens`` and their ``shape`` as a template."""
+    kept = texts.drop("text").columns
+    return (
+        texts.select(*kept, F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("written"))
+        .withColumn("tokens", F.transform("written", F.lower))
+        .select(*kept, "tokens", F.zip_with("written", "tokens", _placeholder).alias("shape"))
+    )
+
+
+def _key(column: str, width: int) -> Column:
+    return F.xxhash64(*(F.get(column, F.col("at") + place) for place in range(width)))
+
+
+def _keys(texts: DataFrame, kinds: list[tuple[str, int]]) -> DataFrame:
+    """The ``key`` of every window of each kind, which is a column and a width."""
+    last = F.size("tokens") - 1
+    return (
+        _tokenised(texts)
+        .withColumn("folded", F.filter("shape", _opens_value))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("doc_id", F.explode(F.array(*(_key(*kind) for kind in kinds))).alias("key"))
+    )
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each text token by token, and folded. ``starts`` and ``size`` count unfolded tokens."""
+    size, places = F.size("tokens"), F.transform("shape", lambda _, at: at)
+
+    def value(start: Column, number: Column) -> Column:
+        run = F.sequence(start, F.coalesce(F.get("starts", number + 1), size) - 1)
+        return F.array_join(F.transform(run, lambda at: F.get("tokens", at)), " ")
+
+    unfolded = F.struct(F.lit(False).alias("is_folded"), "tokens", "shape", places.alias("starts"))
+    folded = F.struct(
+        F.lit(True).alias("is_folded"),
+        F.transform("starts", value).alias("tokens"),
+        F.filter("shape", _opens_value).alias("shape"),
+        "starts",
+    )
+    kept = texts.drop("text").columns
+    return (
+        _tokenised(texts)
+        .withColumn("starts", F.filter(places, lambda at: _opens_value(F.get("shape", at), at)))
+        .select(*kept, size.alias("size"), F.inline(F.array(unfolded, folded)))
+    )
+
+
 def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Every window with its ``tokens``, their ``shape`` as a template, and a ``key`` to join on.
+    """Every window of both readings, with ``tokens``, ``shape``, ``starts`` and a ``key``.
 
     A window with slots comes twice, keyed by its template and by its literal tokens, since a change
     of case can hide which words are names.
     """
-    kept = texts.drop("text").columns
     literal, template = F.col("literal"), F.col("template")
-
-    def key(column: str) -> Column:
-        return F.xxhash64(*(F.get(column, F.col("at") + place) for place in range(width)))
-
+    sliced = ("tokens", "shape", "starts")
     last = F.size("tokens") - width
-    readings = F.when(literal == template, F.lit([True])).otherwise(F.lit([True, False]))
+    keyings = F.when(literal == template, F.lit([True])).otherwise(F.lit([True, False]))
     return (
-        texts.select(*kept, F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("written"))
-        .withColumn("tokens", F.transform("written", F.lower))
-        .select(*kept, "tokens", F.zip_with("written", "tokens", _placeholder).alias("shape"))
+        _readings(texts)
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumns({"literal": key("tokens"), "template": key("shape")})
-        .withColumn("is_literal", F.explode(readings))
-        .select(
-            *kept,
-            "at",
-            "is_literal",
-            F.when(F.col("is_literal"), literal).otherwise(template).alias("key"),
-            F.size("tokens").alias("size"),
-            *(F.slice(name, F.col("at") + 1, width).alias(name) for name in ("tokens", "shape")),
-        )
+        .withColumns({name: F.slice(name, F.col("at") + 1, width) for name in sliced})
+        # An array hashes like its elements in a row, so these keys equal those of the first pass.
+        .withColumns({"literal": F.xxhash64("tokens"), "template": F.xxhash64("shape")})
+        .withColumn("is_literal", F.explode(keyings))
+        .withColumn("key", F.when(F.col("is_literal"), literal).otherwise(template))
+        .drop("literal", "template")
     )
 
 
+def _is_consistent(slots: Column, first_token: Column, last_start: Column) -> Column:
+    """Whether equal values of the item stay equal in a match, and different names different."""
+
+    def is_run_on(slot: Column) -> Column:
+        # At either end of a match, a value may have been folded with the text next to it.
+        def extends(has: Callable[[Column, Column], Column], padded: str) -> Column:
+            def is_core(other: Column) -> Column:
+                in_item, in_text = (
+                    has(*(F.format_string(padded, it[side]) for it in (slot, other)))
+                    for side in ("item_tokens", "tokens")
+                )
+                is_same = (slot.item_tokens == other.item_tokens) & (slot.tokens == other.tokens)
+                return in_item & in_text & ~is_same
+
+            return F.exists(slots, is_core)
+
+        is_first, is_last = slot.starts == first_token, slot.starts == last_start
+        return (is_first & extends(F.endswith, " %s")) | (is_last & extends(F.startswith, "%s "))
+
+    def all_differ(values: Column) -> Column:
+        return F.size(F.array_distinct(values)) == F.size(values)
+
+    clear = F.filter(slots, lambda slot: ~is_run_on(slot))
+    pairs = F.array_distinct(F.transform(clear, lambda it: it.dropFields("starts", "item_starts")))
+    names = F.filter(pairs, lambda slot: slot.item_shape == NAME)
+    return all_differ(pairs.item_tokens) & all_differ(names.tokens)
+
+
 def _judge(joined: DataFrame, min_match_tokens: int) -> DataFrame:
     """Line up the joined windows token by token, and weigh each match."""
-    match = ["doc_id", "print", "item_id", "item_print", "item_size", "shift"]
+    pair = ["doc_id", "print", "item_id", "item_print"]
+    match = [*pair, "item_size", "is_folded", "shift"]
     is_verbatim = F.col("tokens") == F.col("item_tokens")
-    side_by_side = F.arrays_zip("item_shape", "item_tokens", "tokens")
+    side_by_side = F.arrays_zip("item_shape", "item_tokens", "tokens", "item_starts", "starts")
     tokens = (
         joined.where(is_verbatim | (F.col("shape") == F.col("item_shape")))
         .withColumns({"shift": F.col("at") - F.col("item_at"), "is_verbatim": is_verbatim})
-        .select(*match, "at", "is_verbatim", F.posexplode(side_by_side).alias("place", "filling"))
-        .groupBy(*match, (F.col("at") + F.col("place")).alias("place"), "filling")
+        .select(*match, "is_verbatim", F.explode(side_by_side).alias("filling"))
+        .groupBy(*match, "filling")
         .agg(F.bool_or("is_verbatim").alias("is_verbatim"))
     )
-    is_changed = F.col("filling.tokens") != F.col("filling.item_tokens")
-    slot = F.when(_is_slot(F.col("filling.item_shape")), F.col("filling"))
+    filling = F.col("filling")
+    is_slot = _is_slot(filling.item_shape)
+    covered = F.size(F.split(filling.item_tokens, " "))
     matches = tokens.groupBy(*match).agg(
-        F.min("place").alias("first_token"),
-        F.count("*").alias("n_tokens"),
-        F.count_if(slot.isNull()).alias("n_plain"),
-        F.count_if("is_verbatim").alias("n_verbatim"),
-        F.count_if(is_changed).alias("n_changed_slots"),
-        F.collect_set(slot).alias("slots"),
+        F.min(filling.starts).alias("first_token"),
+        F.max(filling.starts).alias("last_start"),
+        F.sum(F.size(F.split(filling.tokens, " "))).alias("n_tokens"),
+        F.sum(covered).alias("n_covered"),
+        F.count_if(~is_slot).alias("n_plain"),
+        F.sum(F.when(F.col("is_verbatim"), covered).otherwise(0)).alias("n_verbatim"),
+        F.count_if(filling.tokens != filling.item_tokens).alias("n_changed_slots"),
+        F.collect_list(F.when(is_slot, filling)).alias("slots"),
+        F.collect_set(F.when(~is_slot, filling.starts - filling.item_starts)).alias("offsets"),
     )
 
-    def all_differ(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
-
-    names = F.filter("slots", lambda slot: slot.item_shape == NAME)
-    is_consistent = all_differ(F.col("slots.item_tokens")) & all_differ(names.tokens)
     needed = F.least("item_size", F.lit(min_match_tokens))
     is_quoted = F.col("n_verbatim") >= needed
-    is_whole = F.col("n_tokens") == F.col("item_size")
+    is_whole = F.col("n_covered") == F.col("item_size")
     is_worded = F.col("n_plain") >= F.when(is_whole, 1).otherwise(MIN_PLAIN_TOKENS)
-    return matches.where((F.col("n_tokens") >= needed) & (is_quoted | is_worded)).select(
-        "doc_id",
-        "item_id",
-        "first_token",
-        "n_tokens",
-        "n_changed_slots",
-        (is_consistent | is_quoted).alias("is_leak"),
+    is_leak = is_quoted | _is_consistent(F.col("slots"), F.col("first_token"), F.col("last_start"))
+    found = F.struct("shift", "first_token", "n_tokens", "n_changed_slots", "is_leak")
+
+    # A folded match competes with the unfolded one at each offset that it passes through.
+    offsets = F.when(F.col("is_folded"), F.col("offsets")).otherwise(F.array("shift"))
+    merit = F.struct(is_quoted, "n_covered", ~F.col("is_folded"))
+    return (
+        matches.where((F.col("n_covered") >= needed) & (is_quoted | is_worded))
+        .withColumn("is_leak", is_leak)
+        .withColumns({"merit": merit, "found": found})
+        .select(*pair, "merit", "found", F.explode(offsets).alias("offset"))
+        .groupBy(*pair, "offset")
+        .agg(F.max(F.struct("merit", "found")).found.alias("found"))
+        .select(*pair, "found.*")
+        .distinct()
+        .drop("print", "item_print", "shift")
     )

@@ -69,6 +69,29 @@ def test_questions_that_are_mostly_slots(spark):
     ]
 
 
+def test_new_values_may_have_another_length(spark):
+    farmer = (
+        "A farmer picks ripe apples in the morning and sells {} of them at the market."
+        " How many are left?"
+    )
+    race = RACE.format("Mary Ann", "twenty-one", "km", "two hundred", "Tom", 7, "km", 63)
+    longer = QUESTION.format("Mary Ann", 5, "km", "forty-two", "Li", "Mary Ann", "{}", "Li")
+    texts = [
+        farmer.format("twenty-five"),
+        RACE.format("Al", 3, "miles", 25, "Jo Lee", "sixty-four", "miles", 70),
+        "Homework. " + longer.format("forty-two"),
+        longer.format("forty-three"),
+        QUESTION.format("Al", "twenty-five", "km", 7, "Li", "Al", 7, "Li"),
+    ]
+    assert matches(spark, [farmer.format(12), race, ORIGINAL], texts) == [
+        (0, 0, 0, 21, 1, True),
+        (1, 1, 0, 20, 8, True),
+        (2, 2, 0, 37, 8, True),
+        (3, 2, 0, 36, 8, False),
+        (4, 2, 0, 33, 8, True),
+    ]
+
+
 def test_quotations_are_found_as_by_brute_force(spark):
     def quoted(text, item):
         windows = [item[at : at + 13] for at in range(len(item) - 12)]
