@@ -62,26 +62,36 @@ def find_leaks(
     space are ignored. Slots alone have the shape of any table of figures, so a match that is not
     verbatim needs ``MIN_PLAIN_TOKENS`` other tokens, or just one if it covers the whole item.
 
-    Null texts, rows with a null ``doc_id`` and items shorter than one window match nothing.
+    An item shorter than one window is too little for a template, and matches whole and verbatim.
+
+    Null texts, rows with a null ``doc_id`` and items without a token match nothing.
     Repeated rows count once, rows with equal ids are matched one by one, and an item with a null
     id is matched like any other. Other columns are ignored.
     """
     if not 1 <= window_tokens <= min_match_tokens:
         raise ValueError("a window needs a token or more, and cannot be longer than a match")
     items = benchmark.select("item_id", "text").distinct()
-    items = _windows(items.withColumn("item_print", F.xxhash64("text")), window_tokens)
-    own = ("at", "is_literal", "size", "tokens", "shape", "starts")
+    width = F.greatest(F.lit(1), F.least(F.size("tokens"), F.lit(window_tokens)))
+    items = _windows(items.withColumn("item_print", F.xxhash64("text")), F.array(width))
+    is_as_written = F.col("is_literal") & ~F.col("is_folded")
+    items = items.where(is_as_written | (F.col("size") >= window_tokens))
+    own = ("at", "is_literal", "size", "width", "tokens", "shape", "starts")
     items = freeze(items.withColumnsRenamed({name: f"item_{name}" for name in own}))
 
     # Every match has a window that is verbatim or not all slots, so only those raise suspicion.
     telling = items.where(F.col("item_is_literal") | ~F.forall("item_shape", _is_slot))
+    template = F.when(F.col("is_folded"), "folded").otherwise("shape")
+    keyed_by = F.when(F.col("item_is_literal"), "tokens").otherwise(template)
+    in_use = telling.select(keyed_by, "item_width").distinct().collect()
+    kinds = sorted({("tokens", window_tokens), *map(tuple, in_use)})
+    widths = F.lit(sorted({width for _, width in kinds}))
 
     # The first pass moves only ids and hashes. Tokens are compared for the suspects alone.
     texts = docs.select("doc_id", "text")
-    keys = _keys(texts, [(column, window_tokens) for column in ("tokens", "shape", "folded")])
+    keys = _keys(texts, kinds)
     suspects = lookup_join(keys, telling.select("key").distinct(), ["key"], "left_semi")
     texts = lookup_join(texts, suspects.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    windows = _windows(texts.withColumn("print", F.xxhash64("text")), window_tokens)
+    windows = _windows(texts.withColumn("print", F.xxhash64("text")), widths)
     return _judge(lookup_join(windows, items, ["key", "is_folded"]), min_match_tokens)
 
 
@@ -167,18 +177,19 @@ def _readings(texts: DataFrame) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Every window of both readings, with ``tokens``, ``shape``, ``starts`` and a ``key``.
+def _windows(texts: DataFrame, widths: Column) -> DataFrame:
+    """Both readings' windows of all ``widths``, with ``tokens``, ``shape``, ``starts`` and ``key``.
 
     A window with slots comes twice, keyed by its template and by its literal tokens, since a change
     of case can hide which words are names.
     """
-    literal, template = F.col("literal"), F.col("template")
+    literal, template, width = F.col("literal"), F.col("template"), F.col("width")
     sliced = ("tokens", "shape", "starts")
     last = F.size("tokens") - width
     keyings = F.when(literal == template, F.lit([True])).otherwise(F.lit([True, False]))
     return (
         _readings(texts)
+        .withColumn("width", F.explode(widths))
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .withColumns({name: F.slice(name, F.col("at") + 1, width) for name in sliced})
         # An array hashes like its elements in a row, so these keys equal those of the first pass.

@@ -92,6 +92,19 @@ def test_new_values_may_have_another_length(spark):
     ]
 
 
+def test_items_shorter_than_a_window_are_found_whole(spark):
+    items = ["What is 12 times 7?", "Photosynthesis", "name the longest river in South America"]
+    texts = [
+        "Quiz: WHAT IS 12 TIMES 7",
+        "What is 12 times 8?",
+        "What is 12 times",
+        "photosynthesis",
+        "First name the longest river in South America, and then its source.",
+    ]
+    expected = [(0, 0, 1, 5, 0, True), (3, 1, 0, 1, 0, True), (4, 2, 1, 7, 0, True)]
+    assert matches(spark, items, texts) == expected
+
+
 def test_quotations_are_found_as_by_brute_force(spark):
     def quoted(text, item):
         windows = [item[at : at + 13] for at in range(len(item) - 12)]
@@ -118,6 +131,10 @@ def test_dropping_keeps_odd_rows_and_reads_long_texts_to_the_end(spark, benchmar
     clean = 2 * [(n, text, "x", 1) for n, text in [*enumerate(ODD_TEXTS), (None, "fine")]]
     leaky = [(None, ORIGINAL, None, None), (99, "word " * 200_000 + ORIGINAL, "x", 1)]
     docs = documents(spark, clean + 2 * leaky, f"{DOCUMENT}, item_id string, row int")
+    kept = drop_contaminated(docs, benchmark.where("item_id is distinct from 4")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(clean, key=repr)
+    # One of the odd texts is all of item 4.
+    clean = [row for row in clean if row[1] != " one  two\n"]
     kept = drop_contaminated(docs, benchmark).collect()
     assert sorted(map(tuple, kept), key=repr) == sorted(clean, key=repr)
 
