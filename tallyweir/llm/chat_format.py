@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyweir.functions.arithmetic import floor_div
 from tallyweir.llm.arrays import SPANS
 from tallyweir.operators.ordered import Scan, by_key_size, running_max, running_sum, scan_whole
+from tallyweir.operators.skew import lookup_join
+from tallyweir.session import shuffle_partitions
 
-TURNS_PER_PART = 128
-CONTEXT_TURNS = 128
+CHARS_PER_ROW = 2**22
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,9 @@ class ChatTemplate:
 def rotate_perspectives(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
-    context_turns: int = CONTEXT_TURNS,
+    turns_per_part: int | None = None,
+    context_turns: int | None = None,
+    chars_per_row: int = CHARS_PER_ROW,
 ) -> DataFrame:
     """Render each conversation once per participant, as the assistant among named users.
 
@@ -56,19 +58,25 @@ def rotate_perspectives(
     ``n_turns``, the rendered ``text`` and ``mask_spans``: the characters to train on, from 0 with
     the end excluded, which are the speaker's texts and their closing markers.
 
-    A longer conversation goes on in parts of ``turns_per_part`` turns, numbered from 0. A part is
-    rendered for all who speak in it. It opens with all earlier system turns and the
-    ``context_turns`` turns before it, so that a reply keeps its instructions and its question.
-    These count in ``n_turns`` but lie outside the mask, and so each turn is trained on once.
+    By default every participant's view holds every turn, as part 0. So that no task has to hold a
+    huge conversation, a view goes on in a further row at the first turn after each
+    ``chars_per_row`` characters. Joined in the order of ``part``, its rows are exactly the view.
+
+    ``turns_per_part`` instead gives a separate example for each part of that many turns, numbered
+    from 0. A part is rendered for all who speak in it, and opens with all earlier turns. These
+    count in ``n_turns`` but lie outside the mask, and so each turn is trained on once. For shorter
+    examples, ``context_turns`` keeps only that many turns before a part, and all system turns.
 
     Repeated rows count once. Turns are in the order of ``turn`` (null last), then role and text. A
     null text is empty. A null role is a user of unknown name, who gets no view of their own, and
     rows with a null ``conv_id`` belong to no conversation.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
-    if context_turns < 0:
+    if context_turns is not None and context_turns < 0:
         raise ValueError("context_turns cannot be negative")
+    if chars_per_row < 1:
+        raise ValueError("chars_per_row must be positive")
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.col("turn").isNull().alias("is_unnumbered"),
@@ -76,58 +84,70 @@ def rotate_perspectives(
         "role",
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    order = ["is_unnumbered", "turn", "role", "text"]
+    body = F.concat(template.defuse(F.col("text")), F.lit(template.closing))
+    # Turns are measured once for all views, as seen by an onlooker, to whom everyone has a name.
+    speaker, onlooker = F.col("speaker"), F.lit(None).cast("string")
+    length = F.length(template.head(F.col("role"), onlooker)) + F.length(body) + 1
+    offset = F.col("chars_so_far") - F.col("length")
+
+    def measured(some: DataFrame, scan: Scan) -> DataFrame:
+        # Ordinary conversations are shuffled once. A huge one must shed its copies before that.
+        some = some.repartition("conv_id") if scan is scan_whole else some
+        return some.distinct().withColumn("length", length)
+
+    def gather(some: DataFrame, is_context: Column) -> DataFrame:
+        fields = offset.alias("offset"), "role", body.alias("body"), is_context.alias("is_context")
+        in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+        return some.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+
+    def whole(some: DataFrame, scan: Scan) -> DataFrame:
+        speakers = some.select("conv_id", F.col("role").alias("speaker"))
+        speakers = speakers.where(speaker != template.system).distinct()
+        some = scan(measured(some, scan), ["conv_id"], order, chars_so_far=running_sum("length"))
+        some = some.withColumn("part", floor_div(offset, chars_per_row))
+        if scan is scan_whole:
+            return gather(some, F.lit(False)).join(speakers.hint("shuffle_hash"), "conv_id")
+        some = some.repartition(shuffle_partitions(some.sparkSession), "conv_id", "part")
+        return lookup_join(gather(some, F.lit(False)), speakers, ["conv_id"])
 
     def part_of(number: Column) -> Column:
         return floor_div(number - 1, turns_per_part)
 
-    def gather(some: DataFrame, scan: Scan) -> DataFrame:
-        order = ["is_unnumbered", "turn", "role", "text"]
-        body = F.concat(template.defuse(F.col("text")), F.lit(template.closing)).alias("body")
-        # Ordinary conversations are shuffled once. A huge one must shed its copies before that.
-        some = some.repartition("conv_id") if scan is scan_whole else some
-        some = scan(some.distinct(), ["conv_id"], order, number=running_sum(F.lit(1)))
+    def in_parts(some: DataFrame, scan: Scan) -> DataFrame:
+        some = scan(measured(some, scan), ["conv_id"], order, number=running_sum(F.lit(1)))
         some = scan(some, ["conv_id"], ["number"], last=running_max("number").from_end())
         number, last, is_system = F.col("number"), F.col("last"), F.col("role") == template.system
-        shown_until = F.when(is_system, last).otherwise(F.least(last, number + context_turns))
-        is_context = (F.col("part") > part_of(number)).alias("is_context")
-        turn = F.struct("number", "role", body, is_context)
-        return (
-            some.withColumn("part", F.explode(F.sequence(part_of(number), part_of(shown_until))))
-            .groupBy("conv_id", "part")
-            .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        )
+        reach = last if context_turns is None else F.least(last, number + context_turns)
+        shown_until = F.when(is_system, last).otherwise(reach)
+        some = some.withColumn("part", F.explode(F.sequence(part_of(number), part_of(shown_until))))
+        some = scan_whole(some, ["conv_id", "part"], ["number"], chars_so_far=running_sum("length"))
+        parts = gather(some, F.col("part") > part_of(number))
+        roles = F.filter("turns", lambda turn: ~turn.is_context).role
+        speakers = F.filter(F.array_distinct(roles), lambda role: role != template.system)
+        return parts.withColumn("speaker", F.explode(speakers))
 
     def as_seen(turn: Column) -> Column:
-        speaker = F.col("speaker")
-        head = template.head(turn.role, speaker)
-        is_own = turn.role.eqNullSafe(speaker) & ~turn.is_context
-        return F.struct(head.alias("head"), turn.body.alias("body"), is_own.alias("is_own"))
-
-    roles = F.filter("turns", lambda turn: ~turn.is_context).role
-    speakers = F.filter(F.array_distinct(roles), lambda role: role != template.system)
-    lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn.body, F.lit("\n")))
-    return (
-        by_key_size(rows, ["conv_id"], gather)
-        .withColumn("speaker", F.explode(speakers))
-        .withColumn("turns", F.transform("turns", as_seen))
-        .select(
-            "conv_id",
-            "part",
-            "speaker",
-            F.size("turns").alias("n_turns"),
-            F.array_join(lines, "").alias("text"),
-            _own_spans(F.col("turns")).alias("mask_spans"),
-        )
+        return F.concat(template.head(turn.role, speaker), turn.body, F.lit("\n"))
+
+    own_head, named_head = template.head(speaker, speaker), template.head(speaker, onlooker)
+    return by_key_size(rows, ["conv_id"], whole if turns_per_part is None else in_parts).select(
+        "conv_id",
+        "part",
+        "speaker",
+        F.size("turns").alias("n_turns"),
+        F.array_join(F.transform("turns", as_seen), "").alias("text"),
+        _own_spans(F.col("turns"), speaker, own_head, named_head).alias("mask_spans"),
     )
 
 
-def _own_spans(turns: Column) -> Column:
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far.length + F.length(turn["head"])
-        end = start + F.length(turn.body)
-        longer = F.concat(so_far.spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
-        spans = F.when(turn.is_own, longer).otherwise(so_far.spans)
-        return F.struct((end + 1).alias("length"), spans.alias("spans"))
+def _own_spans(turns: Column, speaker: Column, own_head: Column, named_head: Column) -> Column:
+    # Each turn of the speaker's own has another head, which moves all that follows it.
+    shift = F.length(own_head) - F.length(named_head)
+
+    def span(turn: Column, n_before: Column) -> Column:
+        start = turn.offset - turns[0].offset + n_before * shift + F.length(own_head)
+        return F.when(~turn.is_context, F.struct(start, start + F.length(turn.body)))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("length"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(turns, nothing, advance).spans
+    own = F.filter(turns, lambda turn: turn.role == speaker)
+    return F.array_compact(F.transform(own, span)).cast(SPANS)
