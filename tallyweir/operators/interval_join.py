@@ -78,30 +78,33 @@ def interval_join(
     )
 
 
-def cell_grids(left: DataFrame, right: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+def cell_grids(
+    left: DataFrame, right: DataFrame | None = None, window: timedelta = WINDOW
+) -> DataFrame:
     """The cells too crowded for one task: ``key_hash``, ``cell``, ``left_lanes``, ``right_lanes``.
 
     Grids decide only how the work is spread, never which pairs there are, so sizes are estimated
-    from a sample.
+    from a sample. A single input holds both sides, told apart by ``side``, and is scanned once.
     """
     spark = left.sparkSession
     pairs_per_tile = PAIRS_PER_TILE.get(spark)
     fraction = min(1.0, SAMPLES_PER_LANE / math.sqrt(pairs_per_tile))
 
-    def visits(records: DataFrame, side: str) -> DataFrame:
-        return _in_cells(records.select("key", "sent_at").sample(fraction, seed=0), side, window)
+    def sample(records: DataFrame, *columns: str) -> DataFrame:
+        return records.select("key", "sent_at", *columns).sample(fraction, seed=0)
 
     def estimate(side: str) -> Column:
         # The extra one stands for the few records that a sample can miss altogether.
         return (F.count_if(F.col("side") == side) + 1) / fraction
 
+    sampled = sample(left, "side") if right is None else both_sides(sample(left), sample(right))
     left_n, right_n = F.col("left_n"), F.col("right_n")
     needed = left_n * right_n / pairs_per_tile
     tiles = F.ceil(F.least(needed, F.lit(TILES_PER_TASK * shuffle_partitions(spark))))
     # Square tiles need the fewest copies of records.
     left_lanes = F.least(F.ceil(F.sqrt(tiles * left_n / right_n)), tiles)
     return (
-        both_sides(visits(left, LEFT), visits(right, RIGHT))
+        _in_cells(sampled, None, window)
         .where(F.col("key").isNotNull())
         .groupBy(F.xxhash64("key").alias("key_hash"), "cell")
         .agg(estimate(LEFT).alias("left_n"), estimate(RIGHT).alias("right_n"))
@@ -124,9 +127,12 @@ def in_reach(records: DataFrame, others: DataFrame, window: timedelta = WINDOW)
     return sift(_in_cells(records, LEFT, window), touched, ["key", "cell"]).select(records.columns)
 
 
-def _in_cells(records: DataFrame, side: str, window: timedelta) -> DataFrame:
+def _in_cells(records: DataFrame, side: str | None, window: timedelta) -> DataFrame:
+    """Put records in the cells that they visit on ``side``, or with None each on its own side."""
     reach = millis(window)
     width = max(1, WINDOWS_PER_CELL * reach)
+    if side is None:
+        reach = F.when(F.col("side") == LEFT, 0).otherwise(reach)
     ms = F.col("ms")
     touched = F.sequence(floor_div(ms - reach, width), floor_div(ms + reach, width))
     cell = floor_div(ms, width) if side == LEFT else F.explode(touched)

@@ -111,20 +111,31 @@ class StreamJob(ABC):
         return store if self.console_rows == 0 else fan_out(store, self.show)
 
     def with_table(
-        self, records: DataFrame, state: MergedTable, handle: Callable[[DataFrame, int], DataFrame]
+        self,
+        records: DataFrame,
+        state: MergedTable,
+        handle: Callable[[DataFrame, int], DataFrame],
+        *,
+        preload: bool = True,
     ) -> DataStreamWriter:
         """Run a stream whose ``state`` is a stored table.
 
         ``handle`` writes a batch's outputs, and returns the changes to the state. Those are merged
         last, so a replayed batch either finds the state as it was or is known to be complete.
+
+        Spark reports every read of a batch as input, so the batch is cached before ``handle`` gets
+        it. Without ``preload``, ``handle`` has to begin with one whole pass that caches the batch
+        or freezes what it needs of it. The batch's cache is released here either way.
         """
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            batch.persist()
             try:
-                # Counting lets Spark report the batch's input, even on a replay.
-                batch.count()
-                if not state.has_batch(batch_no):
+                if state.has_batch(batch_no):
+                    # Counting lets Spark report the batch's input, even on a replay.
+                    batch.count()
+                else:
+                    if preload:
+                        batch.persist().count()
                     state.merge(handle(batch, batch_no), batch_no)
                 self.note(batch_no, kind="size", state_bytes=state.size())
             finally:

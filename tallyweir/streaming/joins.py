@@ -20,7 +20,14 @@ from tallyweir.functions.clock import millis
 from tallyweir.functions.wire import LONG, Codec
 from tallyweir.operators import changelog
 from tallyweir.operators.changelog import UPDATE_COLUMNS, Joiner
-from tallyweir.operators.interval_join import GRACE, WINDOW, hyphenate, in_reach, interval_join
+from tallyweir.operators.interval_join import (
+    GRACE,
+    WINDOW,
+    cell_grids,
+    hyphenate,
+    in_reach,
+    interval_join,
+)
 from tallyweir.operators.records import (
     LEFT,
     RIGHT,
@@ -91,7 +98,7 @@ class WindowJoin(StreamJob):
             nonlocal keep_from_ms
             before, reach = self.figures(batch_no - 1), millis(self.window)
             is_in_time = _sent_from(before.get("watermark_ms"))
-            batch = batch.dropna(subset=["record_key", "record_value"])
+            batch = batch.persist().dropna(subset=["record_key", "record_value"])
             ms = F.when(is_in_time, F.unix_millis("sent_at"))
             first, last, n_late = batch.agg(F.min(ms), F.max(ms), F.count_if(~is_in_time)).first()
             if n_late:
@@ -118,7 +125,7 @@ class WindowJoin(StreamJob):
             )
             return new
 
-        return self.with_table(records, waiting, join_batch)
+        return self.with_table(records, waiting, join_batch, preload=False)
 
     def result(self) -> DataFrame:
         """The published pairs, decoded."""
@@ -139,7 +146,8 @@ class WindowJoin(StreamJob):
         """The pairs with at least one ``new`` record. Two ``old`` ones are never compared again."""
         left, right = decode(one_side(new, LEFT)), decode(one_side(new, RIGHT))
         if old is None:
-            return interval_join(left, right, self.window, self.joiner)
+            grids = freeze(cell_grids(decode(new), window=self.window))
+            return interval_join(left, right, self.window, self.joiner, grids=grids)
         old_left = in_reach(decode(one_side(old, LEFT)), right, self.window)
         old_right = in_reach(decode(one_side(old, RIGHT)), left, self.window)
         pairs = interval_join(left, right.unionByName(old_right), self.window, self.joiner)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators import join_profile
-from tallyweir.operators.interval_join import PAIRS_PER_TILE, interval_join
-from tallyweir.operators.records import decode, swap
+from tallyweir.operators.interval_join import PAIRS_PER_TILE, cell_grids, interval_join
+from tallyweir.operators.records import both_sides, decode, swap
 from tallyweir.session import default_settings
 from tests import brute_force
 from tests.support import AS_IF_LARGE, assert_rows, at, frame, record
@@ -83,6 +83,15 @@ def test_a_burst_of_identical_rows_is_joined_by_many_tasks(spark, tmp_path):
     assert max(loads) < sum(loads) / 3
 
 
+def test_crowded_cells_are_the_same_from_one_input_as_from_two(spark):
+    left = side(spark, *[("hot", "v", 1000)] * 7, *[(None, "v", 1000)] * 9, ("quiet", "v"))
+    right = side(spark, *[("hot", "v", -1000)] * 3, ("quiet", "v"))
+    cell = int(at(0).timestamp()) // 120
+    with default_settings(spark, AS_IF_LARGE):
+        for grids in (cell_grids(left, right), cell_grids(both_sides(left, right))):
+            assert_rows(grids.drop("key_hash"), [(cell, 4, 2)])
+
+
 def test_reports_count_a_trillion_pairs_without_forming_them(spark):
     content = {"key": F.lit("hot"), "value": F.lit("v"), "partition_no": F.lit(0)}
     crowd = spark.range(1_000_000).withColumns(content).withColumnRenamed("id", "log_offset")
