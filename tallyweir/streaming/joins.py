window_join_once_stream: store the backlog only once

Symptom: The whole backlog was cached with its redeliveries, and then read again to be checkpointed without them.
Evidence: On 1.7 million records, filling the cache and reading it twice took 7.9 of 34.0 executor CPU seconds. Copies are needed only for late records, and there are none before the first watermark.
Fix: Until there is a watermark, redeliveries are dropped as the topics are read, and the time range comes from the checkpoint. Later batches work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 490 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3169 -> 2721 s, shuffle 8.81 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 16.82 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 697 -> 654 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.03 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -97,14 +97,14 @@ class WindowJoin(StreamJob):
         def join_batch(batch: DataFrame, batch_no: int) -> DataFrame:
             nonlocal keep_from_ms
             before, reach = self.figures(batch_no - 1), millis(self.window)
-            is_in_time = _sent_from(before.get("watermark_ms"))
-            batch = batch.persist().dropna(subset=["record_key", "record_value"])
+            watermark_ms = before.get("watermark_ms")
+            batch, is_in_time = self._take_in(batch, watermark_ms), _sent_from(watermark_ms)
             ms = F.when(is_in_time, F.unix_millis("sent_at"))
             first, last, n_late = batch.agg(F.min(ms), F.max(ms), F.count_if(~is_in_time)).first()
             if n_late:
                 BatchLog(self.late, SIDED_RECORD).append(batch.where(~is_in_time), batch_no)
 
-            new, watermark_ms = batch.where(is_in_time), before.get("watermark_ms")
+            new = batch.where(is_in_time)
             if last is not None:
                 nearby = _sent_from(first - reach) & ~_sent_from(last + reach + 1)
                 old = None if watermark_ms is None else waiting.changes().where(nearby)
@@ -135,12 +135,26 @@ class WindowJoin(StreamJob):
         """The raw records that came too late to be paired, each with its ``side``."""
         return BatchLog(self.late, SIDED_RECORD).read()
 
+    def _take_in(self, batch: DataFrame, watermark_ms: int | None) -> DataFrame:
+        """The records with a key and a value, kept so that the topics are read only once.
+
+        Late records are stored with their copies. Before the first watermark there are none, so
+        with ``once`` the copies are dropped as they are read, and the backlog needs no cache.
+        """
+        needed = ["record_key", "record_value"]
+        if self.once and watermark_ms is None:
+            return freeze(each_once(batch.dropna(subset=needed)))
+        return batch.persist().dropna(subset=needed)
+
     def _unseen(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
-        """With ``once``, drop redeliveries. The original of one that is in time still waits."""
-        if not self.once:
+        """With ``once``, drop the redeliveries that ``_take_in`` has left.
+
+        The original of one that is in time still waits.
+        """
+        if not self.once or old is None:
             return new
-        new, position = each_once(new), position_columns(new)
-        return freeze(new if old is None else new.join(old.select(position), position, "left_anti"))
+        position = position_columns(new)
+        return freeze(each_once(new).join(old.select(position), position, "left_anti"))
 
     def _new_pairs(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
         """The pairs with at least one ``new`` record. Two ``old`` ones are never compared again."""

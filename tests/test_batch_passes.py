@@ -16,7 +16,7 @@ from tallyweir.sources.tables import MergedTable
 from tallyweir.streaming import progress
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_rows, deliver, record
+from tests.support import DAY_MS, assert_matches_sql, assert_rows, deliver, record
 
 WINDOW_JOINS = ["window_join_stream", "window_join_once_stream"]
 
@@ -66,6 +66,32 @@ def test_the_window_join_scans_a_backlog_once_for_each_use(spark, tmp_path, scan
     assert len(of_batch) == 6
 
 
+def test_a_backlog_without_its_copies_is_not_cached_as_well(spark, tmp_path, scans):
+    deliver(tmp_path, left_records=[record(0, "k", "a")] * 2, right_records=[record(0, "k", "b")])
+    start_jobs(spark, ["window_join_once_stream"], tmp_path, None)
+    of_batch = [scan for scan in scans if "side" in scan.columns]
+    assert of_batch[0].action == "checkpoint"
+    assert not any(scan.is_cached for scan in of_batch)
+
+
+def test_copies_pair_once_but_each_is_read_and_each_late_one_kept(spark, tmp_path):
+    def after(**inputs):
+        deliver(tmp_path, **inputs)
+        return start_jobs(spark, ["window_join_once_stream"], tmp_path, tmp_path / "out")[0]
+
+    contents = [(b"k\xff", "a"), (b"k\xfe", "a"), ("", ""), (None, "a"), ("", None)]
+    left = [record(offset, *content) for offset, content in enumerate(contents)]
+    right = [record(0, "k\ufffd", "b"), record(1, "", ""), record(2, None, "b")]
+    after(left_records=left[3:] * 2, right_records=[])
+    after(left_records=left * 2, right_records=right * 3)
+    job = after(left_records=[*left, record(8, "", "new"), record(9, "", "late", -2 * DAY_MS)] * 2)
+    pairs = job.result().select("left_log_offset", "right_log_offset", "value")
+    assert_rows(pairs, [(0, 0, "a-b"), (1, 0, "a-b"), (2, 1, "-"), (8, 1, "new-")])
+    assert_rows(job.refused().select("log_offset"), [(9,)] * 2)
+    of_left = rows_read(job).where("source = 'left_records'").drop("source")
+    assert_rows(of_left, [(1, 4), (2, 10), (3, 14)])
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_null_and_repeated_rows_are_reported_as_read_once(spark, tmp_path, adaptive):
     for _ in range(2):
