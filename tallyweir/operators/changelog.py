@@ -6,7 +6,7 @@ the order in which rows arrive, or on how often.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,9 @@ from tallyweir.session import freeze
 LOG_ORDER = ("log_offset", "partition_no")
 UPDATE_COLUMNS = ("key", "value", *LOG_ORDER)
 
+# Should rows at one position differ after all, a join of tables takes the greatest value.
+JOIN_ORDER = (*LOG_ORDER, "value")
+
 Joiner = Callable[[Column, Column], Column]
 
 
@@ -82,12 +85,15 @@ def as_counts(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({"key": "word", "value": "n"})
 
 
-def newest(updates: DataFrame, *keys: str) -> DataFrame:
+def newest(updates: DataFrame, *keys: str, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """The last record of each key, deletions included. The key is ``key`` unless named."""
     keys = keys or ("key",)
     others = [name for name in updates.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*LOG_ORDER)).alias("last")
-    return updates.groupBy(*keys).agg(last).select(*keys, "last.*").select(updates.columns)
+    rank = F.struct(*order)
+    # A rank that holds the whole record need not be shuffled with a copy of it.
+    last = F.max(rank) if set(others) == set(order) else F.max_by(F.struct(*others), rank)
+    per_key = updates.groupBy(*keys).agg(last.alias("last"))
+    return per_key.select(*keys, "last.*").select(updates.columns)
 
 
 def current_table(updates: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ def versions(updates: DataFrame) -> DataFrame:
 
 def newest_on(side: str, among: Column | bool = True) -> Column:
     """The aggregate that finds the last update of one ``side``, as a struct with its ``value``."""
-    return F.max(F.when((F.col("side") == side) & among, F.struct(*LOG_ORDER, "value")))
+    return F.max(F.when((F.col("side") == side) & among, F.struct(*JOIN_ORDER)))
 
 
 def join_tables(left: DataFrame, right: DataFrame, joiner: Joiner = wrapping_add) -> DataFrame:

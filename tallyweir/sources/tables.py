@@ -135,10 +135,14 @@ class MergedTable(_PartedTable):
     batch is stored as a part of its own, so a merge costs what the batch holds and not what the
     table holds. Once there are ``max_parts`` parts the small recent ones are folded together; a
     large part is rewritten only when the changes after it outweigh it.
+
+    With ``precombined``, the caller has applied ``combine`` to each batch, and only folding does so
+    again.
     """
 
     combine: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
+    precombined: bool = False
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether this batch, or a later one, has been merged."""
@@ -151,8 +155,10 @@ class MergedTable(_PartedTable):
         folded = self._parts_to_fold(current_parts(self.folder))
         if folded:
             changes = _read_parts(self.folder, folded, self.schema).unionByName(changes)
+        if folded or not self.precombined:
+            changes = self.combine(changes)
         part = Part(folded[0].first if folded else batch_no, batch_no)
-        self._publish(part, self.combine(changes))
+        self._publish(part, changes)
 
     def read(self) -> DataFrame:
         """One row per key, with every completely merged batch applied."""

@@ -19,7 +19,7 @@ from tallyweir.functions.arithmetic import wrapping_add
 from tallyweir.functions.clock import millis
 from tallyweir.functions.wire import LONG, Codec
 from tallyweir.operators import changelog
-from tallyweir.operators.changelog import UPDATE_COLUMNS, Joiner
+from tallyweir.operators.changelog import JOIN_ORDER, UPDATE_COLUMNS, Joiner
 from tallyweir.operators.interval_join import (
     GRACE,
     WINDOW,
@@ -208,17 +208,21 @@ class CountTablesJoin(StreamJob):
     def writer(self) -> DataStreamWriter:
         raw = both_sides(self.read(self.left), self.read(self.right))
         updates = changelog.read_updates(raw).select("side", *UPDATE_COLUMNS)
-        sides = MergedTable(
-            self.home / "sides", updates.schema, lambda rows: changelog.newest(rows, "side", "key")
-        )
+
+        def last_per_side(rows: DataFrame) -> DataFrame:
+            return changelog.newest(rows, "side", "key", order=JOIN_ORDER)
+
+        sides = MergedTable(self.home / "sides", updates.schema, last_per_side, precombined=True)
         store = into(self.changelog, lambda rows: changelog.count_changelog(rows, codec=self.codec))
 
-        def publish_changes(new: DataFrame, batch_no: int) -> DataFrame:
+        def publish_changes(batch: DataFrame, batch_no: int) -> DataFrame:
+            # Neither the output nor the state needs the updates that the batch itself replaces.
+            new = freeze(last_per_side(batch))
             changes = changelog.join_changes(sides.near(new, ["key"]), new, self.joiner)
             fan_out(store, self.show)(changelog.as_counts(changes), batch_no)
             return new
 
-        return self.with_table(updates, sides, publish_changes)
+        return self.with_table(updates, sides, publish_changes, preload=False)
 
     def result(self) -> DataFrame:
         """The table as the published changelog has it: ``word``, and the joined value as ``n``."""

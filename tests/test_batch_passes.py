@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tallyweir.plans import operations
 from tallyweir.plans.operations import start_jobs
 from tallyweir.session import default_settings
+from tallyweir.sources.files import ClusterPath
 from tallyweir.sources.tables import MergedTable
 from tallyweir.streaming import progress
 from tests.expected import EXPECTED_SQL
@@ -92,6 +93,42 @@ def test_copies_pair_once_but_each_is_read_and_each_late_one_kept(spark, tmp_pat
     assert_rows(of_left, [(1, 4), (2, 10), (3, 14)])
 
 
+def test_the_table_join_reduces_a_batch_once(spark, tmp_path, scans, monkeypatch, capsys):
+    def explain_state(folder, rows, *more):
+        if folder.parent.name == "sides":
+            rows.explain()
+        return publish(folder, rows, *more)
+
+    publish = ClusterPath.publish_rows
+    monkeypatch.setattr(ClusterPath, "publish_rows", explain_state)
+    updates = [record(n, "a", n) for n in range(50)]
+    deliver(tmp_path, left_counts=updates, right_counts=updates)
+    (job,) = start_jobs(spark, ["count_tables_join_stream"], tmp_path, None)
+    assert not any(scan.is_cached for scan in scans if "side" in scan.columns)
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
+    state = spark.read.parquet(f"{job.home}/sides/*").select("side", "value")
+    assert_rows(state, [("left", 49), ("right", 49)])
+    assert_rows(job.result(), [("a", 98)])
+
+
+def test_the_table_join_on_null_repeated_and_clashing_updates(spark, tmp_path):
+    def after(**inputs):
+        deliver(tmp_path, **inputs)
+        return start_jobs(spark, ["count_tables_join_stream"], tmp_path, tmp_path / "out")[0]
+
+    unusable = [record(8, None, 1), record(9, "", b"short")]
+    clashing = [record(1, "clash", n) for n in (2, 7, None, 3)]
+    left = [*unusable, *clashing, record(2, "", 1), record(3, "gone", 1), record(4, "gone", None)]
+    right = [record(offset, word, 10) for offset, word in enumerate(["clash", "", "gone", None])]
+    assert after(left_counts=[], right_counts=[]).result().isEmpty()
+    assert after(left_counts=unusable).result().isEmpty()
+    job = after(left_counts=left * 2, right_counts=right * 2)
+    assert_rows(job.result(), [("clash", 17), ("", 11)])
+    of_left = rows_read(job).where("source = 'left_counts'").drop("source")
+    assert_rows(of_left, [(1, 0), (2, 2), (3, 18)])
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_null_and_repeated_rows_are_reported_as_read_once(spark, tmp_path, adaptive):
     for _ in range(2):

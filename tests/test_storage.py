@@ -104,6 +104,14 @@ def test_merging_folds_small_parts_and_leaves_a_large_one_alone(spark, tmp_path)
     assert_rows(table.read().groupBy("n").count(), [(11, 2), (4, 19_998), (3, 20_000)])
 
 
+def test_precombined_batches_are_still_combined_when_folded(spark, tmp_path):
+    folder, schema = ClusterPath(spark, str(tmp_path / "table")), "word string, n bigint"
+    table = MergedTable(folder, schema, add_counts, max_parts=1, precombined=True)
+    for batch_no in range(3):
+        table.merge(spark.sql("SELECT 'a' AS word, 1L AS n"), batch_no)
+    assert_rows(table.changes(), [("a", 3)])
+
+
 def test_appended_records_get_unique_rising_positions(spark, tmp_path):
     topic = open_topic(spark, str(tmp_path / "topic"))
     for key in ("first", "second"):
